@@ -2,6 +2,7 @@
 
 import json
 import math
+import statistics
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
@@ -89,8 +90,7 @@ def seasonal_outliers(
     by_hour = defaultdict(list)
     for ts, value in points:
         by_hour[ts.hour].append(value)
-    ordered = {hour: sorted(values) for hour, values in by_hour.items()}
-    expected = {hour: (values[(len(values) - 1) // 2] + values[len(values) // 2]) / 2 for hour, values in ordered.items()}
+    expected = {hour: statistics.median(values) for hour, values in by_hour.items()}
     found = esd_outliers([value - expected[ts.hour] for ts, value in points], alpha, len(points) // one_in, direction)
     return [(*points[position], expected[points[position][0].hour]) for position in sorted(found)]
 

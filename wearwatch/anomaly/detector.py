@@ -2,20 +2,22 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wearwatch.anomaly.esd import MIN_POINTS, EsdTest, confirmed_steps
 from wearwatch.anomaly.long_series import SERIES, long_series_outliers
 from wearwatch.anomaly.season import PERIOD, median_profile, stl_profile
 from wearwatch.functions.columns import project, summarise, with_formulas
-from wearwatch.functions.times import HOUR, epoch_hour
+from wearwatch.functions.times import HOUR, epoch_hour, epoch_micros
 from wearwatch.operators.medians import exact_median
-from wearwatch.operators.readings import by_sensor, reading_versions
+from wearwatch.operators.readings import reading_versions
 from wearwatch.operators.series import Layout, SplitSeries, by_series
 from wearwatch.operators.smoothing import Smoother, smooth
 from wearwatch.schema import MACHINE, READING_KEY, SENSORS
@@ -63,7 +65,7 @@ def detect(telemetry: DataFrame, *detectors: Detector) -> DataFrame:
     def job(layout: Layout, versions: DataFrame) -> DataFrame:
         readings = layout.latest(versions, MACHINE, "ts", "seq").drop("seq")
         if isinstance(layout, SplitSeries):
-            return _detect_across_tasks(layout, materialize(readings), detectors)
+            return _detect_across_tasks(layout, readings, detectors)
 
         def detect_machine(machine: pa.Table) -> pa.Table:
             return pa.Table.from_batches(_machine_anomalies(machine.sort_by("ts"), detectors), _ANOMALIES)
@@ -120,27 +122,32 @@ def _outliers(times: np.ndarray, values: np.ndarray, detector: Detector) -> tupl
 
 def _detect_across_tasks(layout: SplitSeries, readings: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """The same as ``_machine_anomalies``, with every stage spread over the cluster."""
-    residuals = reduce(
-        DataFrame.unionByName,
-        (_residuals(_points(layout, readings, number, detector), detector) for number, detector in enumerate(detectors)),
-    )
+    points, parts = cache(partial(_points, layout, readings)), []
+    for detector_no, detector in enumerate(detectors):
+        since_start = f"(ts - series_start) div INTERVAL {detector.block_hours} HOURS"
+        places = {"detector_no": str(detector_no), "block_no": f"int({since_start})" if detector.block_hours else "0"}
+        parts.append(_residuals(with_formulas(points(detector.smoother), places), detector))
     for_points = replace(layout, total_rows=layout.total_rows * len(SENSORS) * len(detectors))
-    return long_series_outliers(for_points, residuals, [each.test for each in detectors]).select(*_ANOMALIES.names)
-
-
-def _points(layout: SplitSeries, readings: DataFrame, detector_no: int, detector: Detector) -> DataFrame:
-    """The values to test, with the columns of ``SERIES``, ``series_end`` and ``hour_of_day``."""
-    wide, tested = (materialize(smooth(layout, readings, detector.smoother)), "{}_avg") if detector.smoother else (readings, "{}")
-    points = by_sensor(wide, READING_KEY, raw="{}", value=tested).where("raw IS NOT NULL")
-    sensor = [*MACHINE, "sensor"]
+    outliers = long_series_outliers(for_points, reduce(DataFrame.union, parts), [each.test for each in detectors])
+    return outliers.withColumn("sensor", F.get(F.lit(list(SENSORS)), "sensor_no")).select(*_ANOMALIES.names)
+
+
+def _points(layout: SplitSeries, readings: DataFrame, smoother: Smoother | None) -> DataFrame:
+    """One row per value to test, with ``sensor_no``, ``hour_of_day`` and the start and end of its series."""
+    wide, value = readings, "{0}"
+    if smoother:
+        wide, value = smooth(layout, readings, smoother), "IF({0} IS NULL, NULL, {0}_avg)"
+    columns = {"time": epoch_micros("ts"), "hour_of_day": "hour(ts)", **{name: value.format(name) for name in SENSORS}}
+    tested = materialize(project(wide, READING_KEY, columns))
+    values = f"posexplode(array({', '.join(SENSORS)})) AS (sensor_no, value)"
+    points = tested.selectExpr(*READING_KEY, "time", "hour_of_day", values).where("value IS NOT NULL")
+    sensor = [*MACHINE, "sensor_no"]
     spans = materialize(summarise(points, sensor, {"series_start": "min(ts)", "series_end": "max(ts)"}))
-    block_no = f"int((ts - series_start) div INTERVAL {detector.block_hours} HOURS)" if detector.block_hours else "0"
-    places = {"detector_no": str(detector_no), "block_no": block_no, "hour_of_day": "hour(ts)"}
-    return project(points.join(spans, sensor), [*sensor, "series_end", "ts", "value"], places)
+    return points.join(spans, sensor)
 
 
 def _residuals(points: DataFrame, detector: Detector) -> DataFrame:
-    """Add ``expected``, ``residual`` and the series' ``n_points``."""
+    """The points with ``expected``, ``residual`` and the series' ``n_points``."""
     hour_group = [*SERIES, "hour_of_day"]
     if detector.season == "stl":
         seasonal, level_group = points.join(_stl_cycles(points), hour_group), list(SERIES)
@@ -149,19 +156,19 @@ def _residuals(points: DataFrame, detector: Detector) -> DataFrame:
     medians = exact_median(seasonal, level_group, "(value - cycle)")
     levels = with_formulas(medians, {"n_points": f"sum(n_points) OVER (PARTITION BY {', '.join(SERIES)})"})
     formulas = {"expected": "cycle + median", "residual": "value - cycle - median"}
-    keep = [*SERIES, "series_end", "ts", "value", "n_points"]
+    keep = [*SERIES, "series_end", "ts", "time", "value", "n_points"]
     return project(seasonal.join(materialize(levels), level_group), keep, formulas)
 
 
 def _stl_cycles(points: DataFrame) -> DataFrame:
     """The daily cycle of every series. A task gets one mean per hour, however fast the machine reports."""
 
-    def decompose(hours: pa.Table) -> pa.Table:
-        hours = hours.sort_by("hour_no")
-        profile = stl_profile(hours["hour_no"].to_numpy(), hours["mean"].to_numpy())
-        series = hours.select(SERIES).take([0] * PERIOD)
-        return series.append_column("hour_of_day", pa.array(range(PERIOD), pa.int32())).append_column("cycle", pa.array(profile))
+    def decompose(series: tuple, hours: pd.DataFrame) -> pd.DataFrame:
+        hours = hours.sort_values("hour_no")
+        cycle = stl_profile(hours["hour_no"].to_numpy(), hours["mean"].to_numpy())
+        return pd.DataFrame({**dict(zip(SERIES, series)), "hour_of_day": range(PERIOD), "cycle": cycle})
 
-    means = summarise(with_formulas(points, {"hour_no": epoch_hour("ts")}), [*SERIES, "hour_no"], {"mean": "avg(value)"})
+    hourly = with_formulas(points, {"hour_no": epoch_hour("ts")})
+    means = summarise(hourly, [*SERIES, "hour_no"], {"mean": "avg(value)"})
     schema = points.selectExpr(*SERIES, "hour_of_day", "value AS cycle").schema
-    return materialize(means.groupBy(*SERIES).applyInArrow(decompose, schema))
+    return materialize(means.groupBy(*SERIES).applyInPandas(decompose, schema))

@@ -14,7 +14,8 @@ from fractions import Fraction
 
 import numpy as np
 
-Lookup = Callable[[np.ndarray], np.ndarray]
+Ranks = np.ndarray | int
+Lookup = Callable[[Ranks], np.ndarray]
 
 # Two daily cycles of hourly readings; shorter series are not tested.
 MIN_POINTS = 48
@@ -28,7 +29,7 @@ _NODES, _WEIGHTS = np.polynomial.laguerre.laggauss(24)
 
 @dataclass(frozen=True)
 class EsdTest:
-    """Significance level, largest share of outliers, and whether to look ``both`` ways, up (``pos``) or down (``neg``)."""
+    """Significance level, largest share of outliers, and the direction: ``both``, up (``pos``) or down (``neg``)."""
 
     alpha: float = 0.005
     max_share: float = 0.1
@@ -81,14 +82,14 @@ class EsdTest:
         return verdict
 
 
-def median(value_at: Lookup, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
+def median(value_at: Lookup, lo: Ranks, hi: Ranks) -> np.ndarray:
     """The median of each range of ranks."""
     return (value_at((lo + hi - 1) // 2) + value_at((lo + hi) // 2)) / 2
 
 
-def nearest_run(value_at: Lookup, centre: np.ndarray, length: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def nearest_run(value_at: Lookup, centre: np.ndarray, length: Ranks, first: Ranks, last: Ranks) -> Ranks:
     """The rank, from ``first`` to ``last``, at which the ``length`` values nearest to ``centre`` start."""
-    while (undecided := first < last).any():
+    while np.any(undecided := first < last):
         probe = (first + last) // 2
         later = undecided & (centre - value_at(probe) > value_at(probe + length) - centre)
         first, last = np.where(later, probe + 1, first), np.where(later, last, probe)

@@ -1,7 +1,7 @@
 """The exact ESD test for series that don't fit one task.
 
-Spark ranks the residuals and cuts them into *pages*. The test's steps are cut into *legs* that run in parallel, each
-on the few pages that it can touch: both ends, the middle, and the two places that bound the MAD.
+Spark range-partitions the residuals, which are stored in sorted *pages*. The test's steps are cut into *legs* that
+run in parallel, each on the few pages that it can touch: both ends, the middle, and the two places that give the MAD.
 
 A leg needs to know how many earlier removals came from the low end. It starts from a guess made on one value per
 page, and is run again until it starts where the leg before it ended. A walk from a nearby start soon joins the true
@@ -10,156 +10,211 @@ one, so two passes are usual; every pass settles at least one more leg.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import pandas as pd
+from pyspark.sql import DataFrame
 
 from wearwatch.anomaly.esd import FLAT_MAD, EsdTest, median, median_deviation, nearest_run
-from wearwatch.functions.columns import summarise, with_formulas
-from wearwatch.operators.series import ROW_NO, SplitSeries
+from wearwatch.functions.columns import project, summarise
+from wearwatch.operators.series import SplitSeries
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import small_table
 
-SERIES = ("machine_id", "sensor", "detector_no", "block_no")
-_SERIES_FIELDS = "machine_id bigint, sensor string, detector_no int, block_no int"
-_TASK = (*SERIES, "first_step", "steps", "lo", "hi", "run_from", "run_to")
-_TASK_FIELDS = ", ".join([_SERIES_FIELDS, *(f"{name} bigint" for name in _TASK[len(SERIES) :])])
+SERIES = ("machine_id", "sensor_no", "detector_no", "block_no")
 
 _PAGES_PER_LEG = 8
 
+# A series is paged as two halves, each from its outer end inward, so that the earliest of equal points comes first
+# on either side. A point's depth is its residual times its side.
+_LOW_SIDE, _HIGH_SIDE = 1, -1
+_HALF = (*SERIES, "n_points", "side")
+_PAGE = (*_HALF, "first_time")
+_LEG = (*SERIES, "first_step")
+
+
+@dataclass(frozen=True)
+class _Task:
+    """A leg that starts on the ranks ``[lo, hi)``, and where it looks for the run of points that gives the MAD."""
+
+    first_step: int
+    steps: int
+    lo: int
+    hi: int
+    run_from: int
+    run_to: int
+
+
+_TASK = tuple(field.name for field in fields(_Task))
+
+
+def _schema(*whole_numbers: str, **others: str) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(whole_numbers, "bigint") | others).items())
+
+
+_PAGES_SCHEMA = _schema(*_PAGE, "size", first_depth="double", last_depth="double", depths="binary", times="binary")
+_PLAN_SCHEMA = _schema(*_PAGE, *_TASK, "skipped")
+_WALKED_SCHEMA = _schema(
+    *_LEG, "lo", "lo_end", "flat_step", "step", "low_time", "high_time", low_depth="double", high_depth="double"
+)
+
 
 def long_series_outliers(layout: SplitSeries, residuals: DataFrame, tests: Sequence[EsdTest]) -> DataFrame:
     """The rows of ``residuals`` that are outliers in their series under ``tests[detector_no]``.
 
-    Needs the columns of ``SERIES``, ``ts``, the series' ``n_points`` and a ``residual`` whose median is zero.
+    Needs the columns of ``SERIES``, ``time`` in microseconds, the series' ``n_points`` and a ``residual`` whose
+    median is zero.
     """
-    # With pages of about the square root of a series' length, neither a leg nor the list of pages grows large.
-    page_size = max(1, max(layout.block_rows // 10, math.isqrt(layout.total_rows)) // _PAGES_PER_LEG)
-    ranked = with_formulas(_rank(layout, residuals), {"page": f"rank div {page_size}"})
-    walked = _walk_all_legs(ranked, page_size, tests)
-    stops = walked.groupBy(*SERIES).agg(F.min("flat_step").alias("stop"))
-    hits = walked.join(stops, list(SERIES)).selectExpr(*SERIES, "stop", "inline(hits)").where("stop IS NULL OR step < stop")
-    cuts = summarise(hits, SERIES, {"kept_from": "max(lo_after)", "kept_until": "min(hi_after)"})
-    outliers = ranked.join(materialize(cuts), list(SERIES)).where("rank < kept_from OR rank >= kept_until")
-    return outliers.select(*residuals.columns)
-
-
-def _rank(layout: SplitSeries, residuals: DataFrame) -> DataFrame:
-    """Add ``rank``, from 0. Each half is numbered from its outer end, so that the earliest of equal points is outermost."""
-    sides = "explode(CASE WHEN residual < 0 THEN array(1) WHEN residual > 0 THEN array(-1) ELSE array(1, -1) END)"
-    halves = with_formulas(with_formulas(residuals, {"side": sides}), {"depth": "side * residual"})
-    numbered = layout.numbered(halves, [*SERIES, "side"], ["depth", "ts"])
-    ranked = with_formulas(numbered, {"rank": f"IF(side = 1, {ROW_NO} - 1, n_points - {ROW_NO})"})
-    return ranked.where("(side = 1) = (rank < n_points div 2)")
-
-
-def _walk_all_legs(ranked: DataFrame, page_size: int, tests: Sequence[EsdTest]) -> DataFrame:
-    """The results of the legs' tasks, once every leg starts where the one before it ends."""
-
-    def plan(fences: pa.Table, restarts: pa.Table) -> pa.Table:
-        outline = _Outline(fences.sort_by("rank")["residual"].to_numpy(), fences["n_points"][0].as_py(), page_size)
-        test = tests[fences["detector_no"][0].as_py()]
-        starts = dict(zip(restarts["first_step"].to_pylist(), restarts["lo"].to_pylist())) or outline.guess_starts(test)
-        tasks = [task for first_step, lo in starts.items() for task in outline.tasks(test, first_step, lo)]
-        planned = fences.select(SERIES).take(np.zeros(len(tasks), dtype=int))
-        names = [*_TASK[len(SERIES) :], "page"]
-        for name, column in zip(names, np.array(tasks, dtype=np.int64).reshape(-1, len(names)).T):
-            planned = planned.append_column(name, pa.array(column))
-        return planned
-
-    def walk(points: pa.Table) -> pa.Table:
-        return _walk_leg(points, tests[points["detector_no"][0].as_py()])
-
-    leg = [*SERIES, "first_step"]
-    results = f"{_TASK_FIELDS}, lo_end bigint, flat_step bigint, hits array<struct<step: bigint, lo_after: bigint, hi_after: bigint>>"
-    fences = ranked.where(f"rank % {page_size} = 0 OR rank = n_points - 1").select(*SERIES, "n_points", "rank", "residual")
-    fences = pending = materialize(fences)
-    pages = ranked.select(*SERIES, "page", "rank", "residual", "ts")
-    restarts = small_table(ranked.sparkSession, [], f"{_SERIES_FIELDS}, first_step bigint, lo bigint")
-    walked = None
+    # Pages grow with the square root of the data, so that neither a leg nor the list of pages gets large.
+    page_size = max(1, max(layout.block_rows // 4, math.isqrt(layout.total_rows)) // _PAGES_PER_LEG)
+    walked = _walk_all_legs(_pages(layout, residuals, page_size), page_size, tests)
+    stops = summarise(walked, SERIES, {"stop": "min(flat_step)"})
+    counted = walked.join(stops, list(SERIES)).where("stop IS NULL OR step < stop")
+    ends = ("low_depth", "low_time", "high_depth", "high_time")
+    cuts = materialize(summarise(counted, SERIES, {name: f"max_by({name}, step)" for name in ends}))
+    removed = (
+        "residual < low_depth OR (residual = low_depth AND time <= low_time) "
+        "OR -residual < high_depth OR (-residual = high_depth AND time <= high_time)"
+    )
+    return residuals.join(cuts, list(SERIES)).where(removed).drop(*ends)
+
+
+def _pages(layout: SplitSeries, residuals: DataFrame, page_size: int) -> DataFrame:
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block = list(batches)
+        for half, points in pd.concat(block).groupby(list(_HALF)) if block else ():
+            order = np.lexsort([points["time"], points["depth"]])
+            cuts = range(page_size, len(order), page_size)
+            pages = zip(*(np.split(points[name].to_numpy()[order], cuts) for name in ("depth", "time")))
+            yield pd.DataFrame(
+                (*half, times[0], len(depths), depths[0], depths[-1], depths.tobytes(), times.tobytes())
+                for depths, times in pages
+            )
+
+    # Zeros belong to both halves, which gives each at least half of the points.
+    sides = f"explode(IF(residual = 0, array({_LOW_SIDE}, {_HIGH_SIDE}), array(-int(signum(residual)))))"
+    halves = project(project(residuals, ["*"], {"side": sides}), [*_HALF, "time"], {"depth": "side * residual"})
+    return materialize(layout.spread(halves, [*_HALF, "depth", "time"]).mapInPandas(pack, _PAGES_SCHEMA))
+
+
+def _walk_all_legs(pages: DataFrame, page_size: int, tests: Sequence[EsdTest]) -> DataFrame:
+    """The results of ``_walk_leg``, once every leg starts where the one before it ends."""
+
+    def plan(index: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
+        outline = _Outline(index, page_size, tests[index["detector_no"].iloc[0]])
+        ends = ends.sort_values("first_step")
+        links = zip(ends["first_step"][1:], ends["lo"][1:], ends["lo_end"])
+        starts = outline.guess_starts() if ends.empty else {step: true for step, used, true in links if used != true}
+        planned = [needed for first_step, lo in starts.items() for needed in outline.plan_leg(first_step, lo)]
+        return pd.concat(planned) if planned else pd.DataFrame()
+
+    def walk(task_pages: pd.DataFrame) -> pd.DataFrame:
+        return _walk_leg(task_pages, tests[task_pages["detector_no"].iloc[0]])
+
+    by_series = pages.drop("depths", "times").groupBy(*SERIES)
+    walked = small_table(pages.sparkSession, [], _WALKED_SCHEMA)
     while True:
-        tasks = pending.groupBy(*SERIES).cogroup(restarts.groupBy(*SERIES)).applyInArrow(plan, f"{_TASK_FIELDS}, page bigint")
-        fresh = pages.join(materialize(tasks), [*SERIES, "page"]).groupBy(*_TASK).applyInArrow(walk, results)
-        walked = materialize(fresh if walked is None else fresh.unionByName(walked.join(restarts, leg, "left_anti")))
-        legs = walked.select(*leg, "lo", "lo_end").distinct()
-        linked = legs.withColumn("true_lo", F.lag("lo_end").over(Window.partitionBy(*SERIES).orderBy("first_step")))
-        restarts = materialize(linked.where("lo != true_lo").selectExpr(*leg, "true_lo AS lo"))
-        if restarts.isEmpty():
+        ends = walked.where("step IS NULL").select(*_LEG, "lo", "lo_end").distinct()
+        tasks = materialize(by_series.cogroup(ends.groupBy(*SERIES)).applyInPandas(plan, _PLAN_SCHEMA))
+        if tasks.isEmpty():
             return walked
-        pending = fences.join(restarts.select(*SERIES), list(SERIES), "left_semi")
+        fresh = pages.join(tasks, list(_PAGE)).groupBy(*SERIES, *_TASK).applyInPandas(walk, _WALKED_SCHEMA)
+        walked = materialize(fresh.unionByName(walked.join(tasks.select(*_LEG).distinct(), list(_LEG), "left_anti")))
 
 
-@dataclass(frozen=True)
 class _Outline:
-    """What the first residual of every page, and the very last, tell about a series."""
-
-    fences: np.ndarray
-    n_points: int
-    page_size: int
-
-    def at_least(self, rank: np.ndarray) -> np.ndarray:
-        return self.fences.take(rank // self.page_size, mode="clip")
-
-    def at_most(self, rank: np.ndarray) -> np.ndarray:
-        return self.fences.take(-(-rank // self.page_size), mode="clip")
-
-    def guess_starts(self, test: EsdTest) -> dict[int, int]:
-        """For the first step of each leg, the low end after removing whole pages instead of points."""
-        first_steps = range(0, test.steps(self.n_points), _PAGES_PER_LEG * self.page_size)
-        if not first_steps:
-            return {}
-        lows, _ = test.peel(self.fences.take, np.zeros_like, 0, len(self.fences), first_steps[-1] // self.page_size)
+    """What the sizes and the first and last values of its pages tell about a series."""
+
+    def __init__(self, index: pd.DataFrame, page_size: int, test: EsdTest) -> None:
+        self.page_size, self.test, self.size = page_size, test, int(index["n_points"].iloc[0])
+        index = index.sort_values(["first_depth", "first_time"])
+        index["skipped"] = index.groupby("side")["size"].cumsum() - index["size"]
+        low = index[(index["side"] == _LOW_SIDE) & (index["skipped"] < self.size // 2)]
+        high = index[(index["side"] == _HIGH_SIDE) & (index["skipped"] < (self.size + 1) // 2)][::-1]
+        self.pages = pd.concat([low, high])[[*_PAGE, "skipped"]]
+        self.first_ranks = np.concatenate([low["skipped"], [self.size // 2], self.size - high["skipped"][:-1]])
+        self.lowest = np.concatenate([low["first_depth"], -high["last_depth"]])
+        self.highest = np.concatenate([low["last_depth"], -high["first_depth"]])
+
+    def guess_starts(self) -> dict[int, int]:
+        """For the first step of each leg, the low end after removing a page's worth of points at a time."""
+        first_steps = range(0, self.test.steps(self.size), _PAGES_PER_LEG * self.page_size)
+        coarse = self._at_least(np.arange(0, self.size + self.page_size, self.page_size))
+        lows, _ = self.test.peel(coarse.take, np.zeros_like, 0, len(coarse), first_steps.stop // self.page_size)
         return dict(zip(first_steps, (lows[::_PAGES_PER_LEG] * self.page_size).tolist()))
 
-    def tasks(self, test: EsdTest, first_step: int, lo: int) -> Iterator[tuple[int, ...]]:
-        """The tasks of a leg, once per page that they need.
+    def plan_leg(self, first_step: int, lo: int) -> Iterator[pd.DataFrame]:
+        """The pages that each task of a leg needs.
 
         The run of points that gives the MAD can move far when the median crosses a gap. Its possible starts are
         then shared out among several tasks.
         """
         leg_steps = _PAGES_PER_LEG * self.page_size
-        steps = min(leg_steps, test.steps(self.n_points) - first_step)
-        hi = self.n_points - first_step + lo
+        steps, hi = min(leg_steps, self.test.steps(self.size) - first_step), self.size - first_step + lo
         shortest, longest = (hi - lo - steps) // 2 + 1, (hi - lo) // 2 + 1
-        lowest_centre, highest_centre = median(self.at_least, lo, hi - steps), median(self.at_most, lo + steps, hi)
-        earliest = int(nearest_run(self.at_most, lowest_centre, longest, np.int64(lo), hi - steps - longest))
-        latest = int(nearest_run(self.at_least, highest_centre, shortest, np.int64(lo + steps), hi - shortest))
-        for run_from in range(earliest, latest + 1, 4 * leg_steps):
-            run_to = min(run_from + 4 * leg_steps - 1, latest)
+        lowest_centre, highest_centre = median(self._at_least, lo, hi - steps), median(self._at_most, lo + steps, hi)
+        earliest = int(nearest_run(self._at_most, lowest_centre, longest, lo, hi - steps - longest))
+        latest = int(nearest_run(self._at_least, highest_centre, shortest, lo + steps, hi - shortest))
+        for run_from in range(earliest, latest + 1, 2 * leg_steps):
+            task = _Task(first_step, steps, lo, hi, run_from, min(run_from + 2 * leg_steps - 1, latest))
             zones = [
-                (lo, lo + steps),
-                (hi - steps, hi - 1),
+                (lo - 1, lo + steps),
+                (hi - steps, hi),
                 ((lo + hi - steps) // 2, (lo + hi + steps) // 2),
-                (run_from, run_to + 1),
-                (run_from + shortest - 2, run_to + longest),
+                (task.run_from, task.run_to + 1),
+                (task.run_from + shortest - 2, task.run_to + longest),
             ]
-            pages = {page for low, high in zones for page in range(low // self.page_size, high // self.page_size + 1)}
-            yield from ((first_step, steps, lo, hi, run_from, run_to, page) for page in pages)
+            needed = {page for first, last in self._page_of(zones) for page in range(first, last + 1)}
+            yield self.pages.iloc[sorted(needed)].assign(**asdict(task))
 
+    def _page_of(self, rank: np.ndarray) -> np.ndarray:
+        return self.first_ranks[1:].searchsorted(rank, side="right")
 
-def _walk_leg(points: pa.Table, test: EsdTest) -> pa.Table:
-    """One task's row: where its leg ends, its first step with a flat MAD, and its significant steps.
+    def _at_least(self, rank: np.ndarray) -> np.ndarray:
+        return self.lowest[self._page_of(rank)]
+
+    def _at_most(self, rank: np.ndarray) -> np.ndarray:
+        return self.highest[self._page_of(rank)]
+
+
+def _walk_leg(pages: pd.DataFrame, test: EsdTest) -> pd.DataFrame:
+    """One row without a ``step`` that says how the leg ends, and one per significant step with the last points removed.
 
     A task that doesn't hold the true MAD overstates it, so whatever any task of a leg reports is true.
     """
-    points = points.sort_by("rank")
-    ranks, residuals, times = (points[name].to_numpy() for name in ("rank", "residual", "ts"))
-    result = points.select(_TASK).slice(0, 1)
-    task = result.to_pylist()[0]
+    task = _Task(*pages[list(_TASK)].iloc[0].tolist())
+    ranks, residuals, times = _unpack(pages)
 
     def value_at(rank: np.ndarray) -> np.ndarray:
         return residuals.take(ranks.searchsorted(rank), mode="clip")
 
-    lo, hi = test.peel(value_at, lambda rank: times[ranks.searchsorted(rank)], task["lo"], task["hi"], task["steps"])
-    mad = median_deviation(value_at, lo[:-1], hi[:-1], (task["run_from"], task["run_to"]))
-    flat = task["first_step"] + np.flatnonzero(mad < FLAT_MAD)
+    def time_at(rank: np.ndarray) -> np.ndarray:
+        return times.take(ranks.searchsorted(rank), mode="clip")
+
+    lo, hi = test.peel(value_at, time_at, task.lo, task.hi, task.steps)
+    mad = median_deviation(value_at, lo[:-1], hi[:-1], (task.run_from, task.run_to))
+    flat = task.first_step + np.flatnonzero(mad < FLAT_MAD)
     found = np.flatnonzero(test.significant(value_at, lo[:-1], hi[:-1], mad))
-    hits = pa.StructArray.from_arrays([task["first_step"] + found, lo[found + 1], hi[found + 1]], ["step", "lo_after", "hi_after"])
-    return (
-        result.append_column("lo_end", pa.array(lo[-1:]))
-        .append_column("flat_step", pa.array([flat[0] if len(flat) else None], pa.int64()))
-        .append_column("hits", pa.ListArray.from_arrays([0, len(found)], hits))
-    )
+    last_low, last_high = lo[found + 1] - 1, hi[found + 1]
+    hits = {
+        "step": pd.array(task.first_step + found),
+        "low_depth": np.where(last_low >= 0, value_at(last_low), -np.inf),
+        "low_time": time_at(last_low),
+        "high_depth": np.where(last_high < pages["n_points"].iloc[0], -value_at(last_high), -np.inf),
+        "high_time": time_at(last_high),
+    }
+    leg = {**pages[list(_LEG)].iloc[0], "lo": task.lo, "lo_end": lo[-1], "flat_step": flat[0] if len(flat) else None}
+    return pd.DataFrame(hits).reindex(range(len(found) + 1)).assign(**leg)
+
+
+def _unpack(pages: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rank, residual and time of the points on the pages, by rank."""
+    parts = []
+    for page in pages.itertuples():
+        places = page.skipped + np.arange(page.size)
+        ranks = places if page.side == _LOW_SIDE else page.n_points - 1 - places
+        own = np.flatnonzero((ranks < page.n_points // 2) == (page.side == _LOW_SIDE))[:: page.side]
+        depths, times = np.frombuffer(page.depths), np.frombuffer(page.times, np.int64)
+        parts.append((ranks[own], page.side * depths[own], times[own]))
+    return tuple(map(np.concatenate, zip(*sorted(parts, key=lambda part: part[0][0]))))

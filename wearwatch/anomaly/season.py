@@ -34,7 +34,8 @@ def stl_profile(hour_no: np.ndarray, means: np.ndarray) -> np.ndarray:
     profile, trend, weights = np.zeros(PERIOD), np.median(means), np.ones(len(means))
     for pass_no in range(_MAX_PASSES):
         previous, mass = profile, np.bincount(phase, weights, PERIOD)
-        profile = np.divide(np.bincount(phase, weights * (means - trend), PERIOD), mass, previous.copy(), where=mass > 0)
+        totals = np.bincount(phase, weights * (means - trend), PERIOD)
+        profile = np.divide(totals, mass, out=previous.copy(), where=mass > 0)
         profile -= profile[np.unique(phase)].mean()
         if pass_no and np.abs(profile - previous).max() <= 0.01 * np.ptp(previous):
             break
@@ -53,6 +54,7 @@ def _local_line(slots: np.ndarray, values: np.ndarray, weights: np.ndarray) -> n
 
     mass, first, second = (nearby(weights, power) for power in range(3))
     level, tilt = (nearby(weights * values, power) for power in range(2))
-    determinant = mass * second - first**2
-    flat = np.divide(level, mass, values.copy(), where=mass > 1e-9)
-    return np.divide(second * level - first * tilt, determinant, flat, where=(mass > 1e-9) & (determinant > 1e-3 * mass**2))
+    determinant, has_mass = mass * second - first**2, mass > 1e-9
+    flat = np.divide(level, mass, out=values.copy(), where=has_mass)
+    has_slope = has_mass & (determinant > 1e-3 * mass**2)
+    return np.divide(second * level - first * tilt, determinant, out=flat, where=has_slope)

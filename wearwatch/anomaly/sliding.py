@@ -84,7 +84,9 @@ def _window_baselines(hour_of_day: np.ndarray, values: np.ndarray, window: int)
     return medians[np.cumsum(changed).reshape(changed.shape).T - 1].copy(order="C"), (stops - starts).sum(axis=0)
 
 
-def _outlier_counts(residuals: np.ndarray, sizes: np.ndarray, steps: int, test: EsdTest) -> tuple[np.ndarray, np.ndarray]:
+def _outlier_counts(
+    residuals: np.ndarray, sizes: np.ndarray, steps: int, test: EsdTest
+) -> tuple[np.ndarray, np.ndarray]:
     """How many of the lowest and of the highest points of each window are outliers. All windows step together."""
     value_at = partial(np.sort(residuals, axis=1).take, mode="clip")
     lows = [np.arange(0, residuals.size, residuals.shape[1])]

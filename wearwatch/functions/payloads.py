@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wearwatch.functions.values import is_finite_vector
+from wearwatch.functions.values import bind, is_finite_vector
 from wearwatch.schema import FEATURES
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -20,8 +20,7 @@ def _data_member(body: Column, data_type: str) -> Column:
     seal = F.xxhash64(body)
     sealed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
     parsed = F.from_json(sealed, f"array<struct<data: {data_type}, seal: bigint>>", _STRICT_JSON)
-    intact = F.filter(F.array(parsed), lambda elements: F.get(elements, 1)["seal"] == seal)
-    return F.get(F.get(intact, 0), 0)["data"]
+    return bind(parsed, lambda elements: F.when(F.get(elements, 1)["seal"] == seal, F.get(elements, 0)["data"]))
 
 
 def request_vectors(body: Column) -> Column:
@@ -32,11 +31,12 @@ def request_vectors(body: Column) -> Column:
     """
     last_value = _data_member(F.regexp_replace(body, _TEXT_THAT_MAY_SPELL_A_LIST, '"_'), "string")
     alone = F.when(body.rlike(_ONLY_DATA_MEMBER), body).otherwise(F.concat(F.lit('{"data":'), last_value, F.lit("}")))
-    valid = F.filter(
-        F.array(_data_member(alone, "array<array<double>>")),
-        lambda vectors: (F.size(vectors) > 0) & F.forall(vectors, lambda one: is_finite_vector(one, len(FEATURES))),
-    )
-    return F.get(valid, 0)
+    return bind(_data_member(alone, "array<array<double>>"), _if_complete)
+
+
+def _if_complete(vectors: Column) -> Column:
+    all_complete = F.forall(vectors, lambda vector: is_finite_vector(vector, len(FEATURES)))
+    return F.when((F.size(vectors) > 0) & all_complete, vectors)
 
 
 def result_reply(predictions: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import with_formulas
+from wearwatch.functions.columns import project, with_formulas
 from wearwatch.functions.values import is_finite, is_finite_vector
 from wearwatch.ml.matrix import named_features
 from wearwatch.schema import FEATURES, TABLES
@@ -69,9 +69,11 @@ def production_model(registry: DataFrame) -> LinearModel:
 
 def score_by_version(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Score each row with the model that its ``model_version`` names; rows that name none are dropped."""
-    matched = rows.join(models.select("model_version", "intercept", "weights"), "model_version")
-    margins = with_formulas(matched, {"margin": _margin("intercept", named_features("weights").values(), FEATURES)})
-    return with_formulas(margins, _VERDICT).drop("intercept", "weights")
+    # As plain columns that can't be null, the weights keep the generated code small enough for the JVM to compile.
+    weights = {f"_{name}_weight": f"coalesce({weight}, 0)" for name, weight in named_features("weights").items()}
+    matched = rows.join(project(models, ["model_version", "intercept"], weights), "model_version")
+    margins = with_formulas(matched, {"margin": _margin("intercept", weights, FEATURES)})
+    return with_formulas(margins.drop("intercept", *weights), _VERDICT)
 
 
 def score_with_all(rows: DataFrame, models: DataFrame) -> DataFrame:

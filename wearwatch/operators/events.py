@@ -18,10 +18,8 @@ def code_events(logs: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the logs, given by kind, with their raw ``category`` and its ``code``."""
 
     def coded_log(kind: str, log: DataFrame) -> DataFrame:
-        category = F.col(EVENT_LOGS[kind][1])
-        return log.select(
-            F.lit(kind).alias("kind"), *READING_KEY, category.alias("category"), event_code(kind, category).alias("code")
-        )
+        named = log.selectExpr(f"'{kind}' AS kind", *READING_KEY, f"{EVENT_LOGS[kind][1]} AS category")
+        return named.withColumn("code", event_code(kind, F.col("category")))
 
     return reduce(DataFrame.unionByName, (coded_log(kind, log) for kind, log in logs.items()))
 

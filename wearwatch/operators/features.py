@@ -72,7 +72,7 @@ def feature_rows(telemetry: DataFrame, events: DataFrame | None, spec: FeatureSp
     """
 
     def job(layout: Layout, versions: DataFrame, logged: DataFrame | None = None) -> DataFrame:
-        return _look_around(layout, _kept_rows(layout, versions, logged, spec), spec)
+        return _look_around(layout, layout.settle(_kept_rows(layout, versions, logged, spec)), spec)
 
     logs = [events.where("machine_id IS NOT NULL")] if spec.kinds else []
     return by_series(job, reading_versions(telemetry, spec.sensors), *logs)
@@ -115,14 +115,17 @@ def _kept_rows(layout: Layout, versions: DataFrame, events: DataFrame | None, sp
         lags[_COUNTS] = spec.event_window - 1
     readings = layout.latest(versions, MACHINE, "ts", "seq", counts).drop("seq")
     kept = layout.numbered(readings, MACHINE, ["ts"], lags).where(f"{ROW_NO} % {spec.stride} = 0")
+    if events is not None:
+        recent = ", ".join(lagged(_COUNTS, distance) for distance in range(spec.event_window))
+        kept = with_formulas(kept, {_COUNTS: f"IF(coalesce({recent}) IS NULL, NULL, array({recent}))"})
     flags = {name: _flag(name, spec) for name in spec.flags}
     return project(kept, READING_KEY, {AT: epoch_micros("ts")} | rolling_statistics(spec.sensors, spec.windows) | flags)
 
 
 def _flag(name: str, spec: FeatureSpec) -> str:
-    recent = ", ".join(f"{lagged(_COUNTS, distance)}.{name}" for distance in range(spec.event_window))
-    highest = f"greatest(0, {recent})" if spec.count_repeats else f"least(1, greatest(0, {recent}))"
-    return f"CASE WHEN {ROW_NO} = {spec.stride} THEN 1 WHEN {ROW_NO} < {spec.event_window} THEN 0 ELSE {highest} END"
+    highest = f"coalesce(array_max({_COUNTS}.{name}), 0)"
+    flag = highest if spec.count_repeats else f"least({highest}, 1)"
+    return f"CASE WHEN {ROW_NO} = {spec.stride} THEN 1 WHEN {ROW_NO} < {spec.event_window} THEN 0 ELSE {flag} END"
 
 
 def _look_around(layout: Layout, kept: DataFrame, spec: FeatureSpec) -> DataFrame:

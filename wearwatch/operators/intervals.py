@@ -33,11 +33,11 @@ def before_failures(
         scans[f"{name}_head"] = replace(measure, value=value, reach=Reach.ONWARD)
         scans[f"{name}_tail"] = replace(measure, value=value, reach=Reach.UP_TO)
         totals[name] = measure.aggregate.format(f"IF(_role = {_OPENS}, {name}_head, {name}_tail)")
-    lead_hours = f"CASE _role WHEN {_OPENS} THEN {horizon.far_hours} WHEN {_CLOSES} THEN {horizon.near_hours} ELSE 0 END"
+    ahead = f"CASE _role WHEN {_OPENS} THEN {horizon.far_hours} WHEN {_CLOSES} THEN {horizon.near_hours} ELSE 0 END"
 
     def job(layout: Layout, entries: DataFrame) -> DataFrame:
         unique = layout.gather(entries, MACHINE).distinct()
-        timed = with_formulas(unique, {"_at": f"{epoch_micros('ts')} - {lead_hours} * {HOUR}"})
+        timed = with_formulas(unique, {"_at": f"{epoch_micros('ts')} - {ahead} * {HOUR}"})
         periods = with_formulas(timed, {"_period": f"_at - pmod(_at, {horizon.length})"})
         ends = layout.scan(periods, [*MACHINE, "_period"], ["_at", "_role"], scans).where(f"_role != {_POINT}")
         return summarise(ends, failures.columns, totals)

@@ -39,7 +39,8 @@ def exact_median(points: DataFrame, keys: Sequence[str], value: str) -> DataFram
     def job(layout: Layout, rows: DataFrame) -> DataFrame:
         return layout.scan(rows, keys, ["_level"], {"_through": running_sum("_count")})
 
-    middle = by_series(job, tallies, keys=keys).where("2 * _through >= n_points AND 2 * (_through - _count) <= n_points")
+    ranked = by_series(job, tallies, keys=keys)
+    middle = ranked.where("2 * _through >= n_points AND 2 * (_through - _count) <= n_points")
     return summarise(middle, group, {"median": "min(_level) / 2 + max(_level) / 2"})
 
 
@@ -76,7 +77,8 @@ def estimate_spread(telemetry: DataFrame) -> DataFrame:
     centres = materialize(summarise(readings, MACHINE, _counts_and_centres()))
     distances = {f"{name}_spread": _estimate_median(f"abs({name} - {name}_centre)") for name in SENSORS}
     spreads = summarise(readings.join(centres, "machine_id"), MACHINE, distances).join(centres, "machine_id")
-    return by_sensor(spreads, MACHINE, n_points="{}_count", centre="{}_centre", spread="{}_spread").where("n_points > 0")
+    series = by_sensor(spreads, MACHINE, n_points="{}_count", centre="{}_centre", spread="{}_spread")
+    return series.where("n_points > 0")
 
 
 def _with_hour(layout: Layout, versions: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.functions.columns import project, with_formulas
+from wearwatch.functions.times import epoch_micros
 from wearwatch.functions.values import finite
-from wearwatch.operators.series import ROW_NO, Layout, by_series, latest_rows, layout_for, running_sum
+from wearwatch.operators.series import ROW_NO, Layout, WholeSeries, by_series, latest_rows, layout_for, running_sum
 from wearwatch.schema import MACHINE, READING_KEY, SENSORS
 from wearwatch.sources.scratch import materialize
 
@@ -69,21 +71,23 @@ def fleet_stride(telemetry: DataFrame, stride: int) -> DataFrame:
     numbered = materialize(by_series(job, reading_versions(telemetry)))
     sizes = materialize(numbered.groupBy(*MACHINE).agg(F.count("*").alias("size")))
     layout = layout_for(telemetry.sparkSession, sizes.count())
-    ends = layout.scan(sizes, [], MACHINE, {"end": running_sum("size")})
-    fleet_row_no = F.col("end") - F.col("size") + F.col(ROW_NO)
-    kept = numbered.join(ends, "machine_id").where(fleet_row_no % stride == 0)
-    return kept.select(*READING_KEY, fleet_row_no.alias("fleet_row_no"), F.col(ROW_NO).alias("machine_row_no"), *SENSORS)
-
-
-def most_recent(readings: DataFrame, count: int) -> DataFrame:
-    """Each machine's last ``count`` rows, with ``recency`` 1 for the latest."""
-    spark = readings.sparkSession
-    recency = F.row_number().over(Window.partitionBy(*MACHINE).orderBy(F.desc("ts")))
-    # Up to this threshold Spark trims every machine to its latest rows in each task before it shuffles them.
-    most = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if count > most:
-        raise ValueError(f"raise spark.sql.optimizer.windowGroupLimitThreshold to take more than {most} rows")
-    return readings.withColumn("recency", recency).where(F.col("recency") <= count)
+    totals = layout.scan(sizes, [], MACHINE, {"total": running_sum("size")})
+    columns = {"fleet_row_no": f"total - size + {ROW_NO}", "machine_row_no": ROW_NO, **{name: name for name in SENSORS}}
+    return project(numbered.join(totals, "machine_id"), READING_KEY, columns).where(f"fleet_row_no % {stride} = 0")
+
+
+def most_recent(telemetry: DataFrame, count: int) -> DataFrame:
+    """Each machine's last ``count`` readings, with ``recency`` 1 for the latest."""
+    # Up to this many, Spark trims every machine to its latest rows in each task before it gathers them.
+    trims_early = count <= int(telemetry.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+    def job(layout: Layout, versions: DataFrame) -> DataFrame:
+        readings = with_formulas(layout.latest(versions, MACHINE, "ts", "seq"), {"_age": f"-{epoch_micros('ts')}"})
+        numbered = (WholeSeries() if trims_early else layout).numbered(readings, MACHINE, ["_age"])
+        return numbered.where(f"{ROW_NO} <= {count}")
+
+    latest = by_series(job, reading_versions(telemetry))
+    return latest.selectExpr(*READING_KEY, f"int({ROW_NO}) AS recency", *SENSORS)
 
 
 def lowest_machines(telemetry: DataFrame, count: int) -> DataFrame:

@@ -42,7 +42,7 @@ def statistics_by_arrival(telemetry: DataFrame, window: int) -> DataFrame:
     """Rolling statistics for every arrival in ``seq`` order, whatever its time says."""
 
     def job(layout: Layout, arrivals: DataFrame) -> DataFrame:
-        unique = layout.gather(arrivals, MACHINE).distinct()
+        unique = layout.latest(arrivals, MACHINE, "seq", "seq")
         return layout.numbered(unique, MACHINE, ["seq"], rolling_lags(SENSORS, [window]))
 
     arrivals = telemetry.where("machine_id IS NOT NULL").select("seq", *MACHINE, *map(finite, SENSORS))

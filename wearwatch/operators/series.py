@@ -26,6 +26,8 @@ _DEFAULT_MAX_SERIES_ROWS = 1_000_000
 
 # Beyond this many blocks, scheduling costs more than larger blocks do.
 _MAX_BLOCKS = 200_000
+# Just under the 4,096 rows that a window keeps in a plain list instead of a spillable buffer.
+_CHUNK_ROWS = 4000
 
 ROW_NO = "row_no"
 BLOCK = "_block"
@@ -116,6 +118,10 @@ class WholeSeries:
         """Prepare ``rows`` for several aggregations and windows whose keys all include ``keys``."""
         return rows.repartition(*keys)
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Mark rows that are costly to compute before ordering them anew. In this layout they are read only once."""
+        return rows
+
     def latest(
         self, rows: DataFrame, keys: Sequence[str], at: str, version: str, extra: DataFrame | None = None
     ) -> DataFrame:
@@ -171,16 +177,27 @@ class SplitSeries:
         newest = latest_rows(rows, [*keys, at], version)
         return newest if extra is None else newest.join(extra, [*keys, at], "left")
 
+    def settle(self, rows: DataFrame) -> DataFrame:
+        """Write the rows down, because choosing block boundaries reads them a second time."""
+        return materialize(rows)
+
+    def spread(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Range-partition the rows into one partition per block."""
+        return rows.repartitionByRange(self._count_blocks(rows.sparkSession), *order)
+
     def blocks(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Add a ``BLOCK`` number that rises along every series.
 
         Range boundaries differ from one evaluation to the next, so the result is written down before it is used.
         """
-        wanted = max(math.ceil(self.total_rows / self.block_rows), rows.sparkSession.sparkContext.defaultParallelism)
-        ordered = rows.repartitionByRange(min(wanted, _MAX_BLOCKS), *keys, *order).sortWithinPartitions(*keys, *order)
+        ordered = self.spread(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
         places = {BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
         return materialize(ordered.withColumns(places))
 
+    def by_block(self, blocks: DataFrame) -> DataFrame:
+        """Give each block a task of its own; hashing would put several into one and leave others idle."""
+        return blocks.repartitionById(self._count_blocks(blocks.sparkSession), BLOCK)
+
     def numbered(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Mapping[str, int] | None = None
     ) -> DataFrame:
@@ -204,10 +221,14 @@ class SplitSeries:
             results[name] = running.combine.format(name, carry)
         block = [*keys, BLOCK]
         placed = self.blocks(rows, keys, order)
-        carried = with_formulas(summarise(placed, block, totals), carries)
-        inside = WholeSeries().scan(placed, block, [_POSITION], columns)
+        carried = materialize(with_formulas(summarise(placed, block, totals), carries))
+        inside = WholeSeries().scan(self.by_block(placed), block, [_POSITION], columns)
         return with_formulas(inside.join(carried, block), results).drop(BLOCK, _POSITION, *carries)
 
+    def _count_blocks(self, spark: SparkSession) -> int:
+        needed = math.ceil(self.total_rows / self.block_rows)
+        return min(max(needed, spark.sparkContext.defaultParallelism), _MAX_BLOCKS)
+
 
 Layout = WholeSeries | SplitSeries
 
@@ -255,6 +276,6 @@ def overlapping_chunks(rows: DataFrame, keys: Sequence[str], number: str, lookba
 def with_lags(rows: DataFrame, keys: Sequence[str], number: str, lags: Mapping[str, int]) -> DataFrame:
     """Add earlier values, as ``numbered`` does, to series of any length that are numbered already."""
     lookback = max(lags.values())
-    chunks = overlapping_chunks(rows, keys, number, lookback, size=1000 * (lookback + 1))
+    chunks = overlapping_chunks(rows, keys, number, lookback, size=max(_CHUNK_ROWS, 10 * lookback))
     extended = with_formulas(chunks, _lags(lags, _over([*keys, CHUNK], [number])))
     return extended.where(f"NOT {BORROWED}").drop(CHUNK, BORROWED)

@@ -1,6 +1,5 @@
 """A running mean that turns into exponential smoothing: ``a[r] = a[r-1] + (x[r] - a[r-1]) / d``."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from wearwatch.operators.readings import reading_versions
 from wearwatch.operators.series import BLOCK, Layout, SplitSeries, by_series
 from wearwatch.schema import MACHINE, READING_KEY, SENSOR_FIELDS, SENSORS
+from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import small_table
 
 # Where the smoothing of a series stands: how many values it has seen, and the average after the last.
@@ -18,27 +18,33 @@ STATE_SCHEMA = "machine_id bigint, sensor string, seen bigint, level double"
 _SMOOTHED_SCHEMA = ", ".join(
     ["machine_id bigint, ts timestamp_ntz", SENSOR_FIELDS, *(f"{sensor}_avg double" for sensor in SENSORS)]
 )
+_SUMMARY_SCHEMA = f"machine_id bigint, {BLOCK} int, " + ", ".join(
+    f"{sensor} struct<head: array<double>, rest: bigint, last: double>" for sensor in SENSORS
+)
 
 
 @dataclass(frozen=True)
 class Smoother:
-    """The divisor ``d`` grows with ``r`` up to ``length``, which may differ per sensor.
+    """The divisor ``d`` grows with ``r`` up to ``length``, which is one number or one per sensor.
 
     By default ``d = min(length, r)``, so the second value replaces the first. With ``keep_first``,
-    ``d = min(length, r + 1)`` and the first averages are true means.
+    ``d = min(length, r + 1)`` and the first averages are true means. A length of 1 copies the values.
     """
 
-    length: int | Mapping[str, int] = 12
+    length: int | tuple[int, ...] = 12
     keep_first: bool = False
 
+    def __post_init__(self) -> None:
+        if np.size(self.length) not in (1, len(SENSORS)) or np.min(self.length) < 1:
+            raise ValueError(f"need one positive length, or one per sensor; got {self.length}")
+
     def length_of(self, sensor: str) -> int:
         """The largest divisor for a sensor."""
-        return self.length if isinstance(self.length, int) else self.length[sensor]
+        return int(np.broadcast_to(self.length, len(SENSORS))[SENSORS.index(sensor)])
 
     def run(self, sensor: str, values: np.ndarray, seen: int = 0, level: float = 0.0) -> np.ndarray:
         """The average after each value, going on from ``level`` if ``seen`` values came before."""
-        if not seen and len(values):
-            level = float(values[0])
+        level = float(values[0] if len(values) and not seen else level)
         divisors = np.clip(np.arange(len(values), dtype=float) + seen + self.keep_first, 1, self.length_of(sensor))
         steps = zip(values.tolist(), divisors.tolist())
         return np.array([level := level + (value - level) / divisor for value, divisor in steps])
@@ -62,8 +68,8 @@ def smooth(layout: Layout, readings: DataFrame, smoother: Smoother, state: DataF
     state = small_table(readings.sparkSession, [], STATE_SCHEMA) if state is None else state
     keys = list(MACHINE)
     if isinstance(layout, SplitSeries):
-        readings = layout.blocks(readings, MACHINE, ["ts"]).select(*readings.columns, BLOCK)
-        state = _state_before_blocks(readings, smoother, state)
+        readings = layout.by_block(layout.blocks(readings, MACHINE, ["ts"]).select(*readings.columns, BLOCK))
+        state = layout.by_block(materialize(_state_before_blocks(readings, smoother, state)))
         keys.append(BLOCK)
 
     def smooth_group(group: pa.Table, start: pa.Table) -> pa.Table:
@@ -95,26 +101,25 @@ def _state_before_blocks(blocks: DataFrame, smoother: Smoother, state: DataFrame
         block = block.sort_by("ts")
         summary = block.select([*MACHINE, BLOCK]).slice(0, 1)
         for sensor in SENSORS:
-            values = block[sensor].drop_null().to_numpy()
-            head, rest = np.split(values, [smoother.length_of(sensor)])
-            end = smoother.run(sensor, rest, len(head), head[-1])[-1] if len(rest) else np.nan
-            parts = [pa.array([head], pa.list_(pa.float64())), pa.array([len(rest)]), pa.array([end])]
-            summary = summary.append_column(sensor, pa.StructArray.from_arrays(parts, ["head", "rest", "end"]))
+            head, rest = np.split(block[sensor].drop_null().to_numpy(), [smoother.length_of(sensor)])
+            last = smoother.run(sensor, rest, len(head), head[-1])[-1] if len(rest) else np.nan
+            parts = [pa.array([head], pa.list_(pa.float64())), pa.array([len(rest)]), pa.array([last])]
+            summary = summary.append_column(sensor, pa.StructArray.from_arrays(parts, ["head", "rest", "last"]))
         return summary
 
     def chain(summaries: pa.Table, start: pa.Table) -> pa.Table:
         starts, current = [], _by_sensor(start)
         for summary in summaries.sort_by(BLOCK).to_pylist():
+            place = {name: summary[name] for name in (*MACHINE, BLOCK)}
             for sensor, (seen, level) in current.items():
-                starts.append({**summary, "sensor": sensor, "seen": seen, "level": level})
-                head, rest, end = summary[sensor].values()
+                starts.append({**place, "sensor": sensor, "seen": seen, "level": level})
+                head, rest, last = summary[sensor].values()
                 if head:
                     level = smoother.run(sensor, np.array(head), seen, level)[-1]
                 if rest:
-                    level = end + (level - head[-1]) * (1 - 1 / smoother.length_of(sensor)) ** rest
+                    level = last + (level - head[-1]) * (1 - 1 / smoother.length_of(sensor)) ** rest
                 current[sensor] = (seen + len(head) + rest, level)
         return pa.Table.from_pylist(starts, start.schema.append(pa.field(BLOCK, pa.int32())))
 
-    parts = ", ".join(f"{sensor} struct<head: array<double>, rest: bigint, end: double>" for sensor in SENSORS)
-    summaries = blocks.groupBy(*MACHINE, BLOCK).applyInArrow(sum_up, f"machine_id bigint, {BLOCK} int, {parts}")
-    return summaries.groupBy(*MACHINE).cogroup(state.groupBy(*MACHINE)).applyInArrow(chain, f"{STATE_SCHEMA}, {BLOCK} int")
+    by_machine = blocks.groupBy(*MACHINE, BLOCK).applyInArrow(sum_up, _SUMMARY_SCHEMA).groupBy(*MACHINE)
+    return by_machine.cogroup(state.groupBy(*MACHINE)).applyInArrow(chain, f"{STATE_SCHEMA}, {BLOCK} int")

@@ -9,7 +9,7 @@ from wearwatch.operators.events import reconcile, without_reading
 from wearwatch.operators.readings import lowest_machines, machine_period, most_recent, to_readings
 from wearwatch.operators.validation import KEYED_TABLES, feature_file_report, repeated_join_keys
 from wearwatch.plans.common import log, output_folder, read_events
-from wearwatch.schema import READING_KEY, SENSORS, TABLES
+from wearwatch.schema import READING_KEY, TABLES
 from wearwatch.sources.folders import exists, write_json
 from wearwatch.sources.tables import read_table, replace_table, small_table
 from wearwatch.sources.text_lines import read_lines
@@ -82,8 +82,7 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_readings(spark: SparkSession, data_dir: str, count: int = 336) -> DataFrame:
     """Take each machine's last readings, by default as many as the online anomaly test looks at."""
-    readings = to_readings(read_table(spark, data_dir, "telemetry"))
-    return most_recent(readings, count).select(*READING_KEY, "recency", *SENSORS)
+    return most_recent(read_table(spark, data_dir, "telemetry"), count)
 
 
 def first_machines(spark: SparkSession, data_dir: str, count: int = 2) -> DataFrame:

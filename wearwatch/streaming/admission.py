@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.anomaly.sliding import SlidingTest
 from wearwatch.functions.columns import project, summarise, with_formulas
+from wearwatch.functions.values import finite
 from wearwatch.operators.series import Layout, Reach, by_series, running_max, running_sum
 from wearwatch.schema import MACHINE, READING_KEY, SENSOR_FIELDS, SENSORS
 from wearwatch.session import in_parallel
@@ -74,18 +75,23 @@ class Batch:
         return rows
 
 
+def _telemetry_arrivals(telemetry: DataFrame) -> DataFrame:
+    return telemetry.select("seq", *READING_KEY, *map(finite, SENSORS), F.lit(None).cast("string").alias("fault"))
+
+
 def follow_machines(
-    arrivals: DataFrame,
+    stream: DataFrame,
     output_dir: str,
     handle: Callable[[Batch], object] = lambda batch: None,
     every: str | None = None,
     warm_up: int = WARM_UP,
+    to_arrivals: Callable[[DataFrame], DataFrame] = _telemetry_arrivals,
 ) -> StreamingQuery:
     """Admit a stream batch by batch, keep the table of machines up to date, and pass each batch to ``handle``.
 
-    ``arrivals`` has ``seq``, ``machine_id``, ``ts``, the sensors and ``fault``, a reason to reject the row in any
-    case. Other columns are passed on. Rows at or below the highest ``seq`` of an earlier batch are redeliveries, and
-    only go to the quarantine.
+    Rows at or below the highest ``seq`` of an earlier batch are redeliveries, and only go to the quarantine.
+    ``to_arrivals`` turns the others into ``seq``, ``machine_id``, ``ts``, the sensors and ``fault``, a reason to reject
+    the row in any case. Further columns are passed on.
     """
 
     def admit_batch(rows: DataFrame, number: int) -> None:
@@ -95,7 +101,7 @@ def follow_machines(
             quarantine(rows.where(F.col("seq") <= last_seq), output_dir, f"redelivered/batch={number}")
             rows = rows.where(F.col("seq") > last_seq)
         machines = _state_table(spark, output_dir, "machines", _MACHINES_SCHEMA).read(before_version=number)
-        batch = Batch(materialize(admit(rows, machines)), output_dir, number)
+        batch = Batch(materialize(admit(to_arrivals(rows), machines)), output_dir, number)
 
         def save_progress() -> None:
             batch.save_state("machines", _MACHINES_SCHEMA, _changed_machines(batch.rows, machines, warm_up))
@@ -104,7 +110,7 @@ def follow_machines(
 
         in_parallel(spark, [save_progress, lambda: handle(batch)])
 
-    return start(arrivals, output_dir, admit_batch, every)
+    return start(stream, output_dir, admit_batch, every)
 
 
 def read_machines(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -114,24 +120,26 @@ def read_machines(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def admit(arrivals: DataFrame, machines: DataFrame) -> DataFrame:
     """One row per ``seq``, with ``reading_no`` or ``fault``, going on from the state in ``machines``."""
+    # The rows without a machine form a series of their own, which is split like any other if it is long.
+    series = {"_machine": "coalesce(machine_id, 0)", "_nameless": "machine_id IS NULL"}
+    keys = list(series)
     fault = (
-        "CASE WHEN fault IS NOT NULL THEN fault WHEN ts IS NULL THEN 'the time is missing' "
+        "CASE WHEN fault IS NOT NULL THEN fault WHEN _nameless OR ts IS NULL THEN 'the machine or the time is missing' "
         "WHEN ts <= _latest THEN 'the time is not after the previous reading' END"
     )
 
     def job(layout: Layout, entries: DataFrame) -> DataFrame:
-        unique = layout.latest(entries, MACHINE, "seq", "seq")
+        unique = layout.latest(entries, keys, "seq", "seq")
         latest = running_max("IF(fault IS NULL, ts, NULL)", Reach.BEFORE)
-        judged = with_formulas(layout.scan(unique, MACHINE, ["seq"], {"_latest": latest}), {"fault": fault})
-        return layout.scan(judged, MACHINE, ["seq"], {"_count": running_sum("coalesce(_before, int(fault IS NULL))")})
+        judged = with_formulas(layout.scan(unique, keys, ["seq"], {"_latest": latest}), {"fault": fault})
+        count = running_sum("coalesce(_before, int(fault IS NULL))")
+        return layout.scan(layout.settle(judged), keys, ["seq"], {"_count": count})
 
     # A machine's state enters as one more row in front of its arrivals.
     stand_ins = project(machines, MACHINE, {"seq": f"{_BEFORE_ANY_SEQ}L", "ts": "last_ts", "_before": "n_accepted"})
-    entries = arrivals.where("machine_id IS NOT NULL").unionByName(stand_ins, allowMissingColumns=True)
-    counted = by_series(job, entries).where("_before IS NULL")
-    named = project(counted, arrivals.columns, {"reading_no": "IF(fault IS NULL, _count, NULL)"})
-    nameless = arrivals.where("machine_id IS NULL").distinct().fillna({"fault": "the machine is missing"})
-    return named.unionByName(nameless, allowMissingColumns=True)
+    entries = with_formulas(arrivals.unionByName(stand_ins, allowMissingColumns=True), series)
+    counted = by_series(job, entries, keys=keys).where("_before IS NULL")
+    return project(counted, arrivals.columns, {"reading_no": "IF(fault IS NULL, _count, NULL)"})
 
 
 def _changed_machines(rows: DataFrame, machines: DataFrame, warm_up: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """The scoring service as a stream."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,13 +61,15 @@ def start_scoring(
         ]
         in_parallel(answered.sparkSession, writes)
 
-    return follow_machines(_arrivals(requests, watched), output_dir, handle, every, sliding.window)
+    stream = requests.withColumnRenamed("request_id", "seq")
+    return follow_machines(stream, output_dir, handle, every, sliding.window, partial(_decode, watched=watched))
 
 
-def _arrivals(requests: DataFrame, watched: Sequence[str]) -> DataFrame:
+def _decode(requests: DataFrame, watched: Sequence[str]) -> DataFrame:
     fault = f"CASE WHEN vectors IS NULL THEN '{INVALID_BODY}' WHEN size(vectors) > 1 THEN 'send one vector only' END"
-    single = project(with_vectors(requests), READING_KEY, {"seq": "request_id", "vector": "vectors[0]", "fault": fault})
-    return with_formulas(single, {sensor: _AS_SENT[name] for sensor, name in zip(SENSORS, watched, strict=True)})
+    single = project(with_vectors(requests.distinct()), ["seq", *READING_KEY], {"vector": "vectors[0]", "fault": fault})
+    readings = {sensor: _AS_SENT[name] for sensor, name in zip(SENSORS, watched, strict=True)}
+    return materialize(with_formulas(single, readings))
 
 
 def _answer(batch: Batch, model: LinearModel, sliding: SlidingTest) -> DataFrame:

@@ -1,12 +1,10 @@
 """Streams over live telemetry. Each takes the stream, an output folder and optionally a trigger interval."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.anomaly.sliding import SlidingTest, flag_newest
 from wearwatch.functions.columns import project, summarise, with_formulas
-from wearwatch.functions.values import finite
 from wearwatch.operators.features import FeatureSpec
 from wearwatch.operators.readings import by_sensor
 from wearwatch.operators.rolling import rolling_lags, rolling_statistics
@@ -37,7 +35,7 @@ def start_machine_state(
     telemetry: DataFrame, output_dir: str, every: str | None = None, warm_up: int = WARM_UP
 ) -> StreamingQuery:
     """Only keep the table behind ``admission.read_machines`` up to date."""
-    return follow_machines(_arrivals(telemetry), output_dir, every=every, warm_up=warm_up)
+    return follow_machines(telemetry, output_dir, every=every, warm_up=warm_up)
 
 
 def start_history(
@@ -54,7 +52,7 @@ def start_history(
         ]
         in_parallel(batch.rows.sparkSession, writes)
 
-    return follow_machines(_arrivals(telemetry), output_dir, handle, every, warm_up)
+    return follow_machines(telemetry, output_dir, handle, every, warm_up)
 
 
 def start_running_average(
@@ -75,7 +73,7 @@ def start_running_average(
         after = project(merged, [*MACHINE, "sensor", "level"], {"seen": "coalesce(seen, 0) + added"})
         batch.save_state("averages", STATE_SCHEMA, after)
 
-    return follow_machines(_arrivals(telemetry), output_dir, handle, every)
+    return follow_machines(telemetry, output_dir, handle, every)
 
 
 def start_anomaly_flags(
@@ -87,7 +85,7 @@ def start_anomaly_flags(
         rows = batch.with_recent(sliding.window - 1).select(*READING_KEY, "reading_no", *SENSORS)
         batch.append(FLAGS, flag_newest(rows, "reading_no", sliding))
 
-    return follow_machines(_arrivals(telemetry), output_dir, handle, every, sliding.window)
+    return follow_machines(telemetry, output_dir, handle, every, sliding.window)
 
 
 def start_sensor_features(
@@ -101,8 +99,4 @@ def start_sensor_features(
         kept = extended.where(f"seq IS NOT NULL AND reading_no % {spec.stride} = 0")
         batch.append(feature_log(spec), project(kept, READING_KEY, rolling_statistics(spec.sensors, spec.windows)))
 
-    return follow_machines(_arrivals(telemetry), output_dir, handle, every)
-
-
-def _arrivals(telemetry: DataFrame) -> DataFrame:
-    return telemetry.select("seq", *READING_KEY, *map(finite, SENSORS), F.lit(None).cast("string").alias("fault"))
+    return follow_machines(telemetry, output_dir, handle, every)
