@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wearwatch.anomaly.esd import MIN_POINTS, EsdTest, confirmed_steps
+from wearwatch.anomaly.esd import MIN_POINTS, EsdTest, outlier_positions
 from wearwatch.anomaly.long_series import SERIES, long_series_outliers
 from wearwatch.anomaly.season import PERIOD, median_profile, stl_profile
 from wearwatch.functions.columns import project, summarise, with_formulas
@@ -99,9 +99,6 @@ def _blocks(times: np.ndarray, block_hours: int | None) -> list[tuple[int, slice
 
 def _outliers(times: np.ndarray, values: np.ndarray, detector: Detector) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the outliers in one series, and their expected values."""
-    size, steps = len(values), detector.test.steps(len(values))
-    if not steps:
-        return np.empty(0, dtype=int), np.empty(0)
     hour_of_day = times // HOUR % PERIOD
     if detector.season == "stl":
         hour_nos, slot = np.unique(times // HOUR, return_inverse=True)
@@ -109,14 +106,7 @@ def _outliers(times: np.ndarray, values: np.ndarray, detector: Detector) -> tupl
         level = np.median(values - cycle)
     else:
         cycle, level = 0.0, median_profile(hour_of_day, values)[hour_of_day]
-    residuals = values - cycle - level
-    # Each half is sorted from its outer end, so that the earliest of equal points is removed first on either side.
-    rising, falling = np.argsort(residuals, kind="stable"), np.argsort(-residuals, kind="stable")
-    order = np.concatenate([rising[: size // 2], falling[: size - size // 2][::-1]])
-    value_at = partial(residuals[order].take, mode="clip")
-    lo, hi = detector.test.peel(value_at, order.take, 0, size, steps)
-    removed = confirmed_steps(detector.test, value_at, lo[:-1], hi[:-1])
-    found = np.concatenate([order[: lo[removed]], order[hi[removed] :]])
+    found = outlier_positions(detector.test, values - cycle - level)
     return found, (cycle + level)[found]
 
 

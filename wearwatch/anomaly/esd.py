@@ -11,6 +11,7 @@ residuals. The functions here only look up values by rank, which lets a task wor
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 
@@ -82,6 +83,20 @@ class EsdTest:
         return verdict
 
 
+def outlier_positions(test: EsdTest, residuals: np.ndarray) -> np.ndarray:
+    """The positions of the outliers among residuals that are in order of time."""
+    size, steps = len(residuals), test.steps(len(residuals))
+    if not steps:
+        return np.empty(0, dtype=int)
+    # Each half is sorted from its outer end, so that the earliest of equal points is removed first on either side.
+    rising, falling = np.argsort(residuals, kind="stable"), np.argsort(-residuals, kind="stable")
+    order = np.concatenate([rising[: size // 2], falling[: size - size // 2][::-1]])
+    value_at = partial(residuals[order].take, mode="clip")
+    lo, hi = test.peel(value_at, order.take, 0, size, steps)
+    removed = confirmed_steps(test, value_at, lo[:-1], hi[:-1])
+    return np.concatenate([order[: lo[removed]], order[hi[removed] :]])
+
+
 def median(value_at: Lookup, lo: Ranks, hi: Ranks) -> np.ndarray:
     """The median of each range of ranks."""
     return (value_at((lo + hi - 1) // 2) + value_at((lo + hi) // 2)) / 2

@@ -28,10 +28,10 @@ def stl_profile(hour_no: np.ndarray, means: np.ndarray) -> np.ndarray:
     ``means`` has one value per distinct, ascending ``hour_no``. A local linear trend and the weighted mean of each
     hour of the day are fitted in turn, with less weight on what the two explain badly, until the cycle settles.
     """
-    phase = hour_no % PERIOD
+    phase, means = hour_no % PERIOD, means - np.median(means)
     # Outages longer than the trend's reach all look alike to it, so they are shortened to that.
     slots = np.cumsum(np.minimum(np.diff(hour_no, prepend=hour_no[0]), _TREND_REACH + 1))
-    profile, trend, weights = np.zeros(PERIOD), np.median(means), np.ones(len(means))
+    profile, trend, weights = np.zeros(PERIOD), 0.0, np.ones(len(means))
     for pass_no in range(_MAX_PASSES):
         previous, mass = profile, np.bincount(phase, weights, PERIOD)
         totals = np.bincount(phase, weights * (means - trend), PERIOD)

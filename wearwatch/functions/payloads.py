@@ -27,10 +27,12 @@ def request_vectors(body: Column) -> Column:
     """The feature vectors of ``{"data": [[...], ...]}``, or null unless there are some and all are complete.
 
     Where there are other members, ``data`` may be repeated. Its last value is then cut out as text first, because
-    a typed parse would fall back on an earlier value of the right type.
+    a typed parse would fall back on an earlier value of the right type. Cut out, a quoted list would look like a
+    list, so such strings are marked beforehand.
     """
     last_value = _data_member(F.regexp_replace(body, _TEXT_THAT_MAY_SPELL_A_LIST, '"_'), "string")
-    alone = F.when(body.rlike(_ONLY_DATA_MEMBER), body).otherwise(F.concat(F.lit('{"data":'), last_value, F.lit("}")))
+    rebuilt = bind(last_value, lambda text: F.when(text.startswith("["), F.concat(F.lit('{"data":'), text, F.lit("}"))))
+    alone = F.when(body.rlike(_ONLY_DATA_MEMBER), body).otherwise(rebuilt)
     return bind(_data_member(alone, "array<array<double>>"), _if_complete)
 
 

@@ -1,6 +1,5 @@
 """From the training table to what classifiers learn from."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
@@ -11,9 +10,6 @@ from wearwatch.functions.columns import project, summarise
 from wearwatch.functions.values import is_finite_vector
 from wearwatch.schema import FEATURES, LABELS, READING_KEY
 
-# Solvers run a Spark job per iteration; with fewer rows per task than this, they mostly wait for the scheduler.
-_ROWS_PER_TRAINING_TASK = 30_000
-
 
 @dataclass(frozen=True)
 class TimeSplit:
@@ -76,8 +72,3 @@ def count_classes(rows: DataFrame, *labels: str) -> dict[str, ClassCounts]:
     """The class counts for each label, in one pass."""
     sums = summarise(rows, [], {"n_rows": "count(*)", **{name: f"count_if({name} = 1)" for name in labels}}).first()
     return {name: ClassCounts(sums["n_rows"], sums[name]) for name in labels}
-
-
-def for_training(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The rows in no more partitions than are worth a task per iteration."""
-    return rows.coalesce(max(1, math.ceil(n_rows / _ROWS_PER_TRAINING_TASK)))

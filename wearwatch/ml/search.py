@@ -1,24 +1,18 @@
 """Comparing candidate classifiers by cross-validation over machines."""
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    NaiveBayes,
-    RandomForestClassifier,
-)
+from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.columns import project, summarise
-from wearwatch.ml.matrix import ClassCounts, for_training
+from wearwatch.ml.candidates import Candidate
+from wearwatch.ml.matrix import ClassCounts
 from wearwatch.ml.metrics import binary_metrics
 from wearwatch.operators.series import ROW_NO, layout_for
 from wearwatch.schema import MACHINE
@@ -28,43 +22,6 @@ from wearwatch.sources.scratch import materialize
 SEARCH_SECONDS = 1200
 
 
-@dataclass(frozen=True)
-class Candidate:
-    """A kind of MLlib classifier with its settings."""
-
-    kind: type[Estimator]
-    settings: Mapping[str, object]
-
-    @property
-    def learner(self) -> str:
-        """A description that tells candidates apart."""
-        return f"{self.kind.__name__}({', '.join(f'{name}={value}' for name, value in self.settings.items())})"
-
-    def fit(self, rows: DataFrame, label: str, n_rows: int) -> Model:
-        """Fit the classifier to ``n_rows`` rows with a vector column ``features``."""
-        return self.kind(labelCol=label, **self.settings).fit(for_training(rows.select("features", label), n_rows))
-
-
-# Clocks only grow between events, so they drift from the train period to any later one. A lasso penalty keeps a
-# model from leaning on them unless they really tell something.
-SPARSE_LOGISTIC = Candidate(LogisticRegression, {"regParam": 0.005, "elasticNetParam": 1.0, "maxIter": 25})
-
-# Both are logistic, because that is the form in which the registry stores a released model.
-RELEASE_CANDIDATES = (SPARSE_LOGISTIC, Candidate(LogisticRegression, {"regParam": 0.02, "maxIter": 25}))
-
-WIDE_CANDIDATES = (
-    *RELEASE_CANDIDATES,
-    Candidate(GBTClassifier, {"maxIter": 8, "maxDepth": 2, "stepSize": 0.4, "seed": 1}),
-    Candidate(RandomForestClassifier, {"numTrees": 20, "maxDepth": 4, "seed": 1}),
-    Candidate(RandomForestClassifier, {"numTrees": 10, "maxDepth": 6, "featureSubsetStrategy": "onethird", "seed": 1}),
-    Candidate(DecisionTreeClassifier, {"maxDepth": 4, "minInstancesPerNode": 20, "seed": 1}),
-    Candidate(DecisionTreeClassifier, {"maxDepth": 6, "minInstancesPerNode": 50, "impurity": "entropy", "seed": 1}),
-    Candidate(LogisticRegression, {"regParam": 0.03, "elasticNetParam": 0.5, "maxIter": 25}),
-    Candidate(LogisticRegression, {"regParam": 0.3, "maxIter": 25}),
-    Candidate(NaiveBayes, {"modelType": "gaussian"}),
-)
-
-
 @dataclass(frozen=True)
 class Trial:
     """A candidate's mean scores over the validation folds; None if it could not be judged."""

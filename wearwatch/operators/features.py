@@ -52,14 +52,24 @@ class FeatureSpec:
         """The names of the event flags. The clock of a flag has its name with a ``d`` in front."""
         return tuple(name for kind in self.kinds for name in coded(kind, self.codes))
 
+    @property
+    def labels(self) -> tuple[str, ...]:
+        """The names of the labels."""
+        return coded("y", self.codes) if self.horizon else ()
+
     @property
     def blocks(self) -> dict[str, tuple[str, ...]]:
         """The columns of the result after its key, block by block."""
         events = {EVENT_LOGS[kind][0]: coded(kind, self.codes) + coded(f"d{kind}", self.codes) for kind in self.kinds}
-        return {"sensors": self.statistics, **events, "labels": coded("y", self.codes) if self.horizon else ()}
+        return {"sensors": self.statistics, **events, "labels": self.labels}
 
 
-def feature_rows(telemetry: DataFrame, events: DataFrame | None, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+def feature_rows(
+    telemetry: DataFrame,
+    events: DataFrame | None,
+    machines: DataFrame | None = None,
+    spec: FeatureSpec = FeatureSpec(),
+) -> DataFrame:
     """One row for every ``stride``-th reading of each machine.
 
     * ``<sensor>_ma_n`` and ``<sensor>_sd_n`` cover the last n readings. A missing one takes the next that the
@@ -69,20 +79,20 @@ def feature_rows(telemetry: DataFrame, events: DataFrame | None, spec: FeatureSp
     * A clock such as ``de_1`` counts whole hours since the flag was last exactly 1. An event that is logged twice
       gives 2 and restarts nothing, unless ``count_repeats`` is off.
     * A label such as ``y_1`` is 1 if ``f_1`` is exactly 1 on a row within the horizon.
+    * With ``machines``, rows get their ``model`` and ``age``, which are null for an unregistered machine.
     """
 
-    def job(layout: Layout, versions: DataFrame, logged: DataFrame | None = None) -> DataFrame:
-        return _look_around(layout, layout.settle(_kept_rows(layout, versions, logged, spec)), spec)
-
-    logs = [events.where("machine_id IS NOT NULL")] if spec.kinds else []
-    return by_series(job, reading_versions(telemetry, spec.sensors), *logs)
-
+    def job(layout: Layout, versions: DataFrame, logged: DataFrame | None, register: DataFrame | None) -> DataFrame:
+        features = _look_around(layout, layout.settle(_kept_rows(layout, versions, logged, spec)), spec)
+        if register is None:
+            return features
+        # Short series are partitioned by machine already, and the long ones need only a few rows of the register.
+        described = features.join(layout.settle(register), "machine_id", "left")
+        inputs = [name for name in features.columns if name not in spec.labels]
+        return described.selectExpr(*inputs, "model", "age", *spec.labels)
 
-def attach_machines(features: DataFrame, machines: DataFrame) -> DataFrame:
-    """Add ``model`` and ``age`` in front of the labels. Rows of unregistered machines stay, with nulls."""
-    labels = [name for name in features.columns if name.startswith("y_")]
-    inputs = [name for name in features.columns if name not in labels]
-    return features.join(machines, "machine_id", "left").select(*inputs, "model", "age", *labels)
+    located = events.where("machine_id IS NOT NULL") if spec.kinds else None
+    return by_series(job, reading_versions(telemetry, spec.sensors), located, machines)
 
 
 def rows_around_flags(features: DataFrame, kind: str, before: int = 3, after: int = 4) -> DataFrame:
@@ -107,19 +117,19 @@ def rows_around_flags(features: DataFrame, kind: str, before: int = 3, after: in
 def _kept_rows(layout: Layout, versions: DataFrame, events: DataFrame | None, spec: FeatureSpec) -> DataFrame:
     """The kept readings with what the few readings before them determine: statistics and flags."""
     lags = rolling_lags(spec.sensors, spec.windows)
+    columns = {AT: epoch_micros("ts"), **rolling_statistics(spec.sensors, spec.windows)}
     counts = None
     if events is not None:
         # One struct that is null for most readings is far cheaper to shuffle and to lag than a column per category.
         packed = {_COUNTS: f"struct({', '.join(spec.flags)})"}
         counts = project(counts_by_time(events, spec.kinds, spec.codes), READING_KEY, packed)
         lags[_COUNTS] = spec.event_window - 1
+        recent = ", ".join(lagged(_COUNTS, distance) for distance in range(spec.event_window))
+        columns[_COUNTS] = f"IF(coalesce({recent}) IS NULL, NULL, array({recent}))"
     readings = layout.latest(versions, MACHINE, "ts", "seq", counts).drop("seq")
     kept = layout.numbered(readings, MACHINE, ["ts"], lags).where(f"{ROW_NO} % {spec.stride} = 0")
-    if events is not None:
-        recent = ", ".join(lagged(_COUNTS, distance) for distance in range(spec.event_window))
-        kept = with_formulas(kept, {_COUNTS: f"IF(coalesce({recent}) IS NULL, NULL, array({recent}))"})
     flags = {name: _flag(name, spec) for name in spec.flags}
-    return project(kept, READING_KEY, {AT: epoch_micros("ts")} | rolling_statistics(spec.sensors, spec.windows) | flags)
+    return with_formulas(project(kept, [*READING_KEY, ROW_NO], columns), flags).drop(ROW_NO, _COUNTS)
 
 
 def _flag(name: str, spec: FeatureSpec) -> str:

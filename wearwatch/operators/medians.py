@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.functions.columns import project, summarise
-from wearwatch.operators.readings import by_sensor, reading_versions, to_readings
+from wearwatch.operators.readings import by_sensor, reading_versions
 from wearwatch.operators.series import Layout, SplitSeries, by_series, running_sum
 from wearwatch.schema import MACHINE, SENSORS
 from wearwatch.sources.scratch import materialize
 
 # percentile_approx is off by at most one part in this many of a group's size, in rank.
 _BRACKET_ACCURACY = 2000
-_SCREENING_ACCURACY = 500
+_ESTIMATED_MEDIAN = "percentile_approx({}, 0.5, 500)"
+
+_COUNTS = {f"{name}_count": f"count({name})" for name in SENSORS}
+_CENTRES = {f"{name}_centre": _ESTIMATED_MEDIAN.format(name) for name in SENSORS}
 
 _HOUR_GROUP = (*MACHINE, "hour_of_day")
 _BASELINE_KEY = (*MACHINE, "sensor", "hour_of_day")
@@ -64,7 +67,7 @@ def estimate_hourly_medians(telemetry: DataFrame) -> DataFrame:
     """``hourly_medians`` to within 0.2% in rank, from mergeable sketches in one pass."""
 
     def job(layout: Layout, versions: DataFrame) -> DataFrame:
-        return summarise(_with_hour(layout, versions), _HOUR_GROUP, _counts_and_centres())
+        return summarise(_with_hour(layout, versions), _HOUR_GROUP, _COUNTS | _CENTRES)
 
     wide = by_series(job, reading_versions(telemetry))
     groups = by_sensor(wide, _HOUR_GROUP, n_points="{}_count", expected="{}_centre")
@@ -73,23 +76,17 @@ def estimate_hourly_medians(telemetry: DataFrame) -> DataFrame:
 
 def estimate_spread(telemetry: DataFrame) -> DataFrame:
     """Every series' median, ``centre``, and median distance from it, ``spread``, to within 0.2% in rank."""
-    readings = materialize(to_readings(telemetry).select(*MACHINE, *SENSORS))
-    centres = materialize(summarise(readings, MACHINE, _counts_and_centres()))
-    distances = {f"{name}_spread": _estimate_median(f"abs({name} - {name}_centre)") for name in SENSORS}
-    spreads = summarise(readings.join(centres, "machine_id"), MACHINE, distances).join(centres, "machine_id")
-    series = by_sensor(spreads, MACHINE, n_points="{}_count", centre="{}_centre", spread="{}_spread")
-    return series.where("n_points > 0")
+    spreads = {f"{name}_spread": _ESTIMATED_MEDIAN.format(f"abs({name} - {name}_centre)") for name in SENSORS}
+
+    def job(layout: Layout, versions: DataFrame) -> DataFrame:
+        readings = layout.settle(layout.latest(versions, MACHINE, "ts", "seq").select(*MACHINE, *SENSORS))
+        centred = readings.join(materialize(summarise(readings, MACHINE, _CENTRES)), "machine_id")
+        return summarise(centred, [*MACHINE, *_CENTRES], _COUNTS | spreads)
+
+    wide = by_series(job, reading_versions(telemetry))
+    return by_sensor(wide, MACHINE, n_points="{}_count", centre="{}_centre", spread="{}_spread").where("n_points > 0")
 
 
 def _with_hour(layout: Layout, versions: DataFrame) -> DataFrame:
     readings = layout.latest(versions, MACHINE, "ts", "seq")
     return readings.select(*MACHINE, F.hour("ts").alias("hour_of_day"), *SENSORS)
-
-
-def _estimate_median(value: str) -> str:
-    return f"percentile_approx({value}, 0.5, {_SCREENING_ACCURACY})"
-
-
-def _counts_and_centres() -> dict[str, str]:
-    counts = {f"{name}_count": f"count({name})" for name in SENSORS}
-    return counts | {f"{name}_centre": _estimate_median(name) for name in SENSORS}

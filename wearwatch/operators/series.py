@@ -28,6 +28,7 @@ _DEFAULT_MAX_SERIES_ROWS = 1_000_000
 _MAX_BLOCKS = 200_000
 # Just under the 4,096 rows that a window keeps in a plain list instead of a spillable buffer.
 _CHUNK_ROWS = 4000
+_MAX_BROADCAST_KEYS = 2_000_000
 
 ROW_NO = "row_no"
 BLOCK = "_block"
@@ -119,7 +120,7 @@ class WholeSeries:
         return rows.repartition(*keys)
 
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Mark rows that are costly to compute before ordering them anew. In this layout they are read only once."""
+        """Mark rows that ``SplitSeries`` would read twice or must know the size of. Here they stay a lazy plan."""
         return rows
 
     def latest(
@@ -178,7 +179,7 @@ class SplitSeries:
         return newest if extra is None else newest.join(extra, [*keys, at], "left")
 
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Write the rows down, because choosing block boundaries reads them a second time."""
+        """Write the rows down. Choosing block boundaries reads rows twice, and only a known size is broadcast."""
         return materialize(rows)
 
     def spread(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -239,22 +240,27 @@ def layout_for(spark: SparkSession, longest: int, total_rows: int | None = None)
     return WholeSeries() if longest <= limit else SplitSeries(total_rows or longest, limit)
 
 
-def by_series(job: Callable[..., DataFrame], *tables: DataFrame, keys: Sequence[str] = MACHINE) -> DataFrame:
+def by_series(job: Callable[..., DataFrame], *tables: DataFrame | None, keys: Sequence[str] = MACHINE) -> DataFrame:
     """Run ``job(layout, *tables)`` on the short series and on the long ones, and return both results.
 
-    The tables must have no null in ``keys``. A series is as long as its rows in all tables, repeats included.
-    Counting them reads only the key columns.
+    The tables must have no null in ``keys``; an absent one is passed on as None. A series is as long as its rows in
+    all tables, repeats included. Counting them reads only the key columns.
     """
     limit = max_series_rows(tables[0].sparkSession)
-    all_keys = reduce(DataFrame.union, (table.select(*keys) for table in tables))
+    all_keys = reduce(DataFrame.union, (table.select(*keys) for table in tables if table is not None))
     oversized = all_keys.groupBy(*keys).count().where(f"count > {limit}")
-    long_rows = oversized.agg(F.sum("count")).first()[0]
-    if not long_rows:
+    n_long, long_rows = oversized.selectExpr("count(*)", "sum(count)").first()
+    if not n_long:
         return job(WholeSeries(), *tables)
     long_keys = materialize(oversized.select(*keys))
-    short = job(WholeSeries(), *(table.join(long_keys, list(keys), "left_anti") for table in tables))
-    long = job(SplitSeries(long_rows, limit), *(table.join(long_keys, list(keys), "left_semi") for table in tables))
-    return short.unionByName(long)
+    if n_long <= _MAX_BROADCAST_KEYS:
+        long_keys = F.broadcast(long_keys)
+
+    def parts(how: str) -> list[DataFrame | None]:
+        return [None if table is None else table.join(long_keys, list(keys), how) for table in tables]
+
+    short = job(WholeSeries(), *parts("left_anti"))
+    return short.unionByName(job(SplitSeries(long_rows, limit), *parts("left_semi")))
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.operators.events import code_events
-from wearwatch.schema import EVENT_LOGS
+from wearwatch.schema import EVENT_LOGS, TABLES
 from wearwatch.sources.delivery import bad_lines, parse_lines
-from wearwatch.sources.folders import read_json, write_json
+from wearwatch.sources.folders import exists, read_json, write_json
 from wearwatch.sources.scratch import materialize, new_folder
-from wearwatch.sources.tables import quarantine, read_table
+from wearwatch.sources.tables import quarantine, read_table, small_table, table_path
 
 log = logging.getLogger("wearwatch")
 
@@ -25,6 +25,13 @@ def read_events(spark: SparkSession, data_dir: str, kinds: Iterable[str] = tuple
     return code_events({kind: read_table(spark, data_dir, EVENT_LOGS[kind][0]) for kind in kinds})
 
 
+def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model registry; a fleet that has none yet has no models."""
+    if not exists(spark, table_path(data_dir, "model_registry")):
+        return small_table(spark, [], TABLES["model_registry"])
+    return read_table(spark, data_dir, "model_registry")
+
+
 def receive_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Parse the table ``delivery_lines`` once, and quarantine its bad lines."""
     parsed = materialize(parse_lines(read_table(spark, data_dir, "delivery_lines")))

@@ -8,7 +8,7 @@ from wearwatch.anomaly.detector import Detector
 from wearwatch.functions.columns import project, summarise
 from wearwatch.functions.times import Horizon
 from wearwatch.operators.events import code_events, counts_at_readings, distinct_events, reconcile, time_since_events
-from wearwatch.operators.features import FeatureSpec, attach_machines, feature_rows, rows_around_flags
+from wearwatch.operators.features import FeatureSpec, feature_rows, rows_around_flags
 from wearwatch.operators.intervals import before_failures
 from wearwatch.operators.labels import label_readings
 from wearwatch.operators.readings import fleet_stride, reading_times
@@ -18,7 +18,7 @@ from wearwatch.operators.validation import require_aligned_blocks, require_uniqu
 from wearwatch.plans.anomalies import FLEET_DETECTOR, fleet_anomalies
 from wearwatch.plans.common import output_folder, read_events, run_step
 from wearwatch.plans.quality import check_join_keys
-from wearwatch.schema import MACHINE, READING_KEY, TABLES
+from wearwatch.schema import LABELS, MACHINE, READING_KEY, TABLES
 from wearwatch.session import in_parallel
 from wearwatch.sources.folders import fingerprint
 from wearwatch.sources.tables import quarantine, read_table, replace_table, table_path
@@ -41,8 +41,8 @@ __all__ = [
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the training table as a lazy plan, without its reports, for jobs that go on from them."""
-    features = feature_rows(read_table(spark, data_dir, "telemetry"), read_events(spark, data_dir))
-    return attach_machines(features, read_table(spark, data_dir, "machines"))
+    telemetry, machines = (read_table(spark, data_dir, name) for name in ("telemetry", "machines"))
+    return feature_rows(telemetry, read_events(spark, data_dir), machines)
 
 
 def training_table(
@@ -67,8 +67,7 @@ def training_table(
         events = read_events(spark, data_dir)
 
     def build() -> DataFrame:
-        rows = attach_machines(feature_rows(telemetry, events, spec), machines)
-        table = replace_table(rows, f"{output_dir}/training_table")
+        table = replace_table(feature_rows(telemetry, events, machines, spec), f"{output_dir}/training_table")
         _check_blocks(table, spec)
         return table
 
@@ -102,7 +101,7 @@ def detection_step(spark: SparkSession, data_dir: str, output_dir: str, detector
 
 def sensor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each sensor's rolling means and deviations at every third reading, filled backward."""
-    return feature_rows(read_table(spark, data_dir, "telemetry"), None, FeatureSpec(kinds=(), horizon=None))
+    return _feature_block(spark, data_dir, FeatureSpec(kinds=(), horizon=None))
 
 
 def rolling_by_arrival(spark: SparkSession, data_dir: str, window: int = 12) -> DataFrame:
@@ -122,8 +121,7 @@ def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the event logs into flags for recent events and hours since each, at every third reading."""
-    spec = FeatureSpec(sensors=(), horizon=None)
-    return feature_rows(read_table(spark, data_dir, "telemetry"), read_events(spark, data_dir), spec)
+    return _feature_block(spark, data_dir, FeatureSpec(sensors=(), horizon=None))
 
 
 def hours_since_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,16 +131,13 @@ def hours_since_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_context(spark: SparkSession, data_dir: str, kind: str = "e") -> DataFrame:
     """Show the feature rows around every raised flag, to see how flags and clocks behave."""
-    spec = FeatureSpec(sensors=(), kinds=(kind,), horizon=None)
-    features = feature_rows(read_table(spark, data_dir, "telemetry"), read_events(spark, data_dir, kind), spec)
+    features = _feature_block(spark, data_dir, FeatureSpec(sensors=(), kinds=(kind,), horizon=None))
     return rows_around_flags(features, kind)
 
 
 def failure_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every third reading by the failure flags of the following two days."""
-    spec = FeatureSpec(sensors=(), kinds=("f",))
-    features = feature_rows(read_table(spark, data_dir, "telemetry"), read_events(spark, data_dir, "f"), spec)
-    return features.select(*READING_KEY, *spec.blocks["labels"])
+    return _feature_block(spark, data_dir, FeatureSpec(sensors=(), kinds=("f",))).select(*READING_KEY, *LABELS)
 
 
 def failure_labels_unsampled(spark: SparkSession, data_dir: str, horizon: Horizon = Horizon()) -> DataFrame:
@@ -163,6 +158,11 @@ def warning_intervals(spark: SparkSession, data_dir: str, horizon: Horizon = Hor
     return project(counted, failures.columns, columns)
 
 
+def _feature_block(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> DataFrame:
+    events = read_events(spark, data_dir, spec.kinds) if spec.kinds else None
+    return feature_rows(read_table(spark, data_dir, "telemetry"), events, spec=spec)
+
+
 def _check_blocks(table: DataFrame, spec: FeatureSpec) -> None:
     """Every row must have its flags, clocks and labels. Only sensor statistics and machine data may be null."""
     filled = {name: f"count({', '.join(columns)})" for name, columns in spec.blocks.items() if columns}

@@ -13,11 +13,11 @@ from wearwatch.operators.validation import require_unique
 from wearwatch.plans.common import output_folder, read_events, receive_delivery
 from wearwatch.schema import MACHINE, READING_KEY, SENSOR_FIELDS, SENSORS, TABLES
 from wearwatch.session import in_parallel
-from wearwatch.sources.delivery import FEEDS, bad_lines, loaded, loaded_events, parse_lines, with_feed
+from wearwatch.sources.delivery import bad_lines, input_tables, loaded, loaded_events, parse_lines, with_feed
 from wearwatch.sources.folders import is_finished
 from wearwatch.sources.history import read_history, save_history
 from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.sources.tables import append_new, quarantine, read_table, replace_table
+from wearwatch.sources.tables import append_new, quarantine, read_table, replace_table, table_path
 from wearwatch.sources.text_lines import read_lines
 
 __all__ = [
@@ -36,16 +36,18 @@ _READINGS_SCHEMA = f"machine_id bigint, ts timestamp_ntz, {SENSOR_FIELDS}"
 def load_fleet_files(
     spark: SparkSession, delivery_dir: str, output_dir: str | None = None, line_id: Column | None = None
 ) -> DataFrame:
-    """Load a folder of delivered CSV files into one typed table per feed, and quarantine the bad lines.
+    """Load a folder of delivered CSV files into five typed tables, and quarantine the bad lines.
 
-    Returns the ledger of all lines with their status. ``line_id`` rises in order of landing, unless the sender's own
-    numbering is given as an expression over ``file_name`` and ``line_no``.
+    The tables go to ``<output_dir>/tables``, which the other jobs take as their input folder. Returns the ledger of
+    all lines with their status. ``line_id`` rises in order of landing, unless the sender's own numbering is given as
+    an expression over ``file_name`` and ``line_no``.
     """
     output_dir = output_folder(spark, output_dir)
     lines = with_feed(read_lines(spark, delivery_dir))
     numbered = lines if line_id is None else lines.withColumn("line_id", line_id)
     ledger = replace_table(parse_lines(numbered), f"{output_dir}/ledger")
-    writes = [partial(replace_table, loaded(ledger, feed), f"{output_dir}/loaded_{feed}") for feed in FEEDS]
+    tables = input_tables(ledger).items()
+    writes = [partial(replace_table, rows, table_path(f"{output_dir}/tables", name)) for name, rows in tables]
     in_parallel(spark, [*writes, partial(quarantine, bad_lines(ledger), output_dir, "lines")])
     return ledger.select("line_id", "feed", "status", *READING_KEY, "file_name", "line_no")
 

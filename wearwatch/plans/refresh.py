@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.operators.features import attach_machines, feature_rows
+from wearwatch.operators.features import feature_rows
+from wearwatch.operators.readings import has_key
 from wearwatch.operators.series import latest_rows
 from wearwatch.plans.anomalies import detected_errors
 from wearwatch.plans.common import output_folder, read_events, receive_delivery
@@ -56,8 +57,7 @@ def refresh_training_table(spark: SparkSession, data_dir: str, output_dir: str |
     events = read_events(spark, data_dir).unionByName(loaded_events(lines), allowMissingColumns=True)
     restated = latest_rows(loaded(lines, "machines"), MACHINE, "line_id").drop("line_id")
     machines = read_table(spark, data_dir, "machines").join(restated, "machine_id", "left_anti").unionByName(restated)
-    features = feature_rows(telemetry, events.join(touched, "machine_id", "left_semi"))
-    store.upsert(attach_machines(features, machines), clear=touched)
+    store.upsert(feature_rows(telemetry, events.join(touched, "machine_id", "left_semi"), machines), clear=touched)
     return store.read()
 
 
@@ -70,6 +70,7 @@ def _take_in(spark: SparkSession, data_dir: str, output_dir: str, *feeds: str) -
 
 def _merged_telemetry(telemetry: DataFrame, lines: DataFrame, touched: DataFrame) -> DataFrame:
     """The touched machines' telemetry, with delivered readings in place of stored ones."""
-    delivered = loaded(lines, "telemetry").withColumnRenamed("line_id", "seq").join(touched, "machine_id", "left_semi")
-    stored = telemetry.join(touched, "machine_id", "left_semi")
-    return stored.join(delivered.select(*READING_KEY).distinct(), list(READING_KEY), "left_anti").unionByName(delivered)
+    resent = loaded(lines, "telemetry").withColumnRenamed("line_id", "seq").join(touched, "machine_id", "left_semi")
+    delivered = materialize(latest_rows(resent, READING_KEY, "seq"))
+    stored = telemetry.where(has_key()).join(touched, "machine_id", "left_semi")
+    return stored.join(delivered, list(READING_KEY), "left_anti").unionByName(delivered)

@@ -13,7 +13,7 @@ from wearwatch.ml.scaling import feature_moments
 from wearwatch.operators.events import is_usable
 from wearwatch.operators.intervals import before_failures
 from wearwatch.operators.series import ROW_NO, latest_rows, layout_for, running_max, running_min, running_sum
-from wearwatch.plans.common import output_folder, read_events
+from wearwatch.plans.common import output_folder, read_events, read_registry
 from wearwatch.plans.features import training_rows
 from wearwatch.plans.training import LABEL, feature_matrix
 from wearwatch.schema import MACHINE, READING_KEY
@@ -60,7 +60,7 @@ def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the stored requests in bulk, write a JSON reply for each and log each prediction once."""
     output_dir = output_folder(spark, output_dir)
-    model = production_model(read_table(spark, data_dir, "model_registry"))
+    model = production_model(read_registry(spark, data_dir))
     predicted = materialize(predict_requests(_distinct_requests(spark, data_dir), model))
     answers = replies(predicted)
     sent = with_formulas(answers, {"reply": "coalesce(result_json, error_json)"})
@@ -75,13 +75,13 @@ def answer_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def holdout_report(spark: SparkSession, data_dir: str, split: TimeSplit = TimeSplit()) -> DataFrame:
     """Give confusion counts, precision and recall of the production model on the test period."""
-    model = production_model(read_table(spark, data_dir, "model_registry"))
+    model = production_model(read_registry(spark, data_dir))
     return class_report(model.score(feature_matrix(spark, data_dir, split).where("split = 'test'")), LABEL)
 
 
 def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay history, scoring each feature row with the version that was in production at its time."""
-    models = usable_models(read_table(spark, data_dir, "model_registry"))
+    models = usable_models(read_registry(spark, data_dir))
     return alarm_counts(score_as_of(complete_rows(training_rows(spark, data_dir)), models), ["model_version"], LABEL)
 
 
@@ -101,7 +101,7 @@ def failure_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every usable version's AUC over the fleet's whole history, without ranking it."""
-    models = usable_models(read_table(spark, data_dir, "model_registry"))
+    models = usable_models(read_registry(spark, data_dir))
     scored = score_with_all(complete_rows(training_rows(spark, data_dir)), models)
     estimates = estimate_auc(scored, ["model_version"], LABEL, "margin")
     return models.select("model_version").join(estimates, "model_version", "left").fillna(0, ["n_rows", "positives"])
@@ -116,7 +116,7 @@ def request_feature_drift(spark: SparkSession, data_dir: str, split: TimeSplit =
 
 
 def _fleet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = production_model(read_table(spark, data_dir, "model_registry"))
+    model = production_model(read_registry(spark, data_dir))
     scored = model.score(complete_rows(training_rows(spark, data_dir)))
     return with_formulas(scored, {"model_version": f"{model.version}L"})
 

@@ -7,8 +7,8 @@ example ``"1 minute"``, a job keeps running instead.
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wearwatch.ml.linear import production_model
-from wearwatch.plans.common import output_folder
-from wearwatch.sources.tables import read_table, stream_table
+from wearwatch.plans.common import output_folder, read_registry
+from wearwatch.sources.tables import stream_table
 from wearwatch.streaming import files, monitoring, scoring, telemetry
 from wearwatch.streaming.admission import read_machines
 
@@ -88,7 +88,7 @@ def stream_scoring(
 ) -> DataFrame:
     """Serve the production model: decode requests, keep histories, flag anomalies, predict, log and reply."""
     output_dir = output_folder(spark, output_dir)
-    model = production_model(read_table(spark, data_dir, "model_registry"))
+    model = production_model(read_registry(spark, data_dir))
     scoring.start_scoring(stream_table(spark, data_dir, "score_requests"), model, output_dir, every).awaitTermination()
     return scoring.RESULTS.read(spark, output_dir)
 
@@ -98,7 +98,7 @@ def stream_prediction_counts(
 ) -> DataFrame:
     """Monitor scoring with daily counts of requests, invalid bodies, predictions and alarms per machine."""
     output_dir = output_folder(spark, output_dir)
-    model = production_model(read_table(spark, data_dir, "model_registry"))
+    model = production_model(read_registry(spark, data_dir))
     requests = stream_table(spark, data_dir, "score_requests")
     monitoring.start_daily_counts(requests, model, output_dir, every).awaitTermination()
     return monitoring.daily_counts_table(spark, output_dir).read()
@@ -109,7 +109,7 @@ def stream_prediction_outcomes(
 ) -> DataFrame:
     """Match predictions with the failures that are reported later, to learn which warnings were right."""
     output_dir = output_folder(spark, output_dir)
-    model = production_model(read_table(spark, data_dir, "model_registry"))
+    model = production_model(read_registry(spark, data_dir))
     requests, failures = (stream_table(spark, data_dir, name) for name in ("score_requests", "failures"))
     monitoring.start_outcomes(requests, failures, model, output_dir, every).awaitTermination()
     return monitoring.outcomes_table(spark, output_dir).read()

@@ -5,20 +5,23 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.functions.columns import project
-from wearwatch.ml.components import NEURAL_NETWORK, fit_components, score_components
+from wearwatch.ml.candidates import (
+    CONVERGED_LOGISTIC,
+    NEURAL_NETWORK,
+    RELEASE_CANDIDATES,
+    SPARSE_LOGISTIC,
+    WIDE_CANDIDATES,
+    Candidate,
+)
+from wearwatch.ml.components import fit_components, score_components
 from wearwatch.ml.linear import LinearModel
 from wearwatch.ml.matrix import ClassCounts, TimeSplit, assembler, count_classes, golden_examples, to_matrix, to_vectors
 from wearwatch.ml.scaling import feature_moments, scaler
 from wearwatch.ml.search import (
-    RELEASE_CANDIDATES,
     SEARCH_SECONDS,
-    SPARSE_LOGISTIC,
-    WIDE_CANDIDATES,
-    Candidate,
     Trial,
     best_trial,
     cross_validate,
@@ -49,7 +52,6 @@ __all__ = [
 EXPERIMENT = "component_1_failure"
 LABEL = "y_1"
 
-_TO_CONVERGENCE = Candidate(LogisticRegression, {"regParam": 0.0, "maxIter": 2000, "tol": 1e-7})
 _TRIALS_SCHEMA = (
     "candidate_no int, learner string, train_rows bigint, positives bigint, auc double, accuracy double, "
     "is_best boolean"
@@ -144,7 +146,7 @@ def fit_logistic_model(
     train = materialize(to_vectors(_train(feature_matrix(spark, data_dir, split))).select("features", LABEL))
     counts, terms = count_classes(train, LABEL)[LABEL], []
     if counts.has_both:
-        model = LinearModel.from_fitted(_TO_CONVERGENCE.fit(train, LABEL, counts.rows), version=1)
+        model = LinearModel.from_fitted(CONVERGED_LOGISTIC.fit(train, LABEL, counts.rows), version=1)
         replace_table(model.registry_row(spark, new_run_id()), f"{output_folder(spark, output_dir)}/logistic_model")
         terms = [*zip(FEATURES, model.weights), ("intercept", model.intercept)]
     records = [(number, *term) for number, term in enumerate(terms)]

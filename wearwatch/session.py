@@ -13,6 +13,12 @@ T = TypeVar("T")
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Split a busy machine's side of a join even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A feature plan alone generates about as many classes as the default cache holds. Keeping them, under names that
+    # don't depend on the plan, lets later jobs and micro-batches reuse code that the JVM has compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site per column makes wide feature plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

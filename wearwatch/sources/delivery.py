@@ -77,6 +77,15 @@ def loaded_events(parsed: DataFrame) -> DataFrame:
     return events.where("code IS NOT NULL")
 
 
+def input_tables(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The loaded lines as the five input tables, by name. An event has its ``code``, which is also its category."""
+    tables = {"telemetry": loaded(parsed, "telemetry").withColumnRenamed("line_id", "seq")}
+    for feed, kind in EVENT_FEEDS.items():
+        name, category = EVENT_LOGS[kind]
+        tables[name] = with_formulas(loaded(parsed, feed), {category: f"string({category})", "code": category})
+    return {**tables, "machines": loaded(parsed, "machines")}
+
+
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine, with their place, text and status."""
     return parsed.where(F.col("status").startswith("bad_")).select(*_LINE, "status")

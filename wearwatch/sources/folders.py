@@ -1,13 +1,13 @@
 """Small file operations that work on every file system that Spark can reach."""
 
 import json
-from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
-def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.sources.folders import children, is_finished
+from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import small_table
 
 
@@ -39,9 +40,7 @@ class KeyedTable:
         if len(folders) == 1:
             return snapshot
         changes = self.spark.read.schema(f"{self.schema}, _version bigint, _cleared boolean").parquet(*folders[1:])
-        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-        current = changes.where(~F.col("_cleared")).join(newest, [*self.keys, "_version"], "left_semi")
-        return self._overlay(snapshot, changes, current)
+        return self._overlay(snapshot, changes)
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None, version: int | None = None) -> None:
         """Replace all rows of the keys in ``rows``, and remove those of any other keys in ``clear``.
@@ -57,17 +56,20 @@ class KeyedTable:
         if clear is not None:
             cleared = clear.select(*self.keys, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
+        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
         if not folders:
             kind, content = "snapshot", rows
         elif len(folders) > self.max_changes:
-            kind, content = "snapshot", self._overlay(self.read(), changes, rows)
+            kind, content = "snapshot", self._overlay(self.read(), materialize(changes))
         else:
-            kind, content = "changes", changes.withColumn("_version", F.lit(version).cast("bigint"))
+            kind, content = "changes", changes
         content.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
 
-    def _overlay(self, stored: DataFrame, changed_keys: DataFrame, rows: DataFrame) -> DataFrame:
-        unchanged = stored.join(changed_keys.select(*self.keys).distinct(), list(self.keys), "left_anti")
-        return unchanged.select(*stored.columns).unionByName(rows.select(*stored.columns))
+    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = materialize(changes.groupBy(*self.keys).agg(F.max("_version").alias("_version")))
+        current = changes.where("NOT _cleared").join(newest, newest.columns, "left_semi")
+        unchanged = stored.join(newest, list(self.keys), "left_anti")
+        return unchanged.selectExpr(*stored.columns).union(current.selectExpr(*stored.columns))
 
     def _live_folders(self, before_version: int | None = None) -> list[str]:
         """The newest finished snapshot and the finished changes after it, oldest first."""

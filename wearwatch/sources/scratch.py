@@ -6,58 +6,60 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.sources.folders import locate
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    own_folder = tempfile.mkdtemp(prefix="wearwatch-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+_at_exit = ExitStack()
+atexit.register(_at_exit.close)
+_cleanups: ContextVar[ExitStack] = ContextVar("cleanups", default=_at_exit)
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
-    path = f"{_shared_folder(spark).rstrip('/')}/wearwatch-{uuid.uuid4().hex}"
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(path)
-    return path
+    """An unused path under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    return f"{_shared_folder(spark).rstrip('/')}/wearwatch-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+    """Compute ``rows`` once and cut their lineage. The table lasts until its ``scratch_scope`` or the process ends.
 
-    Unlike ``checkpoint()``, a Parquet table lets later steps prune columns and tells the planner its true size, so
-    that it is broadcast only when it is small.
+    Unlike ``checkpoint()``, a Parquet table lets later steps prune columns, and it makes a good side of a join: the
+    planner broadcasts it only if its true size is small, and can otherwise split the other side's hot keys, which it
+    never does next to an aggregation.
     """
-    path = new_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    path = new_folder(spark)
+    _cleanups.get().callback(_remove_own_folder, *locate(spark, path))
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders that ``new_folder`` and ``materialize`` make inside the block once it ends."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block once it ends."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for path in made:
-            file_system, location = locate(spark, path)
-            file_system.delete(location, True)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    own_folder = tempfile.mkdtemp(prefix="wearwatch-")
+    _at_exit.callback(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
+    return context.getCheckpointDir()
+
+
+def _remove_own_folder(file_system: JavaObject, location: JavaObject) -> None:
+    # At exit the JVM may be gone already. A leftover folder is no reason to fail a finished job.
+    with suppress(Py4JError, ConnectionError):
+        file_system.delete(location, True)

@@ -13,11 +13,11 @@ from wearwatch.sources.scratch import materialize
 def scan_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of a file, or of all files below a folder, as input for ``number_lines``."""
     file_system, location = locate(spark, path)
-    root = file_system.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
-    full_name = F.col("_metadata.file_path")
+    root = file_system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
+    full_name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     below_root = F.substr(full_name, F.nullif(F.instr(full_name, root), F.lit(0)) + len(root))
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.coalesce(below_root, "_metadata.file_name").alias("file_name"),
+        F.coalesce(below_root, F.substring_index(full_name, "/", -1)).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),

@@ -69,7 +69,7 @@ class Batch:
         """
         earlier = self.load_state("recent", _RECENT_SCHEMA)
         rows = self.accepted.unionByName(earlier, allowMissingColumns=True)
-        newest = summarise(self.accepted, MACHINE, {"newest": "max(reading_no)"})
+        newest = materialize(summarise(self.accepted, MACHINE, {"newest": "max(reading_no)"}))
         last = rows.join(newest, "machine_id").where(f"reading_no > newest - {lookback}")
         self.save_state("recent", _RECENT_SCHEMA, last.select(*READING_KEY, "reading_no", *SENSORS))
         return rows

@@ -91,4 +91,4 @@ def start_outcomes(
 def _on_days(rows: DataFrame, others: DataFrame, first: str, last: str) -> DataFrame:
     """The rows whose machine and date lie in the span of time that some row of ``others`` gives."""
     days = project(others, MACHINE, {"day": f"explode(sequence(date({first}), date({last})))"}).distinct()
-    return with_formulas(rows, {"day": "date(ts)"}).join(days, [*MACHINE, "day"], "left_semi").drop("day")
+    return with_formulas(rows, {"day": "date(ts)"}).join(materialize(days), [*MACHINE, "day"], "left_semi").drop("day")

@@ -26,7 +26,7 @@ def start(
     """
 
     def handle_and_tidy(rows: DataFrame, batch_no: int) -> None:
-        with scratch_scope(rows.sparkSession):
+        with scratch_scope():
             handle(rows, batch_no)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{output_dir}/checkpoint")
