@@ -9,14 +9,20 @@ from datetime import datetime, timedelta
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from wearwatch.schema import SENSORS
 
 
+def read(data_dir: str, name: str) -> pa.Table:
+    """An input table."""
+    return pq.read_table(f"{data_dir}/{name}.parquet")
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     """All rows of an input table."""
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    return read(data_dir, name).to_pylist()
 
 
 def is_number(value: object) -> bool:

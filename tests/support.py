@@ -1,6 +1,7 @@
 """Building small tables, running the SQL counterparts of the jobs, and comparing results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,11 +9,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from wearwatch.operators.series import MAX_SERIES_ROWS
 from wearwatch.schema import TABLES
+from wearwatch.sources.tables import small_table
 
-START = datetime(2015, 9, 1)
+START = datetime(2015, 9, 18)
+# Its clocks skip from 02:00 to 03:00 on 4 October 2015, in the middle of the test data.
+TIME_ZONE = "Australia/Sydney"
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -24,6 +29,19 @@ _ARROW_TYPES = {
 }
 
 
+def session_with_limit(spark: SparkSession, max_series_rows: int) -> SparkSession:
+    """A sibling session that splits every series with more rows than the limit."""
+    session = spark.newSession()
+    session.conf.set(MAX_SERIES_ROWS, max_series_rows)
+    return session
+
+
+def run_all(jobs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future[pa.Table]]:
+    """Collect many small jobs side by side. A job's failure surfaces when its result is asked for."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job().toArrow(), job) for name, job in jobs.items()}
+
+
 def hour(offset: float) -> datetime:
     """The time ``offset`` hours after ``START``."""
     return START + timedelta(hours=offset)
@@ -36,6 +54,11 @@ def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(fields, row, strict=True)) for row in rows], schema)
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows in the layout of an input table, as a DataFrame."""
+    return small_table(spark, rows, TABLES[name])
+
+
 def add_file(folder: Path | str, name: str, rows: pa.Table | Iterable[Sequence]) -> None:
     """Add a Parquet file to an input table."""
     table_dir = Path(folder) / f"{name}.parquet"
@@ -60,10 +83,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def records(rows: DataFrame, *columns: str) -> list[tuple]:
-    """The given columns, or all, as sorted tuples."""
-    chosen = rows.select(*columns) if columns else rows
-    return [tuple(row.values()) for row in _ordered(chosen.toArrow(), chosen.columns).to_pylist()]
+def records(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples with nulls last."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    names = list(columns) or table.column_names
+    return [tuple(row.values()) for row in _ordered(table.select(names), names).to_pylist()]
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
