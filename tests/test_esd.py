@@ -1,5 +1,7 @@
 """The three forms of the outlier test, for one task, for many and for sliding windows, against the literal one."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -73,23 +75,21 @@ def test_one_task_handles_ties(values, direction, max_share):
 
 def test_many_tasks_find_the_same_outliers(spark):
     size, tests = 801, [*(EsdTest(direction=direction) for direction in DIRECTIONS), EsdTest(0.1, 0.3)]
-    samples = [values - np.median(values) for values in awkward_samples(size).values()]
-    points = [
-        (number, 0, detector_no, 0, size, time, value)
-        for number, values in enumerate(samples)
-        for detector_no in range(len(tests))
-        for time, value in enumerate(values.tolist())
-    ]
-    schema = "machine_id long, sensor_no int, detector_no int, block_no int, n_points long, time long, residual double"
-    found = long_series_outliers(SplitSeries(size, 160), small_table(spark, points, schema), tests)
-    expected = [
-        (number, detector_no, time)
-        for number, values in enumerate(samples)
-        for detector_no, test in enumerate(tests)
-        for time in sorted(brute_force.esd_outliers(values, test.alpha, test.steps(size), test.direction))
-    ]
+    samples = [(values - np.median(values)).tolist() for values in awkward_samples(size).values()]
+    series, points, expected = [], [], []
+    for series_id, (values, test) in enumerate(product(samples, tests)):
+        series.append((series_id, tests.index(test), size))
+        points += [(series_id, *point) for point in enumerate(values)]
+        outliers = brute_force.esd_outliers(values, test.alpha, test.steps(size), test.direction)
+        expected += [(series_id, time) for time in sorted(outliers)]
+    found = long_series_outliers(
+        SplitSeries(size, 160),
+        small_table(spark, points, "series_id bigint, time bigint, residual double"),
+        small_table(spark, series, "series_id bigint, detector_no int, n_points bigint"),
+        tests,
+    )
     assert len(expected) > 500
-    assert records(found, "machine_id", "detector_no", "time") == expected
+    assert records(found, "series_id", "time") == expected
 
 
 @pytest.mark.parametrize("hours_apart", [1, 0.05])

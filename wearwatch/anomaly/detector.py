@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wearwatch.anomaly.esd import MIN_POINTS, EsdTest, outlier_positions
-from wearwatch.anomaly.long_series import SERIES, long_series_outliers
+from wearwatch.anomaly.long_series import long_series_outliers
 from wearwatch.anomaly.season import PERIOD, median_profile, stl_profile
 from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.functions.times import HOUR, epoch_hour, epoch_micros
@@ -23,6 +23,7 @@ from wearwatch.operators.smoothing import Smoother, smooth
 from wearwatch.schema import MACHINE, READING_KEY, SENSORS
 from wearwatch.sources.scratch import materialize
 
+_SERIES = (*MACHINE, "sensor_no", "block_no")
 _ANOMALIES = pa.schema(
     {
         "machine_id": pa.int64(),
@@ -112,13 +113,11 @@ def _outliers(times: np.ndarray, values: np.ndarray, detector: Detector) -> tupl
 
 def _detect_across_tasks(layout: SplitSeries, readings: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """The same as ``_machine_anomalies``, with every stage spread over the cluster."""
-    points, parts = cache(partial(_points, layout, readings)), []
-    for detector_no, detector in enumerate(detectors):
-        since_start = f"(ts - series_start) div INTERVAL {detector.block_hours} HOURS"
-        places = {"detector_no": str(detector_no), "block_no": f"int({since_start})" if detector.block_hours else "0"}
-        parts.append(_residuals(with_formulas(points(detector.smoother), places), detector))
+    points = cache(partial(_points, layout, readings))
+    parts = (_residuals(points(each.smoother), each, number, len(detectors)) for number, each in enumerate(detectors))
+    residuals, series = (reduce(DataFrame.union, tables) for tables in zip(*parts))
     for_points = replace(layout, total_rows=layout.total_rows * len(SENSORS) * len(detectors))
-    outliers = long_series_outliers(for_points, reduce(DataFrame.union, parts), [each.test for each in detectors])
+    outliers = long_series_outliers(for_points, residuals, series, [each.test for each in detectors])
     return outliers.withColumn("sensor", F.get(F.lit(list(SENSORS)), "sensor_no")).select(*_ANOMALIES.names)
 
 
@@ -136,18 +135,27 @@ def _points(layout: SplitSeries, readings: DataFrame, smoother: Smoother | None)
     return points.join(spans, sensor)
 
 
-def _residuals(points: DataFrame, detector: Detector) -> DataFrame:
-    """The points with ``expected``, ``residual`` and the series' ``n_points``."""
-    hour_group = [*SERIES, "hour_of_day"]
+def _residuals(
+    points: DataFrame, detector: Detector, detector_no: int, n_detectors: int
+) -> tuple[DataFrame, DataFrame]:
+    """The points with ``expected`` and ``residual``, and their series, as ``long_series_outliers`` takes them."""
+    block_no = f"int((ts - series_start) div INTERVAL {detector.block_hours} HOURS)" if detector.block_hours else "0"
+    points, hour_group = with_formulas(points, {"block_no": block_no}), [*_SERIES, "hour_of_day"]
     if detector.season == "stl":
-        seasonal, level_group = points.join(_stl_cycles(points), hour_group), list(SERIES)
+        seasonal, level_group = points.join(_stl_cycles(points), hour_group), list(_SERIES)
     else:
         seasonal, level_group = with_formulas(points, {"cycle": "0D"}), hour_group
-    medians = exact_median(seasonal, level_group, "(value - cycle)")
-    levels = with_formulas(medians, {"n_points": f"sum(n_points) OVER (PARTITION BY {', '.join(SERIES)})"})
+    medians = exact_median(seasonal, level_group, "(value - cycle)").withColumn("id", F.monotonically_increasing_id())
+    over_series = f"OVER (PARTITION BY {', '.join(_SERIES)})"
+    series = {
+        "series_id": f"min(id) {over_series} * {n_detectors} + {detector_no}",
+        "detector_no": str(detector_no),
+        "n_points": f"sum(n_points) {over_series}",
+    }
+    levels = materialize(with_formulas(medians, series))
+    keep = [*_SERIES, "series_id", "detector_no", "series_end", "ts", "time", "value"]
     formulas = {"expected": "cycle + median", "residual": "value - cycle - median"}
-    keep = [*SERIES, "series_end", "ts", "time", "value", "n_points"]
-    return project(seasonal.join(materialize(levels), level_group), keep, formulas)
+    return project(seasonal.join(levels, level_group), keep, formulas), levels.select(*series).distinct()
 
 
 def _stl_cycles(points: DataFrame) -> DataFrame:
@@ -156,9 +164,9 @@ def _stl_cycles(points: DataFrame) -> DataFrame:
     def decompose(series: tuple, hours: pd.DataFrame) -> pd.DataFrame:
         hours = hours.sort_values("hour_no")
         cycle = stl_profile(hours["hour_no"].to_numpy(), hours["mean"].to_numpy())
-        return pd.DataFrame({**dict(zip(SERIES, series)), "hour_of_day": range(PERIOD), "cycle": cycle})
+        return pd.DataFrame({**dict(zip(_SERIES, series)), "hour_of_day": range(PERIOD), "cycle": cycle})
 
     hourly = with_formulas(points, {"hour_no": epoch_hour("ts")})
-    means = summarise(hourly, [*SERIES, "hour_no"], {"mean": "avg(value)"})
-    schema = points.selectExpr(*SERIES, "hour_of_day", "value AS cycle").schema
-    return materialize(means.groupBy(*SERIES).applyInPandas(decompose, schema))
+    means = summarise(hourly, [*_SERIES, "hour_no"], {"mean": "avg(value)"})
+    schema = points.selectExpr(*_SERIES, "hour_of_day", "value AS cycle").schema
+    return materialize(means.groupBy(*_SERIES).applyInPandas(decompose, schema))

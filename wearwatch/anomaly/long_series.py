@@ -2,10 +2,11 @@
 
 Spark range-partitions the residuals, which are stored in sorted *pages*. The test's steps are cut into *legs* that
 run in parallel, each on the few pages that it can touch: both ends, the middle, and the two places that give the MAD.
+Legs are only run as far as the first and last values of the pages leave room for another outlier.
 
-A leg needs to know how many earlier removals came from the low end. It starts from a guess made on one value per
-page, and is run again until it starts where the leg before it ended. A walk from a nearby start soon joins the true
-one, so two passes are usual; every pass settles at least one more leg.
+A leg needs to know how many earlier removals came from the low end. It starts from a guess, and is run again until
+it starts where the leg before it ended. A walk from a nearby start soon joins the true one, so two or three passes
+are usual; every pass settles at least one more leg.
 """
 
 import math
@@ -16,22 +17,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from wearwatch.anomaly.esd import FLAT_MAD, EsdTest, median, median_deviation, nearest_run
+from wearwatch.anomaly.esd import FLAT_MAD, MAD_TO_SIGMA, EsdTest, Ranks, median, median_deviation, nearest_run
 from wearwatch.functions.columns import project, summarise
 from wearwatch.operators.series import SplitSeries
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import small_table
 
-SERIES = ("machine_id", "sensor_no", "detector_no", "block_no")
-
 _PAGES_PER_LEG = 8
 
 # A series is paged as two halves, each from its outer end inward, so that the earliest of equal points comes first
 # on either side. A point's depth is its residual times its side.
 _LOW_SIDE, _HIGH_SIDE = 1, -1
-_HALF = (*SERIES, "n_points", "side")
-_PAGE = (*_HALF, "first_time")
-_LEG = (*SERIES, "first_step")
+_PAGE = ("series_id", "side", "first_time")
+_LEG = ("series_id", "first_step")
 
 
 @dataclass(frozen=True)
@@ -46,44 +44,41 @@ class _Task:
     run_to: int
 
 
-_TASK = tuple(field.name for field in fields(_Task))
-
-
-def _schema(*whole_numbers: str, **others: str) -> str:
+def _schema(whole_numbers: Sequence[str], **others: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(whole_numbers, "bigint") | others).items())
 
 
-_PAGES_SCHEMA = _schema(*_PAGE, "size", first_depth="double", last_depth="double", depths="binary", times="binary")
-_PLAN_SCHEMA = _schema(*_PAGE, *_TASK, "skipped")
+_TASK = tuple(field.name for field in fields(_Task))
+_PLACED_PAGE = (*_PAGE, "detector_no", "n_points", "skipped")
+_PAGES_SCHEMA = _schema([*_PAGE, "size"], first_depth="double", last_depth="double", depths="binary", times="binary")
+_PLAN_SCHEMA = _schema([*_PLACED_PAGE, *_TASK])
 _WALKED_SCHEMA = _schema(
-    *_LEG, "lo", "lo_end", "flat_step", "step", "low_time", "high_time", low_depth="double", high_depth="double"
+    [*_LEG, "lo", "lo_end", "flat_step", "step", "low_time", "high_time"], low_depth="double", high_depth="double"
 )
 
 
-def long_series_outliers(layout: SplitSeries, residuals: DataFrame, tests: Sequence[EsdTest]) -> DataFrame:
-    """The rows of ``residuals`` that are outliers in their series under ``tests[detector_no]``.
+def long_series_outliers(
+    layout: SplitSeries, residuals: DataFrame, series: DataFrame, tests: Sequence[EsdTest]
+) -> DataFrame:
+    """The rows of ``residuals`` that are outliers in their series.
 
-    Needs the columns of ``SERIES``, ``time`` in microseconds, the series' ``n_points`` and a ``residual`` whose
-    median is zero.
+    ``residuals`` has ``series_id``, ``time`` in microseconds and a ``residual`` whose median is zero. ``series`` has
+    one row per ``series_id``, with its ``n_points`` and the ``detector_no`` that picks its test.
     """
     # Pages grow with the square root of the data, so that neither a leg nor the list of pages gets large.
     page_size = max(1, max(layout.block_rows // 4, math.isqrt(layout.total_rows)) // _PAGES_PER_LEG)
-    walked = _walk_all_legs(_pages(layout, residuals, page_size), page_size, tests)
-    stops = summarise(walked, SERIES, {"stop": "min(flat_step)"})
-    counted = walked.join(stops, list(SERIES)).where("stop IS NULL OR step < stop")
-    ends = ("low_depth", "low_time", "high_depth", "high_time")
-    cuts = materialize(summarise(counted, SERIES, {name: f"max_by({name}, step)" for name in ends}))
+    cuts = materialize(_last_removed(_walk_all_legs(_pages(layout, residuals, page_size), series, page_size, tests)))
     removed = (
         "residual < low_depth OR (residual = low_depth AND time <= low_time) "
         "OR -residual < high_depth OR (-residual = high_depth AND time <= high_time)"
     )
-    return residuals.join(cuts, list(SERIES)).where(removed).drop(*ends)
+    return residuals.join(cuts, "series_id").where(removed).select(*residuals.columns)
 
 
 def _pages(layout: SplitSeries, residuals: DataFrame, page_size: int) -> DataFrame:
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = list(batches)
-        for half, points in pd.concat(block).groupby(list(_HALF)) if block else ():
+        for half, points in pd.concat(block).groupby(["series_id", "side"]) if block else ():
             order = np.lexsort([points["time"], points["depth"]])
             cuts = range(page_size, len(order), page_size)
             pages = zip(*(np.split(points[name].to_numpy()[order], cuts) for name in ("depth", "time")))
@@ -94,55 +89,76 @@ def _pages(layout: SplitSeries, residuals: DataFrame, page_size: int) -> DataFra
 
     # Zeros belong to both halves, which gives each at least half of the points.
     sides = f"explode(IF(residual = 0, array({_LOW_SIDE}, {_HIGH_SIDE}), array(-int(signum(residual)))))"
-    halves = project(project(residuals, ["*"], {"side": sides}), [*_HALF, "time"], {"depth": "side * residual"})
-    return materialize(layout.spread(halves, [*_HALF, "depth", "time"]).mapInPandas(pack, _PAGES_SCHEMA))
+    sided = project(residuals, ["*"], {"side": sides})
+    halves = sided.selectExpr("series_id", "side", "side * residual AS depth", "time")
+    return materialize(layout.spread(halves, halves.columns).mapInPandas(pack, _PAGES_SCHEMA))
 
 
-def _walk_all_legs(pages: DataFrame, page_size: int, tests: Sequence[EsdTest]) -> DataFrame:
-    """The results of ``_walk_leg``, once every leg starts where the one before it ends."""
+def _walk_all_legs(pages: DataFrame, series: DataFrame, page_size: int, tests: Sequence[EsdTest]) -> DataFrame:
+    """The results of ``_walk_leg``, once every leg that matters starts where the one before it ends."""
 
     def plan(index: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
         outline = _Outline(index, page_size, tests[index["detector_no"].iloc[0]])
-        ends = ends.sort_values("first_step")
-        links = zip(ends["first_step"][1:], ends["lo"][1:], ends["lo_end"])
-        starts = outline.guess_starts() if ends.empty else {step: true for step, used, true in links if used != true}
-        planned = [needed for first_step, lo in starts.items() for needed in outline.plan_leg(first_step, lo)]
+        known = {leg.first_step: (leg.lo, leg.lo_end) for leg in ends.itertuples()}
+        planned = [needed for start in outline.open_legs(known) for needed in outline.plan_leg(*start)]
         return pd.concat(planned) if planned else pd.DataFrame()
 
     def walk(task_pages: pd.DataFrame) -> pd.DataFrame:
         return _walk_leg(task_pages, tests[task_pages["detector_no"].iloc[0]])
 
-    by_series = pages.drop("depths", "times").groupBy(*SERIES)
+    indexes = pages.drop("depths", "times").join(series, "series_id").groupBy("series_id")
     walked = small_table(pages.sparkSession, [], _WALKED_SCHEMA)
     while True:
-        ends = walked.where("step IS NULL").select(*_LEG, "lo", "lo_end").distinct()
-        tasks = materialize(by_series.cogroup(ends.groupBy(*SERIES)).applyInPandas(plan, _PLAN_SCHEMA))
+        ends = walked.where("step IS NULL").select(*_LEG, "lo", "lo_end")
+        tasks = materialize(indexes.cogroup(ends.groupBy("series_id")).applyInPandas(plan, _PLAN_SCHEMA))
         if tasks.isEmpty():
             return walked
-        fresh = pages.join(tasks, list(_PAGE)).groupBy(*SERIES, *_TASK).applyInPandas(walk, _WALKED_SCHEMA)
+        fresh = pages.join(tasks, list(_PAGE)).groupBy("series_id", *_TASK).applyInPandas(walk, _WALKED_SCHEMA)
         walked = materialize(fresh.unionByName(walked.join(tasks.select(*_LEG).distinct(), list(_LEG), "left_anti")))
 
 
+def _last_removed(walked: DataFrame) -> DataFrame:
+    """For each series with outliers, depth and time of the innermost one on either side."""
+    legs = summarise(walked.where("step IS NULL"), [*_LEG, "lo", "lo_end"], {"flat_step": "min(flat_step)"})
+    # Legs that turned out not to matter may be left on a wrong start; nothing counts from the first of those on.
+    is_astray = "lo != lag(lo_end) OVER (PARTITION BY series_id ORDER BY first_step)"
+    limits = project(legs, ["series_id"], {"stop": f"IF({is_astray}, first_step, flat_step)"})
+    stops = materialize(summarise(limits, ["series_id"], {"stop": "min(stop)"}))
+    ends = {name: f"max_by({name}, step)" for name in ("low_depth", "low_time", "high_depth", "high_time")}
+    return summarise(walked.join(stops, "series_id").where("stop IS NULL OR step < stop"), ["series_id"], ends)
+
+
 class _Outline:
     """What the sizes and the first and last values of its pages tell about a series."""
 
     def __init__(self, index: pd.DataFrame, page_size: int, test: EsdTest) -> None:
         self.page_size, self.test, self.size = page_size, test, int(index["n_points"].iloc[0])
+        self.steps, self.leg_steps = test.steps(self.size), _PAGES_PER_LEG * page_size
         index = index.sort_values(["first_depth", "first_time"])
         index["skipped"] = index.groupby("side")["size"].cumsum() - index["size"]
         low = index[(index["side"] == _LOW_SIDE) & (index["skipped"] < self.size // 2)]
         high = index[(index["side"] == _HIGH_SIDE) & (index["skipped"] < (self.size + 1) // 2)][::-1]
-        self.pages = pd.concat([low, high])[[*_PAGE, "skipped"]]
+        self.pages = pd.concat([low, high])
         self.first_ranks = np.concatenate([low["skipped"], [self.size // 2], self.size - high["skipped"][:-1]])
         self.lowest = np.concatenate([low["first_depth"], -high["last_depth"]])
         self.highest = np.concatenate([low["last_depth"], -high["first_depth"]])
 
-    def guess_starts(self) -> dict[int, int]:
-        """For the first step of each leg, the low end after removing a page's worth of points at a time."""
-        first_steps = range(0, self.test.steps(self.size), _PAGES_PER_LEG * self.page_size)
-        coarse = self._at_least(np.arange(0, self.size + self.page_size, self.page_size))
-        lows, _ = self.test.peel(coarse.take, np.zeros_like, 0, len(coarse), first_steps.stop // self.page_size)
-        return dict(zip(first_steps, (lows[::_PAGES_PER_LEG] * self.page_size).tolist()))
+    def open_legs(self, known: dict[int, tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """First step and low end of the legs to run next, given the low ends between which earlier runs went."""
+        if not self.steps:
+            return
+        guesses, harmless, lo = self._coarse_walk(), self._harmless_distance(), 0
+        for first_step in range(0, self.steps, self.leg_steps):
+            hi, steps = self.size - first_step + lo, min(self.leg_steps, self.steps - first_step)
+            lowest_centre, highest_centre = self._centres(lo, hi, self.steps - first_step)
+            if max(highest_centre - self._at_least(lo), self._at_most(hi - 1) - lowest_centre) < harmless:
+                return
+            started, ended = known.get(first_step, (None, guesses[(first_step + steps) // self.page_size]))
+            if started != lo:
+                yield first_step, lo
+            # A run that took from one end only would do so from a nearby start too. Any other would end where it did.
+            one_ended = started is not None and ended - started in (0, steps)
+            lo = lo + ended - started if one_ended else int(np.clip(ended, lo, lo + steps))
 
     def plan_leg(self, first_step: int, lo: int) -> Iterator[pd.DataFrame]:
         """The pages that each task of a leg needs.
@@ -150,14 +166,13 @@ class _Outline:
         The run of points that gives the MAD can move far when the median crosses a gap. Its possible starts are
         then shared out among several tasks.
         """
-        leg_steps = _PAGES_PER_LEG * self.page_size
-        steps, hi = min(leg_steps, self.test.steps(self.size) - first_step), self.size - first_step + lo
+        hi, steps = self.size - first_step + lo, min(self.leg_steps, self.steps - first_step)
         shortest, longest = (hi - lo - steps) // 2 + 1, (hi - lo) // 2 + 1
-        lowest_centre, highest_centre = median(self._at_least, lo, hi - steps), median(self._at_most, lo + steps, hi)
+        lowest_centre, highest_centre = self._centres(lo, hi, steps)
         earliest = int(nearest_run(self._at_most, lowest_centre, longest, lo, hi - steps - longest))
         latest = int(nearest_run(self._at_least, highest_centre, shortest, lo + steps, hi - shortest))
-        for run_from in range(earliest, latest + 1, 2 * leg_steps):
-            task = _Task(first_step, steps, lo, hi, run_from, min(run_from + 2 * leg_steps - 1, latest))
+        for run_from in range(earliest, latest + 1, 2 * self.leg_steps):
+            task = _Task(first_step, steps, lo, hi, run_from, min(run_from + 2 * self.leg_steps - 1, latest))
             zones = [
                 (lo - 1, lo + steps),
                 (hi - steps, hi),
@@ -166,15 +181,32 @@ class _Outline:
                 (task.run_from + shortest - 2, task.run_to + longest),
             ]
             needed = {page for first, last in self._page_of(zones) for page in range(first, last + 1)}
-            yield self.pages.iloc[sorted(needed)].assign(**asdict(task))
-
-    def _page_of(self, rank: np.ndarray) -> np.ndarray:
+            yield self.pages.iloc[sorted(needed)][list(_PLACED_PAGE)].assign(**asdict(task))
+
+    def _coarse_walk(self) -> np.ndarray:
+        """The low ends of a walk that removes a page's worth of points at a time."""
+        pages = self.pages.iloc[self._page_of(np.arange(0, self.size + self.page_size, self.page_size))]
+        values, times = (pages["side"] * pages["first_depth"]).to_numpy(), pages["first_time"].to_numpy()
+        return self.test.peel(values.take, times.take, 0, len(pages), self.steps // self.page_size)[0] * self.page_size
+
+    def _harmless_distance(self) -> float:
+        """A distance from the median that is significant at no step. No MAD is below half the narrowest half."""
+        fewest = self.size - self.steps
+        last_ranks = self.first_ranks + fewest // 2 - 1
+        narrowest = (self._at_least(last_ranks) - self.highest)[last_ranks < self.size].min()
+        return self.test.limits(fewest) * MAD_TO_SIGMA * max(narrowest / 2, FLAT_MAD)
+
+    def _centres(self, lo: int, hi: int, steps: int) -> tuple[float, float]:
+        """Bounds on the median during that many steps from the ranks ``[lo, hi)``."""
+        return median(self._at_least, lo, hi - steps), median(self._at_most, lo + steps, hi)
+
+    def _page_of(self, rank: Ranks) -> Ranks:
         return self.first_ranks[1:].searchsorted(rank, side="right")
 
-    def _at_least(self, rank: np.ndarray) -> np.ndarray:
+    def _at_least(self, rank: Ranks) -> np.ndarray:
         return self.lowest[self._page_of(rank)]
 
-    def _at_most(self, rank: np.ndarray) -> np.ndarray:
+    def _at_most(self, rank: Ranks) -> np.ndarray:
         return self.highest[self._page_of(rank)]
 
 
@@ -183,29 +215,30 @@ def _walk_leg(pages: pd.DataFrame, test: EsdTest) -> pd.DataFrame:
 
     A task that doesn't hold the true MAD overstates it, so whatever any task of a leg reports is true.
     """
-    task = _Task(*pages[list(_TASK)].iloc[0].tolist())
+    series_id, n_points, *task_fields = pages[["series_id", "n_points", *_TASK]].iloc[0].tolist()
+    task = _Task(*task_fields)
     ranks, residuals, times = _unpack(pages)
 
-    def value_at(rank: np.ndarray) -> np.ndarray:
+    def value_at(rank: Ranks) -> np.ndarray:
         return residuals.take(ranks.searchsorted(rank), mode="clip")
 
-    def time_at(rank: np.ndarray) -> np.ndarray:
+    def time_at(rank: Ranks) -> np.ndarray:
         return times.take(ranks.searchsorted(rank), mode="clip")
 
     lo, hi = test.peel(value_at, time_at, task.lo, task.hi, task.steps)
     mad = median_deviation(value_at, lo[:-1], hi[:-1], (task.run_from, task.run_to))
-    flat = task.first_step + np.flatnonzero(mad < FLAT_MAD)
+    flat_step = min(task.first_step + np.flatnonzero(mad < FLAT_MAD), default=None)
     found = np.flatnonzero(test.significant(value_at, lo[:-1], hi[:-1], mad))
     last_low, last_high = lo[found + 1] - 1, hi[found + 1]
     hits = {
         "step": pd.array(task.first_step + found),
         "low_depth": np.where(last_low >= 0, value_at(last_low), -np.inf),
-        "low_time": time_at(last_low),
-        "high_depth": np.where(last_high < pages["n_points"].iloc[0], -value_at(last_high), -np.inf),
-        "high_time": time_at(last_high),
+        "low_time": pd.array(time_at(last_low)),
+        "high_depth": np.where(last_high < n_points, -value_at(last_high), -np.inf),
+        "high_time": pd.array(time_at(last_high)),
     }
-    leg = {**pages[list(_LEG)].iloc[0], "lo": task.lo, "lo_end": lo[-1], "flat_step": flat[0] if len(flat) else None}
-    return pd.DataFrame(hits).reindex(range(len(found) + 1)).assign(**leg)
+    rows = pd.DataFrame(hits).reindex(range(len(found) + 1))
+    return rows.assign(series_id=series_id, first_step=task.first_step, lo=task.lo, lo_end=lo[-1], flat_step=flat_step)
 
 
 def _unpack(pages: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

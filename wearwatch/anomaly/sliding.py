@@ -15,8 +15,9 @@ from wearwatch.functions.times import HOUR
 from wearwatch.operators.series import CHUNK, overlapping_chunks
 from wearwatch.schema import MACHINE, SENSORS
 
-# A task tests this many windows at once, which takes about 10 MB per sensor.
+# A group of rows gives this many windows, whose residuals are worked out in slices that fit the processor's cache.
 _WINDOWS_PER_CHUNK = 4096
+_WINDOWS_IN_CACHE = 96
 
 
 @dataclass(frozen=True)
@@ -53,18 +54,26 @@ def _newest_flags(hour_of_day: np.ndarray, values: np.ndarray, sliding: SlidingT
     """One flag per full window of ``values``, in which NaN stands for a missing value."""
     window, test = sliding.window, sliding.test
     baselines, sizes = _window_baselines(hour_of_day, values, window)
-    cells = sliding_window_view(hour_of_day, window) + np.arange(0, baselines.size, PERIOD)[:, None]
-    residuals = sliding_window_view(values, window) - baselines.take(cells)
+    windows, hours = sliding_window_view(values, window), sliding_window_view(hour_of_day, window)
+    first_cells = np.arange(0, baselines.size, PERIOD)[:, None]
+
+    def residuals_of(chosen: np.ndarray | slice) -> np.ndarray:
+        return windows[chosen] - baselines.take(hours[chosen] + first_cells[chosen], mode="wrap")
+
     # Counted from either end, the newest point comes after all that equal it. Most are too deep to be reached.
-    from_below = np.count_nonzero(residuals <= residuals[:, -1:], axis=1)
-    from_above = np.count_nonzero(residuals >= residuals[:, -1:], axis=1)
+    from_below, from_above = np.empty((2, len(windows)), dtype=np.int32)
+    for start in range(0, len(windows), _WINDOWS_IN_CACHE):
+        part = slice(start, start + _WINDOWS_IN_CACHE)
+        residuals = residuals_of(part)
+        from_below[part] = (residuals <= residuals[:, -1:]).sum(axis=1, dtype=np.int32)
+        from_above[part] = (residuals >= residuals[:, -1:]).sum(axis=1, dtype=np.int32)
     distinct_sizes, size_index = np.unique(sizes, return_inverse=True)
     steps = np.array([test.steps(size) for size in distinct_sizes.tolist()])[size_index]
     in_reach = (from_below > 0) & (np.minimum(from_below, from_above) <= steps)
-    flags = np.zeros(len(residuals), dtype=bool)
+    flags = np.zeros(len(windows), dtype=bool)
     for step_count in np.unique(steps[in_reach]):
         chosen = np.flatnonzero(in_reach & (steps == step_count))
-        low, high = _outlier_counts(residuals[chosen], sizes[chosen], step_count, test)
+        low, high = _outlier_counts(residuals_of(chosen), sizes[chosen], step_count, test)
         flags[chosen] = (from_below[chosen] <= low) | (from_above[chosen] <= high)
     return flags
 

@@ -12,8 +12,8 @@ from wearwatch.schema import MACHINE, SENSORS
 from wearwatch.sources.scratch import materialize
 
 # percentile_approx is off by at most one part in this many of a group's size, in rank.
-_BRACKET_ACCURACY = 2000
-_ESTIMATED_MEDIAN = "percentile_approx({}, 0.5, 500)"
+_ACCURACY = 500
+_ESTIMATED_MEDIAN = f"percentile_approx({{}}, 0.5, {_ACCURACY})"
 
 _COUNTS = {f"{name}_count": f"count({name})" for name in SENSORS}
 _CENTRES = {f"{name}_centre": _ESTIMATED_MEDIAN.format(name) for name in SENSORS}
@@ -26,10 +26,10 @@ def exact_median(points: DataFrame, keys: Sequence[str], value: str) -> DataFram
     """``n_points`` and the exact ``median`` of a non-null value, for groups of any size. Reads ``points`` twice.
 
     Spark's own median gathers a group in one task. Here a sketch first brackets the middle. Values outside the
-    bracket are then only counted, so that a few per thousand are shuffled and ranked.
+    bracket are then only counted, so that about one in a hundred is shuffled and ranked.
     """
-    margin = 3 / _BRACKET_ACCURACY
-    bracket = f"percentile_approx({value}, array({0.5 - margin}, {0.5 + margin}), {_BRACKET_ACCURACY})"
+    margin = 3 / _ACCURACY
+    bracket = f"percentile_approx({value}, array({0.5 - margin}, {0.5 + margin}), {_ACCURACY})"
     brackets = materialize(summarise(points, keys, {"n_points": "count(*)", "_bracket": bracket}))
     level = (
         f"CASE WHEN {value} < _bracket[0] THEN double('-inf') WHEN {value} > _bracket[1] THEN double('inf') "

@@ -15,6 +15,9 @@ from wearwatch.sources.tables import small_table
 # Where the smoothing of a series stands: how many values it has seen, and the average after the last.
 STATE_SCHEMA = "machine_id bigint, sensor string, seen bigint, level double"
 
+# After this many smoothing lengths a value's weight is below the smallest double.
+_FORGOTTEN_AFTER = 750
+
 _SMOOTHED_SCHEMA = ", ".join(
     ["machine_id bigint, ts timestamp_ntz", SENSOR_FIELDS, *(f"{sensor}_avg double" for sensor in SENSORS)]
 )
@@ -102,7 +105,8 @@ def _state_before_blocks(blocks: DataFrame, smoother: Smoother, state: DataFrame
         summary = block.select([*MACHINE, BLOCK]).slice(0, 1)
         for sensor in SENSORS:
             head, rest = np.split(block[sensor].drop_null().to_numpy(), [smoother.length_of(sensor)])
-            last = smoother.run(sensor, rest, len(head), head[-1])[-1] if len(rest) else np.nan
+            tail = rest[-_FORGOTTEN_AFTER * len(head) :]
+            last = smoother.run(sensor, tail, len(head), head[-1])[-1] if len(rest) else np.nan
             parts = [pa.array([head], pa.list_(pa.float64())), pa.array([len(rest)]), pa.array([last])]
             summary = summary.append_column(sensor, pa.StructArray.from_arrays(parts, ["head", "rest", "last"]))
         return summary

@@ -1,5 +1,8 @@
 """Jobs that check and profile the input before anything is learned from it."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from wearwatch.operators.validation import KEYED_TABLES, feature_file_report, re
 from wearwatch.plans.common import log, output_folder, read_events
 from wearwatch.schema import READING_KEY, TABLES
 from wearwatch.sources.folders import exists, write_json
-from wearwatch.sources.tables import read_table, replace_table, small_table
+from wearwatch.sources.tables import read_table, replace_table, small_table, table_path
 from wearwatch.sources.text_lines import read_lines
 
 __all__ = [
@@ -31,15 +34,13 @@ __all__ = [
 
 def check_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the width of the labelled CSV files in the table ``feature_lines``, and count malformed records."""
-    return feature_file_report(read_table(spark, data_dir, "feature_lines"))
+    reader = spark.read.schema(TABLES["feature_lines"])
+    return _check_widths(spark, table_path(data_dir, "feature_lines"), reader.parquet)
 
 
 def check_feature_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Check the width of a labelled CSV file or a folder of them. A missing path is reported and gives no rows."""
-    if not exists(spark, path):
-        log.warning("there are no feature files at %s", path)
-        return feature_file_report(small_table(spark, [], TABLES["feature_lines"]))
-    return feature_file_report(read_lines(spark, path))
+    """Check the width of a labelled CSV file, or of all below a folder, and count malformed records."""
+    return _check_widths(spark, path, partial(read_lines, spark))
 
 
 def check_join_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,3 +97,11 @@ def machine_period_errors(
     """Look up one machine's logged errors in a period, with sensor names given as error labels."""
     errors = machine_period(read_table(spark, data_dir, "error_log"), machine_id, start, end)
     return errors.select(*READING_KEY, error_label(F.col("error_id")).alias("error_id"))
+
+
+def _check_widths(spark: SparkSession, path: str, read: Callable[[str], DataFrame]) -> DataFrame:
+    """A missing path is reported and gives no rows, so that it stops a build no more than a failed file does."""
+    if exists(spark, path):
+        return feature_file_report(read(path))
+    log.warning("there are no feature files at %s", path)
+    return feature_file_report(small_table(spark, [], TABLES["feature_lines"]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.sources.folders import children, is_finished
 from wearwatch.sources.scratch import materialize
-from wearwatch.sources.tables import small_table
+from wearwatch.sources.tables import replace_table, small_table
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class KeyedTable:
             kind, content = "snapshot", self._overlay(self.read(), materialize(changes))
         else:
             kind, content = "changes", changes
-        content.write.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
+        replace_table(content, f"{self.path}/{version:010d}-{kind}")
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         newest = materialize(changes.groupBy(*self.keys).agg(F.max("_version").alias("_version")))

@@ -30,7 +30,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's result in place of its earlier result, and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    # Some clusters turn off the marker by which ``is_finished`` knows a complete table.
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
