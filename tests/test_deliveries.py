@@ -1,6 +1,7 @@
 """Parsing delivered lines, loading files, and merging deliveries into stored tables. All lines are made up."""
 
 import logging
+import os
 from datetime import datetime
 
 import numpy as np
@@ -72,7 +73,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     write_text(tmp_path / "site one/long.csv", *map(str, range(1, 501)))
     write_text(tmp_path / "short.csv", "1", "2")
     lines = records(read_lines(session, str(tmp_path)), "line_id", "line_no", "line_text", "file_name")
-    assert [line_id for line_id, *_ in lines] == list(range(1, 503))
+    assert [line_id - lines[0][0] for line_id, *_ in lines] == list(range(502))
     assert all(str(line_no) == text for _, line_no, text, _ in lines)
     assert {name for *_, name in lines} == {"site one/long.csv", "short.csv"}
 
@@ -122,6 +123,17 @@ def test_a_second_delivery_builds_on_the_first(spark, tmp_path):
     ]
 
 
+def test_staged_deliveries_are_each_appended_once(spark, tmp_path):
+    data_dir = write_fleet(tmp_path / "fleet")
+    for day in (1, 1, 2):
+        file = tmp_path / f"day{day}/failures.csv"
+        write_text(file, "header", f"{TIME},1,comp2")
+        os.utime(file, (day * 86400, day * 86400))
+        ingest.stage_delivery(spark, str(file.parent), data_dir)
+        events = ingest.append_event_files(spark, data_dir, str(tmp_path / "out"))
+        assert records(events, "kind", "code") == [("f", 2)] * day
+
+
 def test_appending_a_delivery_again_adds_nothing(spark, fleet_dir, tmp_path):
     ingest.append_event_files(spark, fleet_dir, str(tmp_path))
     again = ingest.append_event_files(spark, fleet_dir, str(tmp_path))

@@ -6,6 +6,8 @@ import pytest
 
 from wearwatch.operators.series import MAX_SERIES_ROWS
 from wearwatch.plans import features, quality, release, scoring, training
+from wearwatch.sources.delivery import parse_lines
+from wearwatch.sources.tables import read_table
 
 # The JVM only interprets methods of more bytes than this, which makes a stage several times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -55,9 +57,14 @@ def test_a_long_series_is_trimmed_before_its_latest_rows_are_gathered(planner, f
     assert re.search(r"WindowGroupLimit .* 336, Partial", explain(quality.latest_readings(planner, fleet_dir)))
 
 
+def parse_delivery(spark, data_dir):
+    return parse_lines(read_table(spark, data_dir, "delivery_lines"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
+        parse_delivery,
         features.sensor_features,
         features.event_features,
         training.feature_matrix,

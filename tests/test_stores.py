@@ -19,21 +19,31 @@ READINGS_SCHEMA = f"machine_id bigint, ts timestamp_ntz, {SENSOR_FIELDS}"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2)
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_folders=3)
     keyed.upsert(small_table(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d")], SCHEMA))
     return keyed
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_across_snapshots(spark, table, tmp_path):
+def test_an_upsert_replaces_all_rows_of_its_keys_also_when_folders_merge(spark, table, tmp_path):
     table.upsert(small_table(spark, [(1, "e")], SCHEMA), clear=small_table(spark, [(1,), (2,)], "key int"))
     table.upsert(small_table(spark, [(4, "f")], SCHEMA))
     assert records(table.read()) == [(1, "e"), (3, "d"), (4, "f")]
     table.upsert(small_table(spark, [(2, "g")], SCHEMA), clear=small_table(spark, [(3,)], "key int"))
-    assert (tmp_path / "0000000003-snapshot").exists()
+    assert (tmp_path / "0000000003-from-0").exists()
     assert records(table.read()) == [(1, "e"), (2, "g"), (4, "f")]
     assert records(table.read(before_version=2)) == [(1, "e"), (3, "d")]
 
 
+def test_small_changes_merge_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_folders=3)
+    table.upsert(spark.range(5000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for key in range(4):
+        table.upsert(small_table(spark, [(0, f"after {key}")], SCHEMA), clear=small_table(spark, [(key,)], "key int"))
+    folders = {Path(file).parent.name for file in table.read().inputFiles() if str(tmp_path) in file}
+    assert folders == {"0000000000-from-0", "0000000003-from-1", "0000000004-from-4"}
+    assert records(table.read().where("key < 4")) == [(0, "after 3")] and table.read().count() == 4997
+
+
 def test_a_repeated_version_changes_nothing(spark, table):
     table.upsert(small_table(spark, [(3, "first")], SCHEMA), version=1)
     table.upsert(small_table(spark, [(3, "again")], SCHEMA), version=1)
@@ -42,8 +52,8 @@ def test_a_repeated_version_changes_nothing(spark, table):
 
 def test_a_write_that_stopped_halfway_is_ignored_and_redone(spark, table, tmp_path):
     before = records(table.read())
-    (tmp_path / "0000000001-changes").mkdir()
-    (tmp_path / "0000000001-changes/part-0.parquet").write_text("cut off, on purpose")
+    (tmp_path / "0000000001-from-1").mkdir()
+    (tmp_path / "0000000001-from-1/part-0.parquet").write_text("cut off, on purpose")
     assert records(table.read()) == before
     table.upsert(small_table(spark, [(9, "z")], SCHEMA))
     assert records(table.read()) == [*before, (9, "z")]
@@ -61,7 +71,7 @@ def test_histories_lose_nothing_and_are_kept_per_machine(spark, tmp_path):
     assert records(read_history(spark, str(tmp_path), 12), "ts") == [(hour(1),)]
     assert all("machine=12/" in path for path in read_history(spark, str(tmp_path), 12).inputFiles())
     assert read_history(spark, str(tmp_path), 99).count() == 0
-    header, line = next((tmp_path / "machine=12").glob("*.csv")).read_text().splitlines()
+    header, line = next(tmp_path.glob("*/machine=12/*.csv")).read_text().splitlines()
     assert header.startswith("ts,machine_id,volt,volt_avg,volt_an,") and line.startswith("2015-09-18 01:00:00,12,5.0,")
 
 

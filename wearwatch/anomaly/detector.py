@@ -69,26 +69,30 @@ def detect(telemetry: DataFrame, *detectors: Detector) -> DataFrame:
             return _detect_across_tasks(layout, readings, detectors)
 
         def detect_machine(machine: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_machine_anomalies(machine.sort_by("ts"), detectors), _ANOMALIES)
+            found = list(_machine_anomalies(machine.sort_by("ts"), detectors))
+            return pa.Table.from_struct_array(pa.array(found, pa.struct(_ANOMALIES)))
 
         return readings.groupBy(*MACHINE).applyInArrow(detect_machine, from_arrow_schema(_ANOMALIES, True))
 
     return by_series(job, reading_versions(telemetry))
 
 
-def _machine_anomalies(machine: pa.Table, detectors: Sequence[Detector]) -> Iterator[pa.RecordBatch]:
+def _machine_anomalies(machine: pa.Table, detectors: Sequence[Detector]) -> Iterator[tuple]:
+    """The result rows for the readings of one machine, which are in order of time."""
     machine_id, all_times = machine["machine_id"][0].as_py(), machine["ts"].to_numpy().view(np.int64)
+    smoothers = {detector.smoother for detector in detectors}
     for sensor in SENSORS:
         column = machine[sensor].to_numpy()
         times, raw = all_times[~np.isnan(column)], column[~np.isnan(column)]
         if len(raw) < MIN_POINTS:
             continue
+        smoothed = {smoother: smoother.run(sensor, raw) if smoother else raw for smoother in smoothers}
         for detector_no, detector in enumerate(detectors):
-            values = detector.smoother.run(sensor, raw) if detector.smoother else raw
+            values = smoothed[detector.smoother]
             for block_no, block in _blocks(times, detector.block_hours):
                 found, expected = _outliers(times[block], values[block], detector)
-                shared = [[field] * len(found) for field in (machine_id, sensor, detector_no, block_no, int(times[-1]))]
-                yield pa.record_batch([*shared, times[block][found], values[block][found], expected], _ANOMALIES)
+                for point in zip(times[block][found].tolist(), values[block][found].tolist(), expected.tolist()):
+                    yield machine_id, sensor, detector_no, block_no, int(times[-1]), *point
 
 
 def _blocks(times: np.ndarray, block_hours: int | None) -> list[tuple[int, slice]]:
@@ -145,7 +149,9 @@ def _residuals(
         seasonal, level_group = points.join(_stl_cycles(points), hour_group), list(_SERIES)
     else:
         seasonal, level_group = with_formulas(points, {"cycle": "0D"}), hour_group
-    medians = exact_median(seasonal, level_group, "(value - cycle)").withColumn("id", F.monotonically_increasing_id())
+    # Ids are drawn after the last shuffle, so that a repeated task can't give two series the same one.
+    medians = exact_median(seasonal, level_group, "(value - cycle)").repartition(*_SERIES)
+    medians = medians.withColumn("id", F.monotonically_increasing_id())
     over_series = f"OVER (PARTITION BY {', '.join(_SERIES)})"
     series = {
         "series_id": f"min(id) {over_series} * {n_detectors} + {detector_no}",

@@ -11,7 +11,7 @@ residuals. The functions here only look up values by rank, which lets a task wor
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 
@@ -44,7 +44,7 @@ class EsdTest:
         """The most points that are removed from a series of this length."""
         return int(n_points * Fraction(str(self.max_share))) if n_points >= MIN_POINTS else 0
 
-    def limits(self, remaining: np.ndarray) -> np.ndarray:
+    def limits(self, remaining: np.ndarray | int) -> np.ndarray:
         """Critical values for steps that start with this many points.
 
         With ``a`` half the degrees of freedom and ``u = a log(1 + t²/2a)``, Student's tail is ``exp(-u)`` times a
@@ -76,22 +76,29 @@ class EsdTest:
         above, below = value_at(hi - 1) - centre, centre - value_at(lo)
         distance = {"pos": above, "neg": below, "both": np.maximum(above, below)}[self.direction]
         score = distance / (MAD_TO_SIGMA * np.maximum(mad, FLAT_MAD))
-        # Limits grow with the size, so the smallest one spares most steps from having theirs worked out.
-        verdict = score > self.limits((hi - lo).min())
-        sizes, size_index = np.unique((hi - lo)[verdict], return_inverse=True)
-        verdict[verdict] = score[verdict] > self.limits(sizes)[size_index]
+        verdict = score > self._lowest_limit
+        if verdict.any():
+            sizes, size_index = np.unique((hi - lo)[verdict], return_inverse=True)
+            verdict[verdict] = score[verdict] > self.limits(sizes)[size_index]
         return verdict
 
+    @cached_property
+    def _lowest_limit(self) -> float:
+        """Limits grow with the size, so this one spares most steps from having theirs worked out."""
+        return float(self.limits(MIN_POINTS // 2))
+
 
 def outlier_positions(test: EsdTest, residuals: np.ndarray) -> np.ndarray:
     """The positions of the outliers among residuals that are in order of time."""
     size, steps = len(residuals), test.steps(len(residuals))
     if not steps:
         return np.empty(0, dtype=int)
-    # Each half is sorted from its outer end, so that the earliest of equal points is removed first on either side.
-    rising, falling = np.argsort(residuals, kind="stable"), np.argsort(-residuals, kind="stable")
-    order = np.concatenate([rising[: size // 2], falling[: size - size // 2][::-1]])
-    value_at = partial(residuals[order].take, mode="clip")
+    ordered = np.sort(residuals)
+    value_at = partial(ordered.take, mode="clip")
+    # Positions matter only near the two ends, where the earliest of equal points must be the outermost.
+    order = np.empty(size, dtype=int)
+    order[:steps] = _lowest_first(residuals, ordered[steps - 1])[:steps]
+    order[::-1][:steps] = _lowest_first(-residuals, -ordered[-steps])[:steps]
     lo, hi = test.peel(value_at, order.take, 0, size, steps)
     removed = confirmed_steps(test, value_at, lo[:-1], hi[:-1])
     return np.concatenate([order[: lo[removed]], order[hi[removed] :]])
@@ -137,6 +144,11 @@ def confirmed_steps(test: EsdTest, value_at: Lookup, lo: np.ndarray, hi: np.ndar
     return (counted * np.arange(1, lo.shape[-1] + 1)).max(axis=-1)
 
 
+def _lowest_first(values: np.ndarray, up_to: float) -> np.ndarray:
+    positions = np.flatnonzero(values <= up_to)
+    return positions[np.argsort(values[positions], kind="stable")]
+
+
 def _low_removals(value_at: Lookup, time_at: Lookup, lo: int, hi: int, steps: int) -> np.ndarray:
     inward = np.arange(steps)
     lowest, low_times = value_at(lo + inward).tolist(), time_at(lo + inward)

@@ -1,9 +1,11 @@
 """The JSON bodies of scoring requests and replies."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wearwatch.functions.values import bind, is_finite_vector
+from wearwatch.functions.values import is_finite_vector
 from wearwatch.schema import FEATURES
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -11,18 +13,6 @@ _ONLY_DATA_MEMBER = r'\A[^"]*+"data"[^"]*+\z'
 _TEXT_THAT_MAY_SPELL_A_LIST = r'"(?=\s*+[\[\\])'
 
 
-def _data_member(body: Column, data_type: str) -> Column:
-    """The member ``data`` of a body that is exactly one well-formed JSON object, else null.
-
-    ``from_json`` ignores whatever follows the first value. The body is therefore parsed as the first element of a
-    list whose second element must be the body's own hash, which trailing text cannot supply.
-    """
-    seal = F.xxhash64(body)
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<struct<data: {data_type}, seal: bigint>>", _STRICT_JSON)
-    return bind(parsed, lambda elements: F.when(F.get(elements, 1)["seal"] == seal, F.get(elements, 0)["data"]))
-
-
 def request_vectors(body: Column) -> Column:
     """The feature vectors of ``{"data": [[...], ...]}``, or null unless there are some and all are complete.
 
@@ -31,14 +21,9 @@ def request_vectors(body: Column) -> Column:
     list, so such strings are marked beforehand.
     """
     last_value = _data_member(F.regexp_replace(body, _TEXT_THAT_MAY_SPELL_A_LIST, '"_'), "string")
-    rebuilt = bind(last_value, lambda text: F.when(text.startswith("["), F.concat(F.lit('{"data":'), text, F.lit("}"))))
+    rebuilt = _bind(last_value, lambda text: F.when(text.startswith("["), F.format_string('{"data":%s}', text)))
     alone = F.when(body.rlike(_ONLY_DATA_MEMBER), body).otherwise(rebuilt)
-    return bind(_data_member(alone, "array<array<double>>"), _if_complete)
-
-
-def _if_complete(vectors: Column) -> Column:
-    all_complete = F.forall(vectors, lambda vector: is_finite_vector(vector, len(FEATURES)))
-    return F.when((F.size(vectors) > 0) & all_complete, vectors)
+    return _bind(_data_member(alone, "array<array<double>>"), _if_complete)
 
 
 def result_reply(predictions: Column) -> Column:
@@ -49,3 +34,25 @@ def result_reply(predictions: Column) -> Column:
 def error_reply(message: Column) -> Column:
     """``{"error": ...}`` for a message; null for null."""
     return F.when(message.isNotNull(), F.to_json(F.struct(message.alias("error"))))
+
+
+def _data_member(body: Column, data_type: str) -> Column:
+    """The member ``data`` of a body that is exactly one well-formed JSON object, else null.
+
+    ``from_json`` ignores whatever follows the first value. The body is therefore parsed as the first element of a
+    list whose second element must be the body's own hash, which trailing text cannot supply.
+    """
+    seal = F.xxhash64(body)
+    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(sealed, f"array<struct<data: {data_type}, seal: bigint>>", _STRICT_JSON)
+    return _bind(parsed, lambda elements: F.when(F.get(elements, 1)["seal"] == seal, F.get(elements, 0)["data"]))
+
+
+def _if_complete(vectors: Column) -> Column:
+    all_complete = F.forall(vectors, lambda vector: is_finite_vector(vector, len(FEATURES)))
+    return F.when((F.size(vectors) > 0) & all_complete, vectors)
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once. Spark would repeat it in every branch that mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -9,8 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wearwatch.functions.values import bind, parse_digits
-
 # Lengths of time in microseconds.
 MINUTE = 60_000_000
 HOUR = 60 * MINUTE
@@ -50,15 +48,10 @@ def epoch_hour(ts: str) -> str:
 
 def parse_time(text: Column) -> Column:
     """A real time in one of the two accepted spellings, else null."""
-
-    def from_parts(parts: Column) -> Column:
-        first, second, third, hour, minute, seconds = (F.get(parts, index) for index in range(6))
-        hour_of_day = hour % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
-        twelve_hour = F.try_make_timestamp_ntz(third, first, second, hour_of_day, minute, seconds)
-        iso = F.try_make_timestamp_ntz(first, second, third, hour, minute, seconds)
-        return F.when(text.rlike(_TWELVE_HOUR_TIME), twelve_hour).when(text.rlike(_ISO_TIME), iso)
-
-    return bind(F.transform(F.split(text, "[-/: ]"), lambda part: parse_digits(part, 4).cast("int")), from_parts)
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit("M/d/yyyy h:mm:ss a X"))
+    twelve_hour = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")
+    iso = text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(_TWELVE_HOUR_TIME), twelve_hour).when(text.rlike(_ISO_TIME), iso)
 
 
 def format_stamp(ts: Column) -> Column:

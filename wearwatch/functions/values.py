@@ -1,7 +1,6 @@
 """Reading numbers and text strictly."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,11 +8,6 @@ from pyspark.sql import functions as F
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out once. Spark would repeat it in every branch that mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def is_finite(number: Column) -> Column:
     """Whether a number is neither infinite nor NaN, which Spark orders above infinity; null for null."""
     return F.abs(number) < float("inf")

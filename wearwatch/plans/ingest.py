@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import summarise
+from wearwatch.functions.columns import project, summarise
 from wearwatch.operators.events import is_usable
 from wearwatch.operators.readings import count_versions, has_key, to_readings
 from wearwatch.operators.series import latest_rows
@@ -22,6 +22,7 @@ from wearwatch.sources.text_lines import read_lines
 
 __all__ = [
     "load_fleet_files",
+    "stage_delivery",
     "clean_readings",
     "event_codes",
     "upsert_telemetry",
@@ -49,7 +50,17 @@ def load_fleet_files(
     tables = input_tables(ledger).items()
     writes = [partial(replace_table, rows, table_path(f"{output_dir}/tables", name)) for name, rows in tables]
     in_parallel(spark, [*writes, partial(quarantine, bad_lines(ledger), output_dir, "lines")])
-    return ledger.select("line_id", "feed", "status", *READING_KEY, "file_name", "line_no")
+    keys = {name: f"IF(status = 'loaded', {name}, NULL)" for name in READING_KEY}
+    return project(ledger, ["line_id", "file_name", "line_no", "feed", "status"], keys)
+
+
+def stage_delivery(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn a further folder of CSV files into the table ``delivery_lines``, for the upsert and refresh jobs.
+
+    Pass the fleet's input folder as ``output_dir``.
+    """
+    lines = with_feed(read_lines(spark, delivery_dir))
+    return replace_table(lines, table_path(output_folder(spark, output_dir), "delivery_lines"))
 
 
 def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

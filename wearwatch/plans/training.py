@@ -90,7 +90,7 @@ def train_failure_model(
     seconds: float = SEARCH_SECONDS,
 ) -> DataFrame:
     """Choose between two classifiers for failure of component 1, publish the better one and score the test period."""
-    vectors = materialize(to_vectors(feature_matrix(spark, data_dir, split)))
+    vectors = to_vectors(materialize(feature_matrix(spark, data_dir, split)))
     search = search_and_publish(vectors, RELEASE_CANDIDATES, output_folder(spark, output_dir), seconds)
     scored = with_scores(search.model, _test(vectors)) if search.model else without_scores(vectors).limit(0)
     return scored.select(*READING_KEY, LABEL, "probability", "prediction")
@@ -104,7 +104,7 @@ def model_search(
     seconds: float = SEARCH_SECONDS,
 ) -> DataFrame:
     """Compare ten classifiers for failure of component 1 by cross-validation, and publish the best."""
-    vectors = materialize(to_vectors(_train(feature_matrix(spark, data_dir, split))))
+    vectors = to_vectors(materialize(_train(feature_matrix(spark, data_dir, split))))
     search = search_and_publish(vectors, WIDE_CANDIDATES, output_folder(spark, output_dir), seconds)
     counts, best = search.counts, best_trial(search.trials)
     records = [
@@ -134,8 +134,8 @@ def search_and_publish(vectors: DataFrame, candidates: Sequence[Candidate], outp
 
 def cross_validated_scores(spark: SparkSession, data_dir: str, split: TimeSplit = TimeSplit()) -> DataFrame:
     """Give every train row a failure probability from a model that never saw its machine."""
-    vectors = to_vectors(_train(feature_matrix(spark, data_dir, split))).select(*READING_KEY, "features", LABEL)
-    scored = deal_folds(materialize(vectors), LABEL).score_held_out(SPARSE_LOGISTIC)
+    vectors = to_vectors(materialize(_train(feature_matrix(spark, data_dir, split))))
+    scored = deal_folds(vectors.select(*READING_KEY, "features", LABEL), LABEL).score_held_out(SPARSE_LOGISTIC)
     return scored.select(*READING_KEY, LABEL, "fold", "probability")
 
 

@@ -55,12 +55,11 @@ def with_feed(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its ``status`` and a column per field of any feed, null unless the line is ``loaded``."""
+    """Every line with its ``status`` and a column per field of any feed, which counts only if that is ``loaded``."""
     split = lines.withColumn("_fields", F.transform(F.split("line_text", ","), trim_ascii))
     texts = with_formulas(split, {f"_{field.name}": _field_text(field) for field in _FIELDS})
     typed = texts.withColumns({field.name: field.parse(F.col(f"_{field.name}")) for field in _FIELDS})
-    values = {field.name: f"IF(status = 'loaded', {field.name}, NULL)" for field in _FIELDS}
-    return project(with_formulas(typed, {"status": _status()}), [*_LINE, "status"], values)
+    return project(typed, [*_LINE, *(field.name for field in _FIELDS)], {"status": _status()})
 
 
 def loaded(parsed: DataFrame, feed: str) -> DataFrame:
@@ -73,8 +72,8 @@ def loaded_events(parsed: DataFrame) -> DataFrame:
     """The loaded lines of the three event feeds as one log."""
     kind = " ".join(f"WHEN '{feed}' THEN '{kind}'" for feed, kind in EVENT_FEEDS.items())
     code = ", ".join(column for _, column in EVENT_LOGS.values())
-    events = project(parsed, ["line_id", *READING_KEY], {"kind": f"CASE feed {kind} END", "code": f"coalesce({code})"})
-    return events.where("code IS NOT NULL")
+    events = parsed.where(f"status = 'loaded' AND feed IN {tuple(EVENT_FEEDS)}")
+    return project(events, ["line_id", *READING_KEY], {"kind": f"CASE feed {kind} END", "code": f"coalesce({code})"})
 
 
 def input_tables(parsed: DataFrame) -> dict[str, DataFrame]:

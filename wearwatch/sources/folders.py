@@ -38,6 +38,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A value that changes when a file under the paths is added, removed or rewritten. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

@@ -11,6 +11,9 @@ HISTORY_SCHEMA = "ts timestamp_ntz, machine_id bigint, " + ", ".join(
     f"{sensor} double, {sensor}_avg double, {sensor}_an boolean" for sensor in SENSORS
 )
 
+# Machines' folders are spread over this many parents, since one folder with millions of entries can't be listed.
+_SHARDS = 64
+
 
 def history_columns(readings: DataFrame) -> list[Column]:
     """The fields of a history row. Where ``readings`` lacks them, an average is a copy and an anomaly flag is false.
@@ -28,8 +31,9 @@ def history_columns(readings: DataFrame) -> list[Column]:
 
 def save_history(readings: DataFrame, path: str) -> None:
     """Replace the histories of the machines in ``readings``, and of no others. Several tasks write a busy machine."""
-    rows = readings.select(*history_columns(readings), F.col("machine_id").alias("machine"))
-    writer = rows.hint("rebalance", "machine").write.partitionBy("machine")
+    folders = {"shard": F.pmod("machine_id", F.lit(_SHARDS)), "machine": F.col("machine_id")}
+    rows = readings.select(*history_columns(readings)).withColumns(folders)
+    writer = rows.hint("rebalance", "machine").write.partitionBy(*folders)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").csv(path, header=True)
 
 
@@ -38,7 +42,10 @@ def read_history(spark: SparkSession, path: str, machine_id: int | None = None)
 
     ``path`` is a store, or a folder with one store per batch of a stream.
     """
-    pattern = path if machine_id is None else f"{path}/{{machine={machine_id},batch=*/machine={machine_id}}}"
+    pattern = path
+    if machine_id is not None:
+        folder = f"shard={machine_id % _SHARDS}/machine={machine_id}"
+        pattern = f"{path}/{{{folder},batch=*/{folder}}}"
     if not matches(spark, pattern):
         return small_table(spark, [], HISTORY_SCHEMA)
     return spark.read.csv(pattern, HISTORY_SCHEMA, header=True, mode="FAILFAST", recursiveFileLookup=True)

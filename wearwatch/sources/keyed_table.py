@@ -1,46 +1,60 @@
 """Upserts on plain Parquet."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wearwatch.sources.folders import children, is_finished
+from wearwatch.functions.columns import project, summarise, with_formulas
+from wearwatch.sources.folders import children, is_finished, size_of
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import replace_table, small_table
 
 
+class _Folder(NamedTuple):
+    """The changes of the versions from ``first`` to ``last``."""
+
+    last: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.last:010d}-from-{self.first}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot plus one folder of changes per upsert. A key has the rows of the newest folder that names it.
+    """A table with one folder per upsert. A key has the rows of the newest folder that names it.
 
     An upsert writes only the changed keys and touches no existing file, so a stop at any moment leaves the previous
-    version readable. After ``max_changes`` upserts the next one writes a new snapshot; folders before a snapshot
-    that has a successor are never read again and can be expired.
+    version readable. Once there are ``max_folders``, the next upsert takes the newer ones into its own folder. Those
+    are not read again after one more upsert, and can then be expired.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    max_changes: int = 30
+    max_folders: int = 30
 
     def create(self, initial_rows: Callable[[], DataFrame]) -> None:
-        """Write the first snapshot, unless the table has one. Only then are its rows asked for."""
+        """Write the first version, unless the table has one. Only then are its rows asked for."""
         if not self._live_folders():
             self.upsert(initial_rows())
 
-    def read(self, before_version: int | None = None) -> DataFrame:
+    def read(self, before_version: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they were before a version. Later upserts don't affect the result."""
-        folders = [f"{self.path}/{name}" for name in self._live_folders(before_version)]
+        folders = self._live_folders(before_version)
         if not folders:
             return small_table(self.spark, [], self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(folders[0])
-        if len(folders) == 1:
-            return snapshot
-        changes = self.spark.read.schema(f"{self.schema}, _version bigint, _cleared boolean").parquet(*folders[1:])
-        return self._overlay(snapshot, changes)
+        # The oldest folder is usually by far the largest, and is not shuffled while the changed keys are few.
+        rows = self._scan(folders[:1])
+        if len(folders) > 1:
+            changes, changed_keys = self._newest(self._scan(folders[1:]))
+            rows = changes.unionByName(rows.join(changed_keys, list(self.keys), "left_anti"))
+        return rows.where("NOT _cleared").drop("_version", "_cleared")
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None, version: int | None = None) -> None:
         """Replace all rows of the keys in ``rows``, and remove those of any other keys in ``clear``.
@@ -48,40 +62,41 @@ class KeyedTable:
         A stream passes its batch number as ``version``, which makes a repeated batch change nothing.
         """
         folders = self._live_folders()
-        following = _version_of(folders[-1]) + 1 if folders else 0
-        version = following if version is None else version
-        if version < following:
+        first = folders[-1].last + 1 if folders else 0
+        version = first if version is None else version
+        if version < first:
             return
-        changes = rows.withColumn("_cleared", F.lit(False))
+        changes = with_formulas(rows, {"_cleared": "false"})
         if clear is not None:
-            cleared = clear.select(*self.keys, F.lit(True).alias("_cleared"))
-            changes = changes.unionByName(cleared, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        if not folders:
-            kind, content = "snapshot", rows
-        elif len(folders) > self.max_changes:
-            kind, content = "snapshot", self._overlay(self.read(), materialize(changes))
-        else:
-            kind, content = "changes", changes
-        replace_table(content, f"{self.path}/{version:010d}-{kind}")
-
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = materialize(changes.groupBy(*self.keys).agg(F.max("_version").alias("_version")))
-        current = changes.where("NOT _cleared").join(newest, newest.columns, "left_semi")
-        unchanged = stored.join(newest, list(self.keys), "left_anti")
-        return unchanged.selectExpr(*stored.columns).union(current.selectExpr(*stored.columns))
-
-    def _live_folders(self, before_version: int | None = None) -> list[str]:
-        """The newest finished snapshot and the finished changes after it, oldest first."""
-        live: list[str] = []
-        for name in reversed(children(self.spark, self.path)):
-            wanted = before_version is None or _version_of(name) < before_version
-            if wanted and is_finished(self.spark, f"{self.path}/{name}"):
-                live.insert(0, name)
-                if name.endswith("snapshot"):
-                    break
-        return live
+            changes = changes.unionByName(project(clear, self.keys, {"_cleared": "true"}), allowMissingColumns=True)
+        changes = with_formulas(changes, {"_version": f"{version}L"})
+        if len(folders) >= self.max_folders:
+            absorbed = self._worth_merging(folders)
+            changes, _ = self._newest(self._scan(absorbed).unionByName(materialize(changes)))
+            first = absorbed[0].first
+        replace_table(changes, f"{self.path}/{_Folder(version, first).name}")
+
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _cleared boolean")
+        return reader.parquet(*(f"{self.path}/{folder.name}" for folder in folders))
+
+    def _newest(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of each key's newest version, and the keys with those versions."""
+        newest = materialize(summarise(changes, self.keys, {"_version": "max(_version)"}))
+        return changes.join(newest, newest.columns, "left_semi").selectExpr(*changes.columns), newest
 
+    def _worth_merging(self, folders: Sequence[_Folder]) -> Sequence[_Folder]:
+        """All but the old folders that dwarf everything after them, so a row is rewritten only a few times ever."""
+        sizes = [size_of(self.spark, f"{self.path}/{folder.name}") for folder in folders]
+        comparable = (place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :]))
+        return folders[next(comparable, -1) :]
 
-def _version_of(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])
+    def _live_folders(self, before_version: float = math.inf) -> list[_Folder]:
+        """The finished folders that together cover the versions before the given one, oldest first."""
+        live: list[_Folder] = []
+        for name in reversed(children(self.spark, self.path)):
+            folder = _Folder(*map(int, name.split("-from-")))
+            if folder.last < before_version and is_finished(self.spark, f"{self.path}/{name}"):
+                live.insert(0, folder)
+                before_version = folder.first
+        return live

@@ -9,6 +9,8 @@ from wearwatch.operators.series import layout_for, running_sum
 from wearwatch.sources.folders import locate
 from wearwatch.sources.scratch import materialize
 
+_LINE_IDS_PER_SECOND = 10**9
+
 
 def scan_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of a file, or of all files below a folder, as input for ``number_lines``."""
@@ -24,17 +26,22 @@ def scan_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader,
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Add ``line_no``, from 1 in each file, and ``line_id``, from 1 across the files in the order that they landed.
+def number_lines(scanned: DataFrame, ids_after: int | None = None) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, and ``line_id``, which rises across the files in the order they landed.
+
+    Unless ``ids_after`` is given, the ids start from the second in which the last file landed. They then rise from one
+    delivery to the next, and are the same whenever a delivery is read.
 
     Large files are read in splits, side by side. Only each split's line count is needed to number its lines.
     """
     lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
     split = ["landed_at", "file_name", "split_start"]
     splits = materialize(summarise(lines, split, {"size": "count(*)", "last_position": "max(position)"}))
-    ends = layout_for(scanned.sparkSession, splits.count()).scan(splits, [], split, {"total": running_sum("size")})
+    n_splits, landed = splits.selectExpr("count(*)", "coalesce(unix_seconds(max(landed_at)), 0)").first()
+    ids_after = landed * _LINE_IDS_PER_SECOND if ids_after is None else ids_after
+    ends = layout_for(scanned.sparkSession, n_splits).scan(splits, [], split, {"total": running_sum("size")})
     shifts = {"shift": "total - last_position", "before_file": "min(total - size) OVER (PARTITION BY file_name)"}
-    numbers = {"line_id": "position + shift", "line_no": "int(position + shift - before_file)"}
+    numbers = {"line_id": f"position + shift + {ids_after}L", "line_no": "int(position + shift - before_file)"}
     return project(lines.join(project(ends, split, shifts), split), ["file_name", "line_text"], numbers)
 
 

@@ -33,8 +33,8 @@ def start_file_ingest(
     merged = {name: f"max_by({name}, line_id)" for name in ("line_id", *SENSORS)} | {"n_lines": "sum(n_lines)"}
 
     def handle(scanned: DataFrame, batch_no: int) -> None:
-        number = F.col("line_id") + batch_no * _LINE_IDS_PER_BATCH if line_id is None else line_id
-        lines = number_lines(scanned).withColumns({"line_id": number, "feed": F.lit("telemetry")})
+        lines = number_lines(scanned, batch_no * _LINE_IDS_PER_BATCH).withColumn("feed", F.lit("telemetry"))
+        lines = lines if line_id is None else lines.withColumn("line_id", line_id)
         parsed = materialize(parse_lines(lines))
         quarantine(bad_lines(parsed), output_dir, f"lines/batch={batch_no}")
         table = readings_table(scanned.sparkSession, output_dir)

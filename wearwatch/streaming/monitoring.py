@@ -74,18 +74,19 @@ def start_outcomes(
     near, far = f"INTERVAL {horizon.near_hours} HOURS", f"INTERVAL {horizon.far_hours} HOURS"
 
     def handle(rows: DataFrame, batch_no: int) -> None:
-        spark, rows = rows.sparkSession, materialize(rows)
+        spark = rows.sparkSession
         table = outcomes_table(spark, output_dir)
+        predicted = prediction_rows(predict_requests(rows.where("request_id IS NOT NULL").distinct(), model))
         reported = _FAILURES.append(rows.where("request_id IS NULL"), output_dir, batch_no)
         reopened = _on_days(table.read(before_version=batch_no), reported, f"ts - {far}", f"ts - {near}")
-        open_rows = rows.where("request_id IS NOT NULL").unionByName(reopened.select(*rows.columns))
+        open_rows = materialize(predicted.union(reopened.select(*predicted.columns)))
         candidates = _on_days(_FAILURES.read(spark, output_dir), open_rows, f"ts + {near}", f"ts + {far}")
         outcomes = first_failure_within(open_rows, candidates, horizon)
         table.upsert(with_formulas(outcomes, {"y_1": "int(failed_at IS NOT NULL)"}), version=batch_no)
 
-    predictions = prediction_rows(predict_requests(requests.where(has_key()), model))
     failure_times = code_events({"f": failures}).where(is_usable([1])).select(*READING_KEY)
-    return start(predictions.unionByName(failure_times, allowMissingColumns=True), output_dir, handle, every)
+    both = requests.where(has_key()).unionByName(failure_times, allowMissingColumns=True)
+    return start(both, output_dir, handle, every)
 
 
 def _on_days(rows: DataFrame, others: DataFrame, first: str, last: str) -> DataFrame:
