@@ -13,6 +13,7 @@ from wearwatch.ml.candidates import RELEASE_CANDIDATES
 from wearwatch.ml.linear import production_model
 from wearwatch.ml.matrix import to_matrix, to_vectors
 from wearwatch.ml.metrics import binary_metrics
+from wearwatch.ml.scaling import feature_moments, scaler
 from wearwatch.ml.search import Trial, best_trial, cross_validate, deal_folds
 from wearwatch.plans import scoring, training, training_sql
 from wearwatch.plans.features_sql import FAILURE_LABELS_UNSAMPLED
@@ -137,6 +138,14 @@ def test_exact_auc_counts_ties_half_and_needs_both_classes(either_spark):
     ]
 
 
+def test_a_constant_feature_is_only_centred(spark):
+    constants = [f"{0.1 * place}D AS {name}" for place, name in enumerate(FEATURES[1:])]
+    train = spark.range(0, 1000, numPartitions=7).selectExpr(f"double(id % 2) AS {FEATURES[0]}", *constants)
+    scale = scaler(feature_moments(train))
+    assert records(scale.transform(train).distinct()) == [(pytest.approx(sign), *[0.0] * 36) for sign in (-1, 1)]
+    assert scale.transform(train.withColumn("age", train.age + 2)).first().age == pytest.approx(2)
+
+
 def test_rows_at_the_cut_offs_belong_to_neither_period(spark):
     times = [datetime(2015, 9, 30, 23), datetime(2015, 10, 1), datetime(2015, 10, 15), datetime(2015, 10, 15, 1)]
     rows = labelled_rows(spark, [(1, time, 0) for time in times])

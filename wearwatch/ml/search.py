@@ -54,7 +54,7 @@ class Folds:
         held_out, rest = self.rows.where(f"fold = {fold}"), self.outside(fold)
         if not rest.has_both:
             return without_scores(held_out)
-        return with_scores(candidate.fit(self.rows.where(f"fold != {fold}"), self.label, rest.rows), held_out)
+        return with_scores(candidate.fit(self.rows.where(f"fold != {fold}"), self.label, rest), held_out)
 
 
 def deal_folds(train: DataFrame, label: str, n_folds: int = 2) -> Folds:

@@ -42,7 +42,9 @@ __all__ = [
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the training table as a lazy plan, without its reports, for jobs that go on from them."""
     telemetry, machines = (read_table(spark, data_dir, name) for name in ("telemetry", "machines"))
-    return feature_rows(telemetry, read_events(spark, data_dir), machines)
+    plan = partial(feature_rows, telemetry, read_events(spark, data_dir), machines)
+    rows, _ = in_parallel(spark, [plan, partial(require_unique, machines, MACHINE, "machines")])
+    return rows
 
 
 def training_table(

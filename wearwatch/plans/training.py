@@ -12,6 +12,7 @@ from wearwatch.ml.candidates import (
     CONVERGED_LOGISTIC,
     NEURAL_NETWORK,
     RELEASE_CANDIDATES,
+    RIDGE_LOGISTIC,
     SPARSE_LOGISTIC,
     WIDE_CANDIDATES,
     Candidate,
@@ -125,7 +126,7 @@ def search_and_publish(vectors: DataFrame, candidates: Sequence[Candidate], outp
     if not counts.has_both:
         return Search(counts, trials)
     winner = best_trial(trials) or trials[0]
-    model = candidates[winner.candidate_no - 1].fit(folds.rows, LABEL, counts.rows)
+    model = candidates[winner.candidate_no - 1].fit(folds.rows, LABEL, counts)
     run = {"run_id": new_run_id(), "experiment_name": EXPERIMENT, **asdict(winner), "trials": list(map(asdict, trials))}
     run["stored_version"] = _models(spark, output_dir).save(EXPERIMENT, PipelineModel([assembler(), model]), run)
     write_json(spark, f"{output_dir}/run.json", run)
@@ -146,7 +147,7 @@ def fit_logistic_model(
     train = materialize(to_vectors(_train(feature_matrix(spark, data_dir, split))).select("features", LABEL))
     counts, terms = count_classes(train, LABEL)[LABEL], []
     if counts.has_both:
-        model = LinearModel.from_fitted(CONVERGED_LOGISTIC.fit(train, LABEL, counts.rows), version=1)
+        model = LinearModel.from_fitted(CONVERGED_LOGISTIC.fit(train, LABEL, counts), version=1)
         replace_table(model.registry_row(spark, new_run_id()), f"{output_folder(spark, output_dir)}/logistic_model")
         terms = [*zip(FEATURES, model.weights), ("intercept", model.intercept)]
     records = [(number, *term) for number, term in enumerate(terms)]
@@ -182,7 +183,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not counts.has_both:
         nothing = {"probability": "double(NULL)", "reloaded_probability": "double(NULL)"}
         return project(examples, ["example_id", LABEL], nothing).limit(0)
-    fitted = PipelineModel([assembler(), SPARSE_LOGISTIC.fit(to_vectors(examples), LABEL, counts.rows)])
+    fitted = PipelineModel([assembler(), RIDGE_LOGISTIC.fit(to_vectors(examples), LABEL, counts)])
     store = _models(spark, output_folder(spark, output_dir))
     reloaded = store.load("golden_set", store.save("golden_set", fitted))
     scored = with_scores(reloaded, examples).drop("prediction").withColumnRenamed("probability", "reloaded_probability")
