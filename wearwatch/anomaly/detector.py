@@ -21,7 +21,7 @@ from wearwatch.operators.readings import reading_versions
 from wearwatch.operators.series import Layout, SplitSeries, by_series
 from wearwatch.operators.smoothing import Smoother, smooth
 from wearwatch.schema import MACHINE, READING_KEY, SENSORS
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import lookup_table, materialize
 
 _SERIES = (*MACHINE, "sensor_no", "block_no")
 _ANOMALIES = pa.schema(
@@ -135,7 +135,7 @@ def _points(layout: SplitSeries, readings: DataFrame, smoother: Smoother | None)
     values = f"posexplode(array({', '.join(SENSORS)})) AS (sensor_no, value)"
     points = tested.selectExpr(*READING_KEY, "time", "hour_of_day", values).where("value IS NOT NULL")
     sensor = [*MACHINE, "sensor_no"]
-    spans = materialize(summarise(points, sensor, {"series_start": "min(ts)", "series_end": "max(ts)"}))
+    spans = lookup_table(summarise(points, sensor, {"series_start": "min(ts)", "series_end": "max(ts)"}))
     return points.join(spans, sensor)
 
 
@@ -158,7 +158,7 @@ def _residuals(
         "detector_no": str(detector_no),
         "n_points": f"sum(n_points) {over_series}",
     }
-    levels = materialize(with_formulas(medians, series))
+    levels = lookup_table(with_formulas(medians, series))
     keep = [*_SERIES, "series_id", "detector_no", "series_end", "ts", "time", "value"]
     formulas = {"expected": "cycle + median", "residual": "value - cycle - median"}
     return project(seasonal.join(levels, level_group), keep, formulas), levels.select(*series).distinct()
@@ -175,4 +175,4 @@ def _stl_cycles(points: DataFrame) -> DataFrame:
     hourly = with_formulas(points, {"hour_no": epoch_hour("ts")})
     means = summarise(hourly, [*_SERIES, "hour_no"], {"mean": "avg(value)"})
     schema = points.selectExpr(*_SERIES, "hour_of_day", "value AS cycle").schema
-    return materialize(means.groupBy(*_SERIES).applyInPandas(decompose, schema))
+    return lookup_table(means.groupBy(*_SERIES).applyInPandas(decompose, schema))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from wearwatch.anomaly.esd import FLAT_MAD, MAD_TO_SIGMA, EsdTest, Ranks, median, median_deviation, nearest_run
 from wearwatch.functions.columns import project, summarise
 from wearwatch.operators.series import SplitSeries
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import lookup_table, materialize
 from wearwatch.sources.tables import small_table
 
 _PAGES_PER_LEG = 8
@@ -67,7 +67,7 @@ def long_series_outliers(
     """
     # Pages grow with the square root of the data, so that neither a leg nor the list of pages gets large.
     page_size = max(1, max(layout.block_rows // 4, math.isqrt(layout.total_rows)) // _PAGES_PER_LEG)
-    cuts = materialize(_last_removed(_walk_all_legs(_pages(layout, residuals, page_size), series, page_size, tests)))
+    cuts = lookup_table(_last_removed(_walk_all_legs(_pages(layout, residuals, page_size), series, page_size, tests)))
     removed = (
         "residual < low_depth OR (residual = low_depth AND time <= low_time) "
         "OR -residual < high_depth OR (-residual = high_depth AND time <= high_time)"
@@ -123,7 +123,7 @@ def _last_removed(walked: DataFrame) -> DataFrame:
     # Legs that turned out not to matter may be left on a wrong start; nothing counts from the first of those on.
     is_astray = "lo != lag(lo_end) OVER (PARTITION BY series_id ORDER BY first_step)"
     limits = project(legs, ["series_id"], {"stop": f"IF({is_astray}, first_step, flat_step)"})
-    stops = materialize(summarise(limits, ["series_id"], {"stop": "min(stop)"}))
+    stops = lookup_table(summarise(limits, ["series_id"], {"stop": "min(stop)"}))
     ends = {name: f"max_by({name}, step)" for name in ("low_depth", "low_time", "high_depth", "high_time")}
     return summarise(walked.join(stops, "series_id").where("stop IS NULL OR step < stop"), ["series_id"], ends)
 

@@ -12,7 +12,7 @@ from wearwatch.functions.times import HOUR, epoch_micros
 from wearwatch.operators.readings import has_key, reading_times
 from wearwatch.operators.series import Layout, by_series, running_max
 from wearwatch.schema import CODES, EVENT_LOGS, MACHINE, READING_KEY
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import lookup_table
 
 
 def code_events(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,8 +93,8 @@ def without_reading(events: DataFrame, telemetry: DataFrame) -> DataFrame:
     """The events that reach no feature, each with the first ``reason`` that applies."""
     times = reading_times(telemetry)
     usable = events.where(is_usable())
-    service = materialize(summarise(times, MACHINE, {"first_ts": "min(ts)", "last_ts": "max(ts)"}))
-    met = materialize(times.distinct().join(usable.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi"))
+    service = lookup_table(summarise(times, MACHINE, {"first_ts": "min(ts)", "last_ts": "max(ts)"}))
+    met = lookup_table(times.distinct().join(usable.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi"))
     missed = usable.join(met, list(READING_KEY), "left_anti").join(service, "machine_id", "left")
     why_missed = (
         F.when(F.col("first_ts").isNull(), "no_readings")

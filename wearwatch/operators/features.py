@@ -86,10 +86,8 @@ def feature_rows(
         features = _look_around(layout, layout.settle(_kept_rows(layout, versions, logged, spec)), spec)
         if register is None:
             return features
-        # Short series are partitioned by machine already, and the long ones need only a few rows of the register.
-        described = features.join(layout.settle(register), "machine_id", "left")
         inputs = [name for name in features.columns if name not in spec.labels]
-        return described.selectExpr(*inputs, "model", "age", *spec.labels)
+        return layout.attach(features, MACHINE, register).selectExpr(*inputs, "model", "age", *spec.labels)
 
     located = events.where("machine_id IS NOT NULL") if spec.kinds else None
     return by_series(job, reading_versions(telemetry, spec.sensors), located, machines)

@@ -59,9 +59,12 @@ def first_failure_within(rows: DataFrame, failure_times: DataFrame, horizon: Hor
 def _scan_with_notices(
     rows: DataFrame, failures: DataFrame, horizon: Horizon, scans: Mapping[str, Running]
 ) -> DataFrame:
+    # The rows' own columns come last in the order, so that very many rows at one time can still be split.
+    order = [AT, IS_NOTICE, *(name for name in rows.columns if name not in READING_KEY)]
+
     def job(layout: Layout, entries: DataFrame) -> DataFrame:
         timed = with_formulas(layout.gather(entries, MACHINE).distinct(), {AT: epoch_micros("ts")})
-        return layout.scan(advance_notices(timed, horizon), MACHINE, [AT, IS_NOTICE], scans)
+        return layout.scan(advance_notices(timed, horizon), MACHINE, order, scans)
 
     notices = with_formulas(failures, {IS_NOTICE: "true"})
     entries = with_formulas(rows, {IS_NOTICE: "false"}).unionByName(notices, allowMissingColumns=True)

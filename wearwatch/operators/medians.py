@@ -9,7 +9,7 @@ from wearwatch.functions.columns import project, summarise
 from wearwatch.operators.readings import by_sensor, reading_versions
 from wearwatch.operators.series import Layout, SplitSeries, by_series, running_sum
 from wearwatch.schema import MACHINE, SENSORS
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import lookup_table, materialize
 
 # percentile_approx is off by at most one part in this many of a group's size, in rank.
 _ACCURACY = 500
@@ -30,7 +30,7 @@ def exact_median(points: DataFrame, keys: Sequence[str], value: str) -> DataFram
     """
     margin = 3 / _ACCURACY
     bracket = f"percentile_approx({value}, array({0.5 - margin}, {0.5 + margin}), {_ACCURACY})"
-    brackets = materialize(summarise(points, keys, {"n_points": "count(*)", "_bracket": bracket}))
+    brackets = lookup_table(summarise(points, keys, {"n_points": "count(*)", "_bracket": bracket}))
     level = (
         f"CASE WHEN {value} < _bracket[0] THEN double('-inf') WHEN {value} > _bracket[1] THEN double('inf') "
         f"ELSE {value} END"
@@ -80,7 +80,7 @@ def estimate_spread(telemetry: DataFrame) -> DataFrame:
 
     def job(layout: Layout, versions: DataFrame) -> DataFrame:
         readings = layout.settle(layout.latest(versions, MACHINE, "ts", "seq").select(*MACHINE, *SENSORS))
-        centred = readings.join(materialize(summarise(readings, MACHINE, _CENTRES)), "machine_id")
+        centred = readings.join(lookup_table(summarise(readings, MACHINE, _CENTRES)), "machine_id")
         return summarise(centred, [*MACHINE, *_CENTRES], _COUNTS | spreads)
 
     wide = by_series(job, reading_versions(telemetry))

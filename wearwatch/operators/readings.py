@@ -44,10 +44,10 @@ def count_versions(telemetry: DataFrame) -> DataFrame:
     return by_series(job, reading_versions(telemetry))
 
 
-def by_sensor(rows: DataFrame, keep: Sequence[str], sensors: Sequence[str] = SENSORS, **patterns: str) -> DataFrame:
+def by_sensor(rows: DataFrame, keep: Sequence[str], **patterns: str) -> DataFrame:
     """One row per row and sensor. ``smoothed="{}_avg"`` gathers ``volt_avg`` and its like in a column ``smoothed``."""
     fields = ", ".join(f"{pattern} AS {name}" for name, pattern in {"sensor": "'{}'", **patterns}.items())
-    entries = ", ".join(f"struct({fields.replace('{}', sensor)})" for sensor in sensors)
+    entries = ", ".join(f"struct({fields.replace('{}', sensor)})" for sensor in SENSORS)
     return rows.selectExpr(*keep, f"inline(array({entries}))")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.columns import summarise, with_formulas
 from wearwatch.schema import MACHINE
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import lookup_table, materialize
 
 MAX_SERIES_ROWS = "spark.wearwatch.maxSeriesRows"
 _DEFAULT_MAX_SERIES_ROWS = 1_000_000
@@ -28,7 +28,6 @@ _DEFAULT_MAX_SERIES_ROWS = 1_000_000
 _MAX_BLOCKS = 200_000
 # Just under the 4,096 rows that a window keeps in a plain list instead of a spillable buffer.
 _CHUNK_ROWS = 4000
-_MAX_BROADCAST_KEYS = 2_000_000
 
 ROW_NO = "row_no"
 BLOCK = "_block"
@@ -120,9 +119,13 @@ class WholeSeries:
         return rows.repartition(*keys)
 
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Mark rows that ``SplitSeries`` would read twice or must know the size of. Here they stay a lazy plan."""
+        """Mark rows that are costly to compute and about to be read twice by ``SplitSeries``. Here they stay lazy."""
         return rows
 
+    def attach(self, rows: DataFrame, keys: Sequence[str], attributes: DataFrame) -> DataFrame:
+        """Left-join one row per series. After another operation here, ``rows`` need no shuffle for that."""
+        return rows.join(attributes, list(keys), "left")
+
     def latest(
         self, rows: DataFrame, keys: Sequence[str], at: str, version: str, extra: DataFrame | None = None
     ) -> DataFrame:
@@ -179,9 +182,13 @@ class SplitSeries:
         return newest if extra is None else newest.join(extra, [*keys, at], "left")
 
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Write the rows down. Choosing block boundaries reads rows twice, and only a known size is broadcast."""
+        """Write the rows down, because choosing block boundaries reads them a second time."""
         return materialize(rows)
 
+    def attach(self, rows: DataFrame, keys: Sequence[str], attributes: DataFrame) -> DataFrame:
+        """See ``WholeSeries.attach``."""
+        return rows.join(lookup_table(attributes), list(keys), "left")
+
     def spread(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Range-partition the rows into one partition per block."""
         return rows.repartitionByRange(self._count_blocks(rows.sparkSession), *order)
@@ -206,7 +213,7 @@ class SplitSeries:
         placed = self.blocks(rows, keys, order)
         sizes = summarise(placed, [*keys, BLOCK], {"_size": "count(*)", "_last": f"max({_POSITION})"})
         shift = f"sum(_size) {_over_reach(keys, [BLOCK], Reach.UP_TO)} - _last AS _shift"
-        shifted = placed.join(materialize(sizes.selectExpr(*keys, BLOCK, shift)), [*keys, BLOCK])
+        shifted = placed.join(lookup_table(sizes.selectExpr(*keys, BLOCK, shift)), [*keys, BLOCK])
         counted = shifted.selectExpr(*rows.columns, f"{_POSITION} + _shift AS {ROW_NO}")
         return with_lags(counted, keys, ROW_NO, lags) if lags else counted
 
@@ -222,7 +229,7 @@ class SplitSeries:
             results[name] = running.combine.format(name, carry)
         block = [*keys, BLOCK]
         placed = self.blocks(rows, keys, order)
-        carried = materialize(with_formulas(summarise(placed, block, totals), carries))
+        carried = lookup_table(with_formulas(summarise(placed, block, totals), carries))
         inside = WholeSeries().scan(self.by_block(placed), block, [_POSITION], columns)
         return with_formulas(inside.join(carried, block), results).drop(BLOCK, _POSITION, *carries)
 
@@ -249,12 +256,10 @@ def by_series(job: Callable[..., DataFrame], *tables: DataFrame | None, keys: Se
     limit = max_series_rows(tables[0].sparkSession)
     all_keys = reduce(DataFrame.union, (table.select(*keys) for table in tables if table is not None))
     oversized = all_keys.groupBy(*keys).count().where(f"count > {limit}")
-    n_long, long_rows = oversized.selectExpr("count(*)", "sum(count)").first()
-    if not n_long:
+    long_rows = oversized.selectExpr("sum(count)").first()[0]
+    if not long_rows:
         return job(WholeSeries(), *tables)
-    long_keys = materialize(oversized.select(*keys))
-    if n_long <= _MAX_BROADCAST_KEYS:
-        long_keys = F.broadcast(long_keys)
+    long_keys = lookup_table(oversized.select(*keys))
 
     def parts(how: str) -> list[DataFrame | None]:
         return [None if table is None else table.join(long_keys, list(keys), how) for table in tables]

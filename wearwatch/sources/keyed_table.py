@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.sources.folders import children, is_finished, size_of
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import lookup_table, materialize
 from wearwatch.sources.tables import replace_table, small_table
 
 
@@ -82,7 +82,7 @@ class KeyedTable:
 
     def _newest(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of each key's newest version, and the keys with those versions."""
-        newest = materialize(summarise(changes, self.keys, {"_version": "max(_version)"}))
+        newest = lookup_table(summarise(changes, self.keys, {"_version": "max(_version)"}))
         return changes.join(newest, newest.columns, "left_semi").selectExpr(*changes.columns), newest
 
     def _worth_merging(self, folders: Sequence[_Folder]) -> Sequence[_Folder]:

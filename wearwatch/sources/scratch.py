@@ -12,8 +12,11 @@ from contextvars import ContextVar
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wearwatch.sources.folders import locate
+from wearwatch.sources.folders import locate, size_of
+
+_MAX_BROADCAST_BYTES = 16 * 2**20
 
 _at_exit = ExitStack()
 atexit.register(_at_exit.close)
@@ -28,15 +31,20 @@ def new_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. The table lasts until its ``scratch_scope`` or the process ends.
 
-    Unlike ``checkpoint()``, a Parquet table lets later steps prune columns, and it makes a good side of a join: the
-    planner broadcasts it only if its true size is small, and can otherwise split the other side's hot keys, which it
-    never does next to an aggregation.
+    Unlike ``checkpoint()``, a Parquet table lets later steps prune columns and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark)
-    _cleanups.get().callback(_remove_own_folder, *locate(spark, path))
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, new_folder(rows.sparkSession))
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize the side of a join whose other side may have hot keys, and broadcast it if it proves to be small.
+
+    A larger one is shuffled. Adaptive execution can then split the hot keys, which it never does for a join that
+    directly follows an aggregation.
+    """
+    path = new_folder(rows.sparkSession)
+    table = _write(rows, path)
+    return F.broadcast(table) if size_of(rows.sparkSession, path) <= _MAX_BROADCAST_BYTES else table
 
 
 @contextmanager
@@ -47,6 +55,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def _write(rows: DataFrame, new_path: str) -> DataFrame:
+    _cleanups.get().callback(_remove_own_folder, *locate(rows.sparkSession, new_path))
+    rows.write.option("parquet.enable.dictionary", False).parquet(new_path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

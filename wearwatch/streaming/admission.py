@@ -22,7 +22,7 @@ from wearwatch.schema import MACHINE, READING_KEY, SENSOR_FIELDS, SENSORS
 from wearwatch.session import in_parallel
 from wearwatch.sources.folders import read_json, write_json
 from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import lookup_table, materialize
 from wearwatch.sources.tables import quarantine
 from wearwatch.streaming.runner import BatchLog, start
 
@@ -69,7 +69,7 @@ class Batch:
         """
         earlier = self.load_state("recent", _RECENT_SCHEMA)
         rows = self.accepted.unionByName(earlier, allowMissingColumns=True)
-        newest = materialize(summarise(self.accepted, MACHINE, {"newest": "max(reading_no)"}))
+        newest = lookup_table(summarise(self.accepted, MACHINE, {"newest": "max(reading_no)"}))
         last = rows.join(newest, "machine_id").where(f"reading_no > newest - {lookback}")
         self.save_state("recent", _RECENT_SCHEMA, last.select(*READING_KEY, "reading_no", *SENSORS))
         return rows

@@ -12,7 +12,7 @@ from wearwatch.operators.labels import first_failure_within
 from wearwatch.operators.readings import has_key
 from wearwatch.schema import MACHINE, READING_KEY
 from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import lookup_table, materialize
 from wearwatch.streaming.runner import BatchLog, start
 
 _DAY_KEY = (*MACHINE, "request_date")
@@ -92,4 +92,4 @@ def start_outcomes(
 def _on_days(rows: DataFrame, others: DataFrame, first: str, last: str) -> DataFrame:
     """The rows whose machine and date lie in the span of time that some row of ``others`` gives."""
     days = project(others, MACHINE, {"day": f"explode(sequence(date({first}), date({last})))"}).distinct()
-    return with_formulas(rows, {"day": "date(ts)"}).join(materialize(days), [*MACHINE, "day"], "left_semi").drop("day")
+    return with_formulas(rows, {"day": "date(ts)"}).join(lookup_table(days), [*MACHINE, "day"], "left_semi").drop("day")
