@@ -14,7 +14,7 @@ from wearwatch.ml.linear import production_model
 from wearwatch.ml.matrix import to_matrix, to_vectors
 from wearwatch.ml.metrics import binary_metrics
 from wearwatch.ml.scaling import feature_moments, scaler
-from wearwatch.ml.search import Trial, best_trial, cross_validate, deal_folds
+from wearwatch.ml.search import Trial, best_trial, cross_validate, deal_folds, score_held_out
 from wearwatch.plans import scoring, training, training_sql
 from wearwatch.plans.features_sql import FAILURE_LABELS_UNSAMPLED
 from wearwatch.schema import FEATURES, LABELS, TABLES
@@ -156,14 +156,14 @@ def test_a_fold_without_positives_gives_no_scores(spark):
     now = datetime(2015, 9, 1)
     folds = deal_folds(to_vectors(labelled_rows(spark, [(5, now, 0), (5, now, 1), (4, now, 0)])), "y_1")
     assert [trial.auc for trial in cross_validate(folds, RELEASE_CANDIDATES)] == [None, None]
-    scored = folds.score_held_out(RELEASE_CANDIDATES[0]).selectExpr("*", "probability IS NULL AS blank")
+    scored = score_held_out(folds, RELEASE_CANDIDATES[0]).selectExpr("*", "probability IS NULL AS blank")
     assert set(records(scored, "machine_id", "fold", "blank")) == {(5, 0, True), (4, 1, False)}
 
 
 def test_no_candidate_starts_after_the_time_limit(spark):
     rows = [(machine_id, datetime(2015, 9, 1), label) for machine_id in (1, 2) for label in (0, 1)]
     folds = deal_folds(to_vectors(labelled_rows(spark, rows)), "y_1")
-    assert all(counts.has_both for counts in folds.counts)
+    assert all(fold.has_both_classes for fold in folds)
     assert [trial.auc for trial in cross_validate(folds, RELEASE_CANDIDATES, seconds=0)] == [None, None]
 
 

@@ -1,15 +1,20 @@
 """From the training table to what classifiers learn from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import project, summarise
+from wearwatch.functions.columns import project
 from wearwatch.functions.values import is_finite_vector
 from wearwatch.schema import FEATURES, LABELS, READING_KEY
 
+# With fewer rows per task than this, a solver mostly waits for the scheduler.
+_ROWS_PER_TASK = 30_000
+
 
 @dataclass(frozen=True)
 class TimeSplit:
@@ -20,16 +25,35 @@ class TimeSplit:
 
 
 @dataclass(frozen=True)
-class ClassCounts:
-    """How many rows there are, and how many of them are positive."""
+class Examples:
+    """Rows with a vector column ``features``, the name of their label, and how many there are of each class."""
+
+    table: DataFrame
+    label: str
+    n_rows: int
+    positives: int
 
-    rows: int = 0
-    positives: int = 0
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, in no more partitions than are worth a task per iteration of a solver."""
+        return self.table.coalesce(self.n_rows // _ROWS_PER_TASK + 1)
 
     @property
-    def has_both(self) -> bool:
+    def has_both_classes(self) -> bool:
         """Whether a classifier can be fitted and judged on these rows."""
-        return 0 < self.positives < self.rows
+        return 0 < self.positives < self.n_rows
+
+
+def pool(parts: Sequence[Examples]) -> Examples:
+    """Several sets of examples as one."""
+    table = reduce(DataFrame.union, (part.table for part in parts))
+    return Examples(table, parts[0].label, sum(part.n_rows for part in parts), sum(part.positives for part in parts))
+
+
+def examples_by_label(vectors: DataFrame, *labels: str) -> list[Examples]:
+    """The rows as examples for each of the labels, counted in one pass."""
+    n_rows, *positives = vectors.selectExpr("count(*)", *(f"count_if({label} = 1)" for label in labels)).first()
+    return [Examples(vectors, label, n_rows, count) for label, count in zip(labels, positives)]
 
 
 def complete_rows(training: DataFrame) -> DataFrame:
@@ -66,9 +90,3 @@ def assembler() -> VectorAssembler:
 def to_vectors(rows: DataFrame) -> DataFrame:
     """The rows with one vector column in place of the named features."""
     return assembler().transform(rows).drop(*FEATURES)
-
-
-def count_classes(rows: DataFrame, *labels: str) -> dict[str, ClassCounts]:
-    """The class counts for each label, in one pass."""
-    sums = summarise(rows, [], {"n_rows": "count(*)", **{name: f"count_if({name} = 1)" for name in labels}}).first()
-    return {name: ClassCounts(sums["n_rows"], sums[name]) for name in labels}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.functions.columns import project, summarise
 from wearwatch.ml.candidates import Candidate
-from wearwatch.ml.matrix import ClassCounts
+from wearwatch.ml.matrix import Examples, pool
 from wearwatch.ml.metrics import binary_metrics
 from wearwatch.operators.series import ROW_NO, layout_for
 from wearwatch.schema import MACHINE
@@ -32,33 +32,8 @@ class Trial:
     accuracy: float | None = None
 
 
-@dataclass(frozen=True)
-class Folds:
-    """Train rows with a ``fold`` column, and the class counts of each fold."""
-
-    rows: DataFrame
-    label: str
-    counts: tuple[ClassCounts, ...]
-
-    def outside(self, fold: int | None = None) -> ClassCounts:
-        """The class counts of all folds but the given one."""
-        others = [counts for number, counts in enumerate(self.counts) if number != fold]
-        return ClassCounts(sum(counts.rows for counts in others), sum(counts.positives for counts in others))
-
-    def score_held_out(self, candidate: Candidate) -> DataFrame:
-        """Every fold's rows, scored by a model fitted on the others; with null scores if those lack a class."""
-        fits = [partial(self._score_fold, candidate, fold) for fold in range(len(self.counts))]
-        return reduce(DataFrame.union, in_parallel(self.rows.sparkSession, fits))
-
-    def _score_fold(self, candidate: Candidate, fold: int) -> DataFrame:
-        held_out, rest = self.rows.where(f"fold = {fold}"), self.outside(fold)
-        if not rest.has_both:
-            return without_scores(held_out)
-        return with_scores(candidate.fit(self.rows.where(f"fold != {fold}"), self.label, rest), held_out)
-
-
-def deal_folds(train: DataFrame, label: str, n_folds: int = 2) -> Folds:
-    """Put each machine wholly in one fold, since neighbouring rows share windows and labels.
+def deal_folds(train: DataFrame, label: str, n_folds: int = 2) -> list[Examples]:
+    """Put each machine wholly in one ``fold``, since neighbouring rows share windows and labels.
 
     Machines are dealt out in turn, those with the most positive rows first, which balances the rare class and
     doesn't depend on the order of the rows.
@@ -67,28 +42,43 @@ def deal_folds(train: DataFrame, label: str, n_folds: int = 2) -> Folds:
     machines = materialize(summarise(train, MACHINE, sizes))
     dealt = layout_for(train.sparkSession, machines.count()).numbered(machines, [], ["precedence", *MACHINE])
     folds = project(dealt, machines.columns, {"fold": f"int(({ROW_NO} - 1) % {n_folds})"})
-    totals = folds.groupBy("fold").sum("n_rows", "positives").take(n_folds)
-    counts = {fold: ClassCounts(n_rows, positives) for fold, n_rows, positives in totals}
-    rows = materialize(train.join(folds.select(*MACHINE, "fold"), "machine_id"))
-    return Folds(rows, label, tuple(counts.get(fold, ClassCounts()) for fold in range(n_folds)))
+
+    def gather(fold: int) -> Examples:
+        members = folds.where(f"fold = {fold}")
+        counts = members.selectExpr("coalesce(sum(n_rows), 0)", "coalesce(sum(positives), 0)").first()
+        return Examples(materialize(train.join(members.select(*MACHINE, "fold"), "machine_id")), label, *counts)
+
+    return in_parallel(train.sparkSession, (partial(gather, fold) for fold in range(n_folds)))
+
+
+def score_held_out(folds: Sequence[Examples], candidate: Candidate) -> DataFrame:
+    """Every fold's rows, scored by a model fitted on the others; with null scores if those lack a class."""
+
+    def score(fold: Examples) -> DataFrame:
+        others = pool([other for other in folds if other is not fold])
+        return with_scores(candidate.fit(others), fold.rows) if others.has_both_classes else without_scores(fold.rows)
+
+    return reduce(DataFrame.union, in_parallel(folds[0].table.sparkSession, (partial(score, fold) for fold in folds)))
 
 
-def cross_validate(folds: Folds, candidates: Sequence[Candidate], seconds: float = SEARCH_SECONDS) -> list[Trial]:
+def cross_validate(
+    folds: Sequence[Examples], candidates: Sequence[Candidate], seconds: float = SEARCH_SECONDS
+) -> list[Trial]:
     """Try the candidates, several at a time, on the same folds. None is started after ``seconds``."""
-    spark, deadline = folds.rows.sparkSession, time.monotonic() + seconds
-    judgeable = all(counts.has_both for counts in folds.counts)
+    spark, label, deadline = folds[0].table.sparkSession, folds[0].label, time.monotonic() + seconds
+    judgeable = all(fold.has_both_classes for fold in folds)
 
     def attempt(candidate_no: int, candidate: Candidate) -> DataFrame | None:
         if not judgeable or time.monotonic() >= deadline:
             return None
-        columns = ["fold", folds.label, "probability", "prediction"]
-        return project(folds.score_held_out(candidate), columns, {"candidate_no": str(candidate_no)})
+        columns = ["fold", label, "probability", "prediction"]
+        return project(score_held_out(folds, candidate), columns, {"candidate_no": str(candidate_no)})
 
     numbered = list(enumerate(candidates, start=1))
     attempts = in_parallel(spark, (partial(attempt, *each) for each in numbered), at_once=4)
     means = {}
     if parts := [scored for scored in attempts if scored is not None]:
-        metrics = binary_metrics(reduce(DataFrame.union, parts), ["candidate_no", "fold"], folds.label, "probability")
+        metrics = binary_metrics(reduce(DataFrame.union, parts), ["candidate_no", "fold"], label, "probability")
         averaged = metrics.groupBy("candidate_no").avg("auc", "accuracy").take(len(candidates))
         means = {candidate_no: scores for candidate_no, *scores in averaged}
     return [Trial(number, candidate.learner, *means.get(number, ())) for number, candidate in numbered]

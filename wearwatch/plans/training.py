@@ -19,7 +19,16 @@ from wearwatch.ml.candidates import (
 )
 from wearwatch.ml.components import fit_components, score_components
 from wearwatch.ml.linear import LinearModel
-from wearwatch.ml.matrix import ClassCounts, TimeSplit, assembler, count_classes, golden_examples, to_matrix, to_vectors
+from wearwatch.ml.matrix import (
+    Examples,
+    TimeSplit,
+    assembler,
+    examples_by_label,
+    golden_examples,
+    pool,
+    to_matrix,
+    to_vectors,
+)
 from wearwatch.ml.scaling import feature_moments, scaler
 from wearwatch.ml.search import (
     SEARCH_SECONDS,
@@ -27,6 +36,7 @@ from wearwatch.ml.search import (
     best_trial,
     cross_validate,
     deal_folds,
+    score_held_out,
     with_scores,
     without_scores,
 )
@@ -63,7 +73,7 @@ _TRIALS_SCHEMA = (
 class Search:
     """What came of a search. ``model`` and ``run`` are None if the train rows lack a class."""
 
-    counts: ClassCounts
+    train: Examples
     trials: list[Trial]
     model: Model | None = None
     run: dict | None = None
@@ -91,7 +101,7 @@ def train_failure_model(
     seconds: float = SEARCH_SECONDS,
 ) -> DataFrame:
     """Choose between two classifiers for failure of component 1, publish the better one and score the test period."""
-    vectors = to_vectors(materialize(feature_matrix(spark, data_dir, split)))
+    vectors = materialize(to_vectors(feature_matrix(spark, data_dir, split)))
     search = search_and_publish(vectors, RELEASE_CANDIDATES, output_folder(spark, output_dir), seconds)
     scored = with_scores(search.model, _test(vectors)) if search.model else without_scores(vectors).limit(0)
     return scored.select(*READING_KEY, LABEL, "probability", "prediction")
@@ -105,11 +115,11 @@ def model_search(
     seconds: float = SEARCH_SECONDS,
 ) -> DataFrame:
     """Compare ten classifiers for failure of component 1 by cross-validation, and publish the best."""
-    vectors = to_vectors(materialize(_train(feature_matrix(spark, data_dir, split))))
+    vectors = _train_vectors(spark, data_dir, split)
     search = search_and_publish(vectors, WIDE_CANDIDATES, output_folder(spark, output_dir), seconds)
-    counts, best = search.counts, best_trial(search.trials)
+    train, best = search.train, best_trial(search.trials)
     records = [
-        (trial.candidate_no, trial.learner, counts.rows, counts.positives, trial.auc, trial.accuracy, trial == best)
+        (trial.candidate_no, trial.learner, train.n_rows, train.positives, trial.auc, trial.accuracy, trial == best)
         for trial in search.trials
     ]
     return small_table(spark, records, _TRIALS_SCHEMA)
@@ -122,21 +132,20 @@ def search_and_publish(vectors: DataFrame, candidates: Sequence[Candidate], outp
     """
     spark = vectors.sparkSession
     folds = deal_folds(_train(vectors).select(*MACHINE, "features", LABEL), LABEL)
-    counts, trials = folds.outside(), cross_validate(folds, candidates, seconds)
-    if not counts.has_both:
-        return Search(counts, trials)
+    train, trials = pool(folds), cross_validate(folds, candidates, seconds)
+    if not train.has_both_classes:
+        return Search(train, trials)
     winner = best_trial(trials) or trials[0]
-    model = candidates[winner.candidate_no - 1].fit(folds.rows, LABEL, counts)
+    model = candidates[winner.candidate_no - 1].fit(train)
     run = {"run_id": new_run_id(), "experiment_name": EXPERIMENT, **asdict(winner), "trials": list(map(asdict, trials))}
     run["stored_version"] = _models(spark, output_dir).save(EXPERIMENT, PipelineModel([assembler(), model]), run)
     write_json(spark, f"{output_dir}/run.json", run)
-    return Search(counts, trials, model, run)
+    return Search(train, trials, model, run)
 
 
 def cross_validated_scores(spark: SparkSession, data_dir: str, split: TimeSplit = TimeSplit()) -> DataFrame:
     """Give every train row a failure probability from a model that never saw its machine."""
-    vectors = to_vectors(materialize(_train(feature_matrix(spark, data_dir, split))))
-    scored = deal_folds(vectors.select(*READING_KEY, "features", LABEL), LABEL).score_held_out(SPARSE_LOGISTIC)
+    scored = score_held_out(deal_folds(_train_vectors(spark, data_dir, split), LABEL), SPARSE_LOGISTIC)
     return scored.select(*READING_KEY, LABEL, "fold", "probability")
 
 
@@ -144,10 +153,10 @@ def fit_logistic_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, split: TimeSplit = TimeSplit()
 ) -> DataFrame:
     """Fit an unpenalised logistic model to convergence, save it in the registry's layout and list its weights."""
-    train = materialize(to_vectors(_train(feature_matrix(spark, data_dir, split))).select("features", LABEL))
-    counts, terms = count_classes(train, LABEL)[LABEL], []
-    if counts.has_both:
-        model = LinearModel.from_fitted(CONVERGED_LOGISTIC.fit(train, LABEL, counts), version=1)
+    (train,) = examples_by_label(_train_vectors(spark, data_dir, split), LABEL)
+    terms = []
+    if train.has_both_classes:
+        model = LinearModel.from_fitted(CONVERGED_LOGISTIC.fit(train), version=1)
         replace_table(model.registry_row(spark, new_run_id()), f"{output_folder(spark, output_dir)}/logistic_model")
         terms = [*zip(FEATURES, model.weights), ("intercept", model.intercept)]
     records = [(number, *term) for number, term in enumerate(terms)]
@@ -178,15 +187,15 @@ def train_component_models(
 
 def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a model to the golden set, save and reload it, and give the scores of both to show that they agree."""
-    examples = materialize(golden_examples(read_table(spark, data_dir, "golden_set")))
-    counts = count_classes(examples, LABEL)[LABEL]
-    if not counts.has_both:
+    golden = materialize(golden_examples(read_table(spark, data_dir, "golden_set")))
+    (examples,) = examples_by_label(to_vectors(golden), LABEL)
+    if not examples.has_both_classes:
         nothing = {"probability": "double(NULL)", "reloaded_probability": "double(NULL)"}
-        return project(examples, ["example_id", LABEL], nothing).limit(0)
-    fitted = PipelineModel([assembler(), RIDGE_LOGISTIC.fit(to_vectors(examples), LABEL, counts)])
+        return project(golden, ["example_id", LABEL], nothing).limit(0)
+    fitted = PipelineModel([assembler(), RIDGE_LOGISTIC.fit(examples)])
     store = _models(spark, output_folder(spark, output_dir))
     reloaded = store.load("golden_set", store.save("golden_set", fitted))
-    scored = with_scores(reloaded, examples).drop("prediction").withColumnRenamed("probability", "reloaded_probability")
+    scored = with_scores(reloaded, golden).drop("prediction").withColumnRenamed("probability", "reloaded_probability")
     return with_scores(fitted, scored).select("example_id", LABEL, "probability", "reloaded_probability")
 
 
@@ -199,6 +208,10 @@ def _models(spark: SparkSession, output_dir: str) -> ModelStore:
     return ModelStore(spark, f"{output_dir}/models")
 
 
+def _train_vectors(spark: SparkSession, data_dir: str, split: TimeSplit) -> DataFrame:
+    return materialize(to_vectors(_train(feature_matrix(spark, data_dir, split))))
+
+
 def _train(matrix: DataFrame) -> DataFrame:
     return matrix.where("split = 'train'")
 
