@@ -68,10 +68,13 @@ def production_model(registry: DataFrame) -> LinearModel:
 
 
 def score_by_version(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Score each row with the model that its ``model_version`` names; rows that name none are dropped."""
+    """Score each row with the model that its ``model_version`` names; rows that name none are dropped.
+
+    ``models`` is broadcast, so ``release_dates`` must have checked its size.
+    """
     # As plain columns that can't be null, the weights keep the generated code small enough for the JVM to compile.
     weights = {f"_{name}_weight": f"coalesce({weight}, 0)" for name, weight in named_features("weights").items()}
-    matched = rows.join(project(models, ["model_version", "intercept"], weights), "model_version")
+    matched = rows.join(F.broadcast(project(models, ["model_version", "intercept"], weights)), "model_version")
     margins = with_formulas(matched, {"margin": _margin("intercept", weights, FEATURES)})
     return with_formulas(margins.drop("intercept", *weights), _VERDICT)
 

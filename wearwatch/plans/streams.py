@@ -6,7 +6,9 @@ example ``"1 minute"``, a job keeps running instead.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from wearwatch.anomaly.sliding import SlidingTest
 from wearwatch.ml.linear import production_model
+from wearwatch.operators.smoothing import Smoother
 from wearwatch.plans.common import output_folder, read_registry
 from wearwatch.sources.tables import stream_table
 from wearwatch.streaming import files, monitoring, scoring, telemetry
@@ -44,11 +46,16 @@ def stream_machine_state(
 
 
 def stream_running_average(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    smoother: Smoother = telemetry.ONLINE_SMOOTHER,
 ) -> DataFrame:
     """Keep a running average of every sensor as readings arrive."""
     output_dir = output_folder(spark, output_dir)
-    telemetry.start_running_average(stream_table(spark, data_dir, "telemetry"), output_dir, every).awaitTermination()
+    readings = stream_table(spark, data_dir, "telemetry")
+    telemetry.start_running_average(readings, output_dir, every, smoother).awaitTermination()
     return telemetry.AVERAGES.read(spark, output_dir)
 
 
@@ -62,11 +69,16 @@ def stream_sensor_features(
 
 
 def stream_anomalies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    sliding: SlidingTest = SlidingTest(),
 ) -> DataFrame:
     """Test each arriving reading against its machine's latest readings, and flag the anomalous sensors."""
     output_dir = output_folder(spark, output_dir)
-    telemetry.start_anomaly_flags(stream_table(spark, data_dir, "telemetry"), output_dir, every).awaitTermination()
+    readings = stream_table(spark, data_dir, "telemetry")
+    telemetry.start_anomaly_flags(readings, output_dir, every, sliding).awaitTermination()
     return telemetry.FLAGS.read(spark, output_dir)
 
 
@@ -84,12 +96,17 @@ def stream_ingest_files(
 
 
 def stream_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    sliding: SlidingTest = SlidingTest(),
 ) -> DataFrame:
     """Serve the production model: decode requests, keep histories, flag anomalies, predict, log and reply."""
     output_dir = output_folder(spark, output_dir)
     model = production_model(read_registry(spark, data_dir))
-    scoring.start_scoring(stream_table(spark, data_dir, "score_requests"), model, output_dir, every).awaitTermination()
+    requests = stream_table(spark, data_dir, "score_requests")
+    scoring.start_scoring(requests, model, output_dir, every, sliding).awaitTermination()
     return scoring.RESULTS.read(spark, output_dir)
 
 
