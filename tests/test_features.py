@@ -7,11 +7,12 @@ import pytest
 
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, frame, hour, records, run_sql, write_fleet
+from wearwatch.anomaly.detector import Detector
 from wearwatch.functions.times import MINUTE, Horizon
 from wearwatch.operators.events import code_events
 from wearwatch.operators.features import FeatureSpec, feature_rows
 from wearwatch.operators.validation import DataCheckError, require_aligned_blocks
-from wearwatch.plans import features, features_sql
+from wearwatch.plans import anomalies, features, features_sql
 
 
 def ramp(machine_id, count):
@@ -106,7 +107,7 @@ def test_detections_take_the_place_of_the_error_log(spark, fleet_dir, tmp_path):
     assert ("comp4 ",) in records(spark.read.parquet(str(output_dir / "quarantine/events")), "category")
 
 
-def test_detection_is_repeated_only_when_the_telemetry_changes(spark, tmp_path):
+def test_detection_is_repeated_only_when_its_input_or_its_result_changes(spark, tmp_path):
     data_dir = write_fleet(tmp_path / "input", telemetry=ramp(1, 60))
 
     def files_after_a_run():
@@ -116,3 +117,5 @@ def test_detection_is_repeated_only_when_the_telemetry_changes(spark, tmp_path):
     assert files_after_a_run() == first
     add_file(data_dir, "telemetry", ramp(2, 60))
     assert files_after_a_run() != first
+    replaced = anomalies.fleet_anomalies(spark, data_dir, str(tmp_path / "output"), Detector()).inputFiles()
+    assert not {Path(file).name for file in replaced} & {file.name for file in files_after_a_run()}

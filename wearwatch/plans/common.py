@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwatch.operators.events import code_events
 from wearwatch.schema import EVENT_LOGS, TABLES
 from wearwatch.sources.delivery import bad_lines, parse_lines
-from wearwatch.sources.folders import exists, read_json, write_json
+from wearwatch.sources.folders import exists, finished_at, read_json, write_json
 from wearwatch.sources.scratch import materialize, new_folder
 from wearwatch.sources.tables import quarantine, read_table, small_table, table_path
 
@@ -40,13 +40,20 @@ def receive_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
 
 
 def run_step(spark: SparkSession, output_dir: str, name: str, inputs: str, step: Callable[[], dict]) -> dict:
-    """Run a step and return its summary, unless it has finished before with the same description of its ``inputs``."""
+    """Run a step and return its summary, unless it has finished before with the same description of its ``inputs``.
+
+    If the summary names a ``folder``, the step is also repeated once anything else has written or removed that table.
+    """
+
+    def product_time(summary: dict) -> int | None:
+        return finished_at(spark, summary["folder"]) if "folder" in summary else None
+
     marker = f"{output_dir}/steps/{name}.json"
     earlier = read_json(spark, marker)
-    if earlier and earlier["inputs"] == inputs:
+    if earlier and earlier["inputs"] == inputs and earlier["product_time"] == product_time(earlier["summary"]):
         log.info("step %s is up to date", name)
         return earlier["summary"]
     write_json(spark, marker, {"inputs": None})
     summary = step()
-    write_json(spark, marker, {"inputs": inputs, "summary": summary})
+    write_json(spark, marker, {"inputs": inputs, "summary": summary, "product_time": product_time(summary)})
     return summary

@@ -30,6 +30,12 @@ def is_finished(spark: SparkSession, table_path: str) -> bool:
     return exists(spark, f"{table_path}/_SUCCESS")
 
 
+def finished_at(spark: SparkSession, table_path: str) -> int | None:
+    """When the last Spark write to this folder ended, in milliseconds since 1970; None if it didn't."""
+    file_system, marker = locate(spark, f"{table_path}/_SUCCESS")
+    return file_system.getFileStatus(marker).getModificationTime() if file_system.exists(marker) else None
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder; none if it doesn't exist."""
     file_system, location = locate(spark, path)
