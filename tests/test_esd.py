@@ -1,6 +1,7 @@
 """The three forms of the outlier test, for one task, for many and for sliding windows, against the literal one."""
 
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from wearwatch.anomaly.season import median_profile, stl_profile
 from wearwatch.anomaly.sliding import SlidingTest, flag_newest
 from wearwatch.operators.series import SplitSeries
 from wearwatch.schema import SENSOR_FIELDS, SENSORS
+from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import small_table
 
 DIRECTIONS = ("both", "pos", "neg")
@@ -92,6 +94,18 @@ def test_many_tasks_find_the_same_outliers(spark):
     assert records(found, "series_id", "time") == expected
 
 
+def test_legs_settle_in_a_few_passes_even_among_equal_values(spark):
+    size = 40_001
+    values = np.random.default_rng(1).standard_t(1, size).round()
+    points = small_table(spark, enumerate(values.tolist()), "time bigint, residual double")
+    series = small_table(spark, [(0, 0, size)], "series_id bigint, detector_no int, n_points bigint")
+    # With pages of 10 points there are 50 legs. The pages and the last plan are written, and two tables per pass.
+    with patch("wearwatch.anomaly.long_series.materialize", wraps=materialize) as writes:
+        found = long_series_outliers(SplitSeries(1, 320), points.selectExpr("*", "0L series_id"), series, [EsdTest()])
+    assert (writes.call_count - 2) // 2 <= 3
+    assert records(found, "time") == [(time,) for time in sorted(outlier_positions(EsdTest(), values))]
+
+
 @pytest.mark.parametrize("hours_apart", [1, 0.05])
 def test_sliding_windows_flag_the_newest_point(spark, hours_apart):
     random, window = np.random.default_rng(5), 100

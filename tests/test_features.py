@@ -65,6 +65,12 @@ def test_equal_values_have_no_deviation_and_no_fill_crosses_machines(rows):
     assert [rows[0, hour(at)]["volt_ma_12"] for at in (2, 5, 8)] == [None] * 3
 
 
+def test_a_flood_of_copies_of_one_reading_changes_nothing(spark, splitting_spark):
+    telemetry, failures = ramp(1, 72), [(hour(60), 1, "comp1")]
+    flooded = build(splitting_spark, telemetry + [telemetry[60]] * 5000, failures)
+    assert_same_rows(flooded, build(spark, telemetry, failures))
+
+
 def test_other_windows_strides_units_and_repeat_rules(spark):
     spec = {"sensors": ("volt",), "windows": (2,), "stride": 2, "codes": (7,), "event_window": 2}
     options = {"count_repeats": False, "clock_unit": MINUTE, "horizon": Horizon(1, 2)}
