@@ -67,15 +67,21 @@ def write_json(spark: SparkSession, path: str, record: dict) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """The record at ``path``; None if there is none or if writing it was cut short."""
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
+    if not exists(spark, path):
         return None
-    stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return json.loads(read_bytes(spark, path))
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.sources.folders import locate, size_of
 
+BROADCAST_SETTING = "spark.wearwatch.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 16 * 2**20
 
 _at_exit = ExitStack()
@@ -36,15 +37,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession))
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize the side of a join whose other side may have hot keys, and broadcast it if it proves to be small.
-
-    A larger one is shuffled. Adaptive execution can then split the hot keys, which it never does for a join that
-    directly follows an aggregation.
-    """
-    path = new_folder(rows.sparkSession)
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """``materialize``, and whether the table is small enough to broadcast (``spark.wearwatch.maxBroadcastBytes``)."""
+    spark = rows.sparkSession
+    path = new_folder(spark)
     table = _write(rows, path)
-    return F.broadcast(table) if size_of(rows.sparkSession, path) <= _MAX_BROADCAST_BYTES else table
+    return table, size_of(spark, path) <= int(spark.conf.get(BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize one side of a join, and broadcast it if it proves to be small. For hot keys, see ``joins.attach``."""
+    table, is_small = materialize_sized(rows)
+    return F.broadcast(table) if is_small else table
 
 
 @contextmanager
