@@ -22,7 +22,7 @@ _STEM_LENGTHS = range(4, 8)
 _MIN_TOXIC_TEXTS = 3
 _MIN_RATE_RATIO = 8
 _TEXTS_AT_ONCE = 500
-# The prior deviation of a weight from its starting value, the cost of each unit of weight, and the bias's deviation.
+# A weight's prior deviation from its starting value, the cost of a unit of a new term's weight, the bias's deviation.
 _WEIGHT_SPREAD, _WEIGHT_COST, _BIAS_SPREAD = 150.0, 0.005, 3.0
 _TOLERANCE = 1e-3
 
@@ -125,11 +125,12 @@ def _fit_weights(lexicon: Lexicon, matched: pa.Table) -> Lexicon:
     prior = np.array([*lexicon.weights.values(), lexicon.bias])
     stiffness = np.where(is_term, _WEIGHT_SPREAD, _BIAS_SPREAD) ** -2.0
     curvature = np.bincount(columns, values * np.bincount(rows, values)[rows]) / 4 + stiffness
+    cost = _WEIGHT_COST * (is_term & (prior == 0))
     weights = ahead = prior
     speed, slope = 0, math.inf
     while slope > _TOLERANCE:
         errors = _logistic(np.bincount(rows, values * ahead[columns])) - labels
-        gradient = np.bincount(columns, values * errors[rows]) + stiffness * (ahead - prior) + _WEIGHT_COST * is_term
+        gradient = np.bincount(columns, values * errors[rows]) + stiffness * (ahead - prior) + cost
         moved = np.maximum(ahead - gradient / curvature, np.where(is_term, 0, -np.inf))
         descent = (moved - ahead) * curvature
         speed, slope = speed + 1 if descent @ (moved - weights) > 0 else 0, np.abs(descent).max()
