@@ -2,7 +2,8 @@
 
 A sparse multinomial logistic regression on word unigrams and bigrams tells the families of ``license_notices`` from
 other licences (``unknown``) and from ordinary text. A family is reported only if its calibrated probability is high
-enough and the paragraph contains most of one of its templates. Any other notice is ``unknown``.
+enough and the paragraph contains most of one of its templates. With only a part of one it is ``unknown``, and with
+none it is no notice.
 """
 
 import math
@@ -61,7 +62,7 @@ class LicenseModel:
 
 
 def find_notices(docs: DataFrame, model: LicenseModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The paragraphs of the whole texts that are more likely a licence notice than not. The texts aren't shuffled.
+    """The paragraphs of the whole texts that are licence notices. The texts aren't shuffled.
 
     Returns the key, ``paragraph_no`` (from 0), ``paragraph``, ``family``, the classifier's ``probability``, and
     ``similarity``, the largest share of a template's bigrams that the paragraph holds.
@@ -78,7 +79,8 @@ def find_notices(docs: DataFrame, model: LicenseModel, key: str = "doc_id", text
     compared = judged.withColumn("bigrams", _bigrams(_words("paragraph"))).join(F.broadcast(known), "family", "left")
     shares = F.transform("templates", lambda each: F.size(F.array_intersect(each, "bigrams")) / F.size(each))
     confirmed = (F.col("probability") >= model.min_probability) & (F.col("similarity") >= model.min_similarity)
-    return compared.withColumn("similarity", F.array_max(shares)).select(
+    resembling = compared.withColumn("similarity", F.array_max(shares)).where("similarity > 0")
+    return resembling.select(
         F.col("id").alias(key),
         "paragraph_no",
         "paragraph",
