@@ -56,7 +56,8 @@ def near_duplicate_vectors(
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing. Neither does a row
     whose ``within`` or key is null; the latter is kept with a null component. Repeated rows count as copies of each
-    other and get the same answer each. An empty table gives no rows, and further columns are ignored.
+    other, and different vectors under one key count as one item when components are formed. An empty table gives no
+    rows, and further columns are ignored.
     """
     group = F.col(within) if within else F.lit(0)
     fields = F.col(key).cast("bigint").alias("id"), group.alias("group"), F.col(vector).alias("vector")

@@ -93,7 +93,8 @@ def near_duplicates(
 
     The component is the smallest key that links reach, and that document is kept. Every link is confirmed on the full
     shingle sets. A null, empty or blank text has no shingles and links with nothing. Neither does a row without a
-    key: it is kept, with a null component. Repeated rows get the same answer each, and further columns are ignored.
+    key: it is kept, with a null component. Rows that share a key are each judged by their own text. Other columns
+    are ignored, and an empty table gives no rows.
     """
     rows = docs.select(F.col(key).cast("bigint").alias("id"), whole_text(text).alias("text"))
     rows = rows.withColumn("text_hash", _text_hash("text"))
@@ -106,10 +107,12 @@ def near_duplicates(
     # Exact copies are one node from here on.
     copies = sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("text_hash", "n_shingles", "signature")
     distinct = copies.agg(F.min("id").alias("id"), F.count("*").alias("n_copies"))
-    nodes = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "component": F.col("id")}))
-    labelled = relabel(nodes, "component", _components(nodes, rows, minhash))
-    grouped = labelled.where("n_copies > 1 OR component != id").select("text_hash", "component")
-    component = F.expr("IF(id IS NULL, NULL, coalesce(component, id))")
+    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    nodes = nodes.withColumn("component", F.col("node"))
+    labelled = relabel(nodes.drop("signature"), "component", _components(nodes, rows, minhash))
+    groups = labelled.groupBy("component").agg(F.min("id").alias("first"), F.sum("n_copies").alias("size"))
+    grouped = attach(labelled, groups.where("size > 1"), ["component"]).select("text_hash", "first")
+    component = F.expr("IF(id IS NULL, NULL, coalesce(first, id))")
     verdict = component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept")
     found = attach(sketches.drop("signature"), grouped, ["text_hash"], "left")
     return found.select(F.col("id").alias(key), "n_shingles", *verdict, "text_hash")
