@@ -22,6 +22,19 @@ from wearwatch.operators.joins import attach
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import table_path
 
+__all__ = [
+    "embedding_duplicates",
+    "text_duplicates",
+    "toxicity_scores",
+    "document_shards",
+    "token_counts",
+    "document_languages",
+    "document_licenses",
+    "packed_sequences",
+    "piece_round_trip",
+    "repetition_report",
+]
+
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
