@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from wearwatch.functions.codes import event_code
 from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.functions.times import HOUR, epoch_micros
+from wearwatch.operators.joins import attach
 from wearwatch.operators.readings import has_key, reading_times
 from wearwatch.operators.series import Layout, by_series, running_max
 from wearwatch.schema import CODES, EVENT_LOGS, MACHINE, READING_KEY
-from wearwatch.sources.scratch import lookup_table
 
 
 def code_events(logs: Mapping[str, DataFrame]) -> DataFrame:
@@ -93,9 +93,9 @@ def without_reading(events: DataFrame, telemetry: DataFrame) -> DataFrame:
     """The events that reach no feature, each with the first ``reason`` that applies."""
     times = reading_times(telemetry)
     usable = events.where(is_usable())
-    service = lookup_table(summarise(times, MACHINE, {"first_ts": "min(ts)", "last_ts": "max(ts)"}))
-    met = lookup_table(times.distinct().join(usable.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi"))
-    missed = usable.join(met, list(READING_KEY), "left_anti").join(service, "machine_id", "left")
+    service = summarise(times, MACHINE, {"first_ts": "min(ts)", "last_ts": "max(ts)"})
+    met = times.distinct().join(usable.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi")
+    missed = attach(attach(usable, met, READING_KEY, "left_anti"), service, MACHINE, "left")
     why_missed = (
         F.when(F.col("first_ts").isNull(), "no_readings")
         .when(F.col("ts").between(F.col("first_ts"), F.col("last_ts")), "between_readings")

@@ -1,6 +1,7 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +20,52 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*(F.col(f"`{name}`") for name in names))
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with few rows per key, without giving any task all rows of a frequent key.
+class Lookup:
+    """The side of a join that has few rows per key. It is materialized, and its size decides how it is joined."""
 
-    The lookup is materialized, and broadcast if it proves small. Otherwise the join is salted. Neither way relies on
-    adaptive execution. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    """
-    table, is_small = materialize_sized(lookup)
-    return rows.join(F.broadcast(table), list(keys), how) if is_small else salted_join(rows, table, keys, how)
+    def __init__(self, rows: DataFrame):
+        self.table, self._is_small = materialize_sized(rows)
+
+    def join_to(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+    ) -> DataFrame:
+        """A broadcast join if the lookup is small, else a salted one. ``how`` is ``inner`` or one of the left joins."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, keys, how, counts)
+
+
+class KeySet(Lookup):
+    """The distinct values of a column, such as the machines that a batch touches, to pick their rows from tables."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        super().__init__(rows.select(key).dropna().distinct())
+        self._key = key
+
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys. The keys' range reaches the scan, and few keys cost ``rows`` no shuffle."""
+        in_range = rows.where(F.col(self._key).between(*self._range))
+        return self.join_to(in_range, [self._key], "left_semi").selectExpr(*rows.columns)
+
+    @cached_property
+    def _range(self) -> tuple:
+        return self.table.agg(F.min(self._key), F.max(self._key)).first()
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a ``Lookup``. No task gets all rows of a frequent key, even without adaptive execution."""
+    return Lookup(lookup).join_to(rows, keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """A shuffled join that spreads each key with more than a task's share of ``rows`` over several tasks.
 
-    ``rows`` are read once more to count their keys. There are fewer such keys than tasks, so their list is broadcast.
+    Unless the ``count`` of their keys is given, ``rows`` are read once more for that. There are fewer such keys than
+    tasks, so their list is broadcast.
     """
-    frequent = F.broadcast(_frequent_keys(rows, keys))
+    frequent = F.broadcast(_frequent_keys(materialize(rows.groupBy(*keys).count()) if counts is None else counts, keys))
     is_frequent = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)) == F.col("_key")
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
@@ -46,8 +77,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _frequent_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys that exceed one task's share, null keys included, with four salts for every share."""
-    counts = materialize(rows.groupBy(F.xxhash64(*keys).alias("_key")).count())
-    share = (counts.agg(F.sum("count")).first()[0] or 0) // shuffle_partitions(rows.sparkSession) + 1
-    return counts.where(F.col("count") > share).select("_key", F.ceil(4 * F.col("count") / share).alias("_n_salts"))
+    share = (counts.agg(F.sum("count")).first()[0] or 0) // shuffle_partitions(counts.sparkSession) + 1
+    n_salts = F.ceil(4 * F.col("count") / share).alias("_n_salts")
+    return counts.where(F.col("count") > share).select(F.xxhash64(*keys).alias("_key"), n_salts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wearwatch.functions.columns import project, with_formulas
 from wearwatch.functions.times import epoch_micros
 from wearwatch.functions.values import finite
+from wearwatch.operators.joins import attach
 from wearwatch.operators.series import ROW_NO, Layout, WholeSeries, by_series, latest_rows, layout_for, running_sum
 from wearwatch.schema import MACHINE, READING_KEY, SENSORS
 from wearwatch.sources.scratch import materialize
@@ -73,7 +74,7 @@ def fleet_stride(telemetry: DataFrame, stride: int) -> DataFrame:
     layout = layout_for(telemetry.sparkSession, sizes.count())
     totals = layout.scan(sizes, [], MACHINE, {"total": running_sum("size")})
     columns = {"fleet_row_no": f"total - size + {ROW_NO}", "machine_row_no": ROW_NO, **{name: name for name in SENSORS}}
-    return project(numbered.join(totals, "machine_id"), READING_KEY, columns).where(f"fleet_row_no % {stride} = 0")
+    return project(attach(numbered, totals, MACHINE), READING_KEY, columns).where(f"fleet_row_no % {stride} = 0")
 
 
 def most_recent(telemetry: DataFrame, count: int) -> DataFrame:

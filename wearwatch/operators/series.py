@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.functions.columns import summarise, with_formulas
+from wearwatch.operators.joins import attach
 from wearwatch.schema import MACHINE
 from wearwatch.sources.scratch import lookup_table, materialize
 
 MAX_SERIES_ROWS = "spark.wearwatch.maxSeriesRows"
 _DEFAULT_MAX_SERIES_ROWS = 1_000_000
 
-# Beyond this many blocks, scheduling costs more than larger blocks do.
-_MAX_BLOCKS = 200_000
 # Just under the 4,096 rows that a window keeps in a plain list instead of a spillable buffer.
 _CHUNK_ROWS = 4000
 
@@ -187,7 +186,7 @@ class SplitSeries:
 
     def attach(self, rows: DataFrame, keys: Sequence[str], attributes: DataFrame) -> DataFrame:
         """See ``WholeSeries.attach``."""
-        return rows.join(lookup_table(attributes), list(keys), "left")
+        return attach(rows, attributes, keys, "left")
 
     def spread(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Range-partition the rows into one partition per block."""
@@ -234,8 +233,7 @@ class SplitSeries:
         return with_formulas(inside.join(carried, block), results).drop(BLOCK, _POSITION, *carries)
 
     def _count_blocks(self, spark: SparkSession) -> int:
-        needed = math.ceil(self.total_rows / self.block_rows)
-        return min(max(needed, spark.sparkContext.defaultParallelism), _MAX_BLOCKS)
+        return max(math.ceil(self.total_rows / self.block_rows), spark.sparkContext.defaultParallelism)
 
 
 Layout = WholeSeries | SplitSeries

@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.functions.columns import project, summarise, with_formulas
+from wearwatch.operators.joins import Lookup
 from wearwatch.sources.folders import children, is_finished, size_of
-from wearwatch.sources.scratch import lookup_table, materialize
+from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import replace_table, small_table
 
 
@@ -44,16 +45,26 @@ class KeyedTable:
         if not self._live_folders():
             self.upsert(initial_rows())
 
-    def read(self, before_version: float = math.inf) -> DataFrame:
-        """The current rows, or the rows as they were before a version. Later upserts don't affect the result."""
+    def next_version(self) -> int:
+        """The version that the next upsert writes, also if an attempt at it has stopped halfway."""
+        folders = self._live_folders()
+        return folders[-1].last + 1 if folders else 0
+
+    def read(
+        self, before_version: float = math.inf, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before a version. Later upserts don't affect the result.
+
+        ``narrow`` picks some keys with all their rows. It is applied to the files, so other keys cost no shuffle.
+        """
         folders = self._live_folders(before_version)
         if not folders:
             return small_table(self.spark, [], self.schema)
         # The oldest folder is usually by far the largest, and is not shuffled while the changed keys are few.
-        rows = self._scan(folders[:1])
+        rows = narrow(self._scan(folders[:1]))
         if len(folders) > 1:
-            changes, changed_keys = self._newest(self._scan(folders[1:]))
-            rows = changes.unionByName(rows.join(changed_keys, list(self.keys), "left_anti"))
+            changes, changed_keys = self._newest(narrow(self._scan(folders[1:])))
+            rows = changes.unionByName(changed_keys.join_to(rows, self.keys, "left_anti"))
         return rows.where("NOT _cleared").drop("_version", "_cleared")
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None, version: int | None = None) -> None:
@@ -80,10 +91,10 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _cleared boolean")
         return reader.parquet(*(f"{self.path}/{folder.name}" for folder in folders))
 
-    def _newest(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of each key's newest version, and the keys with those versions."""
-        newest = lookup_table(summarise(changes, self.keys, {"_version": "max(_version)"}))
-        return changes.join(newest, newest.columns, "left_semi").selectExpr(*changes.columns), newest
+    def _newest(self, changes: DataFrame) -> tuple[DataFrame, Lookup]:
+        """The rows of each key's newest version, and the keys."""
+        newest = Lookup(summarise(changes, self.keys, {"_version": "max(_version)"}))
+        return newest.join_to(changes, [*self.keys, "_version"], "left_semi").selectExpr(*changes.columns), newest
 
     def _worth_merging(self, folders: Sequence[_Folder]) -> Sequence[_Folder]:
         """All but the old folders that dwarf everything after them, so a row is rewritten only a few times ever."""

@@ -5,9 +5,10 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from wearwatch.sources.folders import locate, size_of
 
 BROADCAST_SETTING = "spark.wearwatch.maxBroadcastBytes"
-_MAX_BROADCAST_BYTES = 16 * 2**20
+_MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_HASHED_ROW = 64
 
 _at_exit = ExitStack()
 atexit.register(_at_exit.close)
@@ -29,12 +31,12 @@ def new_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/wearwatch-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. The table lasts until its ``scratch_scope`` or the process ends.
 
     Unlike ``checkpoint()``, a Parquet table lets later steps prune columns and tells the planner its true size.
     """
-    return _write(rows, new_folder(rows.sparkSession))
+    return _write(rows, new_folder(rows.sparkSession), partition_by)
 
 
 def materialize_sized(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -42,7 +44,9 @@ def materialize_sized(rows: DataFrame) -> tuple[DataFrame, bool]:
     spark = rows.sparkSession
     path = new_folder(spark)
     table = _write(rows, path)
-    return table, size_of(spark, path) <= int(spark.conf.get(BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
+    size, limit = size_of(spark, path), int(spark.conf.get(BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
+    # Narrow rows take far more room in a hash table than in a file. Only tiny files aren't worth counting for that.
+    return table, size <= limit // 64 or (size <= limit and size + _BYTES_PER_HASHED_ROW * table.count() <= limit)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -59,9 +63,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def _write(rows: DataFrame, new_path: str) -> DataFrame:
+def _write(rows: DataFrame, new_path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     _cleanups.get().callback(_remove_own_folder, *locate(rows.sparkSession, new_path))
-    rows.write.option("parquet.enable.dictionary", False).parquet(new_path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(new_path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
 
 
@@ -71,10 +75,14 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
     own_folder = tempfile.mkdtemp(prefix="wearwatch-")
     _at_exit.callback(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return f"file://{own_folder}"
 
 
 def _remove_own_folder(file_system: JavaObject, location: JavaObject) -> None:

@@ -6,11 +6,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wearwatch.schema import TABLES
 from wearwatch.sources.folders import exists
 
+MAX_BATCH_BYTES = "spark.wearwatch.maxBatchBytes"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies. It may be one file or a folder of files."""
@@ -22,10 +25,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader whose batches hold about ``spark.wearwatch.maxBatchBytes`` of files. Further files wait their turn.
+
+    Unless that is set, a backlog is one batch, which puts its rows in order however its files were written.
+    """
+    limit = spark.conf.get(MAX_BATCH_BYTES, None)
+    return spark.readStream.option("maxBytesPerTrigger", limit) if limit else spark.readStream
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of the files that it has and gains."""
     # Only as a glob does the file source accept a path that may name a single file.
-    return spark.readStream.schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return file_stream(spark).schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -38,11 +50,13 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose keys the log at ``path`` lacks, and return the whole log.
 
-    A rerun, also after a write that stopped halfway, therefore logs nothing twice.
+    A rerun, also after a write that stopped halfway, therefore logs nothing twice. Of the log, only the range of the
+    first key that ``rows`` cover is read.
     """
     reader = rows.sparkSession.read.schema(rows.schema)
     if exists(rows.sparkSession, path):
-        rows = rows.join(reader.parquet(path), list(keys), "left_anti").select(*rows.columns)
+        nearby = reader.parquet(path).where(F.col(keys[0]).between(*rows.agg(F.min(keys[0]), F.max(keys[0])).first()))
+        rows = rows.join(nearby, list(keys), "left_anti").select(*rows.columns)
     rows.write.mode("append").parquet(path)
     return reader.parquet(path)
 
