@@ -87,6 +87,18 @@ def test_decomposition_finds_planted_spikes_in_a_strong_cycle(spark, tmp_path):
     ]
 
 
+def test_decomposition_finds_single_spikes_of_a_machine_that_reports_every_ten_minutes(either_spark, tmp_path):
+    offsets = np.arange(1800) / 6
+    volt = 170 + 3 * np.sin(offsets / 24 * 2 * np.pi) + np.random.default_rng(0).uniform(-1, 1, 1800)
+    volt[[687, 903]] += [5, -5]
+    rows = [(step, hour(step / 6), 1, value, None, None, None) for step, value in enumerate(volt.tolist())]
+    found = anomalies.seasonal_esd_stl(either_spark, write_fleet(tmp_path, telemetry=rows))
+    assert records(found, "ts", "expected") == [
+        (hour(114.5), pytest.approx(167, abs=0.5)),
+        (hour(150.5), pytest.approx(173, abs=0.5)),
+    ]
+
+
 def test_recent_anomalies_count_from_the_end_of_their_own_series(results, telemetry, expected):
     ends = {series: points[-1][0] for series, points in brute_force.series_of(telemetry).items()}
     ages = [(point, ends[point[:2]] - point[2]) for point in expected]

@@ -15,6 +15,7 @@ from wearwatch.anomaly.long_series import long_series_outliers
 from wearwatch.anomaly.season import median_profile, stl_profile
 from wearwatch.anomaly.sliding import SlidingTest, flag_newest
 from wearwatch.operators.series import SplitSeries
+from wearwatch.operators.smoothing import Smoother
 from wearwatch.schema import SENSOR_FIELDS, SENSORS
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import small_table
@@ -138,3 +139,11 @@ def test_decomposition_recovers_a_cycle_under_trend_spikes_and_outages():
     values = 100 + 0.2 * hours + cycle[hours % 24] + random.normal(0, 0.3, len(hours)) + spikes
     assert np.abs(stl_profile(hours, values) - cycle).max() < 0.25
     assert not stl_profile(hours, np.full(len(hours), 5.0)).any()
+
+
+@pytest.mark.parametrize("length", [1, 2, 12])
+def test_a_long_series_is_smoothed_in_lanes_to_the_last_bit(length):
+    values = np.random.default_rng(0).normal(170, 6, 40_001)
+    values[5000:9000], values[20_000] = 170.1, 1e200
+    assert Smoother(length).run("volt", values).tolist() == brute_force.smoothed(values.tolist(), length)
+    assert set(Smoother(length).run("volt", np.full(40_001, 0.1))) == {0.1}

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from wearwatch.operators.series import MAX_SERIES_ROWS
-from wearwatch.plans import features, quality, release, scoring, training
+from wearwatch.plans import anomalies, features, quality, release, scoring, training
 from wearwatch.sources.delivery import parse_lines
 from wearwatch.sources.tables import read_table
 
@@ -47,6 +47,11 @@ def test_time_ranges_need_no_join_and_no_sensor_column(planner, fleet_dir, expla
     assert "Join" not in plan and "volt#" not in plan
 
 
+def test_averages_and_flags_come_from_one_shuffle_and_one_pass(planner, fleet_dir, explain):
+    plan = explain(anomalies.annotate_readings(planner, fleet_dir))
+    assert (plan.count("Exchange"), plan.count("InArrow"), plan.count("Join")) == (1, 1, 0)
+
+
 def test_a_lookup_reaches_the_scan(planner, fleet_dir, explain):
     plan = explain(quality.machine_period_errors(planner, fleet_dir), "formatted")
     assert "EqualTo(machine_id,1)" in plan and "GreaterThanOrEqual(ts," in plan

@@ -16,6 +16,7 @@ from wearwatch.anomaly.long_series import long_series_outliers
 from wearwatch.anomaly.season import PERIOD, median_profile, stl_profile
 from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.functions.times import HOUR, epoch_hour, epoch_micros
+from wearwatch.operators.joins import attach
 from wearwatch.operators.medians import exact_median
 from wearwatch.operators.readings import reading_versions
 from wearwatch.operators.series import Layout, SplitSeries, by_series
@@ -77,6 +78,44 @@ def detect(telemetry: DataFrame, *detectors: Detector) -> DataFrame:
     return by_series(job, reading_versions(telemetry))
 
 
+def annotate(telemetry: DataFrame, detector: Detector) -> DataFrame:
+    """The readings with, per sensor, the value that was tested (``_avg``) and whether it is an anomaly (``_an``).
+
+    An ordinary machine is shuffled, sorted and smoothed once for both.
+    """
+    smoother, on_smoothed = detector.smoother or Smoother(length=1), replace(detector, smoother=None)
+    fields = (f"{sensor} double, {sensor}_avg double, {sensor}_an boolean" for sensor in SENSORS)
+    schema = ", ".join(["machine_id bigint, ts timestamp_ntz", *fields])
+
+    def annotate_machine(machine: pa.Table) -> pa.Table:
+        machine = machine.sort_by("ts")
+        columns = {name: machine[name] for name in READING_KEY}
+        for sensor in SENSORS:
+            averages, flags = machine[sensor].to_numpy().copy(), np.zeros(len(machine), bool)
+            present = np.flatnonzero(~np.isnan(averages))
+            times, values = machine["ts"].to_numpy().view(np.int64)[present], smoother.run(sensor, averages[present])
+            for _, block in _blocks(times, detector.block_hours) if len(values) >= MIN_POINTS else ():
+                flags[present[block][_outliers(times[block], values[block], detector)[0]]] = True
+            averages[present] = values
+            added = {f"{sensor}_avg": pa.array(averages, from_pandas=True), f"{sensor}_an": flags}
+            columns |= {sensor: machine[sensor], **added}
+        return pa.table(columns)
+
+    def job(layout: Layout, versions: DataFrame) -> DataFrame:
+        readings = layout.latest(versions, MACHINE, "ts", "seq").drop("seq")
+        if not isinstance(layout, SplitSeries):
+            return readings.groupBy(*MACHINE).applyInArrow(annotate_machine, schema)
+        own_averages = {f"{name}_avg": f"IF({name} IS NULL, NULL, {name}_avg)" for name in SENSORS}
+        smoothed = materialize(with_formulas(smooth(layout, readings, smoother), own_averages))
+        tested = project(smoothed, READING_KEY, {name: f"{name}_avg" for name in SENSORS})
+        anomalies = _detect_across_tasks(layout, tested, [on_smoothed])
+        sensors = summarise(anomalies, READING_KEY, {"flagged": "collect_set(sensor)"})
+        flags = {f"{name}_an": f"array_contains(flagged, '{name}') IS TRUE" for name in SENSORS}
+        return with_formulas(attach(smoothed, sensors, READING_KEY, "left"), flags).drop("flagged")
+
+    return by_series(job, reading_versions(telemetry))
+
+
 def _machine_anomalies(machine: pa.Table, detectors: Sequence[Detector]) -> Iterator[tuple]:
     """The result rows for the readings of one machine, which are in order of time."""
     machine_id, all_times = machine["machine_id"][0].as_py(), machine["ts"].to_numpy().view(np.int64)

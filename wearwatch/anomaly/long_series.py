@@ -12,6 +12,7 @@ are usual; every pass settles at least one more leg.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, fields
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -107,14 +108,20 @@ def _walk_all_legs(pages: DataFrame, series: DataFrame, page_size: int, tests: S
         return _walk_leg(task_pages, tests[task_pages["detector_no"].iloc[0]])
 
     indexes = pages.drop("depths", "times").join(series, "series_id").groupBy("series_id")
-    walked = small_table(pages.sparkSession, [], _WALKED_SCHEMA)
-    while True:
-        ends = walked.where("step IS NULL").select(*_LEG, "lo", "lo_end")
+    passes = small_table(pages.sparkSession, [], f"{_WALKED_SCHEMA}, pass_no int")
+    for pass_no in count():
+        ends = _last_runs(passes.where("step IS NULL")).select(*_LEG, "lo", "lo_end")
         tasks = materialize(indexes.cogroup(ends.groupBy("series_id")).applyInPandas(plan, _PLAN_SCHEMA))
         if tasks.isEmpty():
-            return walked
+            return _last_runs(passes)
         fresh = pages.join(tasks, list(_PAGE)).groupBy("series_id", *_TASK).applyInPandas(walk, _WALKED_SCHEMA)
-        walked = materialize(fresh.unionByName(walked.join(tasks.select(*_LEG).distinct(), list(_LEG), "left_anti")))
+        passes = passes.unionByName(materialize(project(fresh, ["*"], {"pass_no": str(pass_no)})))
+
+
+def _last_runs(passes: DataFrame) -> DataFrame:
+    """Each leg's rows from the last pass that ran it. So a pass has to write only its own results."""
+    last_pass = {"last_pass": f"max(pass_no) OVER (PARTITION BY {', '.join(_LEG)})"}
+    return project(passes, ["*"], last_pass).where("pass_no = last_pass")
 
 
 def _last_removed(walked: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Two estimates of a series' daily cycle, each as 24 values."""
 
+from itertools import count
+
 import numpy as np
 
 from wearwatch.anomaly.esd import median
@@ -10,7 +12,10 @@ PERIOD = 24
 _TREND_REACH = 18
 _OFFSETS = np.arange(-_TREND_REACH, _TREND_REACH + 1)
 _TRICUBE = (1 - np.abs(_OFFSETS / (_TREND_REACH + 1)) ** 3) ** 3
-_MAX_PASSES = 15
+# The cycle has settled once a pass moves no hour by more than this share of the values' mean distance from the median.
+STL_TOLERANCE = 1e-3
+# Robust weights can swing to and fro for ever. After this many passes, each therefore moves the cycle less far.
+_UNDAMPED_PASSES = 20
 
 
 def median_profile(hour_of_day: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -26,23 +31,23 @@ def stl_profile(hour_no: np.ndarray, means: np.ndarray) -> np.ndarray:
     """The periodic component of a robust STL decomposition (Cleveland et al., 1990), centred on zero.
 
     ``means`` has one value per distinct, ascending ``hour_no``. A local linear trend and the weighted mean of each
-    hour of the day are fitted in turn, with less weight on what the two explain badly, until the cycle settles.
+    hour of the day are fitted in turn, with less weight on what the two explain badly, until ``STL_TOLERANCE`` is met.
     """
     phase, means = hour_no % PERIOD, means - np.median(means)
     # Outages longer than the trend's reach all look alike to it, so they are shortened to that.
     slots = np.cumsum(np.minimum(np.diff(hour_no, prepend=hour_no[0]), _TREND_REACH + 1))
     profile, trend, weights = np.zeros(PERIOD), 0.0, np.ones(len(means))
-    for pass_no in range(_MAX_PASSES):
+    for pass_no in count(1):
         previous, mass = profile, np.bincount(phase, weights, PERIOD)
         totals = np.bincount(phase, weights * (means - trend), PERIOD)
         profile = np.divide(totals, mass, out=previous.copy(), where=mass > 0)
         profile -= profile[np.unique(phase)].mean()
-        if pass_no and np.abs(profile - previous).max() <= 0.01 * np.ptp(previous):
-            break
+        profile = previous + (profile - previous) * min(_UNDAMPED_PASSES / pass_no, 1)
+        if pass_no > 1 and not (np.abs(profile - previous) > STL_TOLERANCE * np.abs(means).mean()).any():
+            return profile
         trend = _local_line(slots, means - profile[phase], weights)
         misfit = np.abs(means - profile[phase] - trend)
         weights = np.square(1 - np.square(np.minimum(misfit / max(6 * np.median(misfit), 1e-12), 1)))
-    return profile
 
 
 def _local_line(slots: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:

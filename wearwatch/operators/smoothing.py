@@ -15,8 +15,9 @@ from wearwatch.sources.tables import small_table
 # Where the smoothing of a series stands: how many values it has seen, and the average after the last.
 STATE_SCHEMA = "machine_id bigint, sensor string, seen bigint, level double"
 
-# After this many smoothing lengths a value's weight is below the smallest double.
-_FORGOTTEN_AFTER = 750
+# A lane is this many smoothing lengths long, and from this many lanes on NumPy beats a plain loop.
+_LANE_LENGTHS = 48
+_MIN_LANES = 32
 
 _SMOOTHED_SCHEMA = ", ".join(
     ["machine_id bigint, ts timestamp_ntz", SENSOR_FIELDS, *(f"{sensor}_avg double" for sensor in SENSORS)]
@@ -48,9 +49,36 @@ class Smoother:
     def run(self, sensor: str, values: np.ndarray, seen: int = 0, level: float = 0.0) -> np.ndarray:
         """The average after each value, going on from ``level`` if ``seen`` values came before."""
         level = float(values[0] if len(values) and not seen else level)
-        divisors = np.clip(np.arange(len(values), dtype=float) + seen + self.keep_first, 1, self.length_of(sensor))
-        steps = zip(values.tolist(), divisors.tolist())
-        return np.array([level := level + (value - level) / divisor for value, divisor in steps])
+        length = self.length_of(sensor)
+        divisors = (max(count, 1) for count in range(seen + self.keep_first, length))
+        head = [level := level + (value - level) / divisor for value, divisor in zip(values, divisors)]
+        return np.concatenate([head, _smooth_in_lanes(values[len(head) :], length, float(level))])
+
+
+def _smooth_in_lanes(values: np.ndarray, divisor: int, level: float) -> np.ndarray:
+    """The averages under a constant divisor, to the last bit as if taken one by one, so no cut changes a result.
+
+    A long series is cut into lanes that step together. The first pass only serves to forget where each lane started,
+    and the second starts each where the one before it ended. The rare lane whose start still proves wrong is redone.
+    """
+    lane_size = _LANE_LENGTHS * divisor
+    n_lanes = len(values) // lane_size
+    if n_lanes < _MIN_LANES:
+        return _smooth_in_turn(values, divisor, level)
+    lanes, rest = values[: n_lanes * lane_size].reshape(n_lanes, lane_size), values[n_lanes * lane_size :]
+    columns, ends = lanes.T.copy(), lanes[:, -1]
+    for _ in range(2):
+        starts = ends = np.append(level, ends[:-1])
+        averages = np.array([ends := ends + (column - ends) / divisor for column in columns]).T
+    for lane, start in enumerate(starts.tolist()):
+        if start != level:
+            averages[lane] = _smooth_in_turn(lanes[lane], divisor, level)
+        level = float(averages[lane, -1])
+    return np.concatenate([averages.ravel(), _smooth_in_turn(rest, divisor, level)])
+
+
+def _smooth_in_turn(values: np.ndarray, divisor: float, level: float) -> np.ndarray:
+    return np.array([level := level + (value - level) / divisor for value in values.tolist()])
 
 
 def smooth_telemetry(telemetry: DataFrame, smoother: Smoother) -> DataFrame:
@@ -105,8 +133,7 @@ def _state_before_blocks(blocks: DataFrame, smoother: Smoother, state: DataFrame
         summary = block.select([*MACHINE, BLOCK]).slice(0, 1)
         for sensor in SENSORS:
             head, rest = np.split(block[sensor].drop_null().to_numpy(), [smoother.length_of(sensor)])
-            tail = rest[-_FORGOTTEN_AFTER * len(head) :]
-            last = smoother.run(sensor, tail, len(head), head[-1])[-1] if len(rest) else np.nan
+            last = smoother.run(sensor, rest, len(head), head[-1])[-1] if len(rest) else np.nan
             parts = [pa.array([head], pa.list_(pa.float64())), pa.array([len(rest)]), pa.array([last])]
             summary = summary.append_column(sensor, pa.StructArray.from_arrays(parts, ["head", "rest", "last"]))
         return summary

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.anomaly.detector import Detector, detect
+from wearwatch.anomaly.detector import Detector, annotate, detect
 from wearwatch.anomaly.esd import MIN_POINTS, EsdTest
 from wearwatch.anomaly.sliding import SlidingTest
 from wearwatch.functions.columns import project, summarise, with_formulas
@@ -64,13 +64,7 @@ def recent_anomalies(spark: SparkSession, data_dir: str, detector: Detector = FL
 
 def annotate_readings(spark: SparkSession, data_dir: str, smoother: Smoother = FLEET_DETECTOR.smoother) -> DataFrame:
     """Give every reading, per sensor, its value, its smoothed value and whether that is an anomaly."""
-    telemetry = read_table(spark, data_dir, "telemetry")
-    anomalies = detect(telemetry, Detector(smoother=smoother))
-    flags = summarise(anomalies, READING_KEY, {f"{name}_an": f"bool_or(sensor = '{name}')" for name in SENSORS})
-    marked = smooth_telemetry(telemetry, smoother).join(materialize(flags), list(READING_KEY), "left")
-    formulas = {"{0}": "{0}", "{0}_avg": "IF({0} IS NULL, NULL, {0}_avg)", "{0}_an": "{0}_an IS TRUE"}
-    columns = {name.format(sensor): formula.format(sensor) for sensor in SENSORS for name, formula in formulas.items()}
-    return project(marked, READING_KEY, columns)
+    return annotate(read_table(spark, data_dir, "telemetry"), Detector(smoother=smoother))
 
 
 def sensor_series(spark: SparkSession, data_dir: str) -> DataFrame:
