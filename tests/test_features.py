@@ -97,6 +97,20 @@ def test_misaligned_blocks_are_refused(blocks, counts):
         require_aligned_blocks(blocks, counts)
 
 
+@pytest.mark.parametrize("damage", [lambda rows: rows.limit(2), lambda rows: rows.union(rows)])
+def test_a_table_that_lost_or_gained_rows_stops_the_job(spark, tmp_path, monkeypatch, damage):
+    monkeypatch.setattr(features, "feature_rows", lambda *inputs: damage(feature_rows(*inputs)))
+    with pytest.raises(DataCheckError, match="differ in length"):
+        features.training_table(spark, write_fleet(tmp_path, telemetry=ramp(1, 10) * 2))
+
+
+def test_jobs_can_go_on_from_a_stored_training_table(spark, tmp_path):
+    stored = features.training_table(spark, write_fleet(tmp_path / "in", telemetry=ramp(1, 10)), str(tmp_path))
+    session = spark.newSession()
+    session.conf.set(features.STORED_TRAINING_TABLE, str(tmp_path / "training_table"))
+    assert_same_rows(features.training_rows(session, "no other input is read"), stored)
+
+
 def test_detections_take_the_place_of_the_error_log(spark, fleet_dir, tmp_path):
     output_dir = tmp_path / "output"
     table = features.training_table_from_detections(spark, fleet_dir, str(output_dir))

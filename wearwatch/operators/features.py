@@ -112,22 +112,31 @@ def rows_around_flags(features: DataFrame, kind: str, before: int = 3, after: in
     return neighbours.join(numbered, [*MACHINE, ROW_NO]).select(*MACHINE, code, "anchor_ts", offset, "ts", *values)
 
 
-def _kept_rows(layout: Layout, versions: DataFrame, events: DataFrame | None, spec: FeatureSpec) -> DataFrame:
-    """The kept readings with what the few readings before them determine: statistics and flags."""
-    lags = rolling_lags(spec.sensors, spec.windows)
+def packed_counts(events: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The events per machine and time as one struct, which is far cheaper to shuffle and lag than many columns."""
+    packed = {_COUNTS: f"struct({', '.join(spec.flags)})"}
+    return project(counts_by_time(events, spec.kinds, spec.codes), READING_KEY, packed)
+
+
+def feature_lags(spec: FeatureSpec) -> dict[str, int]:
+    """The earlier values of the sensors and of ``packed_counts`` that ``local_features`` reads."""
+    return rolling_lags(spec.sensors, spec.windows) | ({_COUNTS: spec.event_window - 1} if spec.kinds else {})
+
+
+def local_features(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Of numbered readings with their ``feature_lags``, the kept ones with their statistics and flags."""
     columns = {AT: epoch_micros("ts"), **rolling_statistics(spec.sensors, spec.windows)}
-    counts = None
-    if events is not None:
-        # One struct that is null for most readings is far cheaper to shuffle and to lag than a column per category.
-        packed = {_COUNTS: f"struct({', '.join(spec.flags)})"}
-        counts = project(counts_by_time(events, spec.kinds, spec.codes), READING_KEY, packed)
-        lags[_COUNTS] = spec.event_window - 1
+    if spec.kinds:
         recent = ", ".join(lagged(_COUNTS, distance) for distance in range(spec.event_window))
         columns[_COUNTS] = f"IF(coalesce({recent}) IS NULL, NULL, array({recent}))"
+    kept = project(readings.where(f"{ROW_NO} % {spec.stride} = 0"), [*READING_KEY, ROW_NO], columns)
+    return with_formulas(kept, {name: _flag(name, spec) for name in spec.flags}).drop(_COUNTS)
+
+
+def _kept_rows(layout: Layout, versions: DataFrame, events: DataFrame | None, spec: FeatureSpec) -> DataFrame:
+    counts = None if events is None else packed_counts(events, spec)
     readings = layout.latest(versions, MACHINE, "ts", "seq", counts).drop("seq")
-    kept = layout.numbered(readings, MACHINE, ["ts"], lags).where(f"{ROW_NO} % {spec.stride} = 0")
-    flags = {name: _flag(name, spec) for name in spec.flags}
-    return with_formulas(project(kept, [*READING_KEY, ROW_NO], columns), flags).drop(ROW_NO, _COUNTS)
+    return local_features(layout.numbered(readings, MACHINE, ["ts"], feature_lags(spec)), spec).drop(ROW_NO)
 
 
 def _flag(name: str, spec: FeatureSpec) -> str:

@@ -41,6 +41,13 @@ def repeated_join_keys(telemetry: DataFrame, events: DataFrame, machines: DataFr
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def count_kept_readings(times: DataFrame, repeated: DataFrame, stride: int) -> int:
+    """How many rows taking every ``stride``-th reading must give. With the ``repeated_keys``, no times are shuffled."""
+    rows, surplus = project(times, MACHINE, {"n": "1L"}), project(repeated, MACHINE, {"n": "1 - n_rows"})
+    kept = summarise(rows.union(surplus), MACHINE, {"n_kept": f"sum(n) div {stride}"})
+    return kept.selectExpr("coalesce(sum(n_kept), 0)").first()[0]
+
+
 def require_aligned_blocks(blocks: Mapping[str, Sequence[str]], row_counts: Mapping[str, int]) -> None:
     """Feature blocks may only stand side by side if no column name repeats and all have equally many rows."""
     uses = Counter(name for columns in blocks.values() for name in columns)

@@ -14,11 +14,11 @@ from wearwatch.operators.labels import label_readings
 from wearwatch.operators.readings import fleet_stride, reading_times
 from wearwatch.operators.rolling import statistics_by_arrival
 from wearwatch.operators.series import running_sum
-from wearwatch.operators.validation import require_aligned_blocks, require_unique
+from wearwatch.operators.validation import count_kept_readings, require_aligned_blocks, require_unique
 from wearwatch.plans.anomalies import FLEET_DETECTOR, fleet_anomalies
 from wearwatch.plans.common import output_folder, read_events, run_step
 from wearwatch.plans.quality import check_join_keys
-from wearwatch.schema import LABELS, MACHINE, READING_KEY, TABLES
+from wearwatch.schema import LABELS, MACHINE, READING_KEY, TABLES, TRAINING_SCHEMA
 from wearwatch.session import in_parallel
 from wearwatch.sources.folders import fingerprint
 from wearwatch.sources.tables import quarantine, read_table, replace_table, table_path
@@ -38,9 +38,16 @@ __all__ = [
     "warning_intervals",
 ]
 
+STORED_TRAINING_TABLE = "spark.wearwatch.trainingTable"
+
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the training table as a lazy plan, without its reports, for jobs that go on from them."""
+    """The rows of the training table, for jobs that go on from them.
+
+    They are read from the folder in ``spark.wearwatch.trainingTable`` if that is set, and are otherwise a lazy plan.
+    """
+    if stored := spark.conf.get(STORED_TRAINING_TABLE, None):
+        return spark.read.schema(TRAINING_SCHEMA).parquet(stored)
     telemetry, machines = (read_table(spark, data_dir, name) for name in ("telemetry", "machines"))
     plan = partial(feature_rows, telemetry, read_events(spark, data_dir), machines)
     rows, _ = in_parallel(spark, [plan, partial(require_unique, machines, MACHINE, "machines")])
@@ -57,7 +64,8 @@ def training_table(
     """Build and write the training table: sensor statistics, event flags and clocks, machine data and labels.
 
     With ``anomalies_dir``, the anomalies stored there take the place of the error log. Repeated keys are listed under
-    ``reports`` and events without a code are quarantined; only a machine that is registered twice stops the job.
+    ``reports`` and events without a code are quarantined. The job stops if a machine is registered twice, or if the
+    table has lost or gained rows.
     """
     output_dir = output_folder(spark, output_dir)
     telemetry, machines = (read_table(spark, data_dir, name) for name in ("telemetry", "machines"))
@@ -69,16 +77,19 @@ def training_table(
         events = read_events(spark, data_dir)
 
     def build() -> DataFrame:
-        table = replace_table(feature_rows(telemetry, events, machines, spec), f"{output_dir}/training_table")
-        _check_blocks(table, spec)
-        return table
+        return replace_table(feature_rows(telemetry, events, machines, spec), f"{output_dir}/training_table")
+
+    def check_keys() -> int:
+        repeated = check_join_keys(spark, data_dir, output_dir).where("table_name = 'telemetry'")
+        return count_kept_readings(reading_times(telemetry), repeated, spec.stride)
 
     reports = [
-        partial(check_join_keys, spark, data_dir, output_dir),
         partial(replace_table, reconcile(events), f"{output_dir}/reports/reconciled_maintenance"),
         partial(quarantine, events.where("code IS NULL"), output_dir, "events"),
     ]
-    return in_parallel(spark, [build, *reports])[0]
+    table, n_kept, *_ = in_parallel(spark, [build, check_keys, *reports])
+    _check_blocks(table, spec, n_kept)
+    return table
 
 
 def training_table_from_detections(
@@ -165,8 +176,8 @@ def _feature_block(spark: SparkSession, data_dir: str, spec: FeatureSpec) -> Dat
     return feature_rows(read_table(spark, data_dir, "telemetry"), events, spec=spec)
 
 
-def _check_blocks(table: DataFrame, spec: FeatureSpec) -> None:
-    """Every row must have its flags, clocks and labels. Only sensor statistics and machine data may be null."""
+def _check_blocks(table: DataFrame, spec: FeatureSpec, n_kept: int) -> None:
+    """Every kept reading must have a row with flags, clocks and labels. Statistics and machine data may be null."""
     filled = {name: f"count({', '.join(columns)})" for name, columns in spec.blocks.items() if columns}
     counts = summarise(table, [], filled | {"sensors": "count(*)"}).first().asDict()
-    require_aligned_blocks({"key": READING_KEY, "machines": ("model", "age"), **spec.blocks}, counts)
+    require_aligned_blocks({"key": READING_KEY, "machines": ("model", "age"), **spec.blocks}, counts | {"key": n_kept})
