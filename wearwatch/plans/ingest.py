@@ -1,5 +1,6 @@
 """Jobs that bring data in: cleaning, loading deliveries and merging them into stored tables."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,11 @@ from wearwatch.plans.common import output_folder, read_events, receive_delivery
 from wearwatch.schema import MACHINE, READING_KEY, SENSOR_FIELDS, SENSORS, TABLES
 from wearwatch.session import in_parallel
 from wearwatch.sources.delivery import bad_lines, input_tables, loaded, loaded_events, parse_lines, with_feed
-from wearwatch.sources.folders import is_finished
+from wearwatch.sources.folders import exists, is_finished
 from wearwatch.sources.history import read_history, save_history
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.tables import append_new, quarantine, read_table, replace_table, table_path
-from wearwatch.sources.text_lines import read_lines
+from wearwatch.sources.text_lines import read_lines, read_lines_once
 
 __all__ = [
     "load_fleet_files",
@@ -35,16 +36,21 @@ _READINGS_SCHEMA = f"machine_id bigint, ts timestamp_ntz, {SENSOR_FIELDS}"
 
 
 def load_fleet_files(
-    spark: SparkSession, delivery_dir: str, output_dir: str | None = None, line_id: Column | None = None
+    spark: SparkSession,
+    delivery_dir: str,
+    output_dir: str | None = None,
+    line_id: Column | None = None,
+    feed_patterns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Load a folder of delivered CSV files into five typed tables, and quarantine the bad lines.
 
     The tables go to ``<output_dir>/tables``, which the other jobs take as their input folder. Returns the ledger of
     all lines with their status. ``line_id`` rises in order of landing, unless the sender's own numbering is given as
-    an expression over ``file_name`` and ``line_no``.
+    an expression over ``file_name`` and ``line_no``. ``feed_patterns`` says by regular expressions which paths hold
+    which feed; by default a file or folder is named after it.
     """
     output_dir = output_folder(spark, output_dir)
-    lines = with_feed(read_lines(spark, delivery_dir))
+    lines = with_feed(read_lines(spark, delivery_dir), feed_patterns)
     numbered = lines if line_id is None else lines.withColumn("line_id", line_id)
     ledger = replace_table(parse_lines(numbered), f"{output_dir}/ledger")
     tables = input_tables(ledger).items()
@@ -54,13 +60,23 @@ def load_fleet_files(
     return project(ledger, ["line_id", "file_name", "line_no", "feed", "status"], keys)
 
 
-def stage_delivery(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
+def stage_delivery(
+    spark: SparkSession,
+    delivery_dir: str,
+    output_dir: str | None = None,
+    feed_patterns: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Turn a further folder of CSV files into the table ``delivery_lines``, for the upsert and refresh jobs.
 
-    Pass the fleet's input folder as ``output_dir``.
+    Pass the fleet's input folder as ``output_dir``. Its ledger ``staged_files`` gives a file that is staged again the
+    line ids that it had, by which later jobs know it, and gives all other lines new ones.
     """
-    lines = with_feed(read_lines(spark, delivery_dir))
-    return replace_table(lines, table_path(output_folder(spark, output_dir), "delivery_lines"))
+    output_dir = output_folder(spark, output_dir)
+    table, highest = table_path(output_dir, "delivery_lines"), 0
+    if exists(spark, table):
+        (highest,) = read_table(spark, output_dir, "delivery_lines").selectExpr("coalesce(max(line_id), 0)").first()
+    lines = read_lines_once(spark, delivery_dir, f"{output_dir}/staged_files", highest)
+    return replace_table(with_feed(lines, feed_patterns), table)
 
 
 def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ Lines are split here rather than by Spark's CSV reader, which drops blank lines,
 say why a line is malformed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -49,9 +49,15 @@ _FIELDS = tuple(dict.fromkeys(field for fields in FEEDS.values() for field in fi
 _LINE = ("line_id", "file_name", "line_no", "feed", "line_text")
 
 
-def with_feed(lines: DataFrame) -> DataFrame:
-    """Add ``feed``: the last name of a feed in ``file_name``, as in ``site7/telemetry_01.csv``, or else empty text."""
-    return lines.withColumn("feed", F.regexp_extract("file_name", f".*({'|'.join(FEEDS)})", 1))
+def with_feed(lines: DataFrame, patterns: Mapping[str, str] | None = None) -> DataFrame:
+    """Add ``feed``: the feed whose regular expression is found in ``file_name``.
+
+    By default the file's name or one of its folders must begin with the feed's, as in ``site7/telemetry_01.csv``.
+    A name that fits none or several is not guessed at. It lists what fits, and its lines are a ``bad_feed``.
+    """
+    patterns = patterns or {feed: f"(^|/){feed}" for feed in FEEDS}
+    fitting = (F.when(F.col("file_name").rlike(pattern), feed) for feed, pattern in patterns.items())
+    return lines.withColumn("feed", F.concat_ws(" or ", *fitting))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

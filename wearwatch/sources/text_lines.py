@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wearwatch.functions.columns import project, summarise
+from wearwatch.operators.joins import attach
 from wearwatch.operators.series import layout_for, running_sum
-from wearwatch.sources.folders import locate
+from wearwatch.sources.folders import exists, locate
 from wearwatch.sources.scratch import materialize
+from wearwatch.sources.tables import append_new
 
-_LINE_IDS_PER_SECOND = 10**9
+_FILE = ["address", "content"]
+_LEDGER_SCHEMA = "address string, file_name string, content bigint, first_line_id bigint, last_line_id bigint"
 
 
 def scan_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -26,20 +29,15 @@ def scan_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader,
     )
 
 
-def number_lines(scanned: DataFrame, ids_after: int | None = None) -> DataFrame:
+def number_lines(scanned: DataFrame, ids_after: int = 0) -> DataFrame:
     """Add ``line_no``, from 1 in each file, and ``line_id``, which rises across the files in the order they landed.
 
-    Unless ``ids_after`` is given, the ids start from the second in which the last file landed. They then rise from one
-    delivery to the next, and are the same whenever a delivery is read.
-
     Large files are read in splits, side by side. Only each split's line count is needed to number its lines.
     """
     lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
     split = ["landed_at", "file_name", "split_start"]
     splits = materialize(summarise(lines, split, {"size": "count(*)", "last_position": "max(position)"}))
-    n_splits, landed = splits.selectExpr("count(*)", "coalesce(unix_seconds(max(landed_at)), 0)").first()
-    ids_after = landed * _LINE_IDS_PER_SECOND if ids_after is None else ids_after
-    ends = layout_for(scanned.sparkSession, n_splits).scan(splits, [], split, {"total": running_sum("size")})
+    ends = layout_for(scanned.sparkSession, splits.count()).scan(splits, [], split, {"total": running_sum("size")})
     shifts = {"shift": "total - last_position", "before_file": "min(total - size) OVER (PARTITION BY file_name)"}
     numbers = {"line_id": f"position + shift + {ids_after}L", "line_no": "int(position + shift - before_file)"}
     return project(lines.join(project(ends, split, shifts), split), ["file_name", "line_text"], numbers)
@@ -48,3 +46,26 @@ def number_lines(scanned: DataFrame, ids_after: int | None = None) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a file, or of all files below a folder."""
     return number_lines(scan_lines(spark, spark.read, path))
+
+
+def read_lines_once(spark: SparkSession, path: str, ledger_path: str, ids_after: int = 0) -> DataFrame:
+    """As ``read_lines``, but a line has the same ``line_id`` whenever it is read, and no other line ever gets that.
+
+    A ledger keeps the ids of every file, which is known by its place and its content. New and changed files are
+    numbered on from the highest id in there, or from ``ids_after`` if that is higher.
+    """
+    file_system, location = locate(spark, path)
+    folder = file_system.makeQualified(location if file_system.isDirectory(location) else location.getParent())
+    lines = read_lines(spark, path).withColumn("address", F.concat(F.lit(f"{folder.toString()}/"), "file_name"))
+    if exists(spark, ledger_path):
+        ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(ledger_path)
+        (ids_after,) = ledger.selectExpr(f"greatest(max(last_line_id), {ids_after}L)").first()
+    entry = {
+        "content": "bit_xor(xxhash64(line_no, line_text))",
+        "first_line_id": f"min(line_id) + {ids_after}L",
+        "last_line_id": f"max(line_id) + {ids_after}L",
+    }
+    files = materialize(summarise(lines, ["address", "file_name"], entry))
+    entries = append_new(files, ledger_path, _FILE).join(files, _FILE, "left_semi")
+    known = attach(lines, entries.select("file_name", "first_line_id"), ["file_name"])
+    return known.selectExpr("file_name", "line_text", "first_line_id + line_no - 1 AS line_id", "line_no")
