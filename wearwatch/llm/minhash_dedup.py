@@ -5,7 +5,8 @@ Two signatures that differ in fewer than ``chunks * (chunk_errors + 1)`` places
 indexed once for every choice of places to leave out, a *probe*, and every such pair shares the bucket of some probe.
 
 Buckets are never expanded into all their pairs. Each member is first compared with one pivot of its bucket, which
-connects a family of near copies in linear time. After that, only members of different components have to meet.
+connects a family of near copies in linear time. After that, only members of different components have to meet. They
+do so in tiles of bounded size, which emit no pairs, only enough links to connect what they found similar.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wearwatch.llm.batches import per_text, whole_text, with_fields
+from wearwatch.llm.batches import bounds_of, per_text, whole_text, with_fields
 from wearwatch.llm.components import DisjointSets, add_links, connected_components, relabel
 from wearwatch.llm.literals import literal_records
 from wearwatch.llm.tiles import into_tiles
@@ -29,7 +30,7 @@ from wearwatch.sources.scratch import materialize
 # A block holds about this many shingles, and a text counts for at least so many of them.
 _BLOCK_SHINGLES, _TEXT_SHINGLES = 250_000, 1000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_CANDIDATES = "node bigint, component bigint, partners array<bigint>"
+_MEMBER = ("on_left", "component", "n_shingles", "signature")
 
 
 @dataclass(frozen=True)
@@ -144,15 +145,15 @@ def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFram
 
     def confirmed_links(entries: DataFrame) -> DataFrame:
         load = F.greatest("n_shingles", F.lit(_TEXT_SHINGLES)) / _BLOCK_SHINGLES
-        member = F.struct("on_left", "node", "component", "n_shingles", "signature")
         tiled = into_tiles(materialize(entries), ["probe", "bucket"], F.least(load, F.lit(1)))
-        tiles = tiled.groupBy("tile").agg(F.collect_list(member).alias("members"))
-        schema = f"tile {tiles.schema['tile'].dataType.simpleString()}, {_CANDIDATES}"
+        tiles = tiled.groupBy("tile").agg(F.collect_list(F.struct("node", *_MEMBER)).alias("members"))
+        schema = tiles.select("tile", F.inline("members")).schema
         candidates = materialize(tiles.mapInArrow(partial(_candidates, minhash=minhash), schema))
         with_texts = salted_join(candidates, texts, ["node"]).groupBy("tile")
         return with_texts.applyInArrow(lambda tile: _confirm(tile, minhash), "a bigint, b bigint")
 
-    stars = members.selectExpr("-1 AS probe", "pivot AS bucket", "node", "node = pivot AS active").distinct()
+    # All that share some bucket with one pivot form a single bucket, in which only the pivot is active.
+    stars = members.selectExpr("0 AS probe", "pivot AS bucket", "node", "node = pivot AS active").distinct()
     signatures = suspects.select("node", "component", "n_shingles", "signature")
     around_pivots = connected_components(confirmed_links(stars.join(signatures, "node")))
     signatures = materialize(relabel(signatures, "component", around_pivots))
@@ -182,54 +183,55 @@ def _unsettled(members: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
-    """The members that are in a candidate pair of their tile. Each pair is listed as a partner of its left member."""
+    """The members that are in a close pair of their tile. Only they need their texts."""
     for batch in batches:
-        on_left, node, component, sizes, signatures = (
-            field.to_numpy(zero_copy_only=False) for field in batch["members"].flatten().flatten()
-        )
-        values = np.frombuffer(b"".join(signatures), f"<u{minhash.bits // 8}").reshape(len(node), -1)
-        bounds = batch["members"].offsets.to_numpy() - batch["members"].offsets[0].as_py()
-        partners: dict[int, np.ndarray] = {}
+        members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
+        fields, is_needed = _member_arrays(members, minhash), np.zeros(len(members), bool)
+        bounds = bounds_of(batch["members"].value_lengths().to_numpy())
         for tile, first, end in zip(batch["tile"].to_pylist(), bounds, bounds[1:]):
-            places = np.arange(first, end)
-            left = places[on_left[places]]
-            right = left if tile["left"] == tile["right"] else places[~on_left[places]]
-            small, large = np.minimum.outer(sizes[left], sizes[right]), np.maximum.outer(sizes[left], sizes[right])
-            wanted = (component[left, None] != component[right]) & (100 * small >= minhash.percent * large)
-            rows, columns = np.nonzero(np.triu(wanted) if right is left else wanted)
-            close = _is_candidate(values[left[rows]] != values[right[columns]], tile["probe"], minhash)
-            ones, others = left[rows[close]], right[columns[close]]
-            if len(ones):
-                owners, firsts = np.unique(ones, return_index=True)
-                partners |= dict.fromkeys(others.tolist(), node[:0])
-                partners |= zip(owners.tolist(), np.split(node[others], firsts[1:]))
-        involved = np.array(list(partners), np.int64)
-        tiles = batch["tile"].take(np.searchsorted(bounds, involved, "right") - 1)
-        columns = [tiles, node[involved], component[involved], pa.array(partners.values(), pa.list_(pa.int64()))]
-        yield pa.record_batch(columns, ["tile", "node", "component", "partners"])
-
-
-def _is_candidate(differences: np.ndarray, probe: int, minhash: MinHash) -> np.ndarray:
-    """Whether pairs are close enough. Of the many buckets that a pair shares, that of its first probe handles it."""
-    close = differences.sum(axis=1) <= minhash.max_distance
-    if probe >= 0 and close.any():
-        close[close] = differences[close][:, minhash.probes[:probe]].any(axis=2).all(axis=1)
-    return close
+            for places in _close_pairs(tile, *(field[first:end] for field in fields), minhash):
+                is_needed[first + places] = True
+        tiles = batch["tile"].take(np.repeat(np.arange(len(batch)), np.diff(bounds)))
+        yield members.add_column(0, "tile", tiles).filter(is_needed)
 
 
-def _confirm(tile: pa.Table, minhash: MinHash) -> pa.Table:
+def _confirm(members: pa.Table, minhash: MinHash) -> pa.Table:
     """Just enough links to connect a tile's similar texts. Pairs that are connected already aren't compared."""
-    nodes, components, partners = (tile[name].to_pylist() for name in ("node", "component", "partners"))
     numbers: dict[tuple[bytes, ...], int] = {}
-    shingles = {
-        node: {numbers.setdefault(shingle, len(numbers)) for shingle in minhash.shingles(text)}
-        for node, text in zip(nodes, tile["text"].cast(pa.binary()).to_pylist())
-    }
-    component, connected = dict(zip(nodes, components)), DisjointSets()
-    for one, others in zip(nodes, partners):
-        for other in others:
-            if connected.find(component[one]) != connected.find(component[other]):
-                shared = len(shingles[one] & shingles[other])
-                if 100 * shared >= minhash.percent * (len(shingles[one]) + len(shingles[other]) - shared):
-                    connected.unite(component[one], component[other])
+    shingles = [
+        {numbers.setdefault(shingle, len(numbers)) for shingle in minhash.shingles(text)}
+        for text in members["text"].cast(pa.binary()).to_pylist()
+    ]
+    ones, others = _close_pairs(members["tile"][0].as_py(), *_member_arrays(members, minhash), minhash)
+    component, connected = members["component"].to_pylist(), DisjointSets()
+    for one, other in zip(ones.tolist(), others.tolist()):
+        if connected.find(component[one]) != connected.find(component[other]):
+            shared = len(shingles[one] & shingles[other])
+            if 100 * shared >= minhash.percent * (len(shingles[one]) + len(shingles[other]) - shared):
+                connected.unite(component[one], component[other])
     return pa.Table.from_batches([connected.links()])
+
+
+def _member_arrays(members: pa.Table | pa.RecordBatch, minhash: MinHash) -> list[np.ndarray]:
+    *fields, signatures = (members[name].to_numpy(zero_copy_only=False) for name in _MEMBER)
+    values = np.frombuffer(b"".join(signatures), f"<u{minhash.bits // 8}")
+    return [*fields, values.reshape(-1, minhash.chunks * minhash.chunk_size)]
+
+
+def _close_pairs(
+    tile: dict, on_left: np.ndarray, component: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, minhash: MinHash
+) -> tuple[np.ndarray, np.ndarray]:
+    """A tile's pairs from different components whose sizes allow a link and whose signatures are close enough.
+
+    Of the many buckets that a pair shares, only that of its first matching probe handles it.
+    """
+    left = np.flatnonzero(on_left)
+    right = left if tile["left"] == tile["right"] else np.flatnonzero(~on_left)
+    small, large = np.minimum.outer(sizes[left], sizes[right]), np.maximum.outer(sizes[left], sizes[right])
+    wanted = (component[left, None] != component[right]) & (100 * small >= minhash.percent * large)
+    rows, columns = np.nonzero(np.triu(wanted) if right is left else wanted)
+    differences = signatures[left[rows]] != signatures[right[columns]]
+    close = differences.sum(axis=1) <= minhash.max_distance
+    if tile["probe"] > 0 and close.any():
+        close[close] = differences[close][:, minhash.probes[: tile["probe"]]].any(axis=2).all(axis=1)
+    return left[rows[close]], right[columns[close]]
