@@ -23,7 +23,7 @@ _NO_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 class UnsupportedModelError(ValueError):
-    """The sentencepiece library encodes a word differently, as with a unigram model or user-defined symbols."""
+    """The model has no byte fallback, or its library encodes a word otherwise than merging does."""
 
 
 def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", decode: bool = False) -> DataFrame:
@@ -59,6 +59,8 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self._vocabulary = vocabulary = PieceVocabulary(model)
+        if not vocabulary.has_bytes:
+            raise UnsupportedModelError("the model can't spell unknown characters in bytes")
         places = {score: place for place, score in enumerate(sorted(set(vocabulary.scores.values()), reverse=True))}
         self._ranks = {piece: places[score] for piece, score in vocabulary.scores.items()}
         self._checker = SentencePieceProcessor(model_proto=model + _NO_NORMALISER)
@@ -81,7 +83,7 @@ class PieceCodec:
         return encoded
 
     def _ids(self, symbols: list[str]) -> list[int]:
-        """A character that is no piece is spelled in bytes, all of which are the unknown id in a model without them."""
+        """A character that is no piece is spelled in bytes."""
         known, byte_ids = self._vocabulary.ids, self._vocabulary.byte_ids
         ids = []
         for symbol in symbols:
