@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,18 +14,20 @@ from wearwatch.session import build_session
 from wearwatch.sources.scratch import scratch_scope
 from wearwatch.sources.tables import replace_table
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {
     name: getattr(module, name)
     for module in (ingest, quality, anomalies, features, refresh, training, release, scoring, streams)
     for name in module.__all__
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, show the first rows of its result, and save all of them if there is an output folder."""
-    parser = _parser()
+    parser = _parser(jobs)
     given = parser.parse_args(arguments)
-    job = JOBS[given.job]
+    job = jobs[given.job]
     try:
         options = job_options(job, given.set)
     except (AttributeError, KeyError, TypeError, ValueError) as error:
@@ -41,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def job_options(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
+def job_options(job: Job, settings: Sequence[str]) -> dict[str, object]:
     """The job's optional arguments after settings such as ``count=5`` or ``detector.test.alpha=0.01``."""
     parameters = inspect.signature(job).parameters.values()
     options = {each.name: each.default for each in parameters if each.default is not each.empty}
@@ -66,10 +68,10 @@ def _parse_value(text: str) -> object:
     return tuple(value) if isinstance(value, list) else value
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("wearwatch", description="Predictive maintenance on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("wearwatch", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         defaults = [f"{key}={value}" for key, value in job_options(job, []).items() if key != "output_dir"]
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
