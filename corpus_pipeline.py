@@ -11,7 +11,6 @@ from wearwatch.llm.language_id import language_of
 from wearwatch.llm.minhash_dedup import drop_near_duplicates
 from wearwatch.llm.toxicity import THRESHOLD, toxicity_of
 from wearwatch.sources.scratch import materialize
-from wearwatch.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    docs = jobs.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

@@ -19,6 +19,7 @@ from wearwatch.llm.token_counts import count_tokens
 from wearwatch.llm.toxicity import score_toxicity, train_lexicon
 from wearwatch.llm.vocabulary import tokenizer_file
 from wearwatch.operators.joins import attach
+from wearwatch.sources.folders import size_of
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import table_path
 
@@ -38,6 +39,9 @@ __all__ = [
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
+# The usual size in bytes of the part of a Parquet file that only one task can read.
+_ROW_GROUP = 2**27
+
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors of each label that have a cosine of 0.98 or more, and keep one of each group."""
@@ -74,7 +78,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with dictionaries learned from three quarters of them."""
-    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
     identified = identify_languages(docs, learn_languages(docs)).withColumn("held_out", _held_out_of_languages())
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
@@ -108,6 +112,13 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("doc_id", *base, "kept", "longest_repeat", "covered_fraction")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``documents``. A small one in a few files is dealt out, since a scan would leave most cores idle."""
+    docs, cores = _read(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = len(docs.inputFiles()) < cores and size_of(spark, table_path(data_dir, "documents")) < cores * _ROW_GROUP
+    return docs.repartition(cores) if is_small else docs
+
+
 def learn_toxicity(docs: DataFrame, data_dir: str) -> Lexicon:
     """A lexicon from those of the documents that are labelled in the folder and not held out."""
     labels = _read(docs.sparkSession, data_dir, "labels").where(~_held_out_of_toxicity())
@@ -134,7 +145,7 @@ def _held_out_of_languages() -> Column:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
