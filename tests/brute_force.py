@@ -3,16 +3,17 @@
 import json
 import math
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from wearwatch.schema import SENSORS
+from wearwatch.schema import FEATURES, SENSORS
 
 
 def read(data_dir: str, name: str) -> pa.Table:
@@ -188,6 +189,32 @@ def served(requests: Sequence[dict], intercept: float, weights: Sequence[float],
         yield *key, "scored", *flags, 1 / (1 + math.exp(-margin)), int(margin > 0)
 
 
+def live_predictions(
+    telemetry: Sequence[dict], events: Sequence[tuple], ages: dict[int, int | None], model: tuple
+) -> Iterator[tuple]:
+    """Status, error flags and verdict at every third accepted reading. Events are kind, machine, time and code."""
+    counts, (version, intercept, weights) = Counter(events), model
+    for machine_id, history in accepted_histories(telemetry).items():
+        raised = {}
+        for end in range(3, len(history) + 1, 3):
+            now, features = history[end - 1]["ts"], {"age": ages.get(machine_id)}
+            for sensor, size in product(SENSORS, (3, 12)):
+                values = [row[sensor] for row in history[max(end - size, 0) : end] if is_number(row[sensor])]
+                for name, measure in (("ma", statistics.fmean), ("sd", statistics.stdev)):
+                    features[f"{sensor}_{name}_{size}"] = measure(values) if len(values) == size else None
+            for kind, code in product("emf", range(1, 5)):
+                name, recent = f"{kind}_{code}", history[max(end - 6, 0) : end]
+                features[name] = 1 if end == 3 else max(counts[kind, machine_id, row["ts"], code] for row in recent)
+                raised[name] = now if features[name] == 1 else raised[name]
+                features[f"d{name}"] = (now - raised[name]) // timedelta(hours=1)
+            flags = [features[f"e_{code}"] for code in range(1, 5)]
+            if end < 336 or None in features.values():
+                yield machine_id, now, "warmup" if end < 336 else "incomplete", *flags, None, None, None
+            else:
+                margin = intercept + sum(weight * features[name] for weight, name in zip(weights, FEATURES))
+                yield machine_id, now, "scored", *flags, version, 1 / (1 + math.exp(-margin)), int(margin > 0)
+
+
 def auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The share of pairs of a positive and a negative that are in the right order, ties counting half."""
     labels, scores = np.asarray(labels), np.asarray(scores)

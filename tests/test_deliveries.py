@@ -5,6 +5,7 @@ import os
 from datetime import datetime
 
 import numpy as np
+import pytest
 
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, frame, hour, records, run_sql, write_fleet
@@ -134,6 +135,59 @@ def test_staged_deliveries_are_each_appended_once(spark, tmp_path):
         assert records(events, "kind", "code") == [("f", 2)] * day
 
 
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [
+        (ingest.append_event_files, "events"),
+        (refresh.refresh_anomaly_store, "loaded_lines"),
+        (refresh.refresh_training_table, "loaded_lines"),
+    ],
+)
+def test_no_line_is_lost_within_one_second_or_doubled_when_its_folder_grows(spark, tmp_path, job, log):
+    data_dir = write_fleet(tmp_path / "fleet")
+    for machine_id, (folder, landed) in enumerate([("north", 1000), ("south", 1000), ("north", 2000)]):
+        file = tmp_path / f"{folder}/failures_{machine_id}.csv"
+        write_text(file, "header", f"{TIME},{machine_id},comp2")
+        os.utime(file, (landed, landed))
+        ingest.stage_delivery(spark, str(file.parent), data_dir)
+        job(spark, data_dir, str(tmp_path / "out"))
+    assert records(spark.read.parquet(str(tmp_path / "out" / log)), "machine_id") == [(0,), (1,), (2,)]
+
+
+def test_a_name_that_fits_two_feeds_is_refused_unless_patterns_decide(spark, tmp_path):
+    write_text(tmp_path / "failures/from_maintenance_team.csv", "header", f"{TIME},1,comp2")
+    write_text(tmp_path / "telemetry/machines_1-50.csv", "header", f"{TIME},1,1,2,3,4")
+
+    def outcomes(**options):
+        return records(ingest.load_fleet_files(spark, str(tmp_path), **options).where("line_no = 2"), "feed", "status")
+
+    assert outcomes() == [("failures", "loaded"), ("telemetry or machines", "bad_feed")]
+    by_folder = {"failures": "^failures/", "telemetry": "^telemetry/"}
+    assert outcomes(feed_patterns=by_folder) == [("failures", "loaded"), ("telemetry", "loaded")]
+
+
+def test_a_delivery_logs_only_new_and_changed_predictions_and_only_once(spark, tmp_path):
+    telemetry = [
+        (100 * machine_id + step, hour(step), machine_id, 30.0 * ((machine_id, step) == (2, 14)), 0.0, 0.0, 0.0)
+        for machine_id in (1, 2, 3, 4)
+        for step in range(15)
+    ]
+    lines = [f"{hour(14)},1,30,0,0,0", f"{hour(14)},2,0,0,0,0", f"{hour(12.5)},3,0,0,0,0"]
+    data_dir = write_fleet(
+        tmp_path / "in",
+        telemetry=telemetry,
+        machines=[(machine_id, "m", 1) for machine_id in (1, 2, 3, 4)],
+        delivery_lines=delivery(0, "telemetry", *lines),
+        model_registry=[(1, hour(0), None, -1.0, [1.0] + [0.0] * 36)],
+    )
+    changes = [(1, hour(14), "raised"), (2, hour(14), "cleared"), (3, hour(13), "added"), (3, hour(14), "removed")]
+    for expected in (changes, []):
+        report = refresh.score_delivery(spark, data_dir, str(tmp_path))
+        assert records(report.where("change != 'same'"), "machine_id", "ts", "change") == expected
+        log = records(spark.read.parquet(str(tmp_path / "prediction_log")), "run", "machine_id", "ts", "prediction")
+        assert log[20:] == [(1, 1, hour(14), 1), (1, 2, hour(14), 0), (1, 3, hour(13), 0)]
+
+
 def test_appending_a_delivery_again_adds_nothing(spark, fleet_dir, tmp_path):
     ingest.append_event_files(spark, fleet_dir, str(tmp_path))
     again = ingest.append_event_files(spark, fleet_dir, str(tmp_path))

@@ -6,8 +6,8 @@ import random
 import pytest
 
 from tests import brute_force
-from tests.support import frame, hour, records, write_fleet
-from wearwatch.ml.linear import NoModelError
+from tests.support import add_file, frame, hour, records, write_fleet
+from wearwatch.ml.registry import NoModelError
 from wearwatch.ml.requests import with_vectors
 from wearwatch.plans import scoring
 
@@ -71,11 +71,29 @@ def test_answering_again_replies_once_and_logs_once(spark, fleet_dir, tmp_path):
 
 def test_scoring_the_fleet_again_logs_nothing_twice(spark, fleet_dir, tmp_path):
     for _ in range(2):
-        predictions = scoring.batch_predict(spark, fleet_dir, str(tmp_path))
-    assert records(spark.read.parquet(str(tmp_path / "fleet_predictions"))) == records(predictions)
+        expected = records(scoring.batch_predict(spark, fleet_dir, str(tmp_path)))
+    assert records(spark.read.parquet(str(tmp_path / "fleet_predictions"))) == [(*row, 0) for row in expected]
 
 
 def test_scoring_stops_without_a_usable_model(spark, tmp_path):
     data_dir = write_fleet(tmp_path, model_registry=[(1, hour(0), None, 0.0, [1.0] * 36 + [None])])
     with pytest.raises(NoModelError):
         scoring.batch_predict(spark, data_dir)
+
+
+def test_an_alarm_from_a_corrected_reading_is_logged_beside_the_earlier_entry(spark, tmp_path):
+    telemetry = [(step, hour(step), 1, 0.0, 0.0, 0.0, 0.0) for step in range(15)]
+    on_short_mean = [(1, hour(0), None, -1.0, [1.0] + [0.0] * 36)]
+    data_dir = write_fleet(tmp_path / "in", telemetry=telemetry, machines=[(1, "m", 1)], model_registry=on_short_mean)
+
+    def log_after_a_run():
+        scoring.batch_predict(spark, data_dir, str(tmp_path))
+        return records(spark.read.parquet(str(tmp_path / "fleet_predictions")), "run", "ts", "prediction")
+
+    first = [(0, hour(step), 0) for step in (2, 5, 8, 11, 14)]
+    assert log_after_a_run() == first
+    add_file(data_dir, "telemetry", [(99, hour(14), 1, 30.0, 0.0, 0.0, 0.0)])
+    assert log_after_a_run() == [*first, (1, hour(14), 1)]
+    # As if that run had stopped just before its end.
+    (tmp_path / "fleet_predictions/run=1/_SUCCESS").unlink()
+    assert log_after_a_run() == log_after_a_run() == [*first, (1, hour(14), 1)]

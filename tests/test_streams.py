@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from tests.small_fleet import INTERCEPT, WEIGHTS, small_fleet_tables
+from tests.small_fleet import INTERCEPT, WEIGHTS, body, small_fleet_tables
 from tests.support import add_file, assert_same_rows, hour, records, run_all, run_sql, write_fleet
-from wearwatch.plans import streams, streams_sql
+from wearwatch.plans import ingest_sql, streams, streams_sql
 from wearwatch.sources.history import read_history
+from wearwatch.sources.tables import MAX_BATCH_BYTES
 
 TABLE_STREAMS = [name for name in streams.__all__ if name != "stream_ingest_files"]
 
@@ -30,7 +31,10 @@ def run_in_batches(spark, job, folder):
         "score_requests": [requests[:66], requests[60:386], requests[380:]],
         "failures": [tables["failures"][:2], [], tables["failures"]],
     }
-    data_dir, output_dir = write_fleet(folder / "in", model_registry=tables["model_registry"]), str(folder / "out")
+    if job is streams.stream_fleet_predictions:
+        arrivals["failures"] = [tables["failures"], [], []]
+    known = {name: tables[name] for name in ("model_registry", "machines", "maintenance")}
+    data_dir, output_dir = write_fleet(folder / "in", **known), str(folder / "out")
     for batch_no in range(3):
         for name, parts in arrivals.items():
             add_file(data_dir, name, parts[batch_no])
@@ -116,6 +120,46 @@ def test_scoring_answers_logs_and_remembers_each_request_once(spark, results, fl
     assert (history.count(), history.where("volt_an").count()) == (350, scored.e_1.sum())
 
 
+def test_live_predictions_equal_those_worked_out_reading_by_reading(spark, results, fleet_dir, telemetry, folder):
+    flags = {row[:2]: row[2:] for row in records(results["stream_anomalies"].result())}
+    events = records(run_sql(ingest_sql.EVENT_CODES, fleet_dir), "kind", "machine_id", "ts", "code")
+    events = [event for event in events if event[0] != "e"]
+    events += [("e", *key, code) for key, found in flags.items() for code, flag in enumerate(found, 1) if flag]
+    ages = {row["machine_id"]: row["age"] for row in brute_force.table_rows(fleet_dir, "machines")}
+    predicted = results["stream_fleet_predictions"].result()
+    expected = list(brute_force.live_predictions(telemetry, events, ages, (5, INTERCEPT, WEIGHTS)))
+    assert_same_rows(predicted, like(predicted, expected))
+    assert {row[2] for row in expected} == {"warmup", "incomplete", "scored"}
+    logged = spark.read.parquet(str(folder / "stream_fleet_predictions/out/prediction_log"))
+    assert records(logged, "machine_id", "ts") == sorted(row[:2] for row in expected if row[2] == "scored")
+
+
+def test_a_request_with_a_lower_id_than_earlier_ones_is_answered_and_a_redelivery_is_not(spark, tmp_path):
+    data_dir = write_fleet(tmp_path / "in", model_registry=small_fleet_tables()["model_registry"])
+    calls = {number: (number, number // 10 % 2, hour(number), body([1.0] * 37)) for number in (10, 20, 30, 40)}
+    for batch_no, numbers in enumerate([(10, 30), (20, 30, 40), (10, 20)]):
+        add_file(data_dir, "score_requests", map(calls.get, numbers))
+        answers = streams.stream_scoring(spark, data_dir, str(tmp_path))
+        if batch_no == 1:
+            forget_commit(tmp_path, batch_no)
+    assert records(answers, "request_id", "status") == [(number, "warmup") for number in calls]
+    assert records(spark.read.json(str(tmp_path / "replies")), "request_id") == [(number,) for number in calls]
+    redelivered = spark.read.parquet(str(tmp_path / "quarantine/redelivered"))
+    assert records(redelivered, "batch", "seq") == [(1, 30), (2, 10), (2, 20)]
+
+
+def test_a_batch_limit_defers_files_and_history_files_do_not_grow_with_the_fleet(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(MAX_BATCH_BYTES, 1)
+    for first in (5000, 0):
+        rows = [(first + number, hour(0), first + number, 1.0, 2.0, 3.0, 4.0) for number in range(1000)]
+        add_file(tmp_path / "in", "telemetry", rows)
+    arrivals = streams.stream_history(session, str(tmp_path / "in"), str(tmp_path))
+    assert records(arrivals.groupBy("status").count()) == [("warmup", 2000)]
+    assert [len(list(batch.glob("*/*.csv"))) for batch in (tmp_path / "history").glob("batch=*")] == [64, 64]
+    assert records(read_history(spark, str(tmp_path / "history"), 70), "machine_id") == [(70,)]
+
+
 def test_landed_files_are_loaded_once_and_the_latest_line_wins(spark, tmp_path):
     landing, output_dir = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()

@@ -1,6 +1,7 @@
 """Models learn the small fleet's planted drift, and are judged on rows that they never saw."""
 
 import json
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -9,16 +10,18 @@ import pytest
 
 from tests import brute_force
 from tests.support import records, run_all, run_sql
-from wearwatch.ml.candidates import RELEASE_CANDIDATES
-from wearwatch.ml.linear import production_model
-from wearwatch.ml.matrix import to_matrix, to_vectors
+from wearwatch.ml.candidates import NEURAL_NETWORK, RELEASE_CANDIDATES, WIDE_CANDIDATES
+from wearwatch.ml.folds import deal_folds
+from wearwatch.ml.linear import usable_models
+from wearwatch.ml.matrix import examples_by_label, to_matrix, to_vectors
 from wearwatch.ml.metrics import binary_metrics
 from wearwatch.ml.scaling import feature_moments, scaler
-from wearwatch.ml.search import Trial, best_trial, cross_validate, deal_folds, score_held_out
+from wearwatch.ml.search import Trial, best_trial, cross_validate, score_held_out
 from wearwatch.plans import scoring, training, training_sql
 from wearwatch.plans.features_sql import FAILURE_LABELS_UNSAMPLED
 from wearwatch.schema import FEATURES, LABELS, TABLES
 from wearwatch.sources.model_store import ModelStore, UnknownModelError
+from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import small_table
 
 WRITING_JOBS = [
@@ -60,6 +63,7 @@ def test_the_winner_predicts_the_test_period_and_is_published(spark, results, ma
     assert len(scored) == len(matrix["test"])
     assert brute_force.auc(scored.y_1, scored.probability) > 0.9
     assert (scored.prediction == (scored.probability > 0.5)).all()
+    assert scored.prediction[scored.y_1 == 1].mean() > 0.5
     run = json.loads((output / "train_failure_model/run.json").read_text())
     assert run["auc"] == max(trial["auc"] for trial in run["trials"])
     store = ModelStore(spark, str(output / "train_failure_model/models"))
@@ -99,7 +103,7 @@ def test_the_logistic_fit_converges_and_loads_as_a_registry(spark, results, matr
     loss = brute_force.log_loss(labels, features @ weights + intercept)
     assert loss < brute_force.lowest_log_loss(features, labels) + 0.002
     registry = spark.read.schema(TABLES["model_registry"]).parquet(str(output / "fit_logistic_model/logistic_model"))
-    assert production_model(registry).weights == tuple(weights)
+    assert usable_models(registry).first().weights == weights
 
 
 def test_a_reloaded_model_scores_the_same_and_versions_stay(spark, results, output):
@@ -171,3 +175,27 @@ def test_the_first_of_equally_good_trials_wins():
     trials = [Trial(number, "any", auc) for number, auc in enumerate([None, 0.8, 0.9, 0.9], start=1)]
     assert best_trial(trials).candidate_no == 3
     assert best_trial(trials[:1]) is None
+
+
+@pytest.fixture(scope="module")
+def scaled_train(spark, fleet_dir):
+    train = materialize(training.feature_matrix(spark, fleet_dir).where("split = 'train'"))
+    return materialize(to_vectors(scaler(feature_moments(train)).transform(train)))
+
+
+def test_a_logistic_fit_stops_on_its_tolerance_and_is_the_same_for_repeated_data(scaled_train):
+    sizes = (scaled_train, scaled_train.selectExpr("*", "explode(sequence(1, 16))"))
+    once, repeated = (RELEASE_CANDIDATES[1].fit(*examples_by_label(rows, "y_1")) for rows in sizes)
+    *_, before, last = once.summary.objectiveHistory
+    assert once.summary.totalIterations < once.getMaxIter() and before - last < 1e-4 * last
+    np.testing.assert_allclose(once.coefficients.toArray(), repeated.coefficients.toArray(), atol=0.02)
+    assert not any(callable(value) for candidate in WIDE_CANDIDATES for value in candidate.settings.values())
+
+
+def test_the_network_stops_when_its_validation_loss_levels_off_and_no_sooner(scaled_train, caplog):
+    with caplog.at_level(logging.INFO, "wearwatch"):
+        NEURAL_NETWORK.fit(*examples_by_label(scaled_train, "y_1"))
+    (losses,) = [record.args[1] for record in caplog.records if record.name == "wearwatch"]
+    stops = [NEURAL_NETWORK.has_levelled_off(losses[:count]) for count in range(len(losses) + 1)]
+    assert stops == [False] * len(losses) + [True]
+    assert [NEURAL_NETWORK.has_levelled_off([0.5, 0.6, last]) for last in (0.49, 0.499)] == [False, True]

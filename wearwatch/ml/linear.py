@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.functions.columns import project, with_formulas
@@ -17,10 +17,6 @@ from wearwatch.sources.tables import small_table
 _VERDICT = {"probability": "1 / (1 + exp(-margin))", "prediction": "int(margin > 0)"}
 
 
-class NoModelError(LookupError):
-    """The registry holds no model that can score."""
-
-
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and one weight per feature."""
@@ -48,23 +44,14 @@ class LinearModel:
         return with_formulas(with_formulas(rows, {"margin": self.margin(inputs)}), _VERDICT)
 
 
-def usable_models(registry: DataFrame) -> DataFrame:
-    """The versions with a finite intercept and a finite weight for each feature."""
-    return registry.where(is_finite(F.col("intercept")) & is_finite_vector(F.col("weights"), len(FEATURES)))
-
-
-def find_production_model(registry: DataFrame) -> LinearModel | None:
-    """The usable model with the highest version, if there is one."""
-    row = usable_models(registry).orderBy(F.desc("model_version")).first()
-    return LinearModel(row.intercept, tuple(row.weights), row.model_version) if row else None
+def has_weights() -> Column:
+    """Whether a version has a finite intercept and a finite weight for each feature."""
+    return is_finite(F.col("intercept")) & is_finite_vector(F.col("weights"), len(FEATURES))
 
 
-def production_model(registry: DataFrame) -> LinearModel:
-    """The usable model with the highest version."""
-    model = find_production_model(registry)
-    if model is None:
-        raise NoModelError(f"no version in the registry has a finite intercept and {len(FEATURES)} finite weights")
-    return model
+def usable_models(registry: DataFrame) -> DataFrame:
+    """The versions that can score by their weights."""
+    return registry.where(has_weights())
 
 
 def score_by_version(rows: DataFrame, models: DataFrame) -> DataFrame:

@@ -47,11 +47,10 @@ def gate_decisions(runs: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def new_versions(runs: DataFrame, registry: DataFrame) -> DataFrame:
-    """Registry rows for the pending winners that each beat the champion before them.
+    """Version, time and run of the pending winners that each beat the champion before them.
 
     Taking them one by one would register exactly those that set a record for accuracy, so a running maximum decides.
-    A version is dated to the end of its run, which keeps the result the same whenever the job is run. The log of runs
-    holds no weights, so these versions name their run but are not usable for scoring.
+    A version is dated to the end of its run, which keeps the result the same whenever the job is run.
     """
     champion = with_logged_accuracy(registry, runs).orderBy(F.desc("created_at"), F.desc("model_version")).first()
     pending = best_runs(runs).where("accuracy IS NOT NULL").join(registry, "run_id", "left_anti")
@@ -63,14 +62,7 @@ def new_versions(runs: DataFrame, registry: DataFrame) -> DataFrame:
     layout, order = _layout(runs, registry), ["finished_at", "run_id"]
     compared = layout.scan(pending, [], order, {"record": running_max("accuracy", Reach.BEFORE)})
     records = layout.numbered(compared.where("record IS NULL OR accuracy > record"), [], order)
-    columns = {
-        "model_version": f"{highest}L + {ROW_NO}",
-        "created_at": "finished_at",
-        "run_id": "run_id",
-        "intercept": "double('NaN')",
-        "weights": "CAST(array() AS ARRAY<DOUBLE>)",
-    }
-    return project(records, [], columns)
+    return project(records, ["run_id"], {"model_version": f"{highest}L + {ROW_NO}", "created_at": "finished_at"})
 
 
 def _layout(runs: DataFrame, registry: DataFrame) -> Layout:

@@ -1,14 +1,16 @@
-"""Scoring requests: decoding their bodies and answering them. Everything here also works on a stream."""
+"""Scoring requests: decoding their bodies and answering them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import project, with_formulas
+from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.functions.payloads import error_reply, request_vectors, result_reply
 from wearwatch.functions.times import format_stamp
 from wearwatch.ml.linear import LinearModel
 from wearwatch.ml.matrix import named_features
+from wearwatch.ml.registry import ServingModel
 from wearwatch.schema import FEATURES, READING_KEY
+from wearwatch.sources.scratch import materialize
 
 INVALID_BODY = f"the body must be a JSON object whose member data lists vectors of {len(FEATURES)} finite numbers"
 
@@ -28,8 +30,28 @@ def request_features(requests: DataFrame) -> DataFrame:
     return project(vectors, ["request_id"], {**head, "stamp": "stamp", **named_features("vector")})
 
 
-def predict_requests(requests: DataFrame, model: LinearModel) -> DataFrame:
-    """Replace ``body`` by ``predictions``, one per vector as sent; null if the request is invalid."""
+def score_vectors(decoded: DataFrame, model: ServingModel) -> DataFrame:
+    """From the result of ``with_vectors``, one row per valid vector with its ``vector_no`` and the model's verdict."""
+    each = decoded.selectExpr("request_id", *READING_KEY, "posexplode(vectors) AS (position, vector)")
+    scored = model.score(each, named_features("vector").values())
+    return scored.selectExpr("request_id", "position + 1 AS vector_no", *READING_KEY, "probability", "prediction")
+
+
+def gather_predictions(decoded: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each request with the ``predictions`` of its scored vectors in order; null if the request is invalid."""
+    in_order = {"predictions": "array_sort(collect_list(struct(vector_no, prediction))).prediction"}
+    invalid = decoded.where("vectors IS NULL").select("request_id", *READING_KEY)
+    return summarise(scored, invalid.columns, in_order).unionByName(invalid, allowMissingColumns=True)
+
+
+def predict_requests(requests: DataFrame, model: ServingModel) -> DataFrame:
+    """Replace the ``body`` of distinct requests by ``predictions``, one per vector as sent; null if it is invalid.
+
+    A logistic model does that within each row. Any other takes a shuffle to bring the predictions back together.
+    """
+    if not isinstance(model, LinearModel):
+        decoded = materialize(with_vectors(requests))
+        return gather_predictions(decoded, score_vectors(decoded, model))
     predictions = f"transform(vectors, vector -> int({model.margin(named_features('vector').values())} > 0))"
     return with_formulas(with_vectors(requests), {"predictions": predictions}).drop("vectors")
 

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearwatch.ml.registry import Registry
 from wearwatch.operators.events import code_events
-from wearwatch.schema import EVENT_LOGS, TABLES
+from wearwatch.schema import EVENT_LOGS
 from wearwatch.sources.delivery import bad_lines, parse_lines
-from wearwatch.sources.folders import exists, finished_at, read_json, write_json
+from wearwatch.sources.folders import finished_at, read_json, write_json
 from wearwatch.sources.scratch import materialize, new_folder
-from wearwatch.sources.tables import quarantine, read_table, small_table, table_path
+from wearwatch.sources.tables import quarantine, read_table
 
 log = logging.getLogger("wearwatch")
 
@@ -27,9 +28,7 @@ def read_events(spark: SparkSession, data_dir: str, kinds: Iterable[str] = tuple
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model registry; a fleet that has none yet has no models."""
-    if not exists(spark, table_path(data_dir, "model_registry")):
-        return small_table(spark, [], TABLES["model_registry"])
-    return read_table(spark, data_dir, "model_registry")
+    return Registry(spark, data_dir).versions()
 
 
 def receive_delivery(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

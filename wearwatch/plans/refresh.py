@@ -8,20 +8,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.functions.columns import with_formulas
+from wearwatch.ml.registry import Registry
 from wearwatch.operators.features import feature_rows
+from wearwatch.operators.joins import KeySet, attach
 from wearwatch.operators.readings import has_key
 from wearwatch.operators.series import latest_rows
 from wearwatch.plans.anomalies import detected_errors
 from wearwatch.plans.common import output_folder, read_events, receive_delivery
 from wearwatch.plans.features import training_rows
+from wearwatch.plans.scoring import predict_rows
 from wearwatch.schema import MACHINE, READING_KEY, TABLES, TRAINING_SCHEMA
 from wearwatch.session import in_parallel
 from wearwatch.sources.delivery import FEEDS, loaded, loaded_events
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.scratch import materialize
-from wearwatch.sources.tables import append_new, read_table
+from wearwatch.sources.tables import append_new, read_table, replace_table
 
-__all__ = ["refresh_anomaly_store", "refresh_training_table"]
+__all__ = ["refresh_anomaly_store", "refresh_training_table", "score_delivery"]
+
+_PREDICTIONS_SCHEMA = "machine_id bigint, ts timestamp_ntz, model_version bigint, probability double, prediction int"
+_CHANGE = (
+    "CASE WHEN old_prediction IS NULL THEN 'added' WHEN prediction IS NULL THEN 'removed' "
+    "WHEN prediction > old_prediction THEN 'raised' WHEN prediction < old_prediction THEN 'cleared' ELSE 'same' END"
+)
 
 
 def refresh_anomaly_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,8 +45,8 @@ def refresh_anomaly_store(spark: SparkSession, data_dir: str, output_dir: str |
     ]
     (lines, touched), _ = in_parallel(spark, preparations)
     anomalies = detected_errors(_merged_telemetry(telemetry, lines, touched))
-    store.upsert(anomalies, clear=touched)
-    marked = store.read().join(touched.withColumn("refreshed", F.lit(True)), "machine_id", "left")
+    store.upsert(anomalies, clear=touched.table)
+    marked = attach(store.read(), touched.table.withColumn("refreshed", F.lit(True)), MACHINE, "left")
     return marked.fillna({"refreshed": False}).select(*anomalies.columns, "refreshed")
 
 
@@ -46,7 +56,37 @@ def refresh_training_table(spark: SparkSession, data_dir: str, output_dir: str |
     A late reading shifts which rows are kept and a late failure changes old labels, so a touched machine's rows
     are replaced as a whole.
     """
+    store, _ = _refresh_training_store(spark, data_dir, output_folder(spark, output_dir))
+    return store.read()
+
+
+def score_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take in a delivery, score its machines again, log what changed, and show which alarms were raised or cleared.
+
+    The first run stores and logs the predictions from before the delivery. The result covers the whole fleet, and
+    says of each row whether this run ``added``, ``removed``, ``raised`` or ``cleared`` it, or left it the ``same``.
+    """
     output_dir = output_folder(spark, output_dir)
+    model = Registry(spark, data_dir).load()
+    features, touched = _refresh_training_store(spark, data_dir, output_dir)
+    stored = KeyedTable(spark, f"{output_dir}/predictions", _PREDICTIONS_SCHEMA, MACHINE)
+
+    def log(rows: DataFrame) -> DataFrame:
+        # Entries carry the number of the upsert that follows them, so a run that stops in between replaces its own.
+        return replace_table(rows, f"{output_dir}/prediction_log/run={stored.next_version()}")
+
+    stored.create(lambda: log(predict_rows(features.read(before_version=1), model)))
+    before, fresh = stored.read(), materialize(predict_rows(features.read(narrow=touched.select_from), model))
+    log(fresh.exceptAll(stored.read(narrow=touched.select_from)))
+    stored.upsert(fresh, clear=touched.table)
+    old = before.selectExpr(*READING_KEY, "probability AS old_probability", "prediction AS old_prediction")
+    unchanged = {"probability": "old_probability", "prediction": "old_prediction"}
+    untouched = with_formulas(touched.join_to(old, MACHINE, "left_anti"), unchanged)
+    compared = touched.select_from(old).join(fresh.drop("model_version"), list(READING_KEY), "full")
+    return with_formulas(compared.unionByName(untouched), {"change": _CHANGE})
+
+
+def _refresh_training_store(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[KeyedTable, KeySet]:
     store = KeyedTable(spark, f"{output_dir}/training_store", TRAINING_SCHEMA, MACHINE)
     preparations = [
         partial(_take_in, spark, data_dir, output_dir, *FEEDS),
@@ -57,20 +97,20 @@ def refresh_training_table(spark: SparkSession, data_dir: str, output_dir: str |
     events = read_events(spark, data_dir).unionByName(loaded_events(lines), allowMissingColumns=True)
     restated = latest_rows(loaded(lines, "machines"), MACHINE, "line_id").drop("line_id")
     machines = read_table(spark, data_dir, "machines").join(restated, "machine_id", "left_anti").unionByName(restated)
-    store.upsert(feature_rows(telemetry, events.join(touched, "machine_id", "left_semi"), machines), clear=touched)
-    return store.read()
+    store.upsert(feature_rows(telemetry, touched.select_from(events), machines), clear=touched.table)
+    return store, touched
 
 
-def _take_in(spark: SparkSession, data_dir: str, output_dir: str, *feeds: str) -> tuple[DataFrame, DataFrame]:
+def _take_in(spark: SparkSession, data_dir: str, output_dir: str, *feeds: str) -> tuple[DataFrame, KeySet]:
     """The loaded lines of all deliveries so far, and the machines that this one names in the given feeds."""
     delivered = receive_delivery(spark, data_dir, output_dir).where("status = 'loaded'").drop("line_text")
-    touched = materialize(delivered.where(F.col("feed").isin(*feeds)).select(*MACHINE).distinct())
+    touched = KeySet(delivered.where(F.col("feed").isin(*feeds)), "machine_id")
     return append_new(delivered, f"{output_dir}/loaded_lines", ["line_id"]), touched
 
 
-def _merged_telemetry(telemetry: DataFrame, lines: DataFrame, touched: DataFrame) -> DataFrame:
+def _merged_telemetry(telemetry: DataFrame, lines: DataFrame, touched: KeySet) -> DataFrame:
     """The touched machines' telemetry, with delivered readings in place of stored ones."""
-    resent = loaded(lines, "telemetry").withColumnRenamed("line_id", "seq").join(touched, "machine_id", "left_semi")
+    resent = touched.select_from(loaded(lines, "telemetry").withColumnRenamed("line_id", "seq"))
     delivered = materialize(latest_rows(resent, READING_KEY, "seq"))
-    stored = telemetry.where(has_key()).join(touched, "machine_id", "left_semi")
-    return stored.join(delivered, list(READING_KEY), "left_anti").unionByName(delivered)
+    stored = touched.select_from(telemetry.where(has_key()))
+    return attach(stored, delivered.select(*READING_KEY), READING_KEY, "left_anti").unionByName(delivered)

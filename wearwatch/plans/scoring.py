@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.functions.columns import project, with_formulas
-from wearwatch.ml.linear import production_model, score_as_of, score_with_all, usable_models
+from wearwatch.ml.linear import score_as_of, score_with_all, usable_models
 from wearwatch.ml.matrix import TimeSplit, complete_rows
 from wearwatch.ml.metrics import alarm_counts, class_report, estimate_auc
+from wearwatch.ml.registry import Registry, ServingModel
 from wearwatch.ml.requests import predict_requests, prediction_rows, replies, request_features
 from wearwatch.ml.scaling import feature_moments
 from wearwatch.operators.events import is_usable
@@ -18,8 +19,9 @@ from wearwatch.plans.features import training_rows
 from wearwatch.plans.training import LABEL, feature_matrix
 from wearwatch.schema import MACHINE, READING_KEY
 from wearwatch.session import in_parallel
+from wearwatch.sources.change_log import log_changes
 from wearwatch.sources.scratch import materialize
-from wearwatch.sources.tables import append_new, read_table, write_replies
+from wearwatch.sources.tables import read_table, write_replies
 
 __all__ = [
     "batch_predict",
@@ -36,11 +38,18 @@ __all__ = [
 _VERDICT = ("probability", "prediction")
 
 
-def batch_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every complete feature row with the production model, and log each prediction once."""
-    predictions = materialize(_fleet_scores(spark, data_dir).select(*READING_KEY, "model_version", *_VERDICT))
-    append_new(predictions, f"{output_folder(spark, output_dir)}/fleet_predictions", [*READING_KEY, "model_version"])
-    return predictions
+def batch_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: int | None = None
+) -> DataFrame:
+    """Score every complete feature row with the serving or a pinned version, and log new and changed predictions."""
+    predictions = predict_rows(training_rows(spark, data_dir), Registry(spark, data_dir).load(version))
+    return log_changes(predictions, output_folder(spark, output_dir), "fleet_predictions")
+
+
+def predict_rows(training: DataFrame, model: ServingModel) -> DataFrame:
+    """Key, model version and verdict of the rows of a training table that have all features."""
+    scored = with_formulas(model.score(complete_rows(training)), {"model_version": f"{model.version}L"})
+    return scored.select(*READING_KEY, "model_version", *_VERDICT)
 
 
 def fleet_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,28 +63,34 @@ def fleet_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the JSON scoring requests and expand them into time-stamped rows of named features."""
-    return request_features(_distinct_requests(spark, data_dir))
+    return request_features(distinct_requests(spark, data_dir))
+
+
+def answer_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, version: int | None = None
+) -> DataFrame:
+    """Score the stored requests with the serving or a pinned version, reply to each and log each prediction once."""
+    model = Registry(spark, data_dir).load(version)
+    predicted = materialize(predict_requests(distinct_requests(spark, data_dir), model))
+    return reply_and_log(predicted, model, output_folder(spark, output_dir))
 
 
-def answer_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score the stored requests in bulk, write a JSON reply for each and log each prediction once."""
-    output_dir = output_folder(spark, output_dir)
-    model = production_model(read_registry(spark, data_dir))
-    predicted = materialize(predict_requests(_distinct_requests(spark, data_dir), model))
+def reply_and_log(predicted: DataFrame, model: ServingModel, output_dir: str) -> DataFrame:
+    """Write and return a JSON reply per request, and log the predictions that the last run didn't make."""
     answers = replies(predicted)
     sent = with_formulas(answers, {"reply": "coalesce(result_json, error_json)"})
     logged = with_formulas(prediction_rows(predicted), {"model_version": f"{model.version}L"})
     writes = [
         partial(write_replies, sent, f"{output_dir}/replies"),
-        partial(append_new, logged, f"{output_dir}/request_predictions", ["request_id", "vector_no", "model_version"]),
+        partial(log_changes, logged, output_dir, "request_predictions"),
     ]
-    in_parallel(spark, writes)
+    in_parallel(predicted.sparkSession, writes)
     return answers
 
 
 def holdout_report(spark: SparkSession, data_dir: str, split: TimeSplit = TimeSplit()) -> DataFrame:
     """Give confusion counts, precision and recall of the production model on the test period."""
-    model = production_model(read_registry(spark, data_dir))
+    model = Registry(spark, data_dir).load()
     return class_report(model.score(feature_matrix(spark, data_dir, split).where("split = 'test'")), LABEL)
 
 
@@ -116,11 +131,9 @@ def request_feature_drift(spark: SparkSession, data_dir: str, split: TimeSplit =
 
 
 def _fleet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = production_model(read_registry(spark, data_dir))
-    scored = model.score(complete_rows(training_rows(spark, data_dir)))
-    return with_formulas(scored, {"model_version": f"{model.version}L"})
+    return Registry(spark, data_dir).load().score(complete_rows(training_rows(spark, data_dir)))
 
 
-def _distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request once; rows that share a ``request_id`` are identical redeliveries."""
     return read_table(spark, data_dir, "score_requests").distinct()

@@ -2,12 +2,19 @@
 
 from wearwatch.ml.requests import INVALID_BODY
 from wearwatch.plans.common_sql import FAILURES, MODELS, each, margin, scored_in_production, whole_hours, within_horizon
-from wearwatch.plans.training_sql import COMPLETE_ROWS, FEATURE_MATRIX
+from wearwatch.plans.features_sql import TRAINING_TABLE
+from wearwatch.plans.training_sql import COMPLETE_ROWS, FEATURE_MATRIX, complete_rows_of
 from wearwatch.schema import FEATURES
 
 _FEATURE_LIST = f"[{each('{0}::DOUBLE', FEATURES)}]"
 
-_FLEET_SCORES = scored_in_production(COMPLETE_ROWS, _FEATURE_LIST)
+
+def fleet_scores_of(training: str) -> str:
+    """The complete rows of a training table, scored by the production model."""
+    return scored_in_production(complete_rows_of(training), _FEATURE_LIST)
+
+
+_FLEET_SCORES = fleet_scores_of(TRAINING_TABLE)
 
 # Each request once, with its list of vectors, or null if it is invalid.
 REQUESTS = f"""

@@ -7,11 +7,11 @@ example ``"1 minute"``, a job keeps running instead.
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wearwatch.anomaly.sliding import SlidingTest
-from wearwatch.ml.linear import production_model
+from wearwatch.ml.registry import Registry
 from wearwatch.operators.smoothing import Smoother
-from wearwatch.plans.common import output_folder, read_registry
-from wearwatch.sources.tables import stream_table
-from wearwatch.streaming import files, monitoring, scoring, telemetry
+from wearwatch.plans.common import output_folder, read_events
+from wearwatch.sources.tables import read_table, stream_table
+from wearwatch.streaming import files, monitoring, predictions, scoring, telemetry
 from wearwatch.streaming.admission import read_machines
 
 __all__ = [
@@ -22,6 +22,7 @@ __all__ = [
     "stream_anomalies",
     "stream_ingest_files",
     "stream_scoring",
+    "stream_fleet_predictions",
     "stream_prediction_counts",
     "stream_prediction_outcomes",
 ]
@@ -101,21 +102,39 @@ def stream_scoring(
     output_dir: str | None = None,
     every: str | None = None,
     sliding: SlidingTest = SlidingTest(),
+    version: int | None = None,
 ) -> DataFrame:
     """Serve the production model: decode requests, keep histories, flag anomalies, predict, log and reply."""
     output_dir = output_folder(spark, output_dir)
-    model = production_model(read_registry(spark, data_dir))
+    model = Registry(spark, data_dir).load(version)
     requests = stream_table(spark, data_dir, "score_requests")
     scoring.start_scoring(requests, model, output_dir, every, sliding).awaitTermination()
     return scoring.RESULTS.read(spark, output_dir)
 
 
+def stream_fleet_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    sliding: SlidingTest = SlidingTest(),
+    version: int | None = None,
+) -> DataFrame:
+    """Predict failures live from raw telemetry: flag anomalies, build all features, score them and log that."""
+    output_dir = output_folder(spark, output_dir)
+    model = Registry(spark, data_dir).load(version)
+    readings = stream_table(spark, data_dir, "telemetry")
+    known = read_events(spark, data_dir, "mf"), read_table(spark, data_dir, "machines")
+    predictions.start_fleet_predictions(readings, *known, model, output_dir, every, sliding).awaitTermination()
+    return predictions.RESULTS.read(spark, output_dir)
+
+
 def stream_prediction_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Monitor scoring with daily counts of requests, invalid bodies, predictions and alarms per machine."""
     output_dir = output_folder(spark, output_dir)
-    model = production_model(read_registry(spark, data_dir))
+    model = Registry(spark, data_dir).load()
     requests = stream_table(spark, data_dir, "score_requests")
     monitoring.start_daily_counts(requests, model, output_dir, every).awaitTermination()
     return monitoring.daily_counts_table(spark, output_dir).read()
@@ -126,7 +145,7 @@ def stream_prediction_outcomes(
 ) -> DataFrame:
     """Match predictions with the failures that are reported later, to learn which warnings were right."""
     output_dir = output_folder(spark, output_dir)
-    model = production_model(read_registry(spark, data_dir))
+    model = Registry(spark, data_dir).load()
     requests, failures = (stream_table(spark, data_dir, name) for name in ("score_requests", "failures"))
     monitoring.start_outcomes(requests, failures, model, output_dir, every).awaitTermination()
     return monitoring.outcomes_table(spark, output_dir).read()

@@ -1,6 +1,5 @@
 """Jobs that learn failure models. Rows of the test period never influence a model."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -18,6 +17,7 @@ from wearwatch.ml.candidates import (
     Candidate,
 )
 from wearwatch.ml.components import fit_components, score_components
+from wearwatch.ml.folds import deal_folds
 from wearwatch.ml.linear import LinearModel
 from wearwatch.ml.matrix import (
     Examples,
@@ -29,13 +29,13 @@ from wearwatch.ml.matrix import (
     to_matrix,
     to_vectors,
 )
+from wearwatch.ml.registry import EXPERIMENT, Registry
 from wearwatch.ml.scaling import feature_moments, scaler
 from wearwatch.ml.search import (
     SEARCH_SECONDS,
     Trial,
     best_trial,
     cross_validate,
-    deal_folds,
     score_held_out,
     with_scores,
     without_scores,
@@ -60,7 +60,6 @@ __all__ = [
     "model_roundtrip",
 ]
 
-EXPERIMENT = "component_1_failure"
 LABEL = "y_1"
 
 _TRIALS_SCHEMA = (
@@ -71,10 +70,11 @@ _TRIALS_SCHEMA = (
 
 @dataclass(frozen=True)
 class Search:
-    """What came of a search. ``model`` and ``run`` are None if the train rows lack a class."""
+    """What came of a search, whose run ids are consecutive. ``model`` and ``run`` are None without both classes."""
 
     train: Examples
     trials: list[Trial]
+    first_run_id: int
     model: Model | None = None
     run: dict | None = None
 
@@ -126,21 +126,24 @@ def model_search(
 
 
 def search_and_publish(vectors: DataFrame, candidates: Sequence[Candidate], output_dir: str, seconds: float) -> Search:
-    """Cross-validate on the train rows, fit the winner to all of them, save it, and describe the run in ``run.json``.
+    """Cross-validate on the train rows, log the trials as runs, fit the winner to all train rows and save it.
 
-    The first candidate wins if none could be judged.
+    The first candidate wins if none could be judged. ``run.json`` describes the winner. The output folder then holds
+    all that ``promotion_gate`` and ``register_models`` need.
     """
-    spark = vectors.sparkSession
+    registry = Registry(vectors.sparkSession, output_dir)
     folds = deal_folds(_train(vectors).select(*MACHINE, "features", LABEL), LABEL)
-    train, trials = pool(folds), cross_validate(folds, candidates, seconds)
-    if not train.has_both_classes:
-        return Search(train, trials)
-    winner = best_trial(trials) or trials[0]
-    model = candidates[winner.candidate_no - 1].fit(train)
-    run = {"run_id": new_run_id(), "experiment_name": EXPERIMENT, **asdict(winner), "trials": list(map(asdict, trials))}
-    run["stored_version"] = _models(spark, output_dir).save(EXPERIMENT, PipelineModel([assembler(), model]), run)
-    write_json(spark, f"{output_dir}/run.json", run)
-    return Search(train, trials, model, run)
+    train, trials, first_run_id = pool(folds), cross_validate(folds, candidates, seconds), registry.new_run_id()
+    model = run = None
+    if train.has_both_classes:
+        winner = best_trial(trials) or trials[0]
+        model, run_id = candidates[winner.candidate_no - 1].fit(train), first_run_id + winner.candidate_no - 1
+        run = {"run_id": run_id, "stored_version": run_id, "experiment_name": EXPERIMENT, **asdict(winner)}
+        registry.save_run(run_id, model, run)
+        write_json(registry.spark, f"{output_dir}/run.json", run | {"trials": list(map(asdict, trials))})
+    # Logged last, so that no winner can be registered before its model is there.
+    registry.log_search(first_run_id, trials)
+    return Search(train, trials, first_run_id, model, run)
 
 
 def cross_validated_scores(spark: SparkSession, data_dir: str, split: TimeSplit = TimeSplit()) -> DataFrame:
@@ -157,7 +160,8 @@ def fit_logistic_model(
     terms = []
     if train.has_both_classes:
         model = LinearModel.from_fitted(CONVERGED_LOGISTIC.fit(train), version=1)
-        replace_table(model.registry_row(spark, new_run_id()), f"{output_folder(spark, output_dir)}/logistic_model")
+        registry = Registry(spark, output_folder(spark, output_dir))
+        replace_table(model.registry_row(spark, registry.new_run_id()), f"{registry.folder}/logistic_model")
         terms = [*zip(FEATURES, model.weights), ("intercept", model.intercept)]
     records = [(number, *term) for number, term in enumerate(terms)]
     return small_table(spark, records, "term_no int, term string, weight double")
@@ -199,13 +203,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return with_scores(fitted, scored).select("example_id", LABEL, "probability", "reloaded_probability")
 
 
-def new_run_id() -> int:
-    """A random id that fits the registry's ``run_id`` and is exact in any JSON reader."""
-    return uuid.uuid4().int % 2**53
-
-
 def _models(spark: SparkSession, output_dir: str) -> ModelStore:
-    return ModelStore(spark, f"{output_dir}/models")
+    return Registry(spark, output_dir).store
 
 
 def _train_vectors(spark: SparkSession, data_dir: str, split: TimeSplit) -> DataFrame:

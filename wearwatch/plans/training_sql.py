@@ -4,7 +4,13 @@ from wearwatch.plans.common_sql import each
 from wearwatch.plans.features_sql import TRAINING_TABLE
 from wearwatch.schema import FEATURES, LABELS
 
-COMPLETE_ROWS = f"SELECT * FROM ({TRAINING_TABLE}) WHERE {each('{0} IS NOT NULL', FEATURES, ' AND ')}"
+
+def complete_rows_of(training: str) -> str:
+    """The rows of a training table that have all features."""
+    return f"SELECT * FROM ({training}) WHERE {each('{0} IS NOT NULL', FEATURES, ' AND ')}"
+
+
+COMPLETE_ROWS = complete_rows_of(TRAINING_TABLE)
 
 FEATURE_MATRIX = f"""
 SELECT machine_id, ts,

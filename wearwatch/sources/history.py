@@ -1,4 +1,4 @@
-"""Machine histories as CSV, in a folder per machine."""
+"""Machine histories as CSV. A store has a folder per machine; a stream adds a file per shard and batch."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +37,20 @@ def save_history(readings: DataFrame, path: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").csv(path, header=True)
 
 
-def read_history(spark: SparkSession, path: str, machine_id: int | None = None) -> DataFrame:
-    """All histories, or one machine's without touching the others. An unseen machine has no rows.
+def append_history(readings: DataFrame, path: str, batch_no: int) -> None:
+    """Add a batch's readings, sorted by machine and time. The number of files follows its size, not the fleet's."""
+    rows = readings.select(*history_columns(readings)).withColumn("shard", F.pmod("machine_id", F.lit(_SHARDS)))
+    ordered = rows.hint("rebalance", "shard").sortWithinPartitions("shard", "machine_id", "ts")
+    ordered.write.partitionBy("shard").mode("overwrite").csv(f"{path}/batch={batch_no}", header=True)
 
-    ``path`` is a store, or a folder with one store per batch of a stream.
-    """
+
+def read_history(spark: SparkSession, path: str, machine_id: int | None = None) -> DataFrame:
+    """All histories, or one machine's from only its folder of a store or its shard of a stream; none if unseen."""
     pattern = path
     if machine_id is not None:
-        folder = f"shard={machine_id % _SHARDS}/machine={machine_id}"
-        pattern = f"{path}/{{{folder},batch=*/{folder}}}"
+        shard = f"shard={machine_id % _SHARDS}"
+        pattern = f"{path}/{{{shard}/machine={machine_id},batch=*/{shard}}}"
     if not matches(spark, pattern):
         return small_table(spark, [], HISTORY_SCHEMA)
-    return spark.read.csv(pattern, HISTORY_SCHEMA, header=True, mode="FAILFAST", recursiveFileLookup=True)
+    rows = spark.read.csv(pattern, HISTORY_SCHEMA, header=True, mode="FAILFAST", recursiveFileLookup=True)
+    return rows if machine_id is None else rows.where(F.col("machine_id") == machine_id)

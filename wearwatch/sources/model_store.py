@@ -19,10 +19,18 @@ class ModelStore:
     spark: SparkSession
     root: str
 
-    def save(self, name: str, model: PipelineModel, tags: dict | None = None) -> int:
-        """Store a model, with tags such as its run and metrics, and return its new version."""
-        version = max(self._folders(name), default=0) + 1
-        model.save(f"{self.root}/{name}/{version}/model")
+    def save(self, name: str, model: PipelineModel, tags: dict | None = None, version: int | None = None) -> int:
+        """Store a model with tags, such as its run, and return its version: the given one or else the next.
+
+        Saving a version again with the same tags does nothing, and with others is an error.
+        """
+        version = max(self._folders(name), default=0) + 1 if version is None else version
+        if (present := self.tags(name, version)) is not None:
+            if present != (tags or {}):
+                raise FileExistsError(f"version {version} of model {name!r} is taken by {present}")
+            return version
+        # A folder without tags is what an interrupted save left of this version.
+        model.write().overwrite().save(f"{self.root}/{name}/{version}/model")
         # Written last, so a save that stopped halfway is never taken for a version.
         write_json(self.spark, self._tags_path(name, version), tags or {})
         return version
@@ -42,7 +50,7 @@ class ModelStore:
             raise UnknownModelError(f"there is no model named {name!r} in {self.root}")
         if version is not None and version not in known:
             raise UnknownModelError(f"model {name!r} has no version {version}; it has {known}")
-        return PipelineModel.load(f"{self.root}/{name}/{version or known[-1]}/model")
+        return PipelineModel.load(f"{self.root}/{name}/{known[-1] if version is None else version}/model")
 
     def _folders(self, name: str) -> list[int]:
         return sorted(int(child) for child in children(self.spark, f"{self.root}/{name}") if child.isdigit())

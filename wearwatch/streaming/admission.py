@@ -1,14 +1,17 @@
 """Following each machine's history in a stream of readings.
 
-Rows arrive in the order of ``seq``. One is *accepted* if it is later than all that its machine has had accepted, and
-then gets the machine's next ``reading_no``. Every other row is *rejected* with a ``fault`` and changes no history.
+Each ``seq`` counts once, in the batch that first brings it, and a batch is taken in the order of ``seq``. A row is
+*accepted* if it is later than all that its machine has had accepted, and then gets the machine's next ``reading_no``.
+Every other row is *rejected* with a ``fault`` and changes no history.
 
 State lives in keyed tables that are versioned by batch, not in a state function per machine. Such a function would
-get all of a busy machine's rows in one task, whereas here a batch is split like any other table.
+get all of a busy machine's rows in one task, whereas here a batch is split like any other table. Only the state of
+the batch's own machines is shuffled.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wearwatch.anomaly.sliding import SlidingTest
 from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.functions.values import finite
+from wearwatch.operators.joins import KeySet, attach
 from wearwatch.operators.series import Layout, Reach, by_series, running_max, running_sum
 from wearwatch.schema import MACHINE, READING_KEY, SENSOR_FIELDS, SENSORS
 from wearwatch.session import in_parallel
-from wearwatch.sources.folders import read_json, write_json
 from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.sources.scratch import lookup_table, materialize
+from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import quarantine
+from wearwatch.streaming.redelivery import first_deliveries, log_deliveries
 from wearwatch.streaming.runner import BatchLog, start
 
 WARM_UP = SlidingTest().window
@@ -49,19 +53,33 @@ class Batch:
         """The rows that extend a history."""
         return self.rows.where("reading_no IS NOT NULL")
 
+    @cached_property
+    def machines(self) -> KeySet:
+        """The machines with accepted rows."""
+        return KeySet(self.accepted, "machine_id")
+
+    def set_rejected_aside(self) -> None:
+        """Quarantine the rejected rows with their ``fault``."""
+        quarantine(self.rows.where("fault IS NOT NULL"), self.output_dir, f"rejected/batch={self.number}")
+
     def append(self, log: BatchLog, rows: DataFrame) -> DataFrame:
         """Write this batch's part of a log and return it as read back."""
         return log.append(rows, self.output_dir, self.number)
 
     def load_state(self, name: str, schema: str) -> DataFrame:
         """What earlier batches saved under a name for the machines that have accepted rows now."""
-        saved = _state_table(self.rows.sparkSession, self.output_dir, name, schema).read(before_version=self.number)
-        return saved.join(self.accepted.select(*MACHINE).distinct(), "machine_id", "left_semi")
+        table = _state_table(self.rows.sparkSession, self.output_dir, name, schema)
+        return table.read(self.number, lambda saved: self.machines.select_from(saved))
 
     def save_state(self, name: str, schema: str, state: DataFrame) -> None:
         """Replace the saved rows of the machines in ``state``."""
         _state_table(self.rows.sparkSession, self.output_dir, name, schema).upsert(state, version=self.number)
 
+    def latest(self, rows: DataFrame, count: int) -> DataFrame:
+        """The rows whose ``reading_no`` is one of their machine's last ``count`` after this batch."""
+        newest = summarise(self.accepted, MACHINE, {"newest": "max(reading_no)"})
+        return attach(rows, newest, MACHINE).where(f"reading_no > newest - {count}").drop("newest")
+
     def with_recent(self, lookback: int) -> DataFrame:
         """The accepted rows, plus their machines' last ``lookback`` from earlier batches, whose ``seq`` is null.
 
@@ -69,9 +87,8 @@ class Batch:
         """
         earlier = self.load_state("recent", _RECENT_SCHEMA)
         rows = self.accepted.unionByName(earlier, allowMissingColumns=True)
-        newest = lookup_table(summarise(self.accepted, MACHINE, {"newest": "max(reading_no)"}))
-        last = rows.join(newest, "machine_id").where(f"reading_no > newest - {lookback}")
-        self.save_state("recent", _RECENT_SCHEMA, last.select(*READING_KEY, "reading_no", *SENSORS))
+        last = self.latest(rows.select(*READING_KEY, "reading_no", *SENSORS), lookback)
+        self.save_state("recent", _RECENT_SCHEMA, last)
         return rows
 
 
@@ -89,26 +106,24 @@ def follow_machines(
 ) -> StreamingQuery:
     """Admit a stream batch by batch, keep the table of machines up to date, and pass each batch to ``handle``.
 
-    Rows at or below the highest ``seq`` of an earlier batch are redeliveries, and only go to the quarantine.
+    Rows with a ``seq`` that an earlier batch brought are redeliveries, and only go to the quarantine.
     ``to_arrivals`` turns the others into ``seq``, ``machine_id``, ``ts``, the sensors and ``fault``, a reason to reject
     the row in any case. Further columns are passed on.
     """
 
     def admit_batch(rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
-        last_seq = read_json(spark, _progress_path(output_dir, number - 1))["last_seq"] if number else None
-        if last_seq is not None:
-            quarantine(rows.where(F.col("seq") <= last_seq), output_dir, f"redelivered/batch={number}")
-            rows = rows.where(F.col("seq") > last_seq)
-        machines = _state_table(spark, output_dir, "machines", _MACHINES_SCHEMA).read(before_version=number)
-        batch = Batch(materialize(admit(to_arrivals(rows), machines)), output_dir, number)
-
-        def save_progress() -> None:
-            batch.save_state("machines", _MACHINES_SCHEMA, _changed_machines(batch.rows, machines, warm_up))
-            highest = batch.rows.agg(F.coalesce(F.max("seq"), F.lit(last_seq))).first()[0]
-            write_json(spark, _progress_path(output_dir, number), {"last_seq": highest})
-
-        in_parallel(spark, [save_progress, lambda: handle(batch)])
+        arrivals = to_arrivals(first_deliveries(rows, "seq", output_dir, number))
+        named = cache(partial(KeySet, arrivals, "machine_id"))
+        table = _state_table(spark, output_dir, "machines", _MACHINES_SCHEMA)
+        machines = table.read(number, lambda saved: named().select_from(saved))
+        batch = Batch(materialize(admit(arrivals, machines)), output_dir, number)
+        steps = [
+            lambda: handle(batch),
+            lambda: table.upsert(_changed_machines(batch.rows, machines, warm_up), version=number),
+            lambda: log_deliveries(batch.rows, "seq", output_dir, number),
+        ]
+        in_parallel(spark, steps)
 
     return start(stream, output_dir, admit_batch, every)
 
@@ -143,13 +158,12 @@ def admit(arrivals: DataFrame, machines: DataFrame) -> DataFrame:
 
 
 def _changed_machines(rows: DataFrame, machines: DataFrame, warm_up: int) -> DataFrame:
-    """The new state of the machines that occur in a batch."""
+    """The new state of the machines that occur in a batch, given their old one."""
     as_state = {
         "n_accepted": "coalesce(reading_no, 0)",
         "n_rejected": "bigint(reading_no IS NULL)",
         "last_ts": "IF(reading_no IS NULL, NULL, ts)",
         "ready_since": f"IF(reading_no = {warm_up}, ts, NULL)",
-        "in_batch": "true",
     }
     merged = {
         "n_accepted": "max(n_accepted)",
@@ -157,16 +171,10 @@ def _changed_machines(rows: DataFrame, machines: DataFrame, warm_up: int) -> Dat
         "last_ts": "max(last_ts)",
         **{sensor: f"max_by({sensor}, last_ts)" for sensor in SENSORS},
         "ready_since": "max(ready_since)",
-        "in_batch": "max(in_batch)",
     }
     news = project(rows.where("machine_id IS NOT NULL"), [*MACHINE, *SENSORS], as_state)
-    states = summarise(news.unionByName(machines, allowMissingColumns=True), MACHINE, merged)
-    return states.where("in_batch").drop("in_batch")
+    return summarise(news.unionByName(machines, allowMissingColumns=True), MACHINE, merged)
 
 
 def _state_table(spark: SparkSession, output_dir: str, name: str, schema: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/state/{name}", schema, MACHINE)
-
-
-def _progress_path(output_dir: str, batch_no: int) -> str:
-    return f"{output_dir}/state/progress/{batch_no}.json"

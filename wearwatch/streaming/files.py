@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.functions.columns import summarise
+from wearwatch.operators.joins import attach
 from wearwatch.schema import READING_KEY, SENSOR_FIELDS, SENSORS
 from wearwatch.sources.delivery import bad_lines, loaded, parse_lines
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.scratch import materialize
-from wearwatch.sources.tables import quarantine
+from wearwatch.sources.tables import file_stream, quarantine
 from wearwatch.sources.text_lines import number_lines, scan_lines
 from wearwatch.streaming.runner import start
 
@@ -40,7 +41,7 @@ def start_file_ingest(
         table = readings_table(scanned.sparkSession, output_dir)
         incoming = loaded(parsed, "telemetry").withColumn("n_lines", F.lit(1))
         touched = incoming.select(*READING_KEY).distinct()
-        stored = table.read(before_version=batch_no).join(touched, list(READING_KEY), "left_semi")
+        stored = table.read(batch_no, lambda saved: attach(saved, touched, READING_KEY, "left_semi"))
         table.upsert(summarise(incoming.unionByName(stored), READING_KEY, merged), version=batch_no)
 
-    return start(scan_lines(spark, spark.readStream, landing_dir), output_dir, handle, every)
+    return start(scan_lines(spark, file_stream(spark), landing_dir), output_dir, handle, every)

@@ -1,18 +1,21 @@
 """Two streams that watch the scoring service. Neither depends on the order in which rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.functions.times import Horizon
-from wearwatch.ml.linear import LinearModel
+from wearwatch.ml.registry import ServingModel
 from wearwatch.ml.requests import predict_requests, prediction_rows
 from wearwatch.operators.events import code_events, is_usable
+from wearwatch.operators.joins import Lookup, attach
 from wearwatch.operators.labels import first_failure_within
 from wearwatch.operators.readings import has_key
 from wearwatch.schema import MACHINE, READING_KEY
 from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.sources.scratch import lookup_table, materialize
+from wearwatch.sources.scratch import materialize
+from wearwatch.streaming.redelivery import first_deliveries, log_deliveries
 from wearwatch.streaming.runner import BatchLog, start
 
 _DAY_KEY = (*MACHINE, "request_date")
@@ -36,21 +39,25 @@ def daily_counts_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def start_daily_counts(
-    requests: DataFrame, model: LinearModel, output_dir: str, every: str | None = None
+    requests: DataFrame, model: ServingModel, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Count requests, invalid bodies, predictions and alarms per machine and day.
 
-    A request counts once however late it or its copies come, so there is no watermark and the ids stay in Spark's
-    state store, spread by id. Use the RocksDB store for a long-lived run.
+    A request counts once however late it or its copies come. The ids that were seen are in a log on disk, so the
+    stream holds no state in memory, and each batch adds to the counts of only the days that it touches.
     """
 
-    def handle(changed: DataFrame, batch_no: int) -> None:
-        # Spark commits its state as the batch is read, so it is read exactly once, even if the table has it already.
-        daily_counts_table(changed.sparkSession, output_dir).upsert(materialize(changed), version=batch_no)
+    def handle(rows: DataFrame, batch_no: int) -> None:
+        table = daily_counts_table(rows.sparkSession, output_dir)
+        fresh = first_deliveries(rows, "request_id", output_dir, batch_no).distinct()
+        predicted = materialize(with_formulas(predict_requests(fresh, model), {"request_date": "date(ts)"}))
+        added = summarise(predicted, _DAY_KEY, _DAILY_COUNTS)
+        before = table.read(batch_no, lambda saved: attach(saved, added.select(*_DAY_KEY), _DAY_KEY, "left_semi"))
+        totals = summarise(added.unionByName(before), _DAY_KEY, {name: f"sum({name})" for name in _DAILY_COUNTS})
+        table.upsert(totals, version=batch_no)
+        log_deliveries(predicted, "request_id", output_dir, batch_no)
 
-    predicted = predict_requests(requests.where(has_key()).dropDuplicates(["request_id"]), model)
-    days = summarise(with_formulas(predicted, {"request_date": "date(ts)"}), _DAY_KEY, _DAILY_COUNTS)
-    return start(days, output_dir, handle, every, output_mode="update")
+    return start(requests.where(has_key()), output_dir, handle, every)
 
 
 def outcomes_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -61,7 +68,7 @@ def outcomes_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 def start_outcomes(
     requests: DataFrame,
     failures: DataFrame,
-    model: LinearModel,
+    model: ServingModel,
     output_dir: str,
     every: str | None = None,
     horizon: Horizon = Horizon(),
@@ -78,9 +85,9 @@ def start_outcomes(
         table = outcomes_table(spark, output_dir)
         predicted = prediction_rows(predict_requests(rows.where("request_id IS NOT NULL").distinct(), model))
         reported = _FAILURES.append(rows.where("request_id IS NULL"), output_dir, batch_no)
-        reopened = _on_days(table.read(before_version=batch_no), reported, f"ts - {far}", f"ts - {near}")
+        reopened = table.read(batch_no, _Days(reported, f"ts - {far}", f"ts - {near}").select_from)
         open_rows = materialize(predicted.union(reopened.select(*predicted.columns)))
-        candidates = _on_days(_FAILURES.read(spark, output_dir), open_rows, f"ts + {near}", f"ts + {far}")
+        candidates = _Days(open_rows, f"ts + {near}", f"ts + {far}").select_from(_FAILURES.read(spark, output_dir))
         outcomes = first_failure_within(open_rows, candidates, horizon)
         table.upsert(with_formulas(outcomes, {"y_1": "int(failed_at IS NOT NULL)"}), version=batch_no)
 
@@ -89,7 +96,16 @@ def start_outcomes(
     return start(both, output_dir, handle, every)
 
 
-def _on_days(rows: DataFrame, others: DataFrame, first: str, last: str) -> DataFrame:
-    """The rows whose machine and date lie in the span of time that some row of ``others`` gives."""
-    days = project(others, MACHINE, {"day": f"explode(sequence(date({first}), date({last})))"}).distinct()
-    return with_formulas(rows, {"day": "date(ts)"}).join(lookup_table(days), [*MACHINE, "day"], "left_semi").drop("day")
+class _Days:
+    """The machines and dates that some rows' spans of time cover."""
+
+    def __init__(self, rows: DataFrame, first: str, last: str):
+        days = project(rows, MACHINE, {"day": f"explode(sequence(date({first}), date({last})))"})
+        self._days = Lookup(days.distinct())
+        self._range = self._days.table.selectExpr("string(min(day))", "string(max(day) + 1)").first()
+
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        """The rows on those days. The range reaches the scan, which skips the batches of other periods."""
+        first, end = (F.lit(day).cast("timestamp_ntz") for day in self._range)
+        dated = with_formulas(rows.where((F.col("ts") >= first) & (F.col("ts") < end)), {"day": "date(ts)"})
+        return self._days.join_to(dated, [*MACHINE, "day"], "left_semi").selectExpr(*rows.columns)

@@ -13,11 +13,7 @@ from wearwatch.sources.tables import replace_table, small_table
 
 
 def start(
-    stream: DataFrame,
-    output_dir: str,
-    handle: Callable[[DataFrame, int], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
     """Call ``handle(rows, batch_no)`` for each micro-batch, at an interval such as ``"1 minute"``.
 
@@ -29,7 +25,7 @@ def start(
         with scratch_scope():
             handle(rows, batch_no)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{output_dir}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoint")
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.foreachBatch(handle_and_tidy).start()
 

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wearwatch.anomaly.sliding import SlidingTest, flag_newest
 from wearwatch.functions.columns import project, with_formulas
 from wearwatch.functions.payloads import error_reply, result_reply
-from wearwatch.ml.linear import LinearModel
 from wearwatch.ml.matrix import named_features
+from wearwatch.ml.registry import ServingModel
 from wearwatch.ml.requests import INVALID_BODY, with_vectors
 from wearwatch.schema import READING_KEY, SENSORS, coded
 from wearwatch.session import in_parallel
-from wearwatch.sources.history import history_columns, save_history
+from wearwatch.sources.history import append_history, history_columns
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import write_replies
 from wearwatch.streaming.admission import Batch, follow_machines
@@ -37,7 +37,7 @@ _AS_SENT = named_features("vector")
 
 def start_scoring(
     requests: DataFrame,
-    model: LinearModel,
+    model: ServingModel,
     output_dir: str,
     every: str | None = None,
     sliding: SlidingTest = SlidingTest(),
@@ -54,7 +54,7 @@ def start_scoring(
         answered = materialize(_answer(batch, model, sliding))
         logged = answered.where("status = 'scored'").withColumn("model_version", F.lit(model.version).cast("bigint"))
         writes = [
-            lambda: save_history(answered.where("fault IS NULL"), f"{output_dir}/history/batch={batch.number}"),
+            lambda: append_history(answered.where("fault IS NULL"), f"{output_dir}/history", batch.number),
             lambda: write_replies(_with_reply(answered), f"{output_dir}/replies/batch={batch.number}"),
             lambda: batch.append(PREDICTIONS, logged),
             lambda: batch.append(RESULTS, answered),
@@ -72,7 +72,7 @@ def _decode(requests: DataFrame, watched: Sequence[str]) -> DataFrame:
     return materialize(with_formulas(single, readings))
 
 
-def _answer(batch: Batch, model: LinearModel, sliding: SlidingTest) -> DataFrame:
+def _answer(batch: Batch, model: ServingModel, sliding: SlidingTest) -> DataFrame:
     """The batch's rows with their ``status``, and with flags and prediction where that is ``scored``."""
     flags = {name: f"int({sensor}_an)" for name, sensor in zip(FLAG_FEATURES, SENSORS)}
     flagged = flag_newest(batch.with_recent(sliding.window - 1), "reading_no", sliding)

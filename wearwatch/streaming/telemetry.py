@@ -12,8 +12,7 @@ from wearwatch.operators.series import Layout, by_series, with_lags
 from wearwatch.operators.smoothing import STATE_SCHEMA, Smoother, smooth
 from wearwatch.schema import MACHINE, READING_KEY, SENSOR_FIELDS, SENSORS
 from wearwatch.session import in_parallel
-from wearwatch.sources.history import save_history
-from wearwatch.sources.tables import quarantine
+from wearwatch.sources.history import append_history
 from wearwatch.streaming.admission import WARM_UP, Batch, follow_machines
 from wearwatch.streaming.runner import BatchLog
 
@@ -46,8 +45,8 @@ def start_history(
 
     def handle(batch: Batch) -> None:
         writes = [
-            lambda: save_history(batch.accepted, f"{output_dir}/history/batch={batch.number}"),
-            lambda: quarantine(batch.rows.where("fault IS NOT NULL"), output_dir, f"rejected/batch={batch.number}"),
+            lambda: append_history(batch.accepted, f"{output_dir}/history", batch.number),
+            batch.set_rejected_aside,
             lambda: batch.append(ARRIVALS, with_formulas(batch.rows, {"status": status})),
         ]
         in_parallel(batch.rows.sparkSession, writes)
