@@ -73,8 +73,9 @@ def train_lexicon(
         return start
     proposed = dict.fromkeys(_telling_terms(examples, sizes[1] / sizes[0], max_terms), 0.0)
     trial = replace(start, weights=proposed | dict(start.weights))
-    matched = with_fields(examples, toxicity_of(labelled.sparkSession, trial)).orderBy(F.xxhash64("text"), "toxic")
-    fitted = _fit_weights(trial, matched.select("toxic", "n_words", "matches").toArrow())
+    matched = with_fields(examples, toxicity_of(labelled.sparkSession, trial))
+    counts = matched.select("toxic", "n_words", "matches", F.xxhash64("text", "toxic").alias("place"))
+    fitted = _fit_weights(trial, counts.toArrow().sort_by("place"))
     return replace(fitted, bias=fitted.bias + math.log(sizes[0] / sizes[1]))
 
 
