@@ -141,7 +141,8 @@ def _ordinary_paragraphs(
     docs: DataFrame, text: str, vocabulary: Sequence[str], max_documents: int, max_paragraphs: int
 ) -> DataFrame:
     """Sampled paragraphs, without those that have two of the notices' bigrams and so may well be one."""
-    sample = sample_per_class(docs.select(whole_text(text).alias("text"), F.lit(0).alias("all")), "all", max_documents)
+    texts = docs.select(whole_text(text).alias("text")).withColumn("has_text", F.when(F.col("text") != "", True))
+    sample = sample_per_class(texts, "has_text", max_documents)
     paragraphs = sample.select(F.explode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph")).distinct()
     familiar = F.filter(_bigrams(_words("paragraph")), lambda bigram: bigram.isin(vocabulary))
     return materialize(paragraphs.where(F.size(familiar) < 2).orderBy(F.xxhash64("paragraph")).limit(max_paragraphs))
