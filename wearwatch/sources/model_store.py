@@ -29,8 +29,7 @@ class ModelStore:
             if present != (tags or {}):
                 raise FileExistsError(f"version {version} of model {name!r} is taken by {present}")
             return version
-        # A folder without tags is what an interrupted save left of this version.
-        model.write().overwrite().save(f"{self.root}/{name}/{version}/model")
+        model.save(f"{self.root}/{name}/{version}/model/{self._attempts(name, version) + 1}")
         # Written last, so a save that stopped halfway is never taken for a version.
         write_json(self.spark, self._tags_path(name, version), tags or {})
         return version
@@ -50,7 +49,12 @@ class ModelStore:
             raise UnknownModelError(f"there is no model named {name!r} in {self.root}")
         if version is not None and version not in known:
             raise UnknownModelError(f"model {name!r} has no version {version}; it has {known}")
-        return PipelineModel.load(f"{self.root}/{name}/{known[-1] if version is None else version}/model")
+        version = known[-1] if version is None else version
+        return PipelineModel.load(f"{self.root}/{name}/{version}/model/{self._attempts(name, version)}")
+
+    def _attempts(self, name: str, version: int) -> int:
+        """How often saving a version was begun. All but the last time it was interrupted."""
+        return len(children(self.spark, f"{self.root}/{name}/{version}/model"))
 
     def _folders(self, name: str) -> list[int]:
         return sorted(int(child) for child in children(self.spark, f"{self.root}/{name}") if child.isdigit())
