@@ -161,28 +161,36 @@ def _detect_across_tasks(layout: SplitSeries, readings: DataFrame, detectors: Se
     residuals, series = (reduce(DataFrame.union, tables) for tables in zip(*parts))
     for_points = replace(layout, total_rows=layout.total_rows * len(SENSORS) * len(detectors))
     outliers = long_series_outliers(for_points, residuals, series, [each.test for each in detectors])
-    return outliers.withColumn("sensor", F.get(F.lit(list(SENSORS)), "sensor_no")).select(*_ANOMALIES.names)
+    # Spark leaves this join out for callers that don't ask for the end.
+    dated = _with_time(outliers, points(detectors[0].smoother), series_end="max(ts)")
+    return dated.withColumn("sensor", F.get(F.lit(list(SENSORS)), "sensor_no")).select(*_ANOMALIES.names)
+
+
+def _with_time(rows: DataFrame, points: DataFrame, **time: str) -> DataFrame:
+    """Add a time per machine and sensor. Each of these machines has more rows than a task takes, so they are few."""
+    sensor = [*MACHINE, "sensor_no"]
+    return rows.join(F.broadcast(summarise(points, sensor, time)), sensor, "left")
 
 
 def _points(layout: SplitSeries, readings: DataFrame, smoother: Smoother | None) -> DataFrame:
-    """One row per value to test, with ``sensor_no``, ``hour_of_day`` and the start and end of its series."""
+    """One row per value to test, with ``sensor_no`` and ``hour_of_day``."""
     wide, value = readings, "{0}"
     if smoother:
         wide, value = smooth(layout, readings, smoother), "IF({0} IS NULL, NULL, {0}_avg)"
     columns = {"time": epoch_micros("ts"), "hour_of_day": "hour(ts)", **{name: value.format(name) for name in SENSORS}}
     tested = materialize(project(wide, READING_KEY, columns))
     values = f"posexplode(array({', '.join(SENSORS)})) AS (sensor_no, value)"
-    points = tested.selectExpr(*READING_KEY, "time", "hour_of_day", values).where("value IS NOT NULL")
-    sensor = [*MACHINE, "sensor_no"]
-    spans = lookup_table(summarise(points, sensor, {"series_start": "min(ts)", "series_end": "max(ts)"}))
-    return points.join(spans, sensor)
+    return tested.selectExpr(*READING_KEY, "time", "hour_of_day", values).where("value IS NOT NULL")
 
 
 def _residuals(
     points: DataFrame, detector: Detector, detector_no: int, n_detectors: int
 ) -> tuple[DataFrame, DataFrame]:
     """The points with ``expected`` and ``residual``, and their series, as ``long_series_outliers`` takes them."""
-    block_no = f"int((ts - series_start) div INTERVAL {detector.block_hours} HOURS)" if detector.block_hours else "0"
+    block_no = "0"
+    if detector.block_hours:
+        points = _with_time(points, points, series_start="min(ts)")
+        block_no = f"int((ts - series_start) div INTERVAL {detector.block_hours} HOURS)"
     points, hour_group = with_formulas(points, {"block_no": block_no}), [*_SERIES, "hour_of_day"]
     if detector.season == "stl":
         seasonal, level_group = points.join(_stl_cycles(points), hour_group), list(_SERIES)
@@ -198,7 +206,7 @@ def _residuals(
         "n_points": f"sum(n_points) {over_series}",
     }
     levels = lookup_table(with_formulas(medians, series))
-    keep = [*_SERIES, "series_id", "detector_no", "series_end", "ts", "time", "value"]
+    keep = [*_SERIES, "series_id", "detector_no", "ts", "time", "value"]
     formulas = {"expected": "cycle + median", "residual": "value - cycle - median"}
     return project(seasonal.join(levels, level_group), keep, formulas), levels.select(*series).distinct()
 
