@@ -14,6 +14,7 @@ from wearwatch.llm.minhash_dedup import MinHash, near_duplicates
 from wearwatch.llm.packing import cut_pieces, pack_pieces
 from wearwatch.llm.piece_codec import encode_pieces
 from wearwatch.llm.repetition import check_repetition
+from wearwatch.llm.sampling import sample_per_class
 from wearwatch.llm.sharding import assign_shards
 from wearwatch.llm.token_counts import count_tokens
 from wearwatch.llm.toxicity import score_toxicity, train_lexicon
@@ -119,10 +120,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(cores) if is_small else docs
 
 
-def learn_toxicity(docs: DataFrame, data_dir: str) -> Lexicon:
-    """A lexicon from those of the documents that are labelled in the folder and not held out."""
+def learn_toxicity(docs: DataFrame, data_dir: str, max_labels: int = 10_000) -> Lexicon:
+    """A lexicon from those of the documents that are labelled in the folder and not held out.
+
+    Up to ``max_labels`` of each class look for their texts, so however many labels there are, the corpus stays put.
+    """
     labels = _read(docs.sparkSession, data_dir, "labels").where(~_held_out_of_toxicity())
-    return train_lexicon(attach(docs.select("doc_id", "text"), labels.select("doc_id", "toxic").distinct(), ["doc_id"]))
+    chosen = sample_per_class(labels.select("doc_id", "toxic"), "toxic", max_labels)
+    return train_lexicon(materialize(attach(docs.select("doc_id", "text"), chosen, ["doc_id"])))
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
