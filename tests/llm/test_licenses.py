@@ -16,6 +16,7 @@ NOTICES = {
     "Our code is available under the GNU Lesser General Public License, version 2.1 or later.": "LGPL",
     "The server is licensed under the GNU Affero General Public License, version 3.": "AGPL",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
+    "Copyright 2011 The Authors. All rights reserved. This file is governed by a BSD-style license.": "BSD",
     "Photo by A. Nobody, licensed under CC BY-SA 4.0.": "CC-BY-SA",
     "All articles are licensed under CC BY-NC 4.0 unless noted.": "CC-BY-NC",
     "The data set is released under CC BY 4.0, so please cite us.": "CC-BY",

@@ -101,6 +101,11 @@ LOOKALIKES = (
     "The House of Commons debated creative ways to inform the public.",
     "Permission to park is granted free of charge to any person with a ticket.",
     "The source code and documentation files are available in this domain.",
+    "You need a license to fish in this lake.",
+    "The bar was closed to the public until its licence was renewed.",
+    "The license fee pays for public television.",
+    "A copy of the marriage license is available on request.",
+    "The gardens are open to the public, and the library is free to use.",
     "Der Zug kommt mit zehn Minuten Verspätung.",
 )
 

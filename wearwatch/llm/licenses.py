@@ -156,7 +156,9 @@ def _examples(ordinary: DataFrame) -> DataFrame:
     contexts = ordinary.groupBy(slot).agg(F.min("paragraph").alias("context"))
     placed = drawn.withColumn("slot", F.pmod("draw", 2 * _CONTEXTS)).join(contexts, "slot", "left")
     remaining = F.filter("words", lambda _, place: F.pmod(F.xxhash64("draw", place), 12) > 0)
-    notices = placed.select("draw", "family", F.concat_ws(" ", remaining, "context").alias("paragraph"))
+    # Authors often reserve all rights and then grant a licence, which is what counts.
+    reservation = F.when((F.pmod("draw", 7) == 0) & (F.col("family") != NO_LICENSE), "All rights reserved.")
+    notices = placed.select("draw", "family", F.concat_ws(" ", reservation, remaining, "context").alias("paragraph"))
     return notices.union(ordinary.select(F.xxhash64("paragraph"), F.lit(NO_LICENSE), "paragraph"))
 
 
