@@ -16,7 +16,6 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.llm.batches import whole_text
 from wearwatch.llm.license_notices import LOOKALIKES, NO_LICENSE, UNKNOWN, templates
 from wearwatch.llm.literals import literal_records, literal_table
 from wearwatch.llm.sampling import sample_per_class
@@ -67,7 +66,7 @@ def find_notices(docs: DataFrame, model: LicenseModel, key: str = "doc_id", text
     Returns the key, ``paragraph_no`` (from 0), ``paragraph``, ``family``, the classifier's ``probability``, and
     ``similarity``, the largest share of a template's bigrams that the paragraph holds.
     """
-    split = F.posexplode(F.split(whole_text(text), _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
+    split = F.posexplode(F.split(text, _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
     paragraphs = docs.select(F.col(key).alias("id"), split)
     cued = paragraphs.where(F.exists(_words("paragraph"), lambda word: word.isin(model.cue_words)))
     # A filter would be pushed below the scores and compute them again. Exploding what passes does it once.
@@ -141,7 +140,7 @@ def _ordinary_paragraphs(
     docs: DataFrame, text: str, vocabulary: Sequence[str], max_documents: int, max_paragraphs: int
 ) -> DataFrame:
     """Sampled paragraphs, without those that have two of the notices' bigrams and so may well be one."""
-    texts = docs.select(whole_text(text).alias("text")).withColumn("has_text", F.when(F.col("text") != "", True))
+    texts = docs.select(F.col(text).alias("text")).withColumn("has_text", F.when(F.col("text") != "", True))
     sample = sample_per_class(texts, "has_text", max_documents)
     paragraphs = sample.select(F.explode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph")).distinct()
     familiar = F.filter(_bigrams(_words("paragraph")), lambda bigram: bigram.isin(vocabulary))
