@@ -1,5 +1,8 @@
 """Running Python over texts in Arrow batches of bounded size."""
 
+import ctypes
+import gc
+import platform
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -15,6 +18,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * 2**20
+
 
 def whole_text(text: Column | str) -> Column:
     """A text as all operators read it: null is empty, and a broken UTF-8 sequence is the replacement character."""
@@ -22,12 +27,20 @@ def whole_text(text: Column | str) -> Column:
 
 
 def per_text(
-    text: Column | str, function: Callable[[pa.Array], Sequence], schema: str, slice_bytes: int = 2**20
+    spark: SparkSession,
+    text: Column | str,
+    function: Callable[[pa.Array], Sequence],
+    schema: str,
+    slice_bytes: int = 2**20,
 ) -> Column:
     """A struct of the given schema for every text. ``function`` maps an array of texts to one column per field.
 
     It is called with about ``slice_bytes`` of text at a time, which bounds its working memory. No text is ever cut.
+    Spark's default batches of 64 MB would be held on both sides all the same, so a session that hasn't chosen a size
+    gets a smaller one.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -58,7 +71,9 @@ def once_per_worker(spark: SparkSession, build: Callable[..., T], *arguments: ob
     def get() -> T:
         slot = shared.value
         if "built" not in slot:
+            _return_free_memory()
             slot["built"] = build(*slot["arguments"])
+            _return_free_memory()
         return slot["built"]
 
     return get
@@ -85,6 +100,14 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and would otherwise keep what earlier operators and the parsing of a model have freed."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     _, firsts = np.unique(starts // slice_bytes, return_index=True)

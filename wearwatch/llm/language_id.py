@@ -62,7 +62,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column | str =
     def classify(texts: pa.Array) -> list[tuple]:
         return list(zip(*map(classifier().classify, texts.to_pylist())))
 
-    return per_text(text, classify, "lang_pred string, score double, rejected boolean")
+    return per_text(spark, text, classify, "lang_pred string, score double, rejected boolean")
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

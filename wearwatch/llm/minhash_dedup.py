@@ -38,7 +38,7 @@ class MinHash:
     """Texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``percent``.
 
     The search finds all pairs whose signatures differ in at most ``max_distance`` places. With the defaults, that
-    holds for 99.99% of the pairs at exactly 80%, and for all but one in a hundred million at 85%.
+    holds for 99.99% of the pairs at exactly 80%, and for all but one in thirty million at 85%.
     """
 
     shingle_words: int = 5
@@ -103,7 +103,7 @@ def near_duplicates(
     def sketch_all(texts: pa.Array) -> list[tuple]:
         return list(zip(*map(minhash.sketch, texts.cast(pa.binary()).to_pylist())))
 
-    sketched = with_fields(rows, per_text("text", sketch_all, "n_shingles bigint, signature binary"))
+    sketched = with_fields(rows, per_text(docs.sparkSession, "text", sketch_all, "n_shingles bigint, signature binary"))
     sketches = materialize(sketched.drop("text"))
     # Exact copies are one node from here on.
     copies = sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy("text_hash", "n_shingles", "signature")

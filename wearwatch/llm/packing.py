@@ -4,6 +4,7 @@ The steps are ``cut_pieces``, ``pack_pieces`` and ``assemble_sequences``. The pl
 lengths alone, and each piece finds its place in it from its number among the pieces of its length.
 """
 
+import os
 import string
 from itertools import accumulate, chain, product
 
@@ -41,8 +42,8 @@ def cut_pieces(
         documents = (np.append(row.values.to_numpy(), end_id).astype("<u4") for row in encoder().encode(texts))
         return [[[ids[at : at + capacity].tobytes() for at in range(0, len(ids), capacity)] for ids in documents]]
 
-    encoded = docs.select(key, per_text(text, cut, "pieces array<binary>", LOOKUP_BYTES).alias("encoded"))
-    pieces = encoded.select(key, F.posexplode("encoded.pieces").alias("piece", "ids"))
+    encoded = per_text(docs.sparkSession, text, cut, "pieces array<binary>", LOOKUP_BYTES).alias("encoded")
+    pieces = docs.select(key, encoded).select(key, F.posexplode("encoded.pieces").alias("piece", "ids"))
     start, length = F.col("piece").cast("bigint") * capacity, F.expr("length(ids) DIV 4")
     return pieces.select(key, "piece", start.alias("start"), length.alias("length"), "ids")
 
@@ -99,6 +100,8 @@ class _Encoder:
     """A tokenizer. One that splits at white space and drops it is asked only once about each distinct word."""
 
     def __init__(self, definition: str):
+        # A task has one core. The library would start a thread, with its own heap, for every core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

@@ -40,7 +40,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", decode:
         return [ids, codec().decode(ids)] if decode else [ids]
 
     schema = "ids array<int>, decoded string" if decode else "ids array<int>"
-    return with_fields(docs, per_text(text, convert, schema, LOOKUP_BYTES))
+    return with_fields(docs, per_text(docs.sparkSession, text, convert, schema, LOOKUP_BYTES))
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:

@@ -50,7 +50,7 @@ def check_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     A null or empty text measures zero and fails the base rules. Each row, also a repeated one, is judged on its own
     without a shuffle, and other columns are passed on unless they have the name of an added one.
     """
-    measured = with_fields(docs, per_text(text, partial(_measure, rules=rules), _MEASURES))
+    measured = with_fields(docs, per_text(docs.sparkSession, text, partial(_measure, rules=rules), _MEASURES))
     too_many_windows = 100 * F.col("n_repeat_words") > rules.max_window_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_many_windows
     passes = (F.col("covered_fraction") <= rules.max_covered_fraction) & (F.col("longest_repeat") <= rules.max_repeat)

@@ -33,7 +33,8 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
     """
     counter = once_per_worker(docs.sparkSession, _Counter, read_bytes(docs.sparkSession, model_path))
     schema = "n_pretokens bigint, n_tokens bigint, log_prob double"
-    return with_fields(docs, per_text(text, lambda texts: counter().count(texts), schema, LOOKUP_BYTES))
+    counts = per_text(docs.sparkSession, text, lambda texts: counter().count(texts), schema, LOOKUP_BYTES)
+    return with_fields(docs, counts)
 
 
 def token_totals(counted: DataFrame, by: Sequence[str]) -> DataFrame:

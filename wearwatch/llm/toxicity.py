@@ -37,7 +37,7 @@ def toxicity_of(spark: SparkSession, lexicon: Lexicon, text: Column | str = "tex
         return _logistic(lexicon.bias + weight / lexicon.length_norm(n_words)), n_words, sorted(hits.items())
 
     schema = "score double, n_words bigint, matches array<struct<term: string, count: bigint>>"
-    return per_text(text, lambda texts: list(zip(*map(measure, texts.to_pylist()))), schema)
+    return per_text(spark, text, lambda texts: list(zip(*map(measure, texts.to_pylist()))), schema)
 
 
 def score_toxicity(
