@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Every lookup hashes the remembered words anew, so callers should bring about this much text at a time.
-LOOKUP_BYTES = 6 * 2**20
+# A lookup that meets new words copies the cache, so callers should bring about this much text at a time.
+LOOKUP_BYTES = 3 * 2**20
 
 _NEW_WORDS_AT_ONCE = 4096
 
@@ -15,40 +15,56 @@ _NEW_WORDS_AT_ONCE = 4096
 class WordCache:
     """The results of ``compute`` for distinct words, in Arrow arrays. It saves time and never changes a result.
 
-    Once the words take more than ``max_bytes``, the least used half is forgotten.
+    Words are found by a sorted list of their hashes. Once they take more than ``max_bytes``, the less used half goes.
     """
 
     def __init__(self, compute: Callable[[list[str]], Sequence], kind: pa.DataType, max_bytes: int = 12 * 2**20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._words, self._results, self._uses = pa.array([], pa.string()), pa.array([], kind), np.zeros(0, np.int64)
+        self._words, self._results = pa.array([], pa.string()), pa.array([], kind)
+        self._uses, self._hashes, self._places = np.zeros(0, np.float32), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def lookup(self, words: pa.Array) -> pa.Array:
         """The result for each word. Only those that are not remembered are computed, each once and in sorted order."""
-        n_known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        order = np.concatenate([np.arange(n_known), n_known + _sort_order(encoded.dictionary[n_known:])])
-        self._words = encoded.dictionary.take(order)
-        parts = (self._words.slice(at, _NEW_WORDS_AT_ONCE) for at in range(n_known, len(order), _NEW_WORDS_AT_ONCE))
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary
+        hashes = np.fromiter(map(hash, distinct.to_numpy(zero_copy_only=False)), np.int64)
+        places, new = np.zeros(len(distinct), np.int32), np.arange(len(distinct))
+        if len(self._words):
+            places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+            new = np.flatnonzero(pc.not_equal(self._words.take(places), distinct))
+        new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
+        places[new] = self._remember(distinct.take(new), hashes[new])
+        self._uses[places] += 1
+        found = self._results.take(places).take(encoded.indices)
+        if self._words.nbytes - 4 * len(self._words) > self._max_bytes:
+            self._forget()
+        # The copies differ in size each time, so Arrow's allocator would hold on to ever more of them.
+        pa.default_memory_pool().release_unused()
+        return found
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        parts = (words.slice(at, _NEW_WORDS_AT_ONCE) for at in range(0, len(words), _NEW_WORDS_AT_ONCE))
         computed = [pa.array(self._compute(part.to_pylist()), self._results.type) for part in parts]
+        places, by_hash = len(self._words) + np.arange(len(words)), np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[by_hash])
+        self._hashes = np.insert(self._hashes, slots, hashes[by_hash])
+        self._places = np.insert(self._places, slots, places[by_hash])
+        self._words = pa.concat_arrays([self._words, words])
         self._results = pa.concat_arrays([self._results, *computed])
-        places = np.argsort(order, kind="stable").astype(np.int32)[encoded.indices[n_known:].to_numpy()]
-        self._uses = np.bincount(places, minlength=len(order)) + np.pad(self._uses, (0, len(order) - n_known))
-        found = self._results.take(places)
-        self._forget()
-        return found
+        self._uses = np.pad(self._uses, (0, len(words)))
+        return places
 
     def _forget(self) -> None:
         sizes = pc.binary_length(self._words).to_numpy()
-        if sizes.sum() > self._max_bytes:
-            by_use = np.lexsort((sizes, -self._uses))
-            kept = by_use[np.cumsum(sizes[by_use]) <= self._max_bytes // 2]
-            self._words, self._results, self._uses = self._words.take(kept), self._results.take(kept), self._uses[kept]
+        by_use = np.lexsort((sizes, -self._uses))
+        stays = np.zeros(len(sizes), bool)
+        stays[by_use] = np.cumsum(sizes[by_use]) <= self._max_bytes // 2
+        self._words, self._results = self._words.filter(stays), self._results.filter(stays)
+        self._uses = self._uses[stays]
+        listed = stays[self._places]
+        self._hashes, self._places = self._hashes[listed], np.cumsum(stays, dtype=np.int32)[self._places[listed]] - 1
 
 
 def join_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """Concatenate the lists between each bound and the next, such as the ids of each text's words."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
-
-
-def _sort_order(words: pa.Array) -> np.ndarray:
-    return pc.sort_indices(words).to_numpy().astype(np.int64)
