@@ -24,7 +24,7 @@ from wearwatch.llm.batches import bounds_of, per_text, whole_text, with_fields
 from wearwatch.llm.components import DisjointSets, add_links, connected_components, relabel
 from wearwatch.llm.literals import literal_records
 from wearwatch.llm.tiles import into_tiles
-from wearwatch.operators.joins import attach, salted_join, shuffle_partitions
+from wearwatch.operators.joins import Lookup, attach, salted_join, shuffle_partitions
 from wearwatch.sources.scratch import materialize
 
 # A block holds about this many shingles, and a text counts for at least so many of them.
@@ -162,15 +162,23 @@ def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFram
 
 def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """Each node's ``probe`` and ``bucket`` wherever it is not alone, with the bucket's ``pivot``."""
-    width, names = minhash.bits // 8, [f"at_{place}" for place in range(minhash.probes.shape[1])]
+    (n_probes, n_places), width = minhash.probes.shape, minhash.bits // 8
+    names = [f"at_{place}" for place in range(n_places)]
     layout = ", ".join(f"{name} int" for name in ("probe", *names))
     probes = literal_records([(probe, *at) for probe, at in enumerate((minhash.probes * width + 1).tolist())], layout)
-    bucket = F.xxhash64(*(F.expr(f"substring(signature, {name}, {width})") for name in names)).alias("bucket")
+    values = F.xxhash64(*(F.expr(f"substring(signature, {name}, {width})") for name in names))
+    # The probe travels in the low bits of the bucket, which keeps the largest shuffle narrow.
+    probe_bits = 2 ** n_probes.bit_length() - 1
+    bucket = values.bitwiseAND(~probe_bits).bitwiseOR(F.col("probe")).alias("bucket")
     # Every node becomes a row per probe, so a task must start from fewer nodes than a scan would give it.
     spread = nodes.select("node", "signature").repartition(shuffle_partitions(nodes.sparkSession), "node")
-    entries = spread.select("*", F.inline(probes)).select("probe", bucket, "node")
-    buckets = entries.groupBy("probe", "bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return attach(entries, buckets.where("size > 1").drop("size"), ["probe", "bucket"])
+    entries = spread.select("*", F.inline(probes)).select(bucket, "node")
+    ends = F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("count")
+    shared = materialize(entries.groupBy("bucket").agg(*ends).where("count > 1"))
+    # Most shared buckets hold two nodes, which are known by now. Only the others have to look for their members.
+    couples = shared.where("count = 2").select("bucket", F.explode(F.array("pivot", "last")).alias("node"), "pivot")
+    crowds = Lookup(shared.where("count > 2").select("bucket", "pivot")).join_to(entries, ["bucket"], counts=shared)
+    return couples.unionByName(crowds).withColumn("probe", F.col("bucket").bitwiseAND(probe_bits).cast("int"))
 
 
 def _unsettled(members: DataFrame, signatures: DataFrame) -> DataFrame:
