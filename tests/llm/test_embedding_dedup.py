@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import all_pairs, strained, with_clashing_columns
 from tests.support import records
-from wearwatch.llm.embedding_dedup import CellIndex, near_duplicate_vectors, spherical_kmeans
+from wearwatch.llm.embedding_dedup import CellIndex, cell_members, near_duplicate_vectors, spherical_kmeans
 from wearwatch.sources.tables import small_table
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -40,6 +40,21 @@ def test_many_cells_and_blocks_lose_and_double_no_link(spark, expected):
     assert records(near_duplicate_vectors(vectors, index=TINY_CELLS, within="label")) == expected
 
 
+def test_cells_that_are_split_twice_more_lose_and_double_no_link(spark, expected):
+    four_at_a_time = CellIndex(cell_rows=10, block_rows=16, sample_values=128)
+    vectors = small_table(spark, cloud(), SCHEMA)
+    assert records(near_duplicate_vectors(vectors, index=four_at_a_time, within="label")) == expected
+
+
+def test_cells_keep_their_size_when_one_sample_supports_too_few_centres(spark):
+    points = np.random.default_rng(5).normal(size=(4000, 4)).tolist()
+    nodes = small_table(strained(spark), zip(map(str, range(4000)), points), "node string, vector array<double>")
+    members = cell_members(nodes, 0.9999, CellIndex(cell_rows=50, sample_values=320))
+    homes = [count for (count,) in records(members.where("active").groupBy("cell").count(), "count")]
+    assert sum(homes) == 4000 and len(homes) >= 70 and max(homes) < 200
+    assert members.count() < 1.5 * 4000
+
+
 def test_plain_cells_lose_links_but_invent_none(spark, expected):
     plain = CellIndex(cell_rows=20, reach=0)
     found = records(near_duplicate_vectors(small_table(spark, cloud(), SCHEMA), index=plain, within="label"))

@@ -2,7 +2,8 @@
 
 Plain cells lose the pairs that a border separates. But of two close vectors on either side of a border, one is within
 half their distance of it. So a vector also *visits* every cell whose border with its own is that near, and no link is
-lost however good or bad the cells are.
+lost however good or bad the cells are. If one sample can't support enough centres, every cell is split again by
+centres of its own, so cells keep their size however many vectors there are.
 """
 
 import math
@@ -23,14 +24,17 @@ from wearwatch.sources.scratch import materialize
 
 _PRODUCTS_AT_ONCE = 2**21
 _ROUNDING = 1e-7
+_MIN_PER_CENTRE, _MAX_PER_CENTRE = 8, 64
+_PLACE = pa.struct({"home": pa.int64(), "cells": pa.list_(pa.int64())})
+_PLACE_TYPE = "struct<home: bigint, cells: array<bigint>>"
 
 
 @dataclass(frozen=True)
 class CellIndex:
     """Cells of about ``cell_rows`` vectors, which are compared in blocks of about ``block_rows``.
 
-    The centres are fitted in up to ``iterations`` steps to a sample of at most ``sample_values`` numbers, with eight or
-    more vectors per centre. ``reach`` scales the strip along borders: 1 finds every link, and 0 gives plain cells,
+    Each set of centres is fitted in ``iterations`` steps to a sample of up to about ``sample_values`` numbers, with 8
+    to 64 vectors per centre. ``reach`` scales the strip along borders: 1 finds every link, and 0 gives plain cells,
     which is cheaper for vectors of many dimensions.
     """
 
@@ -40,6 +44,14 @@ class CellIndex:
     iterations: int = 10
     reach: float = 1.0
 
+    def sample_rows(self, size: int) -> int:
+        """How many vectors of ``size`` numbers a sample may hold."""
+        return max(self.sample_values // size, 2 * _MIN_PER_CENTRE)
+
+    def n_centres(self, size: int, n_vectors: float) -> int:
+        """Into how many cells one step splits so many vectors."""
+        return min(math.ceil(n_vectors / self.cell_rows), self.sample_rows(size) // _MIN_PER_CENTRE)
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -70,7 +82,7 @@ def near_duplicate_vectors(
     # Exact copies are one node from here on.
     copies = rows.where("node IS NOT NULL").groupBy("node", "group")
     nodes = materialize(copies.agg(F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("n")))
-    tiles = into_tiles(_cell_members(nodes, threshold, index), ["group", "size", "cell"], F.lit(1 / index.block_rows))
+    tiles = into_tiles(cell_members(nodes, threshold, index), ["group", "size", "cell"], F.lit(1 / index.block_rows))
     schema = "node string, n_links bigint, a bigint, b bigint"
     found = materialize(tiles.groupBy("tile").applyInArrow(lambda tile: _compare(tile, threshold), schema))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("others"))
@@ -98,42 +110,89 @@ def spherical_kmeans(units: np.ndarray, n_cells: int, iterations: int) -> np.nda
     return centres
 
 
-def _cell_members(nodes: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
-    """Each node in its ``home`` cell, where it is ``active``, and in the others of its ``cells``."""
-    centres = nodes.sparkSession.sparkContext.broadcast(_fit_centres(nodes, index))
-    strip = index.reach * math.sqrt(max(2 - 2 * threshold, 0)) / 2
+def cell_members(nodes: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
+    """Each node in its ``home`` cell, where it is ``active``, and in the others of its ``cells``.
+
+    Centres have the commonest length of vector. Other vectors are cut or padded to it only to find their cells.
+    """
+    sized = nodes.withColumn("size", F.size("vector"))
+    size, count = sized.groupBy("size").count().orderBy(F.desc("count"), "size").first() or (1, 0)
+    fitted = _first_centres(sized, size, count, index) if count else np.zeros((1, size))
+    centres = nodes.sparkSession.sparkContext.broadcast(fitted)
+    distance = index.reach * math.sqrt(max(2 - 2 * threshold, 0))
 
     def assign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        n_cells, size = centres.value.shape
         for batch in batches:
-            for units in _in_parts(_unit_rows(batch, size), n_cells):
-                products = units @ centres.value.T
-                home = products.argmax(axis=1)
-                # The lead of the home centre over another, divided by their distance, is the distance to their border.
-                apart = np.sqrt(np.maximum(2 - 2 * centres.value[home] @ centres.value.T, 0))
-                is_near = products.max(axis=1, keepdims=True) - products <= strip * apart + _ROUNDING
-                cells = pa.ListArray.from_arrays(bounds_of(is_near.sum(axis=1)), np.nonzero(is_near)[1])
-                yield pa.StructArray.from_arrays([home, cells], ["home", "cells"])
-
-    place = F.arrow_udf(assign, "home bigint, cells array<bigint>")("vector").alias("place")
-    placed = materialize(nodes.select("*", place).select(*nodes.columns, "place.*"))
-    members = placed.select("*", F.size("vector").alias("size"), F.explode("cells").alias("cell"))
-    return members.withColumn("active", F.expr("cell = home"))
-
-
-def _fit_centres(nodes: DataFrame, index: CellIndex) -> np.ndarray:
-    """Centres for the commonest length of vector. Other vectors are cut or padded to it only to find their cells."""
-    sized = nodes.select(F.size("vector").alias("size"), "vector")
-    if not (commonest := sized.groupBy("size").count().orderBy(F.desc("count"), "size").first()):
-        return np.ones((1, 1))
-    size, count = commonest
-    max_rows = max(index.sample_values // size, 8)
-    n_cells = min(math.ceil(count / index.cell_rows), max_rows // 8)
-    sample = sample_per_class(sized.where(F.col("size") == size), "size", min(64 * n_cells, max_rows))
+            yield from _places(batch, centres.value, np.full(len(batch), distance / 2))
+
+    place = F.arrow_udf(assign, _PLACE_TYPE)("vector").alias("place")
+    placed = materialize(sized.select("*", place).select(*sized.columns, "place.*"))
+    rows_per_cell = count / len(fitted)
+    while rows_per_cell > index.cell_rows:
+        finer = _split_cells(_in_cells(placed), size, distance, index)
+        placed = materialize(sized.join(finer, "node"))
+        rows_per_cell /= index.n_centres(size, rows_per_cell)
+    return _in_cells(placed)
+
+
+def _in_cells(placed: DataFrame) -> DataFrame:
+    return placed.withColumn("cell", F.explode("cells")).withColumn("active", F.expr("cell = home"))
+
+
+def _first_centres(sized: DataFrame, size: int, count: int, index: CellIndex) -> np.ndarray:
+    n_cells = index.n_centres(size, count)
+    vectors = sized.where(F.col("size") == size).select("size", "vector")
+    sample = sample_per_class(vectors, "size", min(_MAX_PER_CENTRE * n_cells, index.sample_rows(size)))
     drawn = sample.orderBy(F.xxhash64("vector")).toArrow()["vector"].combine_chunks()
     return spherical_kmeans(_unit_rows(drawn, size), n_cells, index.iterations)
 
 
+def _split_cells(members: DataFrame, size: int, distance: float, index: CellIndex) -> DataFrame:
+    """Each node's ``home`` and ``cells`` once every cell has been split by centres that never leave the cluster.
+
+    A cell is hashed into parts as large as a sample. The centres are fitted to its first part and sent to all.
+    """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        n_cells = index.n_centres(size, sample["n_active"][0].as_py())
+        drawn = sample.sort_by("node")["vector"][: _MAX_PER_CENTRE * n_cells].combine_chunks()
+        centres = spherical_kmeans(_unit_rows(drawn, size), n_cells, index.iterations)
+        return sample.select(["cell", "n_parts"])[:1].append_column("centres", pa.array([centres.tobytes()]))
+
+    def assign(part: pa.Table, fitted: pa.Table) -> pa.Table:
+        centres = np.frombuffer(fitted["centres"][0].as_py()) if len(fitted) else np.zeros(size)
+        # Nobody comes halfway to meet a visitor, so it looks across borders for the whole distance.
+        strips = np.where(part["active"].to_numpy(), distance / 2, distance)
+        places = _places(part["vector"].combine_chunks(), centres.reshape(-1, size), strips)
+        return part.select(["node", "cell", "active"]).append_column("place", pa.chunked_array(places, _PLACE))
+
+    counts = F.ceil(F.count("*") / index.sample_rows(size)).alias("n_parts"), F.count_if("active").alias("n_active")
+    inhabited = members.groupBy("cell").agg(*counts).where("n_active > 0")
+    counted = attach(members.select("cell", "node", "active", "vector"), inhabited, ["cell"])
+    parts = counted.withColumn("part", F.expr("pmod(xxhash64(node, cell), n_parts)"))
+    samples = parts.where("part = 0").groupBy("cell")
+    models = materialize(samples.applyInArrow(fit, "cell bigint, n_parts bigint, centres binary"))
+    copies = models.selectExpr("cell", "explode(sequence(0, n_parts - 1)) AS part", "centres")
+    paired = parts.groupBy("cell", "part").cogroup(copies.groupBy("cell", "part"))
+    placed = paired.applyInArrow(assign, f"node string, cell bigint, active boolean, place {_PLACE_TYPE}")
+    visits = placed.withColumn("inner", F.explode("place.cells")).groupBy("node")
+    home = F.max(F.when(F.col("active"), F.xxhash64("cell", "place.home")))
+    return visits.agg(home.alias("home"), F.collect_set(F.xxhash64("cell", "inner")).alias("cells"))
+
+
+def _places(vectors: pa.ListArray, centres: np.ndarray, strips: np.ndarray) -> Iterator[pa.StructArray]:
+    """Each vector's nearest centre, ``home``, and all ``cells`` whose border with that one is within its strip."""
+    n_cells, size = centres.shape
+    for units, strip in zip(_in_parts(_unit_rows(vectors, size), n_cells), _in_parts(strips[:, None], n_cells)):
+        products = units @ centres.T
+        home = products.argmax(axis=1)
+        # The lead of the home centre over another, divided by their distance, is the distance to their border.
+        apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+        is_near = products.max(axis=1, keepdims=True) - products <= strip * apart + _ROUNDING
+        cells = pa.ListArray.from_arrays(bounds_of(is_near.sum(axis=1)), np.nonzero(is_near)[1])
+        yield pa.StructArray.from_arrays([home, cells], fields=list(_PLACE))
+
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked node of a tile: its links in there, copies counted, and one link that stands for them."""
     on_left, active, home, copies, ids = (tile[name].to_numpy() for name in ("on_left", "active", "home", "n", "id"))
@@ -147,7 +206,8 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     ones, others = left[rows], right[columns]
     # Two nodes that visit each other's cells meet in both, and count in the first.
     cells = tile["cells"].combine_chunks()
-    visits = cells.value_parent_indices().to_numpy() << 32 | cells.flatten().to_numpy()
+    known, visited = np.unique(cells.flatten().to_numpy(), return_inverse=True)
+    visits, home = cells.value_parent_indices().to_numpy() << 32 | visited, np.searchsorted(known, home)
     counts_here = active[others] | (home[ones] < home[others]) | ~np.isin(ones << 32 | home[others], visits)
     ones, others = ones[counts_here], others[counts_here]
     ends, starts = np.append(ones, others), np.append(others, ones)
