@@ -147,6 +147,11 @@ def test_sweep_counts_each_setting(results, telemetry):
     assert records(results["detector_settings_sweep"]) == sorted(literal)
 
 
+def test_a_split_machine_is_counted_like_the_others(splitting_spark, fleet_dir, results):
+    whole = [row for row in records(results["detector_settings_sweep"]) if row[1] == 12]
+    assert records(anomalies.detector_settings_sweep(splitting_spark, fleet_dir, [12])) == whole
+
+
 def test_detections_are_matched_with_the_error_log(results, fleet_dir, expected):
     errors = run_sql(f"SELECT machine_id, code, ts FROM ({EVENTS}) WHERE kind = 'e' AND {IS_USABLE}", fleet_dir)
     logged = set(records(errors))

@@ -52,6 +52,11 @@ def test_averages_and_flags_come_from_one_shuffle_and_one_pass(planner, fleet_di
     assert (plan.count("Exchange"), plan.count("InArrow"), plan.count("Join")) == (1, 1, 0)
 
 
+def test_the_sweep_reads_and_shuffles_the_readings_once(planner, fleet_dir, explain):
+    plan = explain(anomalies.detector_settings_sweep(planner, fleet_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning(machine_id")) == (1, 1)
+
+
 def test_a_lookup_reaches_the_scan(planner, fleet_dir, explain):
     plan = explain(quality.machine_period_errors(planner, fleet_dir), "formatted")
     assert "EqualTo(machine_id,1)" in plan and "GreaterThanOrEqual(ts," in plan

@@ -1,5 +1,6 @@
 """Finding seasonal outliers in every sensor series of a fleet."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial, reduce
@@ -18,7 +19,7 @@ from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.functions.times import HOUR, epoch_hour, epoch_micros
 from wearwatch.operators.joins import attach
 from wearwatch.operators.medians import exact_median
-from wearwatch.operators.readings import reading_versions
+from wearwatch.operators.readings import by_sensor, reading_versions
 from wearwatch.operators.series import Layout, SplitSeries, by_series
 from wearwatch.operators.smoothing import Smoother, smooth
 from wearwatch.schema import MACHINE, READING_KEY, SENSORS
@@ -37,6 +38,8 @@ _ANOMALIES = pa.schema(
         "expected": pa.float64(),
     }
 )
+_COUNTED = ("machine_id", "sensor", "detector_no")
+_COUNTS = pa.schema([*map(_ANOMALIES.field, _COUNTED), ("n_points", pa.int64()), ("n_anomalies", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,36 @@ def detect(telemetry: DataFrame, *detectors: Detector) -> DataFrame:
     return by_series(job, reading_versions(telemetry))
 
 
+def count_anomalies(telemetry: DataFrame, *detectors: Detector) -> DataFrame:
+    """``n_points`` and ``n_anomalies`` of every series that is long enough to test, for each ``detector_no``.
+
+    An ordinary machine is shuffled once for both counts, and its anomalies never leave the task.
+    """
+
+    def count_machine(machine: pa.Table) -> pa.Table:
+        machine_id = machine["machine_id"][0].as_py()
+        anomalies = _machine_anomalies(machine.sort_by("ts"), detectors)
+        found = Counter((sensor, number) for _, sensor, number, *_ in anomalies)
+        counts = [
+            (machine_id, sensor, number, len(machine) - machine[sensor].null_count, found[sensor, number])
+            for sensor in SENSORS
+            for number in range(len(detectors))
+        ]
+        return pa.Table.from_struct_array(pa.array(counts, pa.struct(_COUNTS)))
+
+    def job(layout: Layout, versions: DataFrame) -> DataFrame:
+        readings = layout.latest(versions, MACHINE, "ts", "seq").drop("seq")
+        if not isinstance(layout, SplitSeries):
+            return readings.groupBy(*MACHINE).applyInArrow(count_machine, from_arrow_schema(_COUNTS))
+        found = summarise(_detect_across_tasks(layout, readings, detectors), _COUNTED, {"n_anomalies": "count(*)"})
+        sizes = summarise(readings, MACHINE, {name: f"count({name})" for name in SENSORS})
+        numbers = {"detector_no": f"explode(sequence(0, {len(detectors) - 1}))"}
+        series = with_formulas(by_sensor(sizes, MACHINE, n_points="{}"), numbers)
+        return series.join(found, list(_COUNTED), "left").fillna(0, "n_anomalies")
+
+    return by_series(job, reading_versions(telemetry)).where(f"n_points >= {MIN_POINTS}")
+
+
 def annotate(telemetry: DataFrame, detector: Detector) -> DataFrame:
     """The readings with, per sensor, the value that was tested (``_avg``) and whether it is an anomaly (``_an``).
 

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.anomaly.detector import Detector, annotate, detect
-from wearwatch.anomaly.esd import MIN_POINTS, EsdTest
+from wearwatch.anomaly.detector import Detector, annotate, count_anomalies, detect
+from wearwatch.anomaly.esd import EsdTest
 from wearwatch.anomaly.sliding import SlidingTest
 from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.operators.events import code_events, distinct_events
 from wearwatch.operators.intervals import before_failures
 from wearwatch.operators.medians import estimate_hourly_medians, estimate_spread, hourly_medians
-from wearwatch.operators.readings import by_sensor, sensor_points, to_readings
+from wearwatch.operators.readings import by_sensor, sensor_points
 from wearwatch.operators.series import running_min
 from wearwatch.operators.smoothing import Smoother, smooth_telemetry
 from wearwatch.plans.common import output_folder, read_events
@@ -129,18 +129,20 @@ def detector_settings_sweep(spark: SparkSession, data_dir: str, lengths: Sequenc
     telemetry = read_table(spark, data_dir, "telemetry")
     tests = {"batch": EsdTest(), "online": SlidingTest().test}
     choices = [(length, setting) for length in lengths for setting in tests]
-    anomalies = detect(telemetry, *(Detector(tests[setting], Smoother(length)) for length, setting in choices))
+    counts = count_anomalies(telemetry, *(Detector(tests[setting], Smoother(length)) for length, setting in choices))
     cell = ["sensor", "detector_no"]
-    found = summarise(anomalies, cell, {"n_anomalies": "count(*)", "series_flagged": "count(DISTINCT machine_id)"})
-    sizes = summarise(to_readings(telemetry), MACHINE, {name: f"count({name})" for name in SENSORS})
-    long_enough = by_sensor(sizes, MACHINE, size="{}").where(f"size >= {MIN_POINTS}")
-    tested = summarise(long_enough, ["sensor"], {"n_series": "count(*)", "n_points": "sum(size)"})
+    totals = {
+        "n_series": "count(*)",
+        "n_points": "sum(n_points)",
+        "n_anomalies": "sum(n_anomalies)",
+        "series_flagged": "count_if(n_anomalies > 0)",
+    }
     grid = small_table(
         spark,
         [(sensor, number, *choice) for sensor in SENSORS for number, choice in enumerate(choices)],
         "sensor string, detector_no int, smoothing_n int, setting string",
     )
-    return grid.join(tested, "sensor", "left").join(found, cell, "left").drop("detector_no").fillna(0)
+    return grid.join(summarise(counts, cell, totals), cell, "left").drop("detector_no").fillna(0)
 
 
 def detections_vs_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
