@@ -4,27 +4,23 @@ The steps are ``cut_pieces``, ``pack_pieces`` and ``assemble_sequences``. The pl
 lengths alone, and each piece finds its place in it from its number among the pieces of its length.
 """
 
-import os
-import string
-from itertools import accumulate, chain, product
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from wearwatch.llm.batches import bounds_of, once_per_worker, per_text, split_words
+from wearwatch.llm.batches import bounds_of, once_per_worker, per_text
 from wearwatch.llm.numbering import number_within
 from wearwatch.llm.packing_plan import Plan, plan_sequences
-from wearwatch.llm.word_cache import LOOKUP_BYTES, WordCache, join_lists
+from wearwatch.llm.text_encoder import TextEncoder
+from wearwatch.llm.word_cache import LOOKUP_BYTES
 from wearwatch.sources.folders import read_bytes
 from wearwatch.sources.scratch import materialize
 
 # The number of patterns grows with the square of the sequence length; at this one there are 5.6 million.
 _MAX_CAPACITY = 8192
-# Words of every kind that pre-tokenizers tell apart, to see whether white space separates them without a trace.
-_PROBE_WORDS = ("word", "Two", "42", "!?", "'s", "été", "語")
 
 
 def cut_pieces(
@@ -36,7 +32,7 @@ def cut_pieces(
     ``tokenizer_path`` names a file of the tokenizers library. A null or empty text gives one piece with the end id.
     Rows with null or repeated keys are documents like any other, and further columns are ignored.
     """
-    encoder = once_per_worker(docs.sparkSession, _Encoder, read_bytes(docs.sparkSession, tokenizer_path).decode())
+    encoder = once_per_worker(docs.sparkSession, TextEncoder, read_bytes(docs.sparkSession, tokenizer_path).decode())
 
     def cut(texts: pa.Array) -> list[list]:
         documents = (np.append(row.values.to_numpy(), end_id).astype("<u4") for row in encoder().encode(texts))
@@ -94,32 +90,3 @@ def _slots(plan: Plan) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ]
     _, counts, first_sequences, offsets = np.array(sorted(places), np.int64).reshape(-1, 4).T
     return bounds_of(counts)[:-1], first_sequences, offsets
-
-
-class _Encoder:
-    """A tokenizer. One that splits at white space and drops it is asked only once about each distinct word."""
-
-    def __init__(self, definition: str):
-        # A task has one core. The library would start a thread, with its own heap, for every core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._drops_white_space()
-        self._cache = WordCache(self._encode_each, pa.list_(pa.uint32()))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_word:
-            return pa.array([self._encode_each([text])[0] for text in texts.to_pylist()], pa.list_(pa.uint32()))
-        words, bounds = split_words(texts)
-        return join_lists(self._cache.lookup(words), bounds)
-
-    def _drops_white_space(self) -> bool:
-        return all(
-            self._encode_each([space.join(("", *pair, ""))]) == [list(chain(*self._encode_each(list(pair))))]
-            for space in string.whitespace
-            for pair in product(_PROBE_WORDS, repeat=2)
-        )
-
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

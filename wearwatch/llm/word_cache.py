@@ -30,7 +30,8 @@ class WordCache:
         hashes = np.fromiter(map(hash, distinct.to_numpy(zero_copy_only=False)), np.int64)
         places, new = np.zeros(len(distinct), np.int32), np.arange(len(distinct))
         if len(self._words):
-            places = self._places.take(np.searchsorted(self._hashes, hashes), mode="clip")
+            by_hash = np.argsort(hashes)
+            places[by_hash] = self._places.take(np.searchsorted(self._hashes, hashes[by_hash]), mode="clip")
             new = np.flatnonzero(pc.not_equal(self._words.take(places), distinct))
         new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
         places[new] = self._remember(distinct.take(new), hashes[new])
@@ -43,8 +44,9 @@ class WordCache:
         return found
 
     def _remember(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
-        parts = (words.slice(at, _NEW_WORDS_AT_ONCE) for at in range(0, len(words), _NEW_WORDS_AT_ONCE))
-        computed = [pa.array(self._compute(part.to_pylist()), self._results.type) for part in parts]
+        starts = range(0, len(words), _NEW_WORDS_AT_ONCE)
+        parts = (words.slice(at, _NEW_WORDS_AT_ONCE).to_numpy(zero_copy_only=False).tolist() for at in starts)
+        computed = [pa.array(self._compute(part), self._results.type) for part in parts]
         places, by_hash = len(self._words) + np.arange(len(words)), np.argsort(hashes)
         slots = np.searchsorted(self._hashes, hashes[by_hash])
         self._hashes = np.insert(self._hashes, slots, hashes[by_hash])
