@@ -59,6 +59,23 @@ def test_a_write_that_stopped_halfway_is_ignored_and_redone(spark, table, tmp_pa
     assert records(table.read()) == [*before, (9, "z")]
 
 
+def test_the_two_newest_versions_are_read_and_extended_without_a_listing(spark, table, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr("wearwatch.sources.keyed_table.children", lambda *_: pytest.fail("all folders were listed"))
+        for version in range(1, 5):
+            table.upsert(small_table(spark, [(3, f"v{version}")], SCHEMA), version=version)
+        assert records(table.read().where("key = 3")) == [(3, "v4")]
+        assert records(table.read(before_version=4).where("key = 3")) == [(3, "v3")]
+    assert records(table.read(before_version=2).where("key = 3")) == [(3, "v1")]
+
+
+@pytest.mark.parametrize("remains", ["", '{"folders": ["00'])
+def test_a_note_that_was_cut_short_loses_no_version(spark, table, tmp_path, remains):
+    table.upsert(small_table(spark, [(1, "e")], SCHEMA))
+    (tmp_path / "_recent.json").write_text(remains)
+    assert records(table.read()) == [(1, "e"), (2, "c"), (3, "d")] and table.next_version() == 2
+
+
 def test_histories_lose_nothing_and_are_kept_per_machine(spark, tmp_path):
     in_a_clock_change = datetime(2015, 10, 4, 2, 30, 0, 250)
     first = [(1, in_a_clock_change, 0.1 + 0.2, None, 1e-300, -4.0), (12, hour(0), 1.0, 2.0, 3.0, 4.0)]

@@ -2,17 +2,21 @@
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.operators.joins import Lookup
-from wearwatch.sources.folders import children, is_finished, size_of
+from wearwatch.sources.folders import children, is_finished, read_json, size_of, write_json
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import replace_table, small_table
 
+_RECENT = "_recent.json"
+
 
 class _Folder(NamedTuple):
     """The changes of the versions from ``first`` to ``last``."""
@@ -85,7 +89,10 @@ class KeyedTable:
             absorbed = self._worth_merging(folders)
             changes, _ = self._newest(self._scan(absorbed).unionByName(materialize(changes)))
             first = absorbed[0].first
-        replace_table(changes, f"{self.path}/{_Folder(version, first).name}")
+        names = [folder.name for folder in (*folders, _Folder(version, first))]
+        # The note comes first, so that no finished folder is ever missing from it.
+        write_json(self.spark, f"{self.path}/{_RECENT}", {"folders": names})
+        replace_table(changes, f"{self.path}/{names[-1]}")
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _cleared boolean")
@@ -103,9 +110,27 @@ class KeyedTable:
         return folders[next(comparable, -1) :]
 
     def _live_folders(self, before_version: float = math.inf) -> list[_Folder]:
-        """The finished folders that together cover the versions before the given one, oldest first."""
+        """The finished folders that together cover the versions before the given one, oldest first.
+
+        Each upsert notes the folders of its own version and the one before. Only an older version, or a lost note,
+        takes a listing of all folders ever written.
+        """
+        recent = self._recent_names()
+        folders = self._covering(recent, before_version)
+        if folders and (folders[-1].last + 1 == before_version or folders[-1].name == recent[-1]):
+            return folders
+        return self._covering([name for name in children(self.spark, self.path) if "-from-" in name], before_version)
+
+    def _recent_names(self) -> list[str]:
+        # A reader may come upon the note just while an upsert replaces it.
+        with suppress(Py4JJavaError):
+            if note := read_json(self.spark, f"{self.path}/{_RECENT}"):
+                return note["folders"]
+        return []
+
+    def _covering(self, names: Sequence[str], before_version: float) -> list[_Folder]:
         live: list[_Folder] = []
-        for name in reversed(children(self.spark, self.path)):
+        for name in reversed(names):
             folder = _Folder(*map(int, name.split("-from-")))
             if folder.last < before_version and is_finished(self.spark, f"{self.path}/{name}"):
                 live.insert(0, folder)
