@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, frame, hour, records, run_sql, write_fleet
@@ -11,7 +12,7 @@ from wearwatch.anomaly.detector import Detector
 from wearwatch.functions.times import MINUTE, Horizon
 from wearwatch.operators.events import code_events
 from wearwatch.operators.features import FeatureSpec, feature_rows
-from wearwatch.operators.validation import DataCheckError, require_aligned_blocks
+from wearwatch.operators.validation import DataCheckError, count_kept_readings, count_readings, require_aligned_blocks
 from wearwatch.plans import anomalies, features, features_sql
 
 
@@ -111,6 +112,21 @@ def test_jobs_can_go_on_from_a_stored_training_table(spark, tmp_path):
     assert_same_rows(features.training_rows(session, "no other input is read"), stored)
 
 
+def test_one_count_tells_repeats_lengths_and_kept_readings(spark):
+    keyless = [(9001, None, 1, 0.0, 0.0, 0.0, 0.0), (9002, hour(0), None, 0.0, 0.0, 0.0, 0.0)] * 2
+    counts = count_readings(frame(spark, "telemetry", [*ramp(1, 7), *ramp(1, 1) * 2, *ramp(2, 2), *keyless]))
+    assert set(records(counts)) == {(1, hour(0), 3, 1), (1, None, 6, 6), (2, None, 2, 2)}
+    assert [count_kept_readings(counts, stride) for stride in (1, 2, 3)] == [9, 4, 2]
+
+
+def test_known_counts_spare_the_scan_that_looks_for_long_series(spark):
+    telemetry = frame(spark, "telemetry", ramp(1, 6)).repartition(2)
+    unreadable = telemetry.mapInArrow(lambda _: iter([1 / 0]), telemetry.schema)
+    rows = feature_rows(unreadable, None, None, FeatureSpec(kinds=(), horizon=None), count_readings(telemetry))
+    with pytest.raises(PythonException, match="ZeroDivisionError"):
+        rows.collect()
+
+
 def test_detections_take_the_place_of_the_error_log(spark, fleet_dir, tmp_path):
     output_dir = tmp_path / "output"
     table = features.training_table_from_detections(spark, fleet_dir, str(output_dir))

@@ -69,6 +69,7 @@ def feature_rows(
     events: DataFrame | None,
     machines: DataFrame | None = None,
     spec: FeatureSpec = FeatureSpec(),
+    reading_counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row for every ``stride``-th reading of each machine.
 
@@ -80,6 +81,8 @@ def feature_rows(
       gives 2 and restarts nothing, unless ``count_repeats`` is off.
     * A label such as ``y_1`` is 1 if ``f_1`` is exactly 1 on a row within the horizon.
     * With ``machines``, rows get their ``model`` and ``age``, which are null for an unregistered machine.
+
+    A caller that has the result of ``validation.count_readings`` saves a scan of the telemetry by passing it.
     """
 
     def job(layout: Layout, versions: DataFrame, logged: DataFrame | None, register: DataFrame | None) -> DataFrame:
@@ -90,7 +93,7 @@ def feature_rows(
         return layout.attach(features, MACHINE, register).selectExpr(*inputs, "model", "age", *spec.labels)
 
     located = events.where("machine_id IS NOT NULL") if spec.kinds else None
-    return by_series(job, reading_versions(telemetry, spec.sensors), located, machines)
+    return by_series(job, reading_versions(telemetry, spec.sensors), located, machines, counts=reading_counts)
 
 
 def rows_around_flags(features: DataFrame, kind: str, before: int = 3, after: int = 4) -> DataFrame:

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import summarise, with_formulas
+from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.operators.joins import attach
 from wearwatch.schema import MACHINE
 from wearwatch.sources.scratch import lookup_table, materialize
@@ -245,16 +245,23 @@ def layout_for(spark: SparkSession, longest: int, total_rows: int | None = None)
     return WholeSeries() if longest <= limit else SplitSeries(total_rows or longest, limit)
 
 
-def by_series(job: Callable[..., DataFrame], *tables: DataFrame | None, keys: Sequence[str] = MACHINE) -> DataFrame:
+def by_series(
+    job: Callable[..., DataFrame],
+    *tables: DataFrame | None,
+    keys: Sequence[str] = MACHINE,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Run ``job(layout, *tables)`` on the short series and on the long ones, and return both results.
 
     The tables must have no null in ``keys``; an absent one is passed on as None. A series is as long as its rows in
-    all tables, repeats included. Counting them reads only the key columns.
+    all tables, repeats included. Counting them reads only the key columns, and not the first table at all if
+    ``counts`` has ``n_rows`` that add up to its rows per key.
     """
     limit = max_series_rows(tables[0].sparkSession)
-    all_keys = reduce(DataFrame.union, (table.select(*keys) for table in tables if table is not None))
-    oversized = all_keys.groupBy(*keys).count().where(f"count > {limit}")
-    long_rows = oversized.selectExpr("sum(count)").first()[0]
+    first, *others = (project(table, keys, {"n_rows": "1L"}) for table in tables if table is not None)
+    all_rows = reduce(DataFrame.union, others, first if counts is None else counts.select(*first.columns))
+    oversized = summarise(all_rows, keys, {"n_rows": "sum(n_rows)"}).where(f"n_rows > {limit}")
+    long_rows = oversized.selectExpr("sum(n_rows)").first()[0]
     if not long_rows:
         return job(WholeSeries(), *tables)
     long_keys = lookup_table(oversized.select(*keys))

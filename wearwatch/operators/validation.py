@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import project, summarise
+from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.functions.values import trim_ascii
 from wearwatch.schema import EVENT_LOGS, FEATURES, MACHINE, READING_KEY
 
@@ -20,7 +20,16 @@ class DataCheckError(ValueError):
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that more than one row holds, with ``n_rows``. Keys with a null never match, so they are skipped."""
-    return rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    return _rows_per_key(rows, keys).where("n_rows > 1")
+
+
+def count_readings(telemetry: DataFrame) -> DataFrame:
+    """``n_rows`` and ``n_readings`` of each repeated machine and time, and under a null time of a machine's others.
+
+    One pass over the keys thus tells the repeats, the length of every series and how many readings it holds.
+    """
+    pooled = with_formulas(_rows_per_key(telemetry, READING_KEY), {"ts": "IF(n_rows > 1, ts, NULL)"})
+    return summarise(pooled, READING_KEY, {"n_rows": "sum(n_rows)", "n_readings": "count(*)"})
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str], table_name: str) -> None:
@@ -30,21 +39,20 @@ def require_unique(rows: DataFrame, keys: Sequence[str], table_name: str) -> Non
         raise DataCheckError(f"{table_name} repeats keys, for example {[row.asDict() for row in examples]}")
 
 
-def repeated_join_keys(telemetry: DataFrame, events: DataFrame, machines: DataFrame) -> DataFrame:
+def repeated_join_keys(reading_counts: DataFrame, events: DataFrame, machines: DataFrame) -> DataFrame:
     """The repeated keys of all ``KEYED_TABLES``. A column that is not part of a table's key is null."""
     logs = events.where("kind != 'e'").replace({kind: table for kind, (table, _) in EVENT_LOGS.items()}, subset="kind")
     parts = [
         repeated_keys(logs.withColumnRenamed("kind", "table_name"), ["table_name", *READING_KEY, "code"]),
-        repeated_keys(telemetry, READING_KEY).withColumn("table_name", F.lit("telemetry")),
+        reading_counts.where("ts IS NOT NULL").drop("n_readings").withColumn("table_name", F.lit("telemetry")),
         repeated_keys(machines, MACHINE).withColumn("table_name", F.lit("machines")),
     ]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def count_kept_readings(times: DataFrame, repeated: DataFrame, stride: int) -> int:
-    """How many rows taking every ``stride``-th reading must give. With the ``repeated_keys``, no times are shuffled."""
-    rows, surplus = project(times, MACHINE, {"n": "1L"}), project(repeated, MACHINE, {"n": "1 - n_rows"})
-    kept = summarise(rows.union(surplus), MACHINE, {"n_kept": f"sum(n) div {stride}"})
+def count_kept_readings(reading_counts: DataFrame, stride: int) -> int:
+    """How many rows taking every ``stride``-th reading of each machine must give."""
+    kept = summarise(reading_counts, MACHINE, {"n_kept": f"sum(n_readings) div {stride}"})
     return kept.selectExpr("coalesce(sum(n_kept), 0)").first()[0]
 
 
@@ -76,3 +84,7 @@ def feature_file_report(lines: DataFrame, n_features: int = len(FEATURES)) -> Da
     }
     files = summarise(lines.withColumn("commas", commas), ["file_name"], counts)
     return project(files, ["file_name", "feature_columns"], verdict)
+
+
+def _rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return summarise(rows.dropna(subset=list(keys)), keys, {"n_rows": "count(*)"})

@@ -14,13 +14,14 @@ from wearwatch.operators.labels import label_readings
 from wearwatch.operators.readings import fleet_stride, reading_times
 from wearwatch.operators.rolling import statistics_by_arrival
 from wearwatch.operators.series import running_sum
-from wearwatch.operators.validation import count_kept_readings, require_aligned_blocks, require_unique
+from wearwatch.operators.validation import count_kept_readings, count_readings, require_aligned_blocks, require_unique
 from wearwatch.plans.anomalies import FLEET_DETECTOR, fleet_anomalies
 from wearwatch.plans.common import output_folder, read_events, run_step
-from wearwatch.plans.quality import check_join_keys
+from wearwatch.plans.quality import report_join_keys
 from wearwatch.schema import LABELS, MACHINE, READING_KEY, TABLES, TRAINING_SCHEMA
 from wearwatch.session import in_parallel
 from wearwatch.sources.folders import fingerprint
+from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import quarantine, read_table, replace_table, table_path
 
 __all__ = [
@@ -75,19 +76,17 @@ def training_table(
         events = detections.unionByName(read_events(spark, data_dir, "mf"))
     else:
         events = read_events(spark, data_dir)
-
-    def build() -> DataFrame:
-        return replace_table(feature_rows(telemetry, events, machines, spec), f"{output_dir}/training_table")
-
-    def check_keys() -> int:
-        repeated = check_join_keys(spark, data_dir, output_dir).where("table_name = 'telemetry'")
-        return count_kept_readings(reading_times(telemetry), repeated, spec.stride)
-
     reports = [
         partial(replace_table, reconcile(events), f"{output_dir}/reports/reconciled_maintenance"),
         partial(quarantine, events.where("code IS NULL"), output_dir, "events"),
     ]
-    table, n_kept, *_ = in_parallel(spark, [build, check_keys, *reports])
+    counts, *_ = in_parallel(spark, [partial(materialize, count_readings(telemetry)), *reports])
+
+    def build() -> DataFrame:
+        return replace_table(feature_rows(telemetry, events, machines, spec, counts), f"{output_dir}/training_table")
+
+    checks = partial(count_kept_readings, counts, spec.stride), partial(report_join_keys, counts, data_dir, output_dir)
+    table, n_kept, _ = in_parallel(spark, [build, *checks])
     _check_blocks(table, spec, n_kept)
     return table
 

@@ -10,7 +10,7 @@ from wearwatch.functions.codes import error_label
 from wearwatch.operators.coverage import estimate_daily_keys, machine_extents, machines_per_time
 from wearwatch.operators.events import reconcile, without_reading
 from wearwatch.operators.readings import lowest_machines, machine_period, most_recent, to_readings
-from wearwatch.operators.validation import KEYED_TABLES, feature_file_report, repeated_join_keys
+from wearwatch.operators.validation import KEYED_TABLES, count_readings, feature_file_report, repeated_join_keys
 from wearwatch.plans.common import log, output_folder, read_events
 from wearwatch.schema import READING_KEY, TABLES
 from wearwatch.sources.folders import exists, write_json
@@ -45,10 +45,15 @@ def check_feature_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def check_join_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the repeated keys that would multiply rows in a plain join, and report pass or fail for each table."""
-    reports = f"{output_folder(spark, output_dir)}/reports"
-    telemetry, machines = (read_table(spark, data_dir, name) for name in ("telemetry", "machines"))
-    found = repeated_join_keys(telemetry, read_events(spark, data_dir, "mf"), machines)
-    repeated = replace_table(found, f"{reports}/repeated_keys")
+    reading_counts = count_readings(read_table(spark, data_dir, "telemetry"))
+    return report_join_keys(reading_counts, data_dir, output_folder(spark, output_dir))
+
+
+def report_join_keys(reading_counts: DataFrame, data_dir: str, output_dir: str) -> DataFrame:
+    """``check_join_keys`` for a job that has counted the readings already."""
+    spark, reports = reading_counts.sparkSession, f"{output_dir}/reports"
+    events, machines = read_events(spark, data_dir, "mf"), read_table(spark, data_dir, "machines")
+    repeated = replace_table(repeated_join_keys(reading_counts, events, machines), f"{reports}/repeated_keys")
     counts = dict(repeated.groupBy("table_name").count().take(len(KEYED_TABLES)))
     verdicts = {name: {"passed": name not in counts, "repeated_keys": counts.get(name, 0)} for name in KEYED_TABLES}
     write_json(spark, f"{reports}/key_checks.json", verdicts)
