@@ -1,6 +1,7 @@
 """Folding, matching, scoring and learning. All abusive sentences are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,35 @@ def test_learned_stems_carry_over_to_held_out_texts(spark):
     assert train_lexicon(labelled.where("doc_id % 2 = 0").repartition(5)) == lexicon
 
 
+def short_rows(keys, insults):
+    """Every other text ends in one of the invented insults, three times over."""
+    endings = {key: f" {insults[key // 2 % len(insults)]}" * 3 * (key % 2) for key in keys}
+    return [(key, prose(key, 40) + ending, key % 2) for key, ending in endings.items()]
+
+
+def test_hundreds_of_near_copies_of_a_long_text_count_once_and_hide_no_abuse(spark):
+    insults, rant = ["zorbag", "quaffod", "wumphy", "gronjd"], prose("rant", 3000, "south") + " zorbag" * 30
+    copies = [(1000 + key, f"{rant} {key}", 1) for key in range(300)]
+    lexicon = train_lexicon(small_table(spark, short_rows(range(200), insults) + copies, LABELLED))
+    held_out = score_toxicity(small_table(spark, short_rows(range(200, 300), insults), LABELLED), lexicon)
+    assert held_out.where("predicted != toxic").count() == 0
+    assert lexicon == train_lexicon(small_table(spark, short_rows(range(200), insults) + copies[:1], LABELLED))
+
+
+def test_thousands_of_terms_are_all_learned_if_each_is_needed(spark, monkeypatch):
+    monkeypatch.setattr("wearwatch.llm.toxicity._TERMS_PER_MATCHER", 1500, raising=False)
+    insults = ["".join(letters) for letters in product("bcdfghjkmnpqr", repeat=3)]
+    toxic = [(key, f"{insult} " * 4 + str(key), 1) for key, insult in enumerate(insults * 4)]
+    clean = [(-key, f"fine {key}", 0) for key in range(len(toxic))]
+    lexicon = train_lexicon(spark.createDataFrame(toxic + clean, LABELLED), start=Lexicon({}), max_examples=len(toxic))
+    assert len(lexicon.weights) == 2197 and set(lexicon.weights) == set(insults)
+
+
+def test_a_copy_with_an_added_insult_is_an_example_beside_its_clean_original(spark):
+    rows = [(key, prose(key // 2, 100) + " zorbag" * 2 * (key % 2), key % 2) for key in range(10)]
+    assert "zorbag" in train_lexicon(small_table(spark, rows, LABELLED)).weights
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "fine", 0), (2, "awful", None)]])
 def test_without_both_labels_nothing_is_learned(spark, rows):
     assert train_lexicon(small_table(spark, rows, LABELLED)) == Lexicon()

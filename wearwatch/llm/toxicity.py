@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 from wearwatch.llm.batches import once_per_worker, per_text, whole_text, with_fields
 from wearwatch.llm.folding import fold_words
 from wearwatch.llm.lexicon import STEM_MARK, Lexicon, Matcher
+from wearwatch.llm.minhash_dedup import near_duplicates
 from wearwatch.llm.sampling import sample_per_class
+from wearwatch.operators.joins import attach
+from wearwatch.sources.scratch import materialize
 
 THRESHOLD = 0.7
 
@@ -22,6 +26,8 @@ _STEM_LENGTHS = range(4, 8)
 _MIN_TOXIC_TEXTS = 3
 _MIN_RATE_RATIO = 8
 _TEXTS_AT_ONCE = 500
+# How many terms share an automaton, and how many join the fit in one step. There are as many of either as it takes.
+_TERMS_PER_MATCHER, _TERMS_PER_STEP = 100_000, 500
 # A weight's prior deviation from its starting value, the cost of a unit of a new term's weight, the bias's deviation.
 _WEIGHT_SPREAD, _WEIGHT_COST, _BIAS_SPREAD = 150.0, 0.005, 3.0
 _TOLERANCE = 1e-3
@@ -58,37 +64,48 @@ def train_lexicon(
     text: str = "text",
     start: Lexicon = Lexicon(),
     max_examples: int = 5000,
-    max_terms: int = 2000,
 ) -> Lexicon:
     """Add the words and stems that mark toxic texts to a lexicon, and fit all weights by logistic regression.
 
-    It learns from up to ``max_examples`` distinct whole texts of each label, 0 and 1, and tries the ``max_terms`` most
-    telling terms. Scores are those for even prior odds, so they don't depend on how many texts of each label there
-    were. Other labels, null too, are ignored. Without examples of both labels, ``start`` is returned as it is.
+    It learns from up to ``max_examples`` whole texts of each label, 0 and 1, and weighs every telling term in them.
+    Near copies with the same label count as one text. Scores are those for even prior odds, so they don't depend on
+    how many texts of each label there were. Other labels, null too, are ignored. Without examples of both labels,
+    ``start`` is returned as it is.
     """
     usable = labelled.where(F.col(label).isin(0, 1)).select(whole_text(text).alias("text"), F.col(label).alias("toxic"))
-    examples = sample_per_class(usable, "toxic", max_examples)
+    examples = sample_per_class(_one_per_family(usable), "toxic", max_examples)
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return start
-    proposed = dict.fromkeys(_telling_terms(examples, sizes[1] / sizes[0], max_terms), 0.0)
-    trial = replace(start, weights=proposed | dict(start.weights))
-    matched = with_fields(examples, toxicity_of(labelled.sparkSession, trial))
-    counts = matched.select("toxic", "n_words", "matches", F.xxhash64("text", "toxic").alias("place"))
-    fitted = _fit_weights(trial, counts.toArrow().sort_by("place"))
+    fitted = _fit_in_steps(start, _match_all(examples, start, _telling_terms(examples, sizes[1] / sizes[0])))
     return replace(fitted, bias=fitted.bias + math.log(sizes[0] / sizes[1]))
 
 
-def _telling_terms(examples: DataFrame, class_ratio: float, max_terms: int) -> list[str]:
-    """Terms that occur in a far larger share of toxic texts than of clean ones, the surest first."""
+def _with_key(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("key", F.xxhash64("text", "toxic"))
+
+
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """One text per label from each family of near copies, since an insult may be all that sets two copies apart."""
+    keyed = materialize(_with_key(examples))
+    families = near_duplicates(keyed, key="key").select("key", "component_id")
+    members = attach(families, keyed.select("key", "toxic").distinct(), ["key"])
+    firsts = members.groupBy("component_id", "toxic").agg(F.min("key").alias("key"))
+    return attach(keyed, firsts.select("key"), ["key"], "left_semi").select(*examples.columns)
+
+
+def _telling_terms(examples: DataFrame, class_ratio: float) -> DataFrame:
+    """Every term that occurs in a far larger share of toxic texts than of clean ones."""
     partial_counts = examples.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
     counts = partial_counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    rated = counts.withColumn("ratio", F.col("toxic") / ((F.col("clean") + 0.5) * class_ratio))
-    telling = rated.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (F.col("ratio") >= _MIN_RATE_RATIO))
-    found = [(row.term, row.toxic, row.clean) for row in telling.orderBy(F.desc("ratio"), "term").take(max_terms)]
+    ratio = F.col("toxic") / ((F.col("clean") + 0.5) * class_ratio)
+    telling = materialize(counts.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (ratio >= _MIN_RATE_RATIO)))
     # A stem adds nothing if it occurs in no more texts than a longer term that begins with it.
-    needless = {(stem, *counts) for term, *counts in found for stem in _stems([term.rstrip(STEM_MARK)]) - {term}}
-    return [term for term, *counts in found if (term, *counts) not in needless]
+    letters = F.replace("term", F.lit(STEM_MARK))
+    stems = F.array(*(F.concat(letters.substr(1, size), F.lit(STEM_MARK)) for size in _STEM_LENGTHS))
+    shorter = telling.withColumn("stem", F.explode(stems)).where("stem != term")
+    needless = shorter.select(F.col("stem").alias("term"), "toxic", "clean")
+    return materialize(telling.join(needless, telling.columns, "left_anti").select("term"))
 
 
 def _stems(words: Collection[str]) -> set[str]:
@@ -108,17 +125,51 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"term": terms, **columns})
 
 
-def _fit_weights(lexicon: Lexicon, matched: pa.Table) -> Lexicon:
-    """Non-negative weights near their starting values, by projected gradient steps with momentum.
+def _match_all(examples: DataFrame, start: Lexicon, proposed: DataFrame) -> DataFrame:
+    """The matches of all starting and proposed terms, with a row per text for each share of the terms."""
+    new = proposed.where(~F.col("term").isin(*start.weights))
+    n_shares, parts = new.count() // _TERMS_PER_MATCHER + 1, []
+    for share in range(n_shares):
+        terms = sorted(row.term for row in new.where(F.pmod(F.xxhash64("term"), n_shares) == share).collect())
+        weights = dict.fromkeys(terms, 0.0) | (dict(start.weights) if share == 0 else {})
+        matched = with_fields(_with_key(examples), toxicity_of(examples.sparkSession, replace(start, weights=weights)))
+        parts.append(materialize(matched.select("key", "toxic", "n_words", "matches")))
+    return reduce(DataFrame.union, parts)
 
-    A term that only rides along with real abuse, as the words of a much copied toxic text do, is not needed to explain
+
+def _fit_in_steps(start: Lexicon, matched: DataFrame) -> Lexicon:
+    """The best weights for all matched terms, without collecting the matches of those that the fit has no use for.
+
+    After each fit, Spark works out the gradient of every term that was left out, and the steepest join the next fit.
+    Once none would gain more than its cost, zero is the best weight for all of them.
+    """
+    spark, trial = matched.sparkSession, start
+    texts = matched.select("key", "toxic", "n_words").distinct().toArrow().sort_by("key")
+    hits = matched.select("key", F.inline("matches"))
+    while True:
+        tried = F.broadcast(spark.createDataFrame(pa.table({"term": pa.array(list(trial.weights), pa.string())})))
+        fitted, errors = _fit_weights(trial, texts, hits.join(tried, "term", "left_semi").toArrow())
+        pulls = pa.table({"key": texts["key"], "pull": -errors / start.length_norm(texts["n_words"].to_numpy())})
+        left_out = hits.join(tried, "term", "left_anti").join(F.broadcast(spark.createDataFrame(pulls)), "key")
+        # Decimals add up alike in any order, so the partitioning has no say in which terms are next.
+        gains = left_out.groupBy("term").agg(F.expr("sum(CAST(count * pull AS decimal(28, 15)))").alias("gain"))
+        wanted = gains.where(F.col("gain") > _WEIGHT_COST).orderBy(F.desc("gain"), "term").take(_TERMS_PER_STEP)
+        if not wanted:
+            return fitted
+        trial = replace(trial, weights={row.term: 0.0 for row in wanted} | dict(trial.weights))
+
+
+def _fit_weights(lexicon: Lexicon, texts: pa.Table, hits: pa.Table) -> tuple[Lexicon, np.ndarray]:
+    """Non-negative weights near their starting values, by projected gradient with momentum, and each text's error.
+
+    A term that only rides along with real abuse, as the words of a much quoted toxic text do, is not needed to explain
     any label. It ends at zero and is dropped.
     """
     terms = list(lexicon.weights)
-    labels = matched["toxic"].to_numpy()
-    matches = matched["matches"].combine_chunks()
-    rows, (names, counts) = matches.value_parent_indices().to_numpy(), matches.flatten().flatten()
-    values = counts.to_numpy() / lexicon.length_norm(matched["n_words"].to_numpy())[rows]
+    labels = texts["toxic"].to_numpy()
+    hits = hits.sort_by([("key", "ascending"), ("term", "ascending")])
+    rows, names = np.searchsorted(texts["key"].to_numpy(), hits["key"].to_numpy()), hits["term"].combine_chunks()
+    values = hits["count"].to_numpy() / lexicon.length_norm(texts["n_words"].to_numpy())[rows]
     # The bias is the weight of one more term, which every text has.
     columns = np.append(pc.index_in(names, pa.array(terms, pa.string())), np.full(len(labels), len(terms)))
     rows, values = np.append(rows, np.arange(len(labels))), np.append(values, np.ones(len(labels)))
@@ -137,7 +188,8 @@ def _fit_weights(lexicon: Lexicon, matched: pa.Table) -> Lexicon:
         speed, slope = speed + 1 if descent @ (moved - weights) > 0 else 0, np.abs(descent).max()
         weights, ahead = moved, moved + speed / (speed + 3) * (moved - weights)
     *fitted, bias = weights.round(3).tolist()
-    return replace(lexicon, weights={term: weight for term, weight in zip(terms, fitted) if weight}, bias=bias)
+    errors = _logistic(np.bincount(rows, values * weights[columns])) - labels
+    return replace(lexicon, weights={term: weight for term, weight in zip(terms, fitted) if weight}, bias=bias), errors
 
 
 def _logistic(log_odds: np.ndarray | float) -> np.ndarray | float:
