@@ -29,6 +29,19 @@ def test_components_of_a_shuffled_chain_and_of_stars(spark, session):
     assert records(found) == sorted(pair for pair in smallest.items() if pair[0] != pair[1])
 
 
+def test_no_task_is_given_the_whole_graph(spark, monkeypatch):
+    links = spark.range(0, 4000, numPartitions=4).selectExpr("id AS a", "id + 1 AS b")
+    loads, map_in_arrow = [], type(links).mapInArrow
+
+    def watched(rows, *arguments):
+        loads.extend(Counter(records(rows.select(F.spark_partition_id()))).values())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(links), "mapInArrow", watched)
+    assert records(connected_components(links)) == [(node, 0) for node in range(1, 4001)]
+    assert max(loads) <= 2000
+
+
 def test_every_pair_with_an_active_member_meets_in_exactly_one_small_tile(spark):
     members = spark.range(150).selectExpr("IF(id < 120, 0, id) AS bucket", "id AS node", "id % 4 = 0 AS active")
     sides = defaultdict(lambda: ([], []))

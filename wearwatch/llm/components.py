@@ -1,6 +1,7 @@
-"""Connected components, by contracting the graph until what remains of it is small."""
+"""Connected components, by contracting the graph until it is a forest."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,15 +44,17 @@ class DisjointSets:
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between integers ``a`` and ``b``: each ``a`` that reaches a smaller node, and the smallest as ``b``.
 
-    Every node hooks onto its smallest neighbour, and each resulting tree becomes one node of the next graph. Two such
-    steps at least halve the nodes. They are only aggregations and salted joins, so a node may have any number of
-    links. Once at most ``spark.wearwatch.maxLinksPerTask`` links remain, a union-find finishes them.
+    Each task first thins its links with a union-find, ``spark.wearwatch.maxLinksPerTask`` of them at a time. Then every
+    node hooks onto its smallest neighbour, and each resulting tree becomes one node of the next graph. Two such steps
+    at least halve the nodes. They are only aggregations and salted joins, so a node may have any number of links.
     """
-    ordered = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = materialize(ordered.distinct())
-    if links.count() <= int(links.sparkSession.conf.get(LINKS_SETTING, str(_MAX_LINKS_PER_TASK))):
-        return materialize(links.coalesce(1).mapInArrow(_unite_all, "a bigint, b bigint"))
-    roots = _flatten(materialize(links.groupBy("a").agg(F.min("b").alias("b"))))
+    thin = partial(_thin, at_once=int(links.sparkSession.conf.get(LINKS_SETTING, str(_MAX_LINKS_PER_TASK))))
+    # Links often come from Python. Writing them first saves each task a second worker.
+    links = materialize(materialize(links.where("a != b").select("a", "b")).mapInArrow(thin, "a bigint, b bigint"))
+    hooks = materialize(links.groupBy("a").agg(F.min("b").alias("b"), F.max("b").alias("largest")))
+    roots = _flatten(hooks.drop("largest"))
+    if hooks.where("b != largest").isEmpty():
+        return roots
     return add_links(roots, relabel(materialize(relabel(links, "a", roots)), "b", roots))
 
 
@@ -74,9 +77,13 @@ def _flatten(parents: DataFrame) -> DataFrame:
     return parents
 
 
-def _unite_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sets = DisjointSets()
+def _thin(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes as the given ones, each from a larger node to a smaller."""
+    sets, held = DisjointSets(), 0
     for batch in batches:
         for one, other in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
             sets.unite(one, other)
+            if (held := held + 1) >= at_once:
+                yield sets.links()
+                sets, held = DisjointSets(), 0
     yield sets.links()
