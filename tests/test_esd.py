@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.support import hour, records
+from wearwatch.anomaly import season
 from wearwatch.anomaly.esd import EsdTest, outlier_positions
 from wearwatch.anomaly.long_series import long_series_outliers
 from wearwatch.anomaly.season import median_profile, stl_profile
@@ -141,6 +142,23 @@ def test_decomposition_recovers_a_cycle_under_trend_spikes_and_outages():
     assert not stl_profile(hours, np.full(len(hours), 5.0)).any()
 
 
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize(("seed", "length"), [(17, 72), (26, 72), (46, 60)])
+def test_damping_does_not_loosen_the_tolerance_of_the_decomposition(seed, length):
+    values = np.random.default_rng(seed).standard_t(2, length)
+    centred = values - np.median(values)
+    with patch.object(season, "_local_line", wraps=season._local_line) as trend_fit:
+        cycle = stl_profile(np.arange(length), values)
+    previous, damping = (centred - trend_fit.call_args.args[1])[:24], 20 / (trend_fit.call_count + 1)
+    assert damping < 1
+    assert np.abs(cycle - previous).max() / damping <= season.STL_TOLERANCE * np.abs(centred).mean()
+
+
+def test_a_cycle_that_keeps_swinging_is_not_passed_off_as_settled():
+    with pytest.warns(RuntimeWarning, match="did not settle"):
+        assert np.isfinite(stl_profile(np.arange(72), np.random.default_rng(11).standard_t(2, 72))).all()
+
+
 @pytest.mark.parametrize("length", [1, 2, 12])
 def test_a_long_series_is_smoothed_in_lanes_to_the_last_bit(length):
     values = np.random.default_rng(0).normal(170, 6, 40_001)

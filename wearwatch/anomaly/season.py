@@ -1,5 +1,6 @@
 """Two estimates of a series' daily cycle, each as 24 values."""
 
+import warnings
 from itertools import count
 
 import numpy as np
@@ -12,10 +13,13 @@ PERIOD = 24
 _TREND_REACH = 18
 _OFFSETS = np.arange(-_TREND_REACH, _TREND_REACH + 1)
 _TRICUBE = (1 - np.abs(_OFFSETS / (_TREND_REACH + 1)) ** 3) ** 3
-# The cycle has settled once a pass moves no hour by more than this share of the values' mean distance from the median.
+# The cycle has settled once a full, undamped pass would move no hour by more than this share of the values' mean
+# distance from the median.
 STL_TOLERANCE = 1e-3
 # Robust weights can swing to and fro for ever. After this many passes, each therefore moves the cycle less far.
 _UNDAMPED_PASSES = 20
+# A swing counts as lasting once the passes have grown by this factor without halving it.
+_PATIENCE = 4
 
 
 def median_profile(hour_of_day: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -32,18 +36,26 @@ def stl_profile(hour_no: np.ndarray, means: np.ndarray) -> np.ndarray:
 
     ``means`` has one value per distinct, ascending ``hour_no``. A local linear trend and the weighted mean of each
     hour of the day are fitted in turn, with less weight on what the two explain badly, until ``STL_TOLERANCE`` is met.
+    With only a few days of values, the weights may swing for good. The damped cycle is then returned with a warning.
     """
     phase, means = hour_no % PERIOD, means - np.median(means)
     # Outages longer than the trend's reach all look alike to it, so they are shortened to that.
     slots = np.cumsum(np.minimum(np.diff(hour_no, prepend=hour_no[0]), _TREND_REACH + 1))
     profile, trend, weights = np.zeros(PERIOD), 0.0, np.ones(len(means))
+    tolerance, swing, halved_at = STL_TOLERANCE * np.abs(means).mean(), np.inf, 0
     for pass_no in count(1):
         previous, mass = profile, np.bincount(phase, weights, PERIOD)
         totals = np.bincount(phase, weights * (means - trend), PERIOD)
         profile = np.divide(totals, mass, out=previous.copy(), where=mass > 0)
         profile -= profile[np.unique(phase)].mean()
-        profile = previous + (profile - previous) * min(_UNDAMPED_PASSES / pass_no, 1)
-        if pass_no > 1 and not (np.abs(profile - previous) > STL_TOLERANCE * np.abs(means).mean()).any():
+        change, damping = np.abs(profile - previous).max(), min(_UNDAMPED_PASSES / pass_no, 1)
+        profile = previous + (profile - previous) * damping
+        if pass_no > 1 and not change > tolerance:
+            return profile
+        if pass_no <= _UNDAMPED_PASSES or change <= swing / 2:
+            swing, halved_at = change, pass_no
+        elif pass_no > _PATIENCE * halved_at and change * damping <= tolerance:
+            warnings.warn(f"the daily cycle of {len(means)} hours did not settle in {pass_no} passes", RuntimeWarning)
             return profile
         trend = _local_line(slots, means - profile[phase], weights)
         misfit = np.abs(means - profile[phase] - trend)
