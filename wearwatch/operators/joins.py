@@ -66,7 +66,8 @@ def salted_join(
     tasks, so their list is broadcast.
     """
     frequent = F.broadcast(_frequent_keys(materialize(rows.groupBy(*keys).count()) if counts is None else counts, keys))
-    is_frequent = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)) == F.col("_key")
+    fields = rows.schema.toNullable()
+    is_frequent = F.xxhash64(*(F.col(key).cast(fields[key].dataType) for key in keys)) == F.col("_key")
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

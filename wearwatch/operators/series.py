@@ -250,17 +250,19 @@ def by_series(
     *tables: DataFrame | None,
     keys: Sequence[str] = MACHINE,
     counts: DataFrame | None = None,
+    longest_whole: float = math.inf,
 ) -> DataFrame:
     """Run ``job(layout, *tables)`` on the short series and on the long ones, and return both results.
 
     The tables must have no null in ``keys``; an absent one is passed on as None. A series is as long as its rows in
     all tables, repeats included. Counting them reads only the key columns, and not the first table at all if
-    ``counts`` has ``n_rows`` that add up to its rows per key.
+    ``counts`` has ``n_rows`` that add up to its rows per key. A job that holds a whole series in memory can lower the
+    length from which series count as long with ``longest_whole``.
     """
     limit = max_series_rows(tables[0].sparkSession)
     first, *others = (project(table, keys, {"n_rows": "1L"}) for table in tables if table is not None)
     all_rows = reduce(DataFrame.union, others, first if counts is None else counts.select(*first.columns))
-    oversized = summarise(all_rows, keys, {"n_rows": "sum(n_rows)"}).where(f"n_rows > {limit}")
+    oversized = summarise(all_rows, keys, {"n_rows": "sum(n_rows)"}).where(f"n_rows > {min(limit, longest_whole)}")
     long_rows = oversized.selectExpr("sum(n_rows)").first()[0]
     if not long_rows:
         return job(WholeSeries(), *tables)

@@ -39,12 +39,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession), partition_by)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that are sent to every executor for one join: ``spark.wearwatch.maxBroadcastBytes``."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
+
+
 def materialize_sized(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """``materialize``, and whether the table is small enough to broadcast (``spark.wearwatch.maxBroadcastBytes``)."""
+    """``materialize``, and whether the table is small enough to broadcast."""
     spark = rows.sparkSession
     path = new_folder(spark)
     table = _write(rows, path)
-    size, limit = size_of(spark, path), int(spark.conf.get(BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
+    size, limit = size_of(spark, path), broadcast_limit(spark)
     # Narrow rows take far more room in a hash table than in a file. Only tiny files aren't worth counting for that.
     return table, size <= limit // 64 or (size <= limit and size + _BYTES_PER_HASHED_ROW * table.count() <= limit)
 
