@@ -17,6 +17,7 @@ from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import small_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+NOT_PER_DOCUMENT = {"embedding_duplicates", "benchmark_matches", "conversation_repairs"}
 
 
 @pytest.fixture(scope="module")
@@ -30,20 +31,25 @@ def joined(results, sample_dir):
     return lambda name: [docs[row["doc_id"]] | row for row in results[name].result().to_pylist()]
 
 
-@pytest.mark.parametrize("name", ["embedding_duplicates", "text_duplicates"])
-def test_duplicates_match_their_sql(results, sample_dir, name):
+@pytest.mark.parametrize("name", ["embedding_duplicates", "text_duplicates", "shared_line_report", "benchmark_matches"])
+def test_jobs_match_their_sql(results, sample_dir, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         assert_same_rows(results[name].result(), connection.sql(getattr(jobs_sql, name.upper())).to_arrow_table())
 
 
-@pytest.mark.parametrize("name", sorted(set(jobs.__all__) - {"embedding_duplicates"}))
+@pytest.mark.parametrize("name", sorted(set(jobs.__all__) - NOT_PER_DOCUMENT))
 def test_every_document_is_reported_once(joined, sample_dir, name):
     reported = sorted(row["doc_id"] for row in joined(name) if not row.get("piece"))
     assert reported == sorted(row["doc_id"] for row in table_rows(sample_dir, "documents"))
 
 
+def test_every_conversation_is_reported_once(results, sample_dir):
+    given = {(row["conv_id"],) for row in table_rows(sample_dir, "conversations")}
+    assert records(results["conversation_repairs"].result(), "conv_id") == sorted(given)
+
+
 def test_held_out_languages_are_right(joined):
     rows = joined("document_languages")
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in rows)

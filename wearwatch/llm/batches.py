@@ -26,6 +26,12 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Spark's default batches of 64 MB are held on both sides, so a session that hasn't chosen a size gets 3 MiB."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def per_text(
     spark: SparkSession,
     text: Column | str,
@@ -36,11 +42,8 @@ def per_text(
     """A struct of the given schema for every text. ``function`` maps an array of texts to one column per field.
 
     It is called with about ``slice_bytes`` of text at a time, which bounds its working memory. No text is ever cut.
-    Spark's default batches of 64 MB would be held on both sides all the same, so a session that hasn't chosen a size
-    gets a smaller one.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    use_small_batches(spark)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -95,6 +98,12 @@ def bounds_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def positions_of_runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions in the runs with the given starts and sizes, one run after the other."""
+    bounds = bounds_of(sizes)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+
+
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the integers between each bound and the next."""
     return np.diff(bounds_of(values)[bounds])

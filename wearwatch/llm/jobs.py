@@ -1,18 +1,21 @@
-"""The operators as jobs on a folder with the tables ``documents``, ``labels`` and ``embeddings``.
+"""The operators as jobs on the tables ``documents``, ``labels``, ``embeddings``, ``benchmark`` and ``conversations``.
 
-Each returns a compact report with a row per document, piece or vector, in which long outputs appear as digests.
+Each returns a compact report, mostly with a row per document, in which long outputs appear as digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wearwatch.llm.conversation_repair import repair_conversations, repair_report
 from wearwatch.llm.embedding_dedup import near_duplicate_vectors
 from wearwatch.llm.language_id import LanguageModel, identify_languages, train_languages
 from wearwatch.llm.lexicon import Lexicon
 from wearwatch.llm.licenses import scan_licenses, train_license_model
+from wearwatch.llm.line_dedup import drop_repeated_lines
 from wearwatch.llm.minhash_dedup import MinHash, near_duplicates
 from wearwatch.llm.packing import cut_pieces, pack_pieces
 from wearwatch.llm.piece_codec import encode_pieces
+from wearwatch.llm.ranked_search import search_documents
 from wearwatch.llm.repetition import check_repetition
 from wearwatch.llm.sampling import sample_per_class
 from wearwatch.llm.sharding import assign_shards
@@ -35,6 +38,9 @@ __all__ = [
     "packed_sequences",
     "piece_round_trip",
     "repetition_report",
+    "shared_line_report",
+    "benchmark_matches",
+    "conversation_repairs",
 ]
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -113,6 +119,23 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("doc_id", *base, "kept", "longest_repeat", "covered_fraction")
 
 
+def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the lines that ten or more documents share, and give a digest of what is left of every document."""
+    cleaned = drop_repeated_lines(_texts(spark, data_dir))
+    n_dropped, digest = F.size("dropped_lines").cast("bigint"), F.sha2("kept_text", 256)
+    return cleaned.select("doc_id", "n_lines", n_dropped.alias("n_dropped"), digest.alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 50 documents that match each benchmark item best by BM25, to review them for contamination."""
+    return search_documents(_texts(spark, data_dir), _read(spark, data_dir, "benchmark"), k=50)
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what is wrong with every conversation, and give its cheapest repair with a digest of the outcome."""
+    return repair_report(repair_conversations(_read(spark, data_dir, "conversations")))
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents``. A small one in a few files is dealt out, since a scan would leave most cores idle."""
     docs, cores = _read(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
