@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from wearwatch.functions.columns import project, summarise, with_formulas
+from wearwatch.functions.columns import summarise, with_formulas
 from wearwatch.llm.batches import use_small_batches, whole_text
 from wearwatch.llm.repair_grammar import (
     LEGAL_NEIGHBOURS,
@@ -160,7 +160,7 @@ def _choose_across_parts(parts: DataFrame, costs: EditCosts) -> DataFrame:
 
 
 def _with_parser(costs: EditCosts, function: Callable, result_type: str, argument: Column | str) -> Column:
-    """``function(parser, value)`` for each value of a column. A task keeps its parser, and so the cells of its chart."""
+    """``function(parser, value)`` for each value of a column. A task keeps its parser, and with it the chart."""
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
