@@ -9,9 +9,13 @@ import pytest
 from tests import brute_force
 from tests.small_fleet import INTERCEPT, WEIGHTS, body, small_fleet_tables
 from tests.support import add_file, assert_same_rows, hour, records, run_all, run_sql, write_fleet
+from wearwatch.anomaly.sliding import SlidingTest
 from wearwatch.plans import ingest_sql, streams, streams_sql
+from wearwatch.schema import SENSOR_FIELDS
 from wearwatch.sources.history import read_history
-from wearwatch.sources.tables import MAX_BATCH_BYTES
+from wearwatch.sources.keyed_table import KeyedTable
+from wearwatch.sources.tables import MAX_BATCH_BYTES, small_table
+from wearwatch.streaming.admission import Batch
 
 TABLE_STREAMS = [name for name in streams.__all__ if name != "stream_ingest_files"]
 
@@ -160,6 +164,32 @@ def test_a_batch_limit_defers_files_and_history_files_do_not_grow_with_the_fleet
     assert records(read_history(spark, str(tmp_path / "history"), 70), "machine_id") == [(70,)]
 
 
+def test_one_new_reading_writes_one_row_of_window_state(spark, tmp_path):
+    def arrive(steps_by_machine, **options):
+        rows = [(10 * n + key, hour(n), key, n % 5, 0, 0, 0) for key, steps in steps_by_machine.items() for n in steps]
+        add_file(tmp_path / "in", "telemetry", rows)
+        return streams.stream_anomalies(spark, str(tmp_path / "in"), str(tmp_path), **options)
+
+    arrive({1: range(400), 2: range(335)})
+    assert records(arrive({2: [335]}).groupBy("machine_id").count()) == [(1, 65), (2, 1)]
+    batches = sorted((tmp_path / "state/recent_335").glob("*-from-*"))
+    assert [spark.read.parquet(str(folder)).count() for folder in batches] == [2 * 335, 1]
+    with pytest.raises(Exception, match="another window"):
+        arrive({2: [336]}, sliding=SlidingTest(window=100))
+
+
+def test_the_ring_gives_the_last_readings_as_it_wraps_and_its_folders_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wearwatch.streaming.admission.KeyedTable", partial(KeyedTable, max_folders=3))
+    schema, seen = f"seq bigint, machine_id bigint, ts timestamp_ntz, reading_no bigint, {SENSOR_FIELDS}", [0, 0, 0]
+    for number, counts in enumerate([(9, 1, 2), (1, 1, 0), (3, 1, 0), (0, 2, 0), (1, 1, 1)]):
+        new = [(key, seen[key] + step + 1) for key, count in enumerate(counts) for step in range(count)]
+        rows = small_table(spark, [(0, key, hour(no), no, no, 0, 0, 0) for key, no in new], schema)
+        earlier = [(key, no) for key in range(3) if counts[key] for no in range(1, seen[key] + 1)[-4:]]
+        found = Batch(rows, str(tmp_path), number).with_recent(4)
+        assert records(found, "machine_id", "volt") == sorted(earlier + new)
+        seen = [before + count for before, count in zip(seen, counts)]
+
+
 def test_landed_files_are_loaded_once_and_the_latest_line_wins(spark, tmp_path):
     landing, output_dir = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()

@@ -1,7 +1,8 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,20 +37,24 @@ class Lookup:
 
 
 class KeySet(Lookup):
-    """The distinct values of a column, such as the machines that a batch touches, to pick their rows from tables."""
+    """The distinct values of some columns, such as a batch's machines, to pick their rows from tables."""
 
-    def __init__(self, rows: DataFrame, key: str):
-        super().__init__(rows.select(key).dropna().distinct())
-        self._key = key
+    def __init__(self, rows: DataFrame, *keys: str):
+        super().__init__(rows.select(*keys).dropna().distinct())
 
     def select_from(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of the keys. The keys' range reaches the scan, and few keys cost ``rows`` no shuffle."""
-        in_range = rows.where(F.col(self._key).between(*self._range))
-        return self.join_to(in_range, [self._key], "left_semi").selectExpr(*rows.columns)
+        """The rows with one of the keys. The keys' ranges reach the scan, and few keys cost ``rows`` no shuffle."""
+        return self.join_to(rows.where(self._is_in_range), self.table.columns, "left_semi").selectExpr(*rows.columns)
 
     @cached_property
-    def _range(self) -> tuple:
-        return self.table.agg(F.min(self._key), F.max(self._key)).first()
+    def _is_in_range(self) -> Column:
+        # The ends travel as text, so that no time zone touches a time.
+        ranges = self.table.selectExpr(*map("array(string(min({0})), string(max({0})))".format, self.table.columns))
+        conditions = (
+            F.col(key).between(*(F.lit(end).cast(data_type) for end in ends))
+            for (key, data_type), ends in zip(self.table.dtypes, ranges.first())
+        )
+        return reduce(and_, conditions)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -93,7 +93,7 @@ def stream_ingest_files(
     """Upsert the readings of telemetry CSV files as they land in a folder."""
     output_dir = output_folder(spark, output_dir)
     files.start_file_ingest(spark, landing_dir, output_dir, every, line_id).awaitTermination()
-    return files.readings_table(spark, output_dir).read()
+    return files.readings_table(spark, output_dir).read().drop("day")
 
 
 def stream_scoring(

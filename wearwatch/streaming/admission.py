@@ -36,7 +36,7 @@ _MACHINES_SCHEMA = (
     f"machine_id bigint, n_accepted bigint, n_rejected bigint, last_ts timestamp_ntz, {SENSOR_FIELDS}, "
     "ready_since timestamp_ntz"
 )
-_RECENT_SCHEMA = f"machine_id bigint, ts timestamp_ntz, reading_no bigint, {SENSOR_FIELDS}"
+_RECENT_SCHEMA = f"machine_id bigint, ts timestamp_ntz, reading_no bigint, {SENSOR_FIELDS}, slot int"
 _BEFORE_ANY_SEQ = -(2**63)
 
 
@@ -83,13 +83,17 @@ class Batch:
     def with_recent(self, lookback: int) -> DataFrame:
         """The accepted rows, plus their machines' last ``lookback`` from earlier batches, whose ``seq`` is null.
 
-        Also saves the rows that the next batch will need.
+        Those are kept in a ring of ``lookback`` slots per machine, in which a reading takes the slot of the one that
+        is no longer needed. A batch thus writes a row for each new reading, or one ring at most, and no older ones.
         """
-        earlier = self.load_state("recent", _RECENT_SCHEMA)
-        rows = self.accepted.unionByName(earlier, allowMissingColumns=True)
-        last = self.latest(rows.select(*READING_KEY, "reading_no", *SENSORS), lookback)
-        self.save_state("recent", _RECENT_SCHEMA, last)
-        return rows
+        spark, name = self.rows.sparkSession, f"recent_{lookback}"
+        ring = _state_table(spark, self.output_dir, name, _RECENT_SCHEMA, "slot")
+        if ring.next_version() < self.number:
+            raise ValueError(f"the stream in {self.output_dir} began with another window; use a new output folder")
+        earlier = ring.read(self.number, lambda saved: self.machines.select_from(saved)).drop("slot")
+        newest = self.latest(self.accepted.select(*READING_KEY, "reading_no", *SENSORS), lookback)
+        ring.upsert(with_formulas(newest, {"slot": f"int(try_mod(reading_no, {lookback}))"}), version=self.number)
+        return self.accepted.unionByName(earlier, allowMissingColumns=True)
 
 
 def _telemetry_arrivals(telemetry: DataFrame) -> DataFrame:
@@ -176,5 +180,5 @@ def _changed_machines(rows: DataFrame, machines: DataFrame, warm_up: int) -> Dat
     return summarise(news.unionByName(machines, allowMissingColumns=True), MACHINE, merged)
 
 
-def _state_table(spark: SparkSession, output_dir: str, name: str, schema: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/state/{name}", schema, MACHINE)
+def _state_table(spark: SparkSession, output_dir: str, name: str, schema: str, *further_keys: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/state/{name}", schema, [*MACHINE, *further_keys])

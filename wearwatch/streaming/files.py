@@ -1,11 +1,13 @@
 """Loading telemetry files as they land."""
 
+from functools import cache, partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wearwatch.functions.columns import summarise
-from wearwatch.operators.joins import attach
+from wearwatch.functions.columns import summarise, with_formulas
+from wearwatch.operators.joins import KeySet
 from wearwatch.schema import READING_KEY, SENSOR_FIELDS, SENSORS
 from wearwatch.sources.delivery import bad_lines, loaded, parse_lines
 from wearwatch.sources.keyed_table import KeyedTable
@@ -18,8 +20,8 @@ _LINE_IDS_PER_BATCH = 2**40
 
 
 def readings_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that ``start_file_ingest`` keeps."""
-    schema = f"machine_id bigint, ts timestamp_ntz, line_id bigint, {SENSOR_FIELDS}, n_lines bigint"
+    """The table that ``start_file_ingest`` keeps. Spark skips files by ``day``, which it can't by a zone-less time."""
+    schema = f"machine_id bigint, ts timestamp_ntz, day date, line_id bigint, {SENSOR_FIELDS}, n_lines bigint"
     return KeyedTable(spark, f"{output_dir}/readings", schema, READING_KEY)
 
 
@@ -39,9 +41,9 @@ def start_file_ingest(
         parsed = materialize(parse_lines(lines))
         quarantine(bad_lines(parsed), output_dir, f"lines/batch={batch_no}")
         table = readings_table(scanned.sparkSession, output_dir)
-        incoming = loaded(parsed, "telemetry").withColumn("n_lines", F.lit(1))
-        touched = incoming.select(*READING_KEY).distinct()
-        stored = table.read(batch_no, lambda saved: attach(saved, touched, READING_KEY, "left_semi"))
-        table.upsert(summarise(incoming.unionByName(stored), READING_KEY, merged), version=batch_no)
+        incoming = with_formulas(loaded(parsed, "telemetry"), {"day": "date(ts)", "n_lines": "1"})
+        touched = cache(partial(KeySet, incoming, *READING_KEY, "day"))
+        stored = table.read(batch_no, lambda saved: touched().select_from(saved))
+        table.upsert(summarise(incoming.unionByName(stored), [*READING_KEY, "day"], merged), version=batch_no)
 
     return start(scan_lines(spark, file_stream(spark), landing_dir), output_dir, handle, every)

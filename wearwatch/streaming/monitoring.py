@@ -1,5 +1,7 @@
 """Two streams that watch the scoring service. Neither depends on the order in which rows arrive."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from wearwatch.functions.times import Horizon
 from wearwatch.ml.registry import ServingModel
 from wearwatch.ml.requests import predict_requests, prediction_rows
 from wearwatch.operators.events import code_events, is_usable
-from wearwatch.operators.joins import Lookup, attach
+from wearwatch.operators.joins import KeySet, Lookup
 from wearwatch.operators.labels import first_failure_within
 from wearwatch.operators.readings import has_key
 from wearwatch.schema import MACHINE, READING_KEY
@@ -51,8 +53,8 @@ def start_daily_counts(
         table = daily_counts_table(rows.sparkSession, output_dir)
         fresh = first_deliveries(rows, "request_id", output_dir, batch_no).distinct()
         predicted = materialize(with_formulas(predict_requests(fresh, model), {"request_date": "date(ts)"}))
-        added = summarise(predicted, _DAY_KEY, _DAILY_COUNTS)
-        before = table.read(batch_no, lambda saved: attach(saved, added.select(*_DAY_KEY), _DAY_KEY, "left_semi"))
+        added, touched = summarise(predicted, _DAY_KEY, _DAILY_COUNTS), cache(partial(KeySet, predicted, *_DAY_KEY))
+        before = table.read(batch_no, lambda saved: touched().select_from(saved))
         totals = summarise(added.unionByName(before), _DAY_KEY, {name: f"sum({name})" for name in _DAILY_COUNTS})
         table.upsert(totals, version=batch_no)
         log_deliveries(predicted, "request_id", output_dir, batch_no)
