@@ -181,9 +181,10 @@ def test_a_delivery_logs_only_new_and_changed_predictions_and_only_once(spark, t
         model_registry=[(1, hour(0), None, -1.0, [1.0] + [0.0] * 36)],
     )
     changes = [(1, hour(14), "raised"), (2, hour(14), "cleared"), (3, hour(13), "added"), (3, hour(14), "removed")]
-    for expected in (changes, []):
+    for _ in range(2):
         report = refresh.score_delivery(spark, data_dir, str(tmp_path))
-        assert records(report.where("change != 'same'"), "machine_id", "ts", "change") == expected
+        assert records(report.where("change != 'same'"), "machine_id", "ts", "change") == changes
+        assert report.count() == 21
         log = records(spark.read.parquet(str(tmp_path / "prediction_log")), "run", "machine_id", "ts", "prediction")
         assert log[20:] == [(1, 1, hour(14), 1), (1, 2, hour(14), 0), (1, 3, hour(13), 0)]
 

@@ -1,7 +1,8 @@
 """Jobs that bring data in: cleaning, loading deliveries and merging them into stored tables."""
 
+import hashlib
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +10,23 @@ from pyspark.sql import functions as F
 from wearwatch.functions.columns import project, summarise
 from wearwatch.operators.events import is_usable
 from wearwatch.operators.readings import count_versions, has_key, to_readings
-from wearwatch.operators.series import latest_rows
 from wearwatch.operators.validation import require_unique
 from wearwatch.plans.common import output_folder, read_events, receive_delivery
-from wearwatch.schema import MACHINE, READING_KEY, SENSOR_FIELDS, SENSORS, TABLES
+from wearwatch.schema import MACHINE, READING_KEY, SENSORS
 from wearwatch.session import in_parallel
-from wearwatch.sources.delivery import bad_lines, input_tables, loaded, loaded_events, parse_lines, with_feed
-from wearwatch.sources.folders import exists, is_finished
+from wearwatch.sources.delivery import bad_lines, input_tables, loaded, parse_lines, with_feed
+from wearwatch.sources.fleet_stores import (
+    ACCOUNT_SCHEMA,
+    FleetStores,
+    delivered_events,
+    merge_lines,
+    start_table,
+    stored_events,
+)
+from wearwatch.sources.folders import children, exists, fingerprint, is_finished
 from wearwatch.sources.history import read_history, save_history
-from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.sources.tables import append_new, quarantine, read_table, replace_table, table_path
+from wearwatch.sources.line_ledger import LineLedger
+from wearwatch.sources.tables import append_new, quarantine, read_table, replace_table, small_table, table_path
 from wearwatch.sources.text_lines import read_lines, read_lines_once
 
 __all__ = [
@@ -29,11 +37,11 @@ __all__ = [
     "upsert_telemetry",
     "append_event_files",
     "upsert_machines",
+    "apply_delivery",
+    "ingest_successive_deliveries",
     "history_store",
 ]
 
-_READINGS_SCHEMA = f"machine_id bigint, ts timestamp_ntz, {SENSOR_FIELDS}"
-
 
 def load_fleet_files(
     spark: SparkSession,
@@ -68,14 +76,14 @@ def stage_delivery(
 ) -> DataFrame:
     """Turn a further folder of CSV files into the table ``delivery_lines``, for the upsert and refresh jobs.
 
-    Pass the fleet's input folder as ``output_dir``. Its ledger ``staged_files`` gives a file that is staged again the
-    line ids that it had, by which later jobs know it, and gives all other lines new ones.
+    Pass the fleet's input folder as ``output_dir``. Its ledger ``staged_lines`` gives a line that is staged again the
+    id that it had, by which later jobs know it, also if its file has grown or been mended. Other lines get new ids.
     """
     output_dir = output_folder(spark, output_dir)
     table, highest = table_path(output_dir, "delivery_lines"), 0
     if exists(spark, table):
         (highest,) = read_table(spark, output_dir, "delivery_lines").selectExpr("coalesce(max(line_id), 0)").first()
-    lines = read_lines_once(spark, delivery_dir, f"{output_dir}/staged_files", highest)
+    lines = read_lines_once(spark, delivery_dir, LineLedger(spark, f"{output_dir}/staged_lines"), highest)
     return replace_table(with_feed(lines, feed_patterns), table)
 
 
@@ -94,31 +102,74 @@ def event_codes(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def upsert_telemetry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge delivered telemetry into the stored readings, so that corrections replace old values."""
-    output_dir = output_folder(spark, output_dir)
-    table = KeyedTable(spark, f"{output_dir}/readings", _READINGS_SCHEMA, READING_KEY)
+    """Merge delivered telemetry into the stored readings, so that corrections replace old values.
+
+    A reading keeps the id of its line, so an old delivery that comes again undoes no later correction.
+    """
     stored = to_readings(read_table(spark, data_dir, "telemetry")).drop("seq")
-    return _merge_feed(table, stored, data_dir, output_dir, "telemetry")
+    return _merge_feed(FleetStores(spark, output_folder(spark, output_dir)), "telemetry", stored, data_dir)
 
 
 def upsert_machines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge delivered machine lines into the register, which keeps one row per machine."""
-    output_dir = output_folder(spark, output_dir)
-    table = KeyedTable(spark, f"{output_dir}/register", TABLES["machines"], MACHINE)
-    merged = _merge_feed(table, read_table(spark, data_dir, "machines"), data_dir, output_dir, "machines")
-    require_unique(table.read(), MACHINE, "the register")
+    """Merge delivered machine lines into the register, which keeps one row per machine: that of the highest line."""
+    stores = FleetStores(spark, output_folder(spark, output_dir))
+    merged = _merge_feed(stores, "machines", read_table(spark, data_dir, "machines"), data_dir)
+    require_unique(stores.read("machines"), MACHINE, "the register")
     return merged
 
 
 def append_event_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append delivered events to the stored log. Equal events stay apart, but no line is appended twice."""
     output_dir = output_folder(spark, output_dir)
-    path, columns = f"{output_dir}/events", ["kind", *READING_KEY, "code"]
-    if not is_finished(spark, path):
-        stored = read_events(spark, data_dir).selectExpr(*columns, "'stored' AS origin", "bigint(NULL) AS line_id")
-        replace_table(stored, path)
-    delivered = loaded_events(receive_delivery(spark, data_dir, output_dir))
-    return append_new(delivered.selectExpr(*columns, "'delivered' AS origin", "line_id"), path, ["line_id"])
+    if not is_finished(spark, path := f"{output_dir}/events"):
+        replace_table(stored_events(read_events(spark, data_dir)), path)
+    return append_new(delivered_events(receive_delivery(spark, data_dir, output_dir)), path, ["line_id"])
+
+
+def apply_delivery(
+    spark: SparkSession,
+    delivery_dir: str,
+    output_dir: str | None = None,
+    line_id: Column | None = None,
+    feed_patterns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Apply a folder of CSV files to the five stores in the output folder, and account for it feed by feed.
+
+    A file is known by its name within the folder, and only the lines that no earlier delivery held under that name
+    count. New events are appended, each reading and machine keeps its highest line, and bad lines are quarantined once.
+    The account counts the lines, and gives the rows and a control total of each store as read back. Applying an
+    untouched folder again, as after a stop, returns the same account.
+
+    The options are those of ``load_fleet_files``; lines to which the sender's numbering gives no id are left out.
+    """
+
+    def lines(ids_after: int) -> DataFrame:
+        numbered = with_feed(read_lines(spark, delivery_dir, ids_after), feed_patterns)
+        return numbered if line_id is None else numbered.withColumn("line_id", line_id).dropna(subset="line_id")
+
+    name = hashlib.sha256(f"{delivery_dir.rstrip('/')} {fingerprint(spark, delivery_dir)}".encode()).hexdigest()[:32]
+    return FleetStores(spark, output_folder(spark, output_dir)).apply(name, lines)
+
+
+def ingest_successive_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries_dir: str | None = None,
+    line_id: Column | None = None,
+    feed_patterns: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Start the five stores from the input tables, apply each folder of delivered files in turn, and account for all.
+
+    The folders lie in ``deliveries_dir``, by default ``<data_dir>/deliveries``, and are taken in the order of their
+    names. Run it whenever one has been added: those that were applied before are only listed. See ``apply_delivery``.
+    """
+    stores, root = FleetStores(spark, output_folder(spark, output_dir)), deliveries_dir or f"{data_dir}/deliveries"
+    telemetry, machines = (read_table(spark, data_dir, name) for name in ("telemetry", "machines"))
+    stores.start(lambda: to_readings(telemetry).drop("seq"), machines, read_events(spark, data_dir))
+    folders = (f"{root}/{name}" for name in children(spark, root) if not name.startswith(("_", ".")))
+    accounts = (apply_delivery(spark, folder, stores.folder, line_id, feed_patterns) for folder in folders)
+    return reduce(DataFrame.union, accounts, small_table(spark, [], ACCOUNT_SCHEMA))
 
 
 def history_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,14 +183,12 @@ def history_store(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return totals.join(registered, "machine_id", "full").fillna({"n_rows": 0})
 
 
-def _merge_feed(table: KeyedTable, initial: DataFrame, data_dir: str, output_dir: str, feed: str) -> DataFrame:
-    """Upsert the last delivered line per key, and return the table with the ``outcome`` for each row."""
-    spark, keys = table.spark, list(table.keys)
-    preparations = [partial(receive_delivery, spark, data_dir, output_dir), partial(table.create, lambda: initial)]
-    parsed, _ = in_parallel(spark, preparations)
-    incoming = latest_rows(loaded(parsed, feed), keys, "line_id").drop("line_id")
-    before = table.read()
-    table.upsert(incoming)
+def _merge_feed(stores: FleetStores, feed: str, initial: DataFrame, data_dir: str) -> DataFrame:
+    """Merge a feed of ``delivery_lines`` into its table, and return that with the ``outcome`` for each row."""
+    table, receive = stores.tables[feed], partial(receive_delivery, stores.spark, data_dir, stores.folder)
+    parsed, _ = in_parallel(stores.spark, [receive, partial(start_table, table, lambda: initial)])
+    before, keys = table.read(), list(table.keys)
+    incoming = merge_lines(table, loaded(parsed, feed)).select(*keys)
     updated = before.join(incoming, keys, "left_semi").select(*keys, F.lit("updated").alias("outcome"))
-    outcomes = incoming.select(*keys).join(updated, keys, "left").fillna({"outcome": "inserted"})
-    return table.read().join(outcomes, keys, "left").fillna({"outcome": "kept"})
+    outcomes = incoming.join(updated, keys, "left").fillna({"outcome": "inserted"})
+    return table.read().drop("line_id").join(outcomes, keys, "left").fillna({"outcome": "kept"})

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import with_formulas
+from wearwatch.functions.columns import project, with_formulas
 from wearwatch.ml.registry import Registry
 from wearwatch.operators.features import feature_rows
 from wearwatch.operators.joins import KeySet, attach
@@ -21,6 +21,7 @@ from wearwatch.plans.scoring import predict_rows
 from wearwatch.schema import MACHINE, READING_KEY, TABLES, TRAINING_SCHEMA
 from wearwatch.session import in_parallel
 from wearwatch.sources.delivery import FEEDS, loaded, loaded_events
+from wearwatch.sources.folders import read_json, write_json
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import append_new, read_table, replace_table
@@ -28,6 +29,7 @@ from wearwatch.sources.tables import append_new, read_table, replace_table
 __all__ = ["refresh_anomaly_store", "refresh_training_table", "score_delivery"]
 
 _PREDICTIONS_SCHEMA = "machine_id bigint, ts timestamp_ntz, model_version bigint, probability double, prediction int"
+_AS_OLD = {"old_probability": "probability", "old_prediction": "prediction"}
 _CHANGE = (
     "CASE WHEN old_prediction IS NULL THEN 'added' WHEN prediction IS NULL THEN 'removed' "
     "WHEN prediction > old_prediction THEN 'raised' WHEN prediction < old_prediction THEN 'cleared' ELSE 'same' END"
@@ -64,7 +66,8 @@ def score_delivery(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Take in a delivery, score its machines again, log what changed, and show which alarms were raised or cleared.
 
     The first run stores and logs the predictions from before the delivery. The result covers the whole fleet, and
-    says of each row whether this run ``added``, ``removed``, ``raised`` or ``cleared`` it, or left it the ``same``.
+    says of each row whether the delivery ``added``, ``removed``, ``raised`` or ``cleared`` it, or left it the ``same``.
+    The touched machines' part of it is kept under ``delivery_reports``, so a rerun gives the same report.
     """
     output_dir = output_folder(spark, output_dir)
     model = Registry(spark, data_dir).load()
@@ -76,14 +79,30 @@ def score_delivery(spark: SparkSession, data_dir: str, output_dir: str | None =
         return replace_table(rows, f"{output_dir}/prediction_log/run={stored.next_version()}")
 
     stored.create(lambda: log(predict_rows(features.read(before_version=1), model)))
-    before, fresh = stored.read(), materialize(predict_rows(features.read(narrow=touched.select_from), model))
-    log(fresh.exceptAll(stored.read(narrow=touched.select_from)))
-    stored.upsert(fresh, clear=touched.table)
-    old = before.selectExpr(*READING_KEY, "probability AS old_probability", "prediction AS old_prediction")
-    unchanged = {"probability": "old_probability", "prediction": "old_prediction"}
-    untouched = with_formulas(touched.join_to(old, MACHINE, "left_anti"), unchanged)
-    compared = touched.select_from(old).join(fresh.drop("model_version"), list(READING_KEY), "full")
-    return with_formulas(compared.unionByName(untouched), {"change": _CHANGE})
+    run = _run_for(f"{_delivery_digest(spark, data_dir)} {model.version}", stored, output_dir)
+    report = f"{output_dir}/delivery_reports/run={run}"
+    if run == stored.next_version():
+        fresh = materialize(predict_rows(features.read(narrow=touched.select_from), model))
+        before = stored.read(narrow=touched.select_from)
+        compared = project(before, READING_KEY, _AS_OLD).join(fresh.drop("model_version"), list(READING_KEY), "full")
+        changes = with_formulas(compared, {"change": _CHANGE})
+        in_parallel(spark, [partial(log, fresh.exceptAll(before)), partial(replace_table, changes, report)])
+        stored.upsert(fresh, clear=touched.table)
+    others = touched.join_to(stored.read(before_version=run), MACHINE, "left_anti").drop("model_version")
+    return spark.read.parquet(report).unionByName(with_formulas(others, _AS_OLD | {"change": "'same'"}))
+
+
+def _delivery_digest(spark: SparkSession, data_dir: str) -> list:
+    return list(read_table(spark, data_dir, "delivery_lines").selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
+
+
+def _run_for(delivery: str, stored: KeyedTable, output_dir: str) -> int:
+    """The upsert that belongs to a delivery: the last one if that was the same delivery, and else the next."""
+    note = f"{output_dir}/last_delivery.json"
+    last = read_json(stored.spark, note)
+    if not last or last["delivery"] != delivery:
+        write_json(stored.spark, note, last := {"delivery": delivery, "run": stored.next_version()})
+    return last["run"]
 
 
 def _refresh_training_store(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[KeyedTable, KeySet]:

@@ -60,12 +60,12 @@ def with_feed(lines: DataFrame, patterns: Mapping[str, str] | None = None) -> Da
     return lines.withColumn("feed", F.concat_ws(" or ", *fitting))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *passed_on: str) -> DataFrame:
     """Every line with its ``status`` and a column per field of any feed, which counts only if that is ``loaded``."""
     split = lines.withColumn("_fields", F.transform(F.split("line_text", ","), trim_ascii))
     texts = with_formulas(split, {f"_{field.name}": _field_text(field) for field in _FIELDS})
     typed = texts.withColumns({field.name: field.parse(F.col(f"_{field.name}")) for field in _FIELDS})
-    return project(typed, [*_LINE, *(field.name for field in _FIELDS)], {"status": _status()})
+    return project(typed, [*_LINE, *passed_on, *(field.name for field in _FIELDS)], {"status": _status()})
 
 
 def loaded(parsed: DataFrame, feed: str) -> DataFrame:

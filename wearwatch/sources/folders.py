@@ -44,6 +44,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def last_finished(spark: SparkSession, path: str, name: str) -> int | None:
+    """The highest ``n`` for which the table ``<path>/<name>=<n>`` was written to its end; None if there is none."""
+    numbers = (int(child.partition("=")[2]) for child in children(spark, path) if child.startswith(f"{name}="))
+    return next((n for n in sorted(numbers, reverse=True) if is_finished(spark, f"{path}/{name}={n}")), None)
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file or folder."""
     file_system, location = locate(spark, path)

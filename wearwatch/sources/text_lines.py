@@ -5,14 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wearwatch.functions.columns import project, summarise
-from wearwatch.operators.joins import attach
 from wearwatch.operators.series import layout_for, running_sum
-from wearwatch.sources.folders import exists, locate
+from wearwatch.sources.folders import locate
+from wearwatch.sources.line_ledger import LineLedger
 from wearwatch.sources.scratch import materialize
-from wearwatch.sources.tables import append_new
-
-_FILE = ["address", "content"]
-_LEDGER_SCHEMA = "address string, file_name string, content bigint, first_line_id bigint, last_line_id bigint"
 
 
 def scan_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -43,29 +39,21 @@ def number_lines(scanned: DataFrame, ids_after: int = 0) -> DataFrame:
     return project(lines.join(project(ends, split, shifts), split), ["file_name", "line_text"], numbers)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, ids_after: int = 0) -> DataFrame:
     """The numbered lines of a file, or of all files below a folder."""
-    return number_lines(scan_lines(spark, spark.read, path))
+    return number_lines(scan_lines(spark, spark.read, path), ids_after)
 
 
-def read_lines_once(spark: SparkSession, path: str, ledger_path: str, ids_after: int = 0) -> DataFrame:
+def read_lines_once(spark: SparkSession, path: str, ledger: LineLedger, ids_after: int = 0) -> DataFrame:
     """As ``read_lines``, but a line has the same ``line_id`` whenever it is read, and no other line ever gets that.
 
-    A ledger keeps the ids of every file, which is known by its place and its content. New and changed files are
-    numbered on from the highest id in there, or from ``ids_after`` if that is higher.
+    The ledger knows a file by its full path. Lines that it lacks are numbered on from its highest id, or from
+    ``ids_after`` if that is higher.
     """
     file_system, location = locate(spark, path)
     folder = file_system.makeQualified(location if file_system.isDirectory(location) else location.getParent())
-    lines = read_lines(spark, path).withColumn("address", F.concat(F.lit(f"{folder.toString()}/"), "file_name"))
-    if exists(spark, ledger_path):
-        ledger = spark.read.schema(_LEDGER_SCHEMA).parquet(ledger_path)
-        (ids_after,) = ledger.selectExpr(f"greatest(max(last_line_id), {ids_after}L)").first()
-    entry = {
-        "content": "bit_xor(xxhash64(line_no, line_text))",
-        "first_line_id": f"min(line_id) + {ids_after}L",
-        "last_line_id": f"max(line_id) + {ids_after}L",
-    }
-    files = materialize(summarise(lines, ["address", "file_name"], entry))
-    entries = append_new(files, ledger_path, _FILE).join(files, _FILE, "left_semi")
-    known = attach(lines, entries.select("file_name", "first_line_id"), ["file_name"])
-    return known.selectExpr("file_name", "line_text", "first_line_id + line_no - 1 AS line_id", "line_no")
+    address = F.concat(F.lit(f"{folder.toString()}/"), "file_name")
+    lines = read_lines(spark, path, max(ledger.highest_id(), ids_after))
+    identified = materialize(ledger.identify(lines.withColumn("address", address)))
+    ledger.record(identified, ledger.last_entry() + 1)
+    return identified.select(*lines.columns)
