@@ -97,3 +97,15 @@ def test_an_alarm_from_a_corrected_reading_is_logged_beside_the_earlier_entry(sp
     # As if that run had stopped just before its end.
     (tmp_path / "fleet_predictions/run=1/_SUCCESS").unlink()
     assert log_after_a_run() == log_after_a_run() == [*first, (1, hour(14), 1)]
+
+
+def test_going_back_to_a_version_logs_only_what_it_has_not_logged_before(spark, tmp_path):
+    models = [(version, hour(version), None, intercept, [0.0] * 37) for version, intercept in ((11, -1.0), (12, 1.0))]
+    request = hour(0), f'{{"data": {GOOD}}}'
+    data_dir = write_fleet(tmp_path / "in", model_registry=models, score_requests=[(1, 1, *request)])
+    for version in (12, 11):
+        scoring.answer_requests(spark, data_dir, str(tmp_path), version)
+    add_file(data_dir, "score_requests", [(2, 1, *request)])
+    scoring.answer_requests(spark, data_dir, str(tmp_path), 12)
+    log = spark.read.parquet(str(tmp_path / "request_predictions")).where("vector_no = 1")
+    assert records(log, "run", "request_id", "model_version") == [(0, 1, 12), (1, 1, 11), (2, 2, 12)]

@@ -10,9 +10,9 @@ import pytest
 
 from tests import brute_force
 from tests.support import records, run_all, run_sql
-from wearwatch.ml.candidates import NEURAL_NETWORK, RELEASE_CANDIDATES, WIDE_CANDIDATES
+from wearwatch.ml.candidates import NEURAL_NETWORK, RELEASE_CANDIDATES, WIDE_CANDIDATES, Candidate
 from wearwatch.ml.folds import deal_folds
-from wearwatch.ml.linear import usable_models
+from wearwatch.ml.linear import has_weights
 from wearwatch.ml.matrix import examples_by_label, to_matrix, to_vectors
 from wearwatch.ml.metrics import binary_metrics
 from wearwatch.ml.scaling import feature_moments, scaler
@@ -103,7 +103,7 @@ def test_the_logistic_fit_converges_and_loads_as_a_registry(spark, results, matr
     loss = brute_force.log_loss(labels, features @ weights + intercept)
     assert loss < brute_force.lowest_log_loss(features, labels) + 0.002
     registry = spark.read.schema(TABLES["model_registry"]).parquet(str(output / "fit_logistic_model/logistic_model"))
-    assert usable_models(registry).first().weights == weights
+    assert registry.where(has_weights()).first().weights == weights
 
 
 def test_a_reloaded_model_scores_the_same_and_versions_stay(spark, results, output):
@@ -199,3 +199,17 @@ def test_the_network_stops_when_its_validation_loss_levels_off_and_no_sooner(sca
     stops = [NEURAL_NETWORK.has_levelled_off(losses[:count]) for count in range(len(losses) + 1)]
     assert stops == [False] * len(losses) + [True]
     assert [NEURAL_NETWORK.has_levelled_off([0.5, 0.6, last]) for last in (0.49, 0.499)] == [False, True]
+
+
+def test_the_saved_network_has_learned_from_the_machines_that_were_held_out(scaled_train, monkeypatch):
+    fits, plain_fit = [], Candidate._fit
+
+    def noting_fit(self, examples, **settings):
+        fits.append((examples.n_rows, settings["initialWeights"], plain_fit(self, examples, **settings)))
+        return fits[-1][-1]
+
+    monkeypatch.setattr(Candidate, "_fit", noting_fit)
+    (examples,) = examples_by_label(scaled_train, "y_1")
+    model = NEURAL_NETWORK.fit(examples)
+    on_all = [fit for fit in fits if fit[0] == examples.n_rows]
+    assert fits[0][0] < examples.n_rows and on_all[0][1] == fits[0][1] and on_all[-1][2] is model

@@ -8,9 +8,8 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.functions.columns import project, with_formulas
+from wearwatch.functions.columns import with_formulas
 from wearwatch.functions.values import is_finite, is_finite_vector
-from wearwatch.ml.matrix import named_features
 from wearwatch.schema import FEATURES, TABLES
 from wearwatch.sources.tables import small_table
 
@@ -25,6 +24,8 @@ class LinearModel:
     weights: tuple[float, ...]
     version: int | None = None
 
+    kind = "logistic"
+
     @classmethod
     def from_fitted(cls, fitted: LogisticRegressionModel, version: int | None = None) -> "LinearModel":
         """The weights of a model that MLlib has fitted."""
@@ -37,7 +38,7 @@ class LinearModel:
 
     def margin(self, inputs: Iterable[str] = FEATURES) -> str:
         """SQL for the log-odds of a failure, given SQL for each feature."""
-        return _margin(f"{self.intercept!r}D", (f"{weight!r}D" for weight in self.weights), inputs)
+        return weighted_sum(f"{self.intercept!r}D", (f"{weight!r}D" for weight in self.weights), inputs)
 
     def score(self, rows: DataFrame, inputs: Iterable[str] = FEATURES) -> DataFrame:
         """Add ``margin``, ``probability`` and ``prediction``."""
@@ -49,46 +50,7 @@ def has_weights() -> Column:
     return is_finite(F.col("intercept")) & is_finite_vector(F.col("weights"), len(FEATURES))
 
 
-def usable_models(registry: DataFrame) -> DataFrame:
-    """The versions that can score by their weights."""
-    return registry.where(has_weights())
-
-
-def score_by_version(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Score each row with the model that its ``model_version`` names; rows that name none are dropped.
-
-    ``models`` is broadcast, so ``release_dates`` must have checked its size.
-    """
-    # As plain columns that can't be null, the weights keep the generated code small enough for the JVM to compile.
-    weights = {f"_{name}_weight": f"coalesce({weight}, 0)" for name, weight in named_features("weights").items()}
-    matched = rows.join(F.broadcast(project(models, ["model_version", "intercept"], weights)), "model_version")
-    margins = with_formulas(matched, {"margin": _margin("intercept", weights, FEATURES)})
-    return with_formulas(margins.drop("intercept", *weights), _VERDICT)
-
-
-def score_with_all(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Score every row once per model, in a single pass over the rows."""
-    versions = [version for version, _ in release_dates(models)]
-    return score_by_version(rows.withColumn("model_version", F.explode(F.lit(versions).cast("array<bigint>"))), models)
-
-
-def score_as_of(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Score each row with the model released last at or before its ``ts``; earlier rows are dropped."""
-    newest_first = reversed(release_dates(models))
-    cases = " ".join(f"WHEN ts >= TIMESTAMP_NTZ '{since}' THEN {version}L" for version, since in newest_first)
-    in_service = f"CASE {cases} END" if cases else "bigint(NULL)"
-    return score_by_version(with_formulas(rows, {"model_version": in_service}), models)
-
-
-def release_dates(models: DataFrame, most: int = 10_000) -> list[tuple[int, str]]:
-    """Version and creation time in order of release. They become part of a plan, so their number is checked."""
-    ordered = models.orderBy("created_at", "model_version").selectExpr("model_version", "string(created_at)")
-    releases = ordered.take(most + 1)
-    if len(releases) > most:
-        raise ValueError(f"compare at most {most} model versions in one run")
-    return [tuple(release) for release in releases]
-
-
-def _margin(intercept: str, weights: Iterable[str], inputs: Iterable[str]) -> str:
+def weighted_sum(intercept: str, weights: Iterable[str], inputs: Iterable[str]) -> str:
+    """SQL for a margin. Its order of adding is fixed, so that every job arrives at the same last digits."""
     products = " + ".join(f"{weight} * {value}" for weight, value in zip(weights, inputs, strict=True))
     return f"({intercept} + ({products}))"

@@ -4,8 +4,14 @@ import time
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import Model, PipelineModel, Transformer
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    GBTClassificationModel,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
+    RandomForestClassificationModel,
+)
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +28,19 @@ from wearwatch.sources.tables import append_new, read_table, small_table, table_
 EXPERIMENT = "component_1_failure"
 MODEL_NAME = "failure_model"
 
+_KINDS = {
+    LogisticRegressionModel: "logistic",
+    DecisionTreeClassificationModel: "tree",
+    RandomForestClassificationModel: "tree",
+    GBTClassificationModel: "tree",
+    MultilayerPerceptronClassificationModel: "network",
+}
+_WHY_UNUSABLE = (
+    "CASE WHEN coalesce(array_size(weights), 0) = 0 THEN 'it has neither a saved model nor weights' "
+    f"WHEN size(weights) != {len(FEATURES)} THEN concat('it has ', size(weights), ' weights, not {len(FEATURES)}') "
+    "ELSE 'its intercept or a weight is not a finite number' END"
+)
+
 
 class NoModelError(LookupError):
     """The version that was asked for, or every version, is unknown or can't score."""
@@ -34,6 +53,11 @@ class StoredModel:
     pipeline: PipelineModel
     version: int | None = None
 
+    @property
+    def kind(self) -> str:
+        """``logistic``, ``tree``, ``network`` or ``other``."""
+        return _KINDS.get(type(self.pipeline.stages[-1]), "other")
+
     def score(self, rows: DataFrame, inputs: Iterable[str] = FEATURES) -> DataFrame:
         """Add ``probability`` and ``prediction``, and a ``margin`` that rises with the one and has the other's sign."""
         features = project(rows, [], {"_row": "struct(*)", **dict(zip(FEATURES, inputs, strict=True))})
@@ -69,14 +93,31 @@ class Registry:
         """The registered versions."""
         return self._table("model_registry")
 
+    def usable(self) -> DataFrame:
+        """The versions that can score. ``model_of`` loads one from its row."""
+        return self._marked(self.versions()).where("can_score")
+
+    def unusable(self) -> DataFrame:
+        """The other versions, each with the ``reason``."""
+        others = self._marked(self.versions()).where("can_score IS NOT TRUE")
+        return project(others, ["model_version", "run_id"], {"reason": _WHY_UNUSABLE})
+
     def copy_to(self, folder: str) -> "Registry":
-        """The registry in another folder, after giving it the runs, versions and models of this one that it lacks."""
+        """The registry in another folder, after giving it the runs, versions and models of this one that it lacks.
+
+        The copy also takes over which version serves, once for each change here. So it follows a roll-back, while
+        copying again does not undo a release that was made in the copy.
+        """
         copy = Registry(self.spark, folder, self.name)
         for name in (EXPERIMENT, self.name):
             for version in sorted(set(self.store.versions(name)) - set(copy.store.versions(name))):
                 copy.store.save(name, self.store.load(name, version), self.store.tags(name, version), version)
         append_new(self.runs(), table_path(folder, "model_runs"), ["run_id"])
         append_new(self._marked(self.versions()), table_path(folder, "model_registry"), ["model_version"])
+        pointer, inherited = self._pointer(), f"{folder}/inherited_serving.json"
+        if pointer and pointer != read_json(self.spark, inherited):
+            write_json(self.spark, f"{folder}/serving.json", pointer)
+            write_json(self.spark, inherited, pointer)
         return copy
 
     def new_run_id(self) -> int:
@@ -84,9 +125,9 @@ class Registry:
         known = self.runs().select("run_id").union(self.versions().select("run_id"))
         return max(known.agg(F.max("run_id")).first()[0] or 0, time.time_ns() // 1000) + 1
 
-    def save_run(self, run_id: int, classifier: Model, tags: dict) -> None:
-        """Keep a run's fitted classifier, so that it can be registered later."""
-        self.store.save(EXPERIMENT, PipelineModel([assembler(), classifier]), tags, run_id)
+    def save_run(self, run_id: int, classifier: Model, tags: dict, preparation: Sequence[Transformer] = ()) -> None:
+        """Keep a run's fitted classifier and any stages that prepare its features, so that it can be registered."""
+        self.store.save(EXPERIMENT, PipelineModel([*preparation, assembler(), classifier]), tags, run_id)
 
     def log_search(self, first_run_id: int, trials: Sequence[Trial]) -> None:
         """Log trials as one new search that finished after every version was created. Logging them again adds none."""
@@ -111,8 +152,8 @@ class Registry:
         for version, run_id in saved.collect():
             model = self.store.load(EXPERIMENT, run_id)
             self.store.save(self.name, model, {"run_id": run_id}, version)
-            if isinstance(fitted := model.stages[-1], LogisticRegressionModel):
-                weights.append((run_id, fitted.intercept, fitted.coefficients.toArray().tolist()))
+            if linear := _as_linear(model):
+                weights.append((run_id, linear.intercept, linear.weights))
         known = small_table(self.spark, weights, "run_id bigint, intercept double, weights array<double>")
         filled = {"intercept": "coalesce(intercept, double('NaN'))", "weights": "coalesce(weights, array())"}
         rows = project(pending.join(known, "run_id", "left"), ["model_version", "created_at", "run_id"], filled)
@@ -120,42 +161,52 @@ class Registry:
         if newest := registered.orderBy(F.desc("model_version")).select("model_version", "run_id").first():
             write_json(self.spark, f"{self.folder}/model.json", {"model_name": self.name, **newest.asDict()})
 
-    def register_run(self, run_id: int) -> int:
-        """The version of a run, which is registered as the next one unless it has one. It is dated after all others."""
+    def register_run(self, run_id: int, created_at: str | None = None) -> int:
+        """The version of a run, which is registered as the next one unless it has one; by default dated after all."""
         finished = self.runs().where(F.col("run_id") == run_id).selectExpr("finished_at AS at")
         times = self.versions().selectExpr("model_version", "created_at AS at").unionByName(finished, True)
         version = {
             "model_version": "coalesce(max(model_version), 0) + 1",
-            "created_at": f"greatest(max(at), {_now()})",
+            "created_at": f"TIMESTAMP_NTZ '{created_at}'" if created_at else f"greatest(max(at), {_now()})",
             "run_id": f"{run_id}L",
         }
         self.register(project(times, [], version))
         return self.versions().where(F.col("run_id") == run_id).first().model_version
 
     def announce(self, version: int | None = None) -> None:
-        """Make a version the one that serves; by default the highest that can score. This is also how to roll back."""
-        row = self._scoring_row(version)
+        """Make a version the one that serves; by default the highest that can score and has not been withdrawn.
+
+        Announcing an earlier version is a roll-back. It withdraws the one that served, until that is announced by name.
+        """
+        pointer, row = self._pointer(), self._scoring_row(version)
         chosen = {name: row[name] if row else None for name in ("model_version", "run_id")}
-        write_json(self.spark, f"{self.folder}/serving.json", {"model_name": self.name, **chosen})
+        before = self._highest_row() if pointer.get("model_version") is None else pointer
+        withdrawn = set(pointer.get("withdrawn", ())) - {chosen["model_version"]}
+        if before and row and row.model_version < before["model_version"]:
+            withdrawn.add(before["model_version"])
+        announcement = {"model_name": self.name, **chosen, "withdrawn": sorted(withdrawn)}
+        write_json(self.spark, f"{self.folder}/serving.json", announcement)
 
     def find(self, version: int | None = None) -> ServingModel | None:
         """The pinned version, or the announced one, or the highest that can score. None if there is none of these."""
-        announced = read_json(self.spark, f"{self.folder}/serving.json") or {}
-        return self._model_of(self._scoring_row(announced.get("model_version") if version is None else version))
+        return self.model_of(self._scoring_row(self._pointer().get("model_version") if version is None else version))
 
     def find_rival(self, run_id: int | None) -> ServingModel | None:
         """The version that a run has to beat: the one that serves, or if that is the run's own, the highest other."""
         serving, own = self.find(), self.versions().where(F.col("run_id") == F.lit(run_id)).first()
         if not (own and serving and own.model_version == serving.version):
             return serving
-        others = self._marked(self.versions()).where(f"can_score AND model_version != {serving.version}")
-        return self._model_of(others.orderBy(F.desc("model_version")).first())
+        return self.model_of(self._highest_row(serving.version))
+
+    def release_run(self, run_id: int) -> None:
+        """Register a run and let its version serve, unless that has been rolled back from."""
+        if (version := self.register_run(run_id)) not in self._pointer().get("withdrawn", ()):
+            self.announce(version)
 
     def load_run(self, run_id: int) -> ServingModel:
         """The saved model of a run, whether or not it is registered."""
         pipeline = self.store.load(EXPERIMENT, run_id)
-        is_logistic = isinstance(pipeline.stages[-1], LogisticRegressionModel)
-        return LinearModel.from_fitted(pipeline.stages[-1]) if is_logistic else StoredModel(pipeline)
+        return _as_linear(pipeline) or StoredModel(pipeline)
 
     def load(self, version: int | None = None) -> ServingModel:
         """As ``find``, for jobs that can't do without a model."""
@@ -163,16 +214,23 @@ class Registry:
             raise NoModelError(f"no version of {self.name} has a saved model or {len(FEATURES)} finite weights")
         return model
 
-    def _model_of(self, row: Row | None) -> ServingModel | None:
+    def model_of(self, row: Row | None) -> ServingModel | None:
+        """The model of a row of ``usable``: its weights, or else what the store has under this name and version."""
         if row and row.has_weights:
             return LinearModel(row.intercept, tuple(row.weights), row.model_version)
         return StoredModel(self.store.load(self.name, row.model_version), row.model_version) if row else None
 
+    def _pointer(self) -> dict:
+        return read_json(self.spark, f"{self.folder}/serving.json") or {}
+
+    def _highest_row(self, *passed_over: int) -> Row | None:
+        is_out = F.col("model_version").isin([*passed_over, *self._pointer().get("withdrawn", ())])
+        return self.usable().where(~is_out).orderBy(F.desc("model_version")).first()
+
     def _scoring_row(self, version: int | None) -> Row | None:
-        marked = self._marked(self.versions())
         if version is None:
-            return marked.where("can_score").orderBy(F.desc("model_version")).first()
-        row = marked.where(F.col("model_version") == version).first()
+            return self._highest_row()
+        row = self._marked(self.versions()).where(F.col("model_version") == version).first()
         if not (row and row.can_score):
             raise NoModelError(f"version {version} of {self.name} {'cannot score' if row else 'is not registered'}")
         return row
@@ -187,5 +245,11 @@ class Registry:
         return small_table(self.spark, [], TABLES[name])
 
 
+def _as_linear(pipeline: PipelineModel) -> LinearModel | None:
+    """The weights of a logistic model that takes the features as they are."""
+    *preparation, _, fitted = pipeline.stages
+    return LinearModel.from_fitted(fitted) if isinstance(fitted, LogisticRegressionModel) and not preparation else None
+
+
 def _now() -> str:
     return time.strftime("TIMESTAMP_NTZ '%Y-%m-%d %H:%M:%S'", time.gmtime())

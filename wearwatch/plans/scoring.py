@@ -5,16 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.functions.columns import project, with_formulas
-from wearwatch.ml.linear import score_as_of, score_with_all, usable_models
+from wearwatch.ml.comparison import estimate_versions
 from wearwatch.ml.matrix import TimeSplit, complete_rows
-from wearwatch.ml.metrics import alarm_counts, class_report, estimate_auc
+from wearwatch.ml.metrics import alarm_counts, class_report
+from wearwatch.ml.panel import Panel
 from wearwatch.ml.registry import Registry, ServingModel
 from wearwatch.ml.requests import predict_requests, prediction_rows, replies, request_features
 from wearwatch.ml.scaling import feature_moments
 from wearwatch.operators.events import is_usable
 from wearwatch.operators.intervals import before_failures
 from wearwatch.operators.series import ROW_NO, latest_rows, layout_for, running_max, running_min, running_sum
-from wearwatch.plans.common import output_folder, read_events, read_registry
+from wearwatch.plans.common import output_folder, read_events
 from wearwatch.plans.features import training_rows
 from wearwatch.plans.training import LABEL, feature_matrix
 from wearwatch.schema import MACHINE, READING_KEY
@@ -42,8 +43,9 @@ def batch_predict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, version: int | None = None
 ) -> DataFrame:
     """Score every complete feature row with the serving or a pinned version, and log new and changed predictions."""
-    predictions = predict_rows(training_rows(spark, data_dir), Registry(spark, data_dir).load(version))
-    return log_changes(predictions, output_folder(spark, output_dir), "fleet_predictions")
+    model = Registry(spark, data_dir).load(version)
+    predictions = predict_rows(training_rows(spark, data_dir), model)
+    return log_changes(predictions, READING_KEY, model.version, output_folder(spark, output_dir), "fleet_predictions")
 
 
 def predict_rows(training: DataFrame, model: ServingModel) -> DataFrame:
@@ -76,13 +78,13 @@ def answer_requests(
 
 
 def reply_and_log(predicted: DataFrame, model: ServingModel, output_dir: str) -> DataFrame:
-    """Write and return a JSON reply per request, and log the predictions that the last run didn't make."""
+    """Write and return a JSON reply per request, and log the predictions that this version hasn't made before."""
     answers = replies(predicted)
     sent = with_formulas(answers, {"reply": "coalesce(result_json, error_json)"})
     logged = with_formulas(prediction_rows(predicted), {"model_version": f"{model.version}L"})
     writes = [
         partial(write_replies, sent, f"{output_dir}/replies"),
-        partial(log_changes, logged, output_dir, "request_predictions"),
+        partial(log_changes, logged, ["request_id", "vector_no"], model.version, output_dir, "request_predictions"),
     ]
     in_parallel(predicted.sparkSession, writes)
     return answers
@@ -96,8 +98,8 @@ def holdout_report(spark: SparkSession, data_dir: str, split: TimeSplit = TimeSp
 
 def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay history, scoring each feature row with the version that was in production at its time."""
-    models = usable_models(read_registry(spark, data_dir))
-    return alarm_counts(score_as_of(complete_rows(training_rows(spark, data_dir)), models), ["model_version"], LABEL)
+    served = Panel.of(Registry(spark, data_dir)).score_as_of(complete_rows(training_rows(spark, data_dir)))
+    return alarm_counts(served, ["model_version"], LABEL)
 
 
 def failure_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +118,7 @@ def failure_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every usable version's AUC over the fleet's whole history, without ranking it."""
-    models = usable_models(read_registry(spark, data_dir))
-    scored = score_with_all(complete_rows(training_rows(spark, data_dir)), models)
-    estimates = estimate_auc(scored, ["model_version"], LABEL, "margin")
-    return models.select("model_version").join(estimates, "model_version", "left").fillna(0, ["n_rows", "positives"])
+    return estimate_versions(Panel.of(Registry(spark, data_dir)), complete_rows(training_rows(spark, data_dir)), LABEL)
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str, split: TimeSplit = TimeSplit()) -> DataFrame:

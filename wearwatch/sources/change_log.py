@@ -1,22 +1,48 @@
-"""Logs of what each run of a job changed."""
+"""A log that holds every prediction once, and once more whenever it changes."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wearwatch.sources.folders import children, is_finished
+from wearwatch.functions.columns import project, with_formulas
+from wearwatch.sources.folders import last_finished
+from wearwatch.sources.keyed_table import KeyedTable
+from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import replace_table
 
 
-def log_changes(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Log the rows that the previous run didn't have under ``<name>/run=<n>``, and return all rows as read back.
+def log_changes(rows: DataFrame, keys: Sequence[str], model_version: int, output_dir: str, name: str) -> DataFrame:
+    """Log one version's new and changed predictions under ``<name>/run=<n>``, and return all of them as read back.
+
+    For each version, a table keeps a digest of what was last logged for every key, and ``rows`` are compared with
+    only that. So going back to an earlier version logs nothing again, nor does a key that a run in between left out.
 
-    A row that changes in any column is logged again and its earlier entries stay, while an unchanged rerun logs
-    nothing. Runs are compared with a copy of the previous run's rows, so the log itself is never read. A run counts
-    once its entries are complete, and one that stopped before that is replaced by the next.
+    A run counts once its entries are complete. One that stopped before that is replaced by the next, and one that
+    stopped right after has its digests stored by the next.
     """
     spark, log = rows.sparkSession, f"{output_dir}/{name}"
-    last = max((int(child.removeprefix("run=")) for child in children(spark, log)), default=0)
-    run = last + is_finished(spark, f"{log}/run={last}")
-    current, previous = (f"{output_dir}/state/{name}/{number % 2}" for number in (run, run - 1))
-    rows = replace_table(rows, current)
-    replace_table(rows.exceptAll(spark.read.schema(rows.schema).parquet(previous)) if run else rows, f"{log}/run={run}")
-    return rows
+    digest = {"digest": f"xxhash64({', '.join(column for column in rows.columns if column not in keys)})"}
+    schema = ", ".join(map(" ".join, project(rows, keys, digest).dtypes))
+
+    def digests_of(version: int) -> KeyedTable:
+        return KeyedTable(spark, f"{output_dir}/state/{name}/version={version}", schema, keys)
+
+    def remember(run: int) -> DataFrame:
+        entries = spark.read.schema(rows.schema).parquet(f"{log}/run={run}")
+        if first := entries.select("model_version").first():
+            digests_of(first.model_version).upsert(project(entries, keys, digest), version=run)
+        return entries
+
+    if (last_run := last_finished(spark, log, "run")) is not None:
+        remember(last_run)
+    logged = digests_of(model_version)
+    # The digests also know of runs that have been moved out of the log since.
+    run = max(0 if last_run is None else last_run + 1, logged.next_version())
+    if not logged.next_version():
+        replace_table(rows, f"{log}/run={run}")
+        return remember(run)
+    current = materialize(rows)
+    changed = with_formulas(current, digest).join(logged.read(), [*keys, "digest"], "left_anti")
+    replace_table(changed.select(*rows.columns), f"{log}/run={run}")
+    remember(run)
+    return current
