@@ -1,4 +1,4 @@
-"""Keyed tables, histories and scratch tables."""
+"""Keyed tables, prediction logs, histories and scratch tables."""
 
 from datetime import datetime
 from pathlib import Path
@@ -6,8 +6,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import hour, records
-from wearwatch.schema import SENSOR_FIELDS
+from tests.support import assert_same_rows, hour, records
+from wearwatch.schema import SENSOR_FIELDS, SENSORS
+from wearwatch.sources.change_log import log_changes
 from wearwatch.sources.history import read_history, save_history
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.scratch import materialize, new_folder, scratch_scope
@@ -76,6 +77,47 @@ def test_a_note_that_was_cut_short_loses_no_version(spark, table, tmp_path, rema
     assert records(table.read()) == [(1, "e"), (2, "c"), (3, "d")] and table.next_version() == 2
 
 
+@pytest.fixture
+def log_run(spark, tmp_path):
+    """Log one version's predictions, given by key, and return the log's entries of all runs."""
+
+    def run(version, **predictions):
+        entries = [(key, version, prediction) for key, prediction in predictions.items()]
+        rows = small_table(spark, entries, "key string, model_version bigint, prediction int")
+        assert records(log_changes(rows, ["key"], version, str(tmp_path), "log")) == entries
+        return records(spark.read.parquet(str(tmp_path / "log")), "run", "model_version", "key", "prediction")
+
+    return run
+
+
+def test_a_prediction_is_logged_when_it_differs_from_its_versions_last_entry(log_run):
+    log_run(12, a=0, b=0)
+    log_run(11, a=0)
+    log_run(12, a=1)
+    assert log_run(12, a=0, b=0)[2:] == [(1, 11, "a", 0), (2, 12, "a", 1), (3, 12, "a", 0)]
+
+
+def test_a_run_that_stopped_between_its_entries_and_its_digests_is_not_logged_again(log_run, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(KeyedTable, "upsert", lambda *_, **__: 1 / 0)
+        log_run(12, a=1)
+    log_run(11, a=0)
+    assert log_run(12, a=1) == [(0, 12, "a", 1), (1, 11, "a", 0)]
+
+
+def test_all_histories_are_found_and_read_on_executors(spark, tmp_path, monkeypatch):
+    store = tmp_path / "a store, für 100%"
+    readings = [(key, hour(step / 7), key / 3, None, 1e-300, -4e22) for key in range(-5, 150) for step in range(3)]
+    save_history(small_table(spark, readings, READINGS_SCHEMA), str(store))
+    (store / "shard=1/_temporary").mkdir()
+    (store / "shard=1/_temporary/part-0.csv").write_text("cut off, on purpose")
+    history = read_history(spark, str(store))
+    assert records(history, "machine_id", "ts", *SENSORS) == readings
+    assert not any(".csv" in file for file in history.inputFiles())
+    monkeypatch.setattr("wearwatch.sources.history._arrow_uri", lambda *_: None)
+    assert_same_rows(read_history(spark, str(store)), history)
+
+
 def test_histories_lose_nothing_and_are_kept_per_machine(spark, tmp_path):
     in_a_clock_change = datetime(2015, 10, 4, 2, 30, 0, 250)
     first = [(1, in_a_clock_change, 0.1 + 0.2, None, 1e-300, -4.0), (12, hour(0), 1.0, 2.0, 3.0, 4.0)]

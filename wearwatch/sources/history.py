@@ -1,10 +1,19 @@
 """Machine histories as CSV. A store has a folder per machine; a stream adds a file per shard and batch."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import csv, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from wearwatch.operators.joins import shuffle_partitions
 from wearwatch.schema import SENSORS
-from wearwatch.sources.folders import matches
+from wearwatch.sources.folders import children, locate, matches
+from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import small_table
 
 HISTORY_SCHEMA = "ts timestamp_ntz, machine_id bigint, " + ", ".join(
@@ -45,12 +54,60 @@ def append_history(readings: DataFrame, path: str, batch_no: int) -> None:
 
 
 def read_history(spark: SparkSession, path: str, machine_id: int | None = None) -> DataFrame:
-    """All histories, or one machine's from only its folder of a store or its shard of a stream; none if unseen."""
+    """All histories, or one machine's from only its folder of a store or its shard of a stream; none if unseen.
+
+    Spark's reader would list every machine's files on the driver. So for all histories, executors list a shard each and
+    then share out the files. That takes a file system that PyArrow can open as it is; any other is left to Spark.
+    """
     pattern = path
     if machine_id is not None:
         shard = f"shard={machine_id % _SHARDS}"
         pattern = f"{path}/{{{shard}/machine={machine_id},batch=*/{shard}}}"
     if not matches(spark, pattern):
         return small_table(spark, [], HISTORY_SCHEMA)
+    if machine_id is None and (uri := _arrow_uri(spark, path)):
+        return _read_on_executors(spark, uri, [name for name in children(spark, path) if not _is_hidden(name)])
     rows = spark.read.csv(pattern, HISTORY_SCHEMA, header=True, mode="FAILFAST", recursiveFileLookup=True)
     return rows if machine_id is None else rows.where(F.col("machine_id") == machine_id)
+
+
+def _arrow_uri(spark: SparkSession, path: str) -> str | None:
+    """The full address of a folder, if PyArrow finds the folder there."""
+    file_system, location = locate(spark, path)
+    uri = file_system.makeQualified(location).toUri().toASCIIString()
+    try:
+        arrow_system, root = fs.FileSystem.from_uri(uri)
+        return uri if arrow_system.get_file_info(root).type == fs.FileType.Directory else None
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _read_on_executors(spark: SparkSession, uri: str, shards: list[str]) -> DataFrame:
+    # Times stay text until Spark reads them, as it wrote them.
+    schema = StructType.fromDDL(HISTORY_SCHEMA.replace("timestamp_ntz", "string"))
+    folders = small_table(spark, zip(shards), "folder string")
+    files = materialize(folders.mapInArrow(partial(_list_files, uri), "file string"))
+    dealt = files.repartition(shuffle_partitions(spark), "file")
+    rows = dealt.mapInArrow(partial(_read_files, uri, to_arrow_schema(schema)), schema)
+    return rows.withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+
+
+def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = fs.FileSystem.from_uri(uri)
+    for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+        entries = file_system.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=True))
+        files = [each.path for each in entries if each.size and not _is_hidden(each.path.removeprefix(root))]
+        yield pa.record_batch({"file": pa.array(files, pa.string())})
+
+
+def _read_files(uri: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, _ = fs.FileSystem.from_uri(uri)
+    declared = csv.ConvertOptions(column_types=schema, include_columns=schema.names, null_values=[""])
+    for file in (file for batch in batches for file in batch["file"].to_pylist()):
+        with file_system.open_input_stream(file) as stream:
+            yield from csv.open_csv(stream, csv.ReadOptions(use_threads=False), convert_options=declared)
+
+
+def _is_hidden(path: str) -> bool:
+    """Whether Spark keeps this beside the data, like a checksum or the files of an unfinished write."""
+    return any(name.startswith(("_", ".")) for name in path.split("/"))
