@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from wearwatch.operators.joins import KeySet
 from wearwatch.operators.series import MAX_SERIES_ROWS
 from wearwatch.plans import anomalies, features, quality, release, scoring, training
 from wearwatch.sources.delivery import parse_lines
@@ -52,6 +53,21 @@ def test_averages_and_flags_come_from_one_shuffle_and_one_pass(planner, fleet_di
     assert (plan.count("Exchange"), plan.count("InArrow"), plan.count("Join")) == (1, 1, 0)
 
 
+@pytest.mark.parametrize("job", [anomalies.seasonal_esd, anomalies.recursive_average])
+def test_many_machines_reach_python_together_after_one_shuffle_and_one_sort(planner, fleet_dir, explain, job):
+    plan = explain(job(planner, fleet_dir))
+    assert (plan.count("Exchange"), plan.count("Sort"), plan.count("MapInArrow"), plan.count("Groups")) == (1, 1, 1, 0)
+
+
+def test_the_ranges_of_a_batchs_keys_reach_the_scan(planner, tmp_path, explain):
+    days = planner.range(100).selectExpr("id AS machine_id", "DATE '2015-10-01' + int(id) AS day")
+    days.write.parquet(str(tmp_path / "days"))
+    chosen = KeySet(days.where("id IN (3, 5)"), *days.columns).select_from(planner.read.parquet(str(tmp_path / "days")))
+    plan = explain(chosen, "formatted")
+    assert "GreaterThanOrEqual(day,2015-10-04)" in plan and "LessThanOrEqual(machine_id,5)" in plan
+    assert chosen.count() == 2
+
+
 def test_the_sweep_reads_and_shuffles_the_readings_once(planner, fleet_dir, explain):
     plan = explain(anomalies.detector_settings_sweep(planner, fleet_dir))
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning(machine_id")) == (1, 1)

@@ -1,9 +1,9 @@
 """Finding seasonal outliers in every sensor series of a fleet."""
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,11 +19,12 @@ from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.functions.times import HOUR, epoch_hour, epoch_micros
 from wearwatch.operators.joins import attach
 from wearwatch.operators.medians import exact_median
+from wearwatch.operators.ragged import Ragged, SensorSeries, map_machines
 from wearwatch.operators.readings import by_sensor, reading_versions
 from wearwatch.operators.series import Layout, SplitSeries, by_series
 from wearwatch.operators.smoothing import Smoother, smooth
 from wearwatch.schema import MACHINE, READING_KEY, SENSORS
-from wearwatch.sources.scratch import lookup_table, materialize
+from wearwatch.sources.scratch import broadcast_limit, lookup_table, materialize
 
 _SERIES = (*MACHINE, "sensor_no", "block_no")
 _ANOMALIES = pa.schema(
@@ -40,6 +41,7 @@ _ANOMALIES = pa.schema(
 )
 _COUNTED = ("machine_id", "sensor", "detector_no")
 _COUNTS = pa.schema([*map(_ANOMALIES.field, _COUNTED), ("n_points", pa.int64()), ("n_anomalies", pa.int64())])
+_BYTES_PER_SERIES = 100
 
 
 @dataclass(frozen=True)
@@ -71,12 +73,7 @@ def detect(telemetry: DataFrame, *detectors: Detector) -> DataFrame:
         readings = layout.latest(versions, MACHINE, "ts", "seq").drop("seq")
         if isinstance(layout, SplitSeries):
             return _detect_across_tasks(layout, readings, detectors)
-
-        def detect_machine(machine: pa.Table) -> pa.Table:
-            found = list(_machine_anomalies(machine.sort_by("ts"), detectors))
-            return pa.Table.from_struct_array(pa.array(found, pa.struct(_ANOMALIES)))
-
-        return readings.groupBy(*MACHINE).applyInArrow(detect_machine, from_arrow_schema(_ANOMALIES, True))
+        return map_machines(readings, partial(_list_anomalies, detectors), from_arrow_schema(_ANOMALIES, True))
 
     return by_series(job, reading_versions(telemetry))
 
@@ -87,21 +84,10 @@ def count_anomalies(telemetry: DataFrame, *detectors: Detector) -> DataFrame:
     An ordinary machine is shuffled once for both counts, and its anomalies never leave the task.
     """
 
-    def count_machine(machine: pa.Table) -> pa.Table:
-        machine_id = machine["machine_id"][0].as_py()
-        anomalies = _machine_anomalies(machine.sort_by("ts"), detectors)
-        found = Counter((sensor, number) for _, sensor, number, *_ in anomalies)
-        counts = [
-            (machine_id, sensor, number, len(machine) - machine[sensor].null_count, found[sensor, number])
-            for sensor in SENSORS
-            for number in range(len(detectors))
-        ]
-        return pa.Table.from_struct_array(pa.array(counts, pa.struct(_COUNTS)))
-
     def job(layout: Layout, versions: DataFrame) -> DataFrame:
         readings = layout.latest(versions, MACHINE, "ts", "seq").drop("seq")
         if not isinstance(layout, SplitSeries):
-            return readings.groupBy(*MACHINE).applyInArrow(count_machine, from_arrow_schema(_COUNTS))
+            return map_machines(readings, partial(_count_anomalies, detectors), from_arrow_schema(_COUNTS))
         found = summarise(_detect_across_tasks(layout, readings, detectors), _COUNTED, {"n_anomalies": "count(*)"})
         sizes = summarise(readings, MACHINE, {name: f"count({name})" for name in SENSORS})
         numbers = {"detector_no": f"explode(sequence(0, {len(detectors) - 1}))"}
@@ -120,24 +106,10 @@ def annotate(telemetry: DataFrame, detector: Detector) -> DataFrame:
     fields = (f"{sensor} double, {sensor}_avg double, {sensor}_an boolean" for sensor in SENSORS)
     schema = ", ".join(["machine_id bigint, ts timestamp_ntz", *fields])
 
-    def annotate_machine(machine: pa.Table) -> pa.Table:
-        machine = machine.sort_by("ts")
-        columns = {name: machine[name] for name in READING_KEY}
-        for sensor in SENSORS:
-            averages, flags = machine[sensor].to_numpy().copy(), np.zeros(len(machine), bool)
-            present = np.flatnonzero(~np.isnan(averages))
-            times, values = machine["ts"].to_numpy().view(np.int64)[present], smoother.run(sensor, averages[present])
-            for _, block in _blocks(times, detector.block_hours) if len(values) >= MIN_POINTS else ():
-                flags[present[block][_outliers(times[block], values[block], detector)[0]]] = True
-            averages[present] = values
-            added = {f"{sensor}_avg": pa.array(averages, from_pandas=True), f"{sensor}_an": flags}
-            columns |= {sensor: machine[sensor], **added}
-        return pa.table(columns)
-
     def job(layout: Layout, versions: DataFrame) -> DataFrame:
         readings = layout.latest(versions, MACHINE, "ts", "seq").drop("seq")
         if not isinstance(layout, SplitSeries):
-            return readings.groupBy(*MACHINE).applyInArrow(annotate_machine, schema)
+            return map_machines(readings, partial(_annotate_machines, detector), schema)
         own_averages = {f"{name}_avg": f"IF({name} IS NULL, NULL, {name}_avg)" for name in SENSORS}
         smoothed = materialize(with_formulas(smooth(layout, readings, smoother), own_averages))
         tested = project(smoothed, READING_KEY, {name: f"{name}_avg" for name in SENSORS})
@@ -149,60 +121,95 @@ def annotate(telemetry: DataFrame, detector: Detector) -> DataFrame:
     return by_series(job, reading_versions(telemetry))
 
 
-def _machine_anomalies(machine: pa.Table, detectors: Sequence[Detector]) -> Iterator[tuple]:
-    """The result rows for the readings of one machine, which are in order of time."""
-    machine_id, all_times = machine["machine_id"][0].as_py(), machine["ts"].to_numpy().view(np.int64)
-    smoothers = {detector.smoother for detector in detectors}
-    for sensor in SENSORS:
-        column = machine[sensor].to_numpy()
-        times, raw = all_times[~np.isnan(column)], column[~np.isnan(column)]
-        if len(raw) < MIN_POINTS:
-            continue
-        smoothed = {smoother: smoother.run(sensor, raw) if smoother else raw for smoother in smoothers}
-        for detector_no, detector in enumerate(detectors):
-            values = smoothed[detector.smoother]
-            for block_no, block in _blocks(times, detector.block_hours):
-                found, expected = _outliers(times[block], values[block], detector)
-                for point in zip(times[block][found].tolist(), values[block][found].tolist(), expected.tolist()):
-                    yield machine_id, sensor, detector_no, block_no, int(times[-1]), *point
-
-
-def _blocks(times: np.ndarray, block_hours: int | None) -> list[tuple[int, slice]]:
-    if not block_hours:
-        return [(0, slice(None))]
-    numbers, starts = np.unique((times - times[0]) // (block_hours * HOUR), return_index=True)
-    return list(zip(numbers.tolist(), map(slice, starts, [*starts[1:], None])))
-
-
-def _outliers(times: np.ndarray, values: np.ndarray, detector: Detector) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the outliers in one series, and their expected values."""
-    hour_of_day = times // HOUR % PERIOD
-    if detector.season == "stl":
-        hour_nos, slot = np.unique(times // HOUR, return_inverse=True)
-        cycle = stl_profile(hour_nos, np.bincount(slot, values) / np.bincount(slot))[hour_of_day]
-        level = np.median(values - cycle)
-    else:
-        cycle, level = 0.0, median_profile(hour_of_day, values)[hour_of_day]
-    found = outlier_positions(detector.test, values - cycle - level)
-    return found, (cycle + level)[found]
+class _Findings(NamedTuple):
+    """All values as a detector tested them, and the positions, blocks and expected values of its outliers."""
+
+    values: np.ndarray
+    positions: np.ndarray
+    block_nos: np.ndarray
+    expected: np.ndarray
+
+
+def _list_anomalies(detectors: Sequence[Detector], machines: pa.Table) -> pa.Table:
+    series, parts = SensorSeries(machines), []
+    for detector_no, (values, positions, block_nos, expected) in enumerate(_test_together(series, detectors)):
+        numbers = np.searchsorted(series.shape.ends, positions, "right")
+        whose = [*series.names().take(numbers).columns, np.full(len(numbers), detector_no), block_nos]
+        times = series.times[series.shape.ends[numbers] - 1], series.times[positions]
+        parts.append(pa.table([*whose, *times, values[positions], expected], schema=_ANOMALIES))
+    return pa.concat_tables(parts)
+
+
+def _count_anomalies(detectors: Sequence[Detector], machines: pa.Table) -> pa.Table:
+    series, parts = SensorSeries(machines), []
+    sizes = series.shape.sizes
+    for detector_no, found in enumerate(_test_together(series, detectors)):
+        counts = np.bincount(np.searchsorted(series.shape.ends, found.positions, "right"), minlength=len(sizes))
+        numbers = np.full_like(sizes, detector_no)
+        parts.append(pa.table([*series.names().columns, numbers, sizes, counts], schema=_COUNTS))
+    return pa.concat_tables(parts)
+
+
+def _annotate_machines(detector: Detector, machines: pa.Table) -> pa.Table:
+    series = SensorSeries(machines)
+    (found,) = _test_together(series, [detector])
+    is_outlier = np.zeros(len(found.values), bool)
+    is_outlier[found.positions] = True
+    columns = {name: machines[name] for name in READING_KEY}
+    for sensor, tested, flags in zip(SENSORS, series.by_sensor(found.values, np.nan), series.by_sensor(is_outlier, 0)):
+        columns[sensor] = machines[sensor]
+        columns |= {f"{sensor}_avg": pa.array(tested, from_pandas=True), f"{sensor}_an": flags}
+    return pa.table(columns)
+
+
+def _test_together(series: SensorSeries, detectors: Sequence[Detector]) -> Iterator[_Findings]:
+    """Each detector's findings in all series of some machines at once. Only STL takes them one by one."""
+    smoothed = cache(lambda smoother: smoother.run_together(series) if smoother else series.values)
+    hour_nos = series.times // HOUR
+    for detector in detectors:
+        values, blocks, block_nos = smoothed(detector.smoother), series.shape, np.zeros(len(hour_nos), np.int32)
+        if detector.block_hours:
+            since_start = series.times - series.times[blocks.spread(blocks.starts)]
+            block_nos = since_start // (detector.block_hours * HOUR)
+            blocks = Ragged.of_runs(blocks.numbers(), block_nos)
+        cycle, level = _baseline(hour_nos, values, blocks, detector.season) if len(values) else (values, values)
+        found = outlier_positions(detector.test, values - cycle - level, blocks)
+        yield _Findings(values, found, block_nos[found], (cycle + level)[found])
+
+
+def _baseline(hour_nos: np.ndarray, values: np.ndarray, series: Ragged, season: str) -> tuple[np.ndarray, np.ndarray]:
+    """Every value's share of the daily cycle and its level, which add up to what is expected of it."""
+    hour_of_day, (cycle, level) = hour_nos % PERIOD, np.zeros((2, len(values)))
+    if season == "median":
+        return cycle, median_profile(hour_of_day, values, series)[hour_of_day, series.numbers()]
+    is_tested = series.sizes >= MIN_POINTS
+    for own in map(slice, series.starts[is_tested], series.ends[is_tested]):
+        hours, slot = np.unique(hour_nos[own], return_inverse=True)
+        cycle[own] = stl_profile(hours, np.bincount(slot, values[own]) / np.bincount(slot))[hour_of_day[own]]
+        level[own] = np.median(values[own] - cycle[own])
+    return cycle, level
 
 
 def _detect_across_tasks(layout: SplitSeries, readings: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """The same as ``_machine_anomalies``, with every stage spread over the cluster."""
+    """The same as ``_list_anomalies``, with every stage spread over the cluster."""
     points = cache(partial(_points, layout, readings))
-    parts = (_residuals(points(each.smoother), each, number, len(detectors)) for number, each in enumerate(detectors))
+    prepare = partial(_residuals, layout, n_detectors=len(detectors))
+    parts = (prepare(points(each.smoother), each, number) for number, each in enumerate(detectors))
     residuals, series = (reduce(DataFrame.union, tables) for tables in zip(*parts))
     for_points = replace(layout, total_rows=layout.total_rows * len(SENSORS) * len(detectors))
     outliers = long_series_outliers(for_points, residuals, series, [each.test for each in detectors])
     # Spark leaves this join out for callers that don't ask for the end.
-    dated = _with_time(outliers, points(detectors[0].smoother), series_end="max(ts)")
+    dated = _with_time(layout, outliers, points(detectors[0].smoother), series_end="max(ts)")
     return dated.withColumn("sensor", F.get(F.lit(list(SENSORS)), "sensor_no")).select(*_ANOMALIES.names)
 
 
-def _with_time(rows: DataFrame, points: DataFrame, **time: str) -> DataFrame:
-    """Add a time per machine and sensor. Each of these machines has more rows than a task takes, so they are few."""
-    sensor = [*MACHINE, "sensor_no"]
-    return rows.join(F.broadcast(summarise(points, sensor, time)), sensor, "left")
+def _with_time(layout: SplitSeries, rows: DataFrame, points: DataFrame, **time: str) -> DataFrame:
+    """Add a time per machine and sensor. Each of these machines fills a block, which bounds their number in advance."""
+    sensor, most_series = [*MACHINE, "sensor_no"], layout.total_rows // layout.block_rows * len(SENSORS)
+    times = summarise(points, sensor, time)
+    if most_series * _BYTES_PER_SERIES <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(times), sensor, "left")
+    return attach(rows, times, sensor, "left")
 
 
 def _points(layout: SplitSeries, readings: DataFrame, smoother: Smoother | None) -> DataFrame:
@@ -217,12 +224,12 @@ def _points(layout: SplitSeries, readings: DataFrame, smoother: Smoother | None)
 
 
 def _residuals(
-    points: DataFrame, detector: Detector, detector_no: int, n_detectors: int
+    layout: SplitSeries, points: DataFrame, detector: Detector, detector_no: int, n_detectors: int
 ) -> tuple[DataFrame, DataFrame]:
     """The points with ``expected`` and ``residual``, and their series, as ``long_series_outliers`` takes them."""
     block_no = "0"
     if detector.block_hours:
-        points = _with_time(points, points, series_start="min(ts)")
+        points = _with_time(layout, points, points, series_start="min(ts)")
         block_no = f"int((ts - series_start) div INTERVAL {detector.block_hours} HOURS)"
     points, hour_group = with_formulas(points, {"block_no": block_no}), [*_SERIES, "hour_of_day"]
     if detector.season == "stl":

@@ -15,6 +15,8 @@ from functools import cached_property, partial
 
 import numpy as np
 
+from wearwatch.operators.ragged import Ragged
+
 Ranks = np.ndarray | int
 Lookup = Callable[[Ranks], np.ndarray]
 
@@ -88,20 +90,29 @@ class EsdTest:
         return float(self.limits(MIN_POINTS // 2))
 
 
-def outlier_positions(test: EsdTest, residuals: np.ndarray) -> np.ndarray:
-    """The positions of the outliers among residuals that are in order of time."""
-    size, steps = len(residuals), test.steps(len(residuals))
-    if not steps:
+def outlier_positions(test: EsdTest, residuals: np.ndarray, series: Ragged | None = None) -> np.ndarray:
+    """The positions of the outliers among the residuals of one series or of many, each in order of time."""
+    series = series or Ragged([len(residuals)])
+    sizes, size_index = np.unique(series.sizes, return_inverse=True)
+    steps = Ragged(np.array([test.steps(size) for size in sizes.tolist()])[size_index])
+    if not steps.sizes.any():
         return np.empty(0, dtype=int)
-    ordered = np.sort(residuals)
-    value_at = partial(ordered.take, mode="clip")
+    value_at = partial(series.sort(residuals).take, mode="clip")
     # Positions matter only near the two ends, where the earliest of equal points must be the outermost.
-    order = np.empty(size, dtype=int)
-    order[:steps] = _lowest_first(residuals, ordered[steps - 1])[:steps]
-    order[::-1][:steps] = _lowest_first(-residuals, -ordered[-steps])[:steps]
-    lo, hi = test.peel(value_at, order.take, 0, size, steps)
-    removed = confirmed_steps(test, value_at, lo[:-1], hi[:-1])
-    return np.concatenate([order[: lo[removed]], order[hi[removed] :]])
+    order, starts, ends = np.empty(len(residuals), dtype=int), steps.spread(series.starts), steps.spread(series.ends)
+    order[starts + steps.places] = _lowest_first(residuals, value_at(series.starts + steps.sizes - 1), series, steps)
+    order[ends - 1 - steps.places] = _lowest_first(-residuals, -value_at(series.ends - steps.sizes), series, steps)
+
+    if test.direction == "both":
+        takes_low = _walk_together(value_at, order.take, series, steps)
+    else:
+        takes_low = np.full(len(starts), test.direction == "neg")
+    n_low = steps.count_before(takes_low)
+    lo, hi = starts + n_low, ends - (steps.places - n_low)
+    mad = median_deviation(value_at, lo, hi)
+    is_flat = ~(mad >= FLAT_MAD)
+    counted = test.significant(value_at, lo, hi, mad) & ~is_flat & (steps.count_before(is_flat) == 0)
+    return order[np.where(takes_low, lo, hi - 1)[steps.count_onward(counted) > 0]]
 
 
 def median(value_at: Lookup, lo: Ranks, hi: Ranks) -> np.ndarray:
@@ -144,9 +155,31 @@ def confirmed_steps(test: EsdTest, value_at: Lookup, lo: np.ndarray, hi: np.ndar
     return (counted * np.arange(1, lo.shape[-1] + 1)).max(axis=-1)
 
 
-def _lowest_first(values: np.ndarray, up_to: float) -> np.ndarray:
-    positions = np.flatnonzero(values <= up_to)
-    return positions[np.argsort(values[positions], kind="stable")]
+def _lowest_first(values: np.ndarray, up_to: np.ndarray, series: Ragged, steps: Ragged) -> np.ndarray:
+    """For each series, the positions of as many of its lowest values as it has steps. None is above its ``up_to``."""
+    positions = np.flatnonzero(~(values > series.spread(up_to)))
+    firsts = np.searchsorted(positions, series.starts)
+    numbers = np.searchsorted(series.ends, positions, "right")
+    return positions[np.lexsort((values[positions], numbers))[steps.spread(firsts) + steps.places]]
+
+
+def _walk_together(value_at: Lookup, time_at: Lookup, series: Ragged, steps: Ragged) -> np.ndarray:
+    """Whether each step of each series removes the lowest point that is left, and not the highest."""
+    takes_low = np.zeros(steps.sizes.sum(), dtype=bool)
+    order, widths, longest = steps.lockstep()
+    firsts, lo, hi = steps.starts[order], series.starts[order], series.ends[order]
+    for step, width in enumerate(widths):
+        lo, hi = lo[:width], hi[:width]
+        centre, top = median(value_at, lo, hi), hi - 1
+        below, above = centre - value_at(lo), value_at(top) - centre
+        goes_low = np.where(below == above, time_at(lo) < time_at(top), below > above)
+        takes_low[firsts[:width] + step] = goes_low
+        lo, hi = lo + goes_low, top + goes_low
+    for number in longest:
+        own, done = takes_low[steps.starts[number] : steps.ends[number]], len(widths)
+        lo, hi = series.starts[number] + own.sum(), series.ends[number] - done + own.sum()
+        own[done:] = np.diff(_low_removals(value_at, time_at, lo, hi, len(own) - done))
+    return takes_low
 
 
 def _low_removals(value_at: Lookup, time_at: Lookup, lo: int, hi: int, steps: int) -> np.ndarray:

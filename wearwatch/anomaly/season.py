@@ -6,6 +6,7 @@ from itertools import count
 import numpy as np
 
 from wearwatch.anomaly.esd import median
+from wearwatch.operators.ragged import Ragged
 
 PERIOD = 24
 
@@ -22,13 +23,16 @@ _UNDAMPED_PASSES = 20
 _PATIENCE = 4
 
 
-def median_profile(hour_of_day: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The median of the values at each hour of the day. Hours without values get an arbitrary number."""
-    by_value = np.argsort(values)
-    grouped = values[by_value[np.argsort(hour_of_day[by_value].astype(np.int8), kind="stable")]]
-    counts = np.bincount(hour_of_day, minlength=PERIOD)
-    ends = np.cumsum(counts)
-    return median(lambda rank: grouped.take(rank, mode="clip"), ends - counts, ends)
+def median_profile(hour_of_day: np.ndarray, values: np.ndarray, series: Ragged | None = None) -> np.ndarray:
+    """The median of the values at each hour of the day, and for many series a column of those for each.
+
+    Hours without values get an arbitrary number.
+    """
+    numbers, n_series = (series.numbers(), len(series.sizes)) if series else (0, 1)
+    groups = Ragged(np.bincount(hour_of_day * n_series + numbers, minlength=PERIOD * n_series))
+    grouped = groups.sort(values[np.argsort(hour_of_day.astype(np.int8), kind="stable")])
+    medians = median(lambda rank: grouped.take(rank, mode="clip"), groups.starts, groups.ends)
+    return medians.reshape(PERIOD, n_series) if series else medians
 
 
 def stl_profile(hour_no: np.ndarray, means: np.ndarray) -> np.ndarray:

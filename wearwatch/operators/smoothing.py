@@ -1,11 +1,16 @@
 """A running mean that turns into exponential smoothing: ``a[r] = a[r-1] + (x[r] - a[r-1]) / d``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
+from wearwatch.operators.ragged import SensorSeries, map_machines
 from wearwatch.operators.readings import reading_versions
 from wearwatch.operators.series import BLOCK, Layout, SplitSeries, by_series
 from wearwatch.schema import MACHINE, READING_KEY, SENSOR_FIELDS, SENSORS
@@ -54,6 +59,28 @@ class Smoother:
         head = [level := level + (value - level) / divisor for value, divisor in zip(values, divisors)]
         return np.concatenate([head, _smooth_in_lanes(values[len(head) :], length, float(level))])
 
+    def run_together(self, series: SensorSeries, seen: ArrayLike = 0, levels: ArrayLike = 0.0) -> np.ndarray:
+        """``run`` for many series, which take their steps together. The averages are the same to the last bit."""
+        values, shape = series.values, series.shape
+        if not len(values):
+            return values
+        seen = np.broadcast_to(seen, len(shape.sizes))
+        levels = np.where(seen, levels, values.take(shape.starts, mode="clip"))
+        order, widths, longest = shape.lockstep()
+        lengths = np.broadcast_to(self.length, len(SENSORS))[series.sensor_nos[order]].astype(float)
+        divisors = np.clip(np.arange(np.max(self.length) + 1)[:, None] + seen[order] + self.keep_first, 1, lengths)
+        averages, starts, level = np.empty_like(values), shape.starts[order], levels[order]
+        for step, width in enumerate(widths):
+            at, stepping = starts[:width] + step, level[:width]
+            stepping += (values[at] - stepping) / divisors[min(step, len(divisors) - 1), :width]
+            averages[at] = stepping
+        levels[order] = level
+        for number in longest:
+            sensor = SENSORS[series.sensor_nos[number]]
+            rest = slice(shape.starts[number] + len(widths), shape.ends[number])
+            averages[rest] = self.run(sensor, values[rest], seen[number] + len(widths), levels[number])
+        return averages
+
 
 def _smooth_in_lanes(values: np.ndarray, divisor: int, level: float) -> np.ndarray:
     """The averages under a constant divisor, to the last bit as if taken one by one, so no cut changes a result.
@@ -85,7 +112,10 @@ def smooth_telemetry(telemetry: DataFrame, smoother: Smoother) -> DataFrame:
     """The readings with ``<sensor>_avg``."""
 
     def job(layout: Layout, versions: DataFrame) -> DataFrame:
-        return smooth(layout, layout.latest(versions, MACHINE, "ts", "seq"), smoother)
+        readings = layout.latest(versions, MACHINE, "ts", "seq").drop("seq")
+        if isinstance(layout, SplitSeries):
+            return smooth(layout, readings, smoother)
+        return map_machines(readings, partial(_smooth_machines, smoother, MACHINE), _SMOOTHED_SCHEMA)
 
     return by_series(job, reading_versions(telemetry))
 
@@ -97,22 +127,32 @@ def smooth(layout: Layout, readings: DataFrame, smoother: Smoother, state: DataF
     """
     readings = readings.select(*READING_KEY, *SENSORS)
     state = small_table(readings.sparkSession, [], STATE_SCHEMA) if state is None else state
-    keys = list(MACHINE)
     if isinstance(layout, SplitSeries):
-        readings = layout.by_block(layout.blocks(readings, MACHINE, ["ts"]).select(*readings.columns, BLOCK))
-        state = layout.by_block(materialize(_state_before_blocks(readings, smoother, state)))
-        keys.append(BLOCK)
-
-    def smooth_group(group: pa.Table, start: pa.Table) -> pa.Table:
-        group = group.select([*READING_KEY, *SENSORS]).sort_by("ts")
-        for sensor, (seen, level) in _by_sensor(start).items():
-            values = group[sensor].to_numpy()
-            present = ~np.isnan(values)
-            levels = np.concatenate([[level], smoother.run(sensor, values[present], seen, level)])
-            group = group.append_column(f"{sensor}_avg", pa.array(levels[np.cumsum(present)], from_pandas=True))
-        return group
-
-    return readings.groupBy(*keys).cogroup(state.groupBy(*keys)).applyInArrow(smooth_group, _SMOOTHED_SCHEMA)
+        readings = layout.blocks(readings, MACHINE, ["ts"]).select(*readings.columns, BLOCK)
+        state = materialize(_state_before_blocks(layout.by_block(readings), smoother, state))
+        keys, entries = [*MACHINE, BLOCK], layout.by_block(readings.unionByName(state, allowMissingColumns=True))
+    else:
+        keys, entries = MACHINE, layout.gather(readings.unionByName(state, allowMissingColumns=True), MACHINE)
+    return map_machines(entries, partial(_smooth_machines, smoother, keys), _SMOOTHED_SCHEMA, keys)
+
+
+def _smooth_machines(smoother: Smoother, keys: Sequence[str], entries: pa.Table) -> pa.Table:
+    """The readings among the entries with their averages. Entries without a time are the state to go on from."""
+    readings = entries.filter(pc.field("ts").is_valid()) if entries["ts"].null_count else entries
+    series = SensorSeries(readings, keys)
+    seen, levels = np.zeros_like(series.shape.sizes), np.full(len(series.shape.sizes), np.nan)
+    if entries["ts"].null_count:
+        numbered = series.names(keys).append_column("number", pa.array(np.arange(len(seen))))
+        known = entries.filter(pc.field("seen") > 0).join(numbered, [*keys, "sensor"], join_type="inner")
+        seen[known["number"]], levels[known["number"]] = known["seen"].to_numpy(), known["level"].to_numpy()
+    averages = series.by_sensor(smoother.run_together(series, seen, levels), np.nan)
+    # A row without a value shows the average of the last row with one, or else that of the state.
+    firsts = series.machines.starts
+    averages[:, firsts] = np.where(series.is_present[:, firsts], averages[:, firsts], levels.reshape(len(SENSORS), -1))
+    sources = np.where(series.is_present | (series.machines.places == 0), np.arange(len(readings)), 0)
+    carried = np.take_along_axis(averages, np.maximum.accumulate(sources, axis=1), axis=1)
+    added = {f"{sensor}_avg": pa.array(column, from_pandas=True) for sensor, column in zip(SENSORS, carried)}
+    return pa.table({name: readings[name] for name in (*READING_KEY, *SENSORS)} | added)
 
 
 def _by_sensor(state: pa.Table) -> dict[str, tuple[int, float]]:
