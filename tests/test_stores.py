@@ -11,7 +11,7 @@ from wearwatch.schema import SENSOR_FIELDS, SENSORS
 from wearwatch.sources.change_log import log_changes
 from wearwatch.sources.history import read_history, save_history
 from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.sources.scratch import materialize, new_folder, scratch_scope
+from wearwatch.sources.scratch import distil, materialize, new_folder, scratch_scope
 from wearwatch.sources.tables import small_table
 
 SCHEMA = "key int, value string"
@@ -143,6 +143,14 @@ def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(tmp_pa
     assert list(tmp_path.iterdir()) == [tmp_path / "someone_elses"]
 
 
+def test_distilling_leaves_only_the_result_until_the_outer_scope_ends(tmp_path, spark, monkeypatch):
+    monkeypatch.setattr("wearwatch.sources.scratch._shared_folder", lambda session: str(tmp_path))
+    with scratch_scope():
+        result = distil(lambda: distil(lambda: materialize(spark.range(9)).where("id > 2")).where("id < 5"))
+        assert records(result) == [(3,), (4,)] and len(list(tmp_path.iterdir())) == 1
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,7 +5,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
@@ -68,6 +68,15 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def distil(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove all the tables that it materialized on the way."""
+    outer = _cleanups.get()
+    with scratch_scope():
+        rows = build()
+        _cleanups.set(outer)
+        return materialize(rows)
+
+
 def _write(rows: DataFrame, new_path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     _cleanups.get().callback(_remove_own_folder, *locate(rows.sparkSession, new_path))
     rows.write.option("parquet.enable.dictionary", False).parquet(new_path, partitionBy=list(partition_by) or None)
