@@ -10,26 +10,39 @@ from wearwatch.llm import jobs
 from wearwatch.llm.language_id import language_of
 from wearwatch.llm.minhash_dedup import drop_near_duplicates
 from wearwatch.llm.toxicity import THRESHOLD, toxicity_of
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import distil
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from ``labels`` calls toxic. Null and empty texts stay."""
+    """Drop the documents that a lexicon learned from ``labels`` calls toxic.
+
+    Null and empty texts stay. A text of any length is scored whole, and repeated rows all stay or all go.
+    """
     return docs.where(toxicity_of(spark, jobs.learn_toxicity(docs, sf_dir))["score"] < THRESHOLD)
 
 
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no language wins clearly, such as those without letters, whatever their ``lang``."""
+    """Drop the documents that no learned language wins clearly, whatever their ``lang`` says.
+
+    Null and empty texts go, like all without letters. A text of any length is compressed whole, and repeated rows all
+    stay or all go.
+    """
     return docs.where(~language_of(spark, jobs.learn_languages(docs))["rejected"])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep the first. Of repeated rows, one stays."""
+    """Of documents that share 80% of their five-word shingles, keep the one with the lowest id.
+
+    Null and empty texts resemble nothing and stay. A text of any length is compared whole. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out all documents in sequences of 2048 tokens, with a row per piece. A null text is an empty document."""
+    """Lay out all documents in sequences of 2048 tokens, with a row per piece.
+
+    A null or empty text is one end token, a longer one than a sequence is cut, and repeated rows each get a place.
+    """
     return jobs.packing_layout(docs)
 
 
@@ -42,8 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
+
+    A stage's own tables are removed when it ends, and its input with them, so at most two copies of the corpus exist.
+    """
+    return _apply(spark, STAGES, jobs.read_documents(spark, sf_dir), sf_dir)
+
+
+def _apply(spark: SparkSession, stages: list, docs: DataFrame, sf_dir: str) -> DataFrame:
+    *earlier, (_, stage) = stages
+    return distil(lambda: stage(spark, _apply(spark, earlier, docs, sf_dir) if earlier else docs, sf_dir))
