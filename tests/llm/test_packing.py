@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, strained, w
 from tests.support import records
 from wearwatch.llm.jobs import PACKING_TOKENIZER
 from wearwatch.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from wearwatch.llm.packing_plan import best_fit, fit_repeats, full_patterns, plan_sequences
+from wearwatch.llm.packing_plan import FIT_TOLERANCE, best_fit, fit_repeats, full_patterns, plan_sequences
 from wearwatch.llm.vocabulary import tokenizer_file
 from wearwatch.sources.folders import read_bytes
 
@@ -35,6 +36,21 @@ def test_the_fit_recovers_counts_that_best_fit_alone_misses():
     assert (plan_sequences(histogram).total(), best_fit(histogram).total()) == (3000, 3500)
 
 
+@given(st.lists(st.integers(0, 30) | st.integers(0, 10**6), min_size=1, max_size=8), st.sampled_from([1, 1e-3]))
+@settings(deadline=None, max_examples=60)
+def test_the_fit_is_within_its_tolerance_of_solving_exactly_for_every_set_of_patterns(counts, strictness):
+    histogram, tolerance = np.array([0, *counts]), strictness * FIT_TOLERANCE
+    patterns, lengths = full_patterns(histogram), np.arange(len(histogram))
+    scales = np.sqrt(lengths / np.maximum(histogram, 1))
+    matrix, target = (patterns == lengths[:, None, None]).sum(axis=1) * scales[:, None], histogram * scales
+    least = target @ target
+    for chosen in (each for size in lengths[1:] for each in combinations(range(patterns.shape[1]), size)):
+        repeats = np.linalg.lstsq(matrix[:, chosen], target)[0].clip(0)
+        least = min(least, np.sum((matrix[:, chosen] @ repeats - target) ** 2))
+    repeats = fit_repeats(patterns, histogram, tolerance)
+    assert (repeats >= 0).all() and np.sum((matrix @ repeats - target) ** 2) <= least + tolerance * (target @ target)
+
+
 @pytest.mark.parametrize("scale", [1, 10**9])
 def test_a_realistic_histogram_packs_close_to_the_lower_bound_at_any_size(scale):
     lengths = np.random.default_rng(0).lognormal(4.4, 0.9, 5000).astype(int) % 256 + 1

@@ -6,12 +6,14 @@ the sequence length only, not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter
+from itertools import count
 
 import numpy as np
 
 Plan = Counter[tuple[int, ...]]
 
-_FIT_STEPS = 300
+# The fit ends once its loss is proven to be within this share of all tokens of the least possible loss.
+FIT_TOLERANCE = 1e-6
 
 
 def plan_sequences(histogram: np.ndarray) -> Plan:
@@ -35,20 +37,47 @@ def full_patterns(histogram: np.ndarray) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, tolerance: float = FIT_TOLERANCE) -> np.ndarray:
     """Non-negative least squares: repeat counts whose pieces come closest to the histogram.
 
-    A miss is weighted by its length, since short pieces are easy to place afterwards. The multiplicative update of
-    Daube-Witherspoon and Muehllehner keeps the counts non-negative and needs no matrix.
+    The loss sums ``length * miss ** 2 / count`` over the lengths, since short pieces are easy to place afterwards.
+    Without any pattern it equals the number of tokens. Few patterns end up in use, so each round descends on only those
+    and on one newcomer per longest length. Rounds go on until the duality gap is within the tolerance.
     """
-    weights = np.arange(len(histogram)) / np.maximum(histogram, 1)
-    wanted = (weights * histogram)[patterns].sum(axis=0)
-    share = histogram / max(histogram.sum(), 1)
-    share[0] = 1
-    repeats = share[patterns].prod(axis=0)
-    for _ in range(_FIT_STEPS):
-        used = sum(np.bincount(lengths, repeats, len(histogram)) for lengths in patterns)
-        repeats *= wanted / (weights * used)[patterns].sum(axis=0)
+    lengths = np.arange(len(histogram))
+    weights, repeats = lengths / np.maximum(histogram, 1), np.zeros(patterns.shape[1])
+    _, firsts, sizes = np.unique(patterns[0], return_index=True, return_counts=True)
+    # Without some fixed noise, all newcomers would go for the same few short lengths.
+    noise = np.random.default_rng(0)
+    for n_steps in count(100, 5):
+        missed = histogram - _pieces_used(patterns[:, repeats > 0], repeats[repeats > 0], len(histogram))
+        pull = weights * missed
+        gains = pull[patterns].sum(axis=0)
+        # All patterns hold equally many tokens, so a charge per token leaves none with a gain: a point of the dual.
+        prices = pull - gains.max(initial=0) * lengths / lengths[-1]
+        least_loss = max(histogram @ (prices * (2 - prices / np.maximum(lengths, 1))), 0)
+        if pull @ missed - least_loss <= tolerance * (lengths @ histogram):
+            return repeats
+        appeal = gains * noise.random(len(gains)) ** 0.3
+        is_newcomer = (gains > 0) & (appeal == np.repeat(np.maximum.reduceat(appeal, firsts), sizes))
+        working = np.flatnonzero((repeats > 0) | is_newcomer)
+        repeats[working] = _descend(patterns[:, working].copy(), repeats[working], histogram, weights, n_steps)
+
+
+def _pieces_used(patterns: np.ndarray, repeats: np.ndarray, n_lengths: int) -> np.ndarray:
+    return sum(np.bincount(lengths, repeats, n_lengths) for lengths in patterns)
+
+
+def _descend(
+    patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, weights: np.ndarray, n_steps: int
+) -> np.ndarray:
+    """Projected gradient steps with Nesterov's momentum. A pattern's rate allows for all that share its lengths."""
+    rates = 1 / (weights * _pieces_used(patterns, np.ones(len(repeats)), len(histogram)))[patterns].sum(axis=0)
+    ahead = repeats
+    for step in range(n_steps):
+        pull = weights * (histogram - _pieces_used(patterns, ahead, len(histogram)))
+        before, repeats = repeats, np.maximum(ahead + rates * pull.take(patterns).sum(axis=0), 0)
+        ahead = repeats + step / (step + 3) * (repeats - before)
     return repeats
 
 
@@ -62,10 +91,10 @@ def round_repeats(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarr
     plan: Plan = Counter()
     for column in np.flatnonzero(whole)[::-1]:
         pattern = tuple(length for length in patterns[:, column].tolist() if length)
-        if count := min(int(whole[column]), *(left[length] // pattern.count(length) for length in pattern)):
-            plan[pattern] = count
+        if number := min(int(whole[column]), *(left[length] // pattern.count(length) for length in pattern)):
+            plan[pattern] = number
             for length in pattern:
-                left[length] -= count
+                left[length] -= number
     return plan, np.array(left)
 
 
