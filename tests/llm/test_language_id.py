@@ -1,9 +1,13 @@
 """Language identification on invented languages, judged on texts that it never saw."""
 
+import random
+import re
+import string
+
 import pytest
 
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashing_columns
-from wearwatch.llm.language_id import LanguageModel, identify_languages, train_languages
+from wearwatch.llm.language_id import LanguageModel, _compressor, identify_languages, train_languages
 from wearwatch.sources.tables import small_table
 
 SCHEMA = "text string, lang string"
@@ -37,6 +41,31 @@ def test_the_whole_text_counts_and_a_mixture_narrows_the_margin(spark, model):
     assert mixed[0] == pure[0] == "north" and 0 < mixed[1] < pure[1] <= 1
 
 
+def test_repeated_words_count_every_time(spark, model):
+    texts = [f"{prose(seed, 30)} " * 100 + prose(seed, 90, "south") for seed in range(100, 110)]
+    assert {name for name, _, _ in verdicts(spark, model, texts)} == {"north"}
+
+
+def test_the_score_is_that_of_compressing_all_words_directly(spark, model):
+    texts = [prose(1, 5), prose(2, 4000, "east"), f"{prose(3, 40, 'south')} " * 50, LONG_TEXT]
+    for text, (name, score, _) in zip(texts, verdicts(spark, model, texts), strict=True):
+        data = re.sub(r"\W+", " ", f" {text} ").encode()
+        parts = [data[at : at + 1024] + bytes(32) for at in range(0, len(data), 1024)]
+        compressed = ((map(_compressor(content).compress, parts), key) for key, content in model.dictionaries.items())
+        (best, winner), (second, _), _ = sorted((sum(map(len, frames)), key) for frames, key in compressed)
+        assert (name, score) == (winner, 1 - best / second)
+
+
+def test_an_unlearned_language_and_random_letters_are_rejected(spark, model):
+    chooser, unlearned = random.Random(0), "dha gwy ym wch zig fup hja ort elm ska".split()
+    texts = [
+        " ".join("".join(chooser.choices(units, k=chooser.randint(shortest, 3 * shortest))) for _ in range(n_words))
+        for units, shortest in ((unlearned, 1), (string.ascii_lowercase, 3))
+        for n_words in [10, 50, 400] * 10
+    ]
+    assert all(rejected for _, _, rejected in verdicts(spark, model, texts))
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark, model):
     twins = LanguageModel(dict.fromkeys(["z", "a"], model.dictionaries["north"]))
     assert verdicts(spark, twins, [prose(9, 50)]) == [("z", 0.0, True)]

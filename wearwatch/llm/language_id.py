@@ -1,8 +1,9 @@
 """Telling languages apart by compression: a text shrinks most under the dictionary of its own language."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wearwatch.llm.batches import once_per_worker, per_text, whole_text, with_fields
 from wearwatch.llm.sampling import sample_per_class
+from wearwatch.operators.joins import attach
 
 UNDETERMINED = "und"
 
@@ -22,26 +24,45 @@ _PART_BYTES = 1024
 # zstandard ignores small gains and seeks no match in the last bytes. This ending makes it work on a few words too.
 _ENDING = bytes(32)
 _LEVEL = 6
+# Lengths are classed by their number of binary digits. From a whole part on, they make no more difference.
+_N_CLASSES = _PART_BYTES.bit_length() + 1
+# Rejecting a text of a learned language counts as much as passing this many of other languages.
+_COST_OF_REJECTING = 10
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A zstandard raw-content dictionary per language, the commonest first. A narrower margin is rejected."""
+    """A zstandard raw-content dictionary per language, the commonest first, and the margins that a winner needs.
+
+    It must save ``min_margin`` of the runner-up's size. It must also save enough of the size without any dictionary,
+    which is what tells an unlearned language from a mixture of learned ones: ``min_savings`` by class of length.
+    """
 
     dictionaries: Mapping[str, bytes]
     min_margin: float = 0.01
+    min_savings: Sequence[float] = (0.0,) * _N_CLASSES
 
 
 def train_languages(
-    docs: DataFrame, lang: str = "lang", text: str = "text", max_examples: int = 2000, dictionary_bytes: int = 2**16
+    docs: DataFrame,
+    lang: str = "lang",
+    text: str = "text",
+    max_examples: int = 2000,
+    dictionary_bytes: int = 2**16,
+    max_trials: int = 100,
 ) -> LanguageModel:
     """Fill each language's dictionary with the words that most of its texts use, the commonest last and so nearest.
 
-    It learns from up to ``max_examples`` distinct whole texts per language. Rows without a language or a letter teach
-    nothing, and copies count once. All dictionaries together may take 128 MiB.
+    It learns from up to ``max_examples`` distinct whole texts per language. Every fifth of them, up to ``max_trials``,
+    stays out of the dictionaries and serves to fit the margins. Rows without a language or a letter teach nothing, and
+    copies count once. All dictionaries together may take 128 MiB, and more languages than fit are an error.
     """
     labelled = docs.select(F.col(lang).alias("lang"), whole_text(text).alias("text"))
-    examples = sample_per_class(labelled, "lang", max_examples)
+    sample = sample_per_class(labelled, "lang", max_examples).withColumn("draw", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    is_trial = ((place % 5 == 0) & (place <= 5 * max_trials)).alias("is_trial")
+    sample = attach(sample, sample.select("lang", "draw", is_trial), ["lang", "draw"])
+    examples = sample.where("NOT is_trial")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     counts = examples.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
@@ -52,12 +73,13 @@ def train_languages(
     found = filled.join(labelled.groupBy("lang").count(), "lang").orderBy(F.desc("count"), "lang").take(most + 1)
     if len(found) > most:
         raise ValueError(f"more than {most} languages need smaller dictionaries")
-    return LanguageModel({row.lang: f" {row.content} ".encode() for row in found})
+    dictionaries = {row.lang: f" {row.content} ".encode() for row in found}
+    return LanguageModel(dictionaries, min_savings=_fit_savings(sample.where("is_trial"), dictionaries))
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:
     """The verdict on a text as one struct; see ``identify_languages``."""
-    classifier = once_per_worker(spark, _Classifier, dict(model.dictionaries), model.min_margin)
+    classifier = once_per_worker(spark, _Classifier, dict(model.dictionaries), model.min_margin, model.min_savings)
 
     def classify(texts: pa.Array) -> list[tuple]:
         return list(zip(*map(classifier().classify, texts.to_pylist())))
@@ -66,33 +88,71 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column | str =
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, which best compresses the distinct words of each whole text, ``score`` and ``rejected``.
+    """Add ``lang_pred``, whose dictionary best compresses all words of each text, ``score`` and ``rejected``.
 
-    The score is the margin: the share of the runner-up's size that the winner saves. A tie goes to the commoner
-    language and is rejected, and a lone language is measured against no dictionary. A null text, one without letters,
-    and any text if no language was learned, is ``und`` with score 0 and rejected. Each row, also a repeated one, is
-    judged on its own without a shuffle, and other columns are passed on unless they have the name of an added one.
+    The score is the margin: the share of the runner-up's size that the winner saves. A text is rejected if either
+    margin of the model is missed, as by a tie, an unlearned language or random letters. A tie goes to the commoner
+    language, and a lone language is measured against no dictionary. A null text, one without letters, and any text if
+    no language was learned, is ``und`` with score 0 and rejected. Each row, also a repeated or very long one, is judged
+    on its own without a shuffle, and other columns are passed on unless they have the name of an added one.
     """
     return with_fields(docs, language_of(docs.sparkSession, model, text))
 
 
+def _fit_savings(trials: DataFrame, dictionaries: dict[str, bytes]) -> tuple[float, ...]:
+    """For each class of length, the saving that best tells texts from the same with their own language left out."""
+    classifier = once_per_worker(trials.sparkSession, _Classifier, dictionaries)
+
+    def try_cuts(texts: pa.Array) -> list[list]:
+        return [list(map(classifier().savings_of_cuts, texts.to_pylist()))]
+
+    schema = "cuts array<struct<size: int, savings: map<string, double>>>"
+    tried = per_text(trials.sparkSession, "text", try_cuts, schema)
+    cuts = trials.select("lang", tried.alias("tried")).select("lang", F.inline("tried.cuts"))
+    unlearned = "coalesce(array_max(map_values(map_filter(savings, (name, _) -> name != lang))), 0)"
+    found = cuts.selectExpr("size", "array_max(map_values(savings))", unlearned).dropna().toArrow()
+    sizes, own, foreign = (column.to_numpy() for column in found.columns)
+    if not len(classes := np.unique(sizes)):
+        return LanguageModel.min_savings
+    fitted = [_best_cutoff(own[sizes == size], foreign[sizes == size]) for size in classes]
+    return tuple(np.interp(np.arange(_N_CLASSES), classes, fitted, left=0, right=0).tolist())
+
+
+def _best_cutoff(to_pass: np.ndarray, to_reject: np.ndarray) -> float:
+    """The cheapest cutoff, a third of the way into a gap between two values."""
+    values = np.unique([*to_pass, *to_reject])
+    cutoffs = np.append(min(values[0], 0), values[:-1] + np.diff(values) / 3)
+    wrongly, rightly = (np.searchsorted(np.sort(each), cutoffs) for each in (to_pass, to_reject))
+    return cutoffs[np.argmin(_COST_OF_REJECTING * wrongly - rightly)]
+
+
 class _Classifier:
-    def __init__(self, dictionaries: dict[str, bytes], min_margin: float):
+    def __init__(self, dictionaries: dict[str, bytes], min_margin: float = 0, min_savings: Sequence[float] = ()):
         self._compressors = {name: _compressor(content) for name, content in dictionaries.items()}
-        self._plain, self._min_margin = _compressor(b""), min_margin
+        self._plain, self._min_margin, self._min_savings = _compressor(b""), min_margin, min_savings
         self._words = regex.compile(_WORD).findall
 
     def classify(self, text: str) -> tuple[str, float, bool]:
-        words = dict.fromkeys(self._words(text.lower()))
-        if not words or not self._compressors:
+        if not (words := self._words(text.lower())) or not self._compressors:
             return UNDETERMINED, 0.0, True
+        length_class, plain, sizes = self._measure(words)
+        name = min(sizes, key=sizes.get)
+        smallest = sizes.pop(name)
+        margin = max(1 - smallest / min(sizes.values(), default=plain), 0.0)
+        return name, margin, margin < self._min_margin or 1 - smallest / plain < self._min_savings[length_class]
+
+    def savings_of_cuts(self, text: str) -> list[tuple[int, dict[str, float]]]:
+        """The class of length and each dictionary's saving, for the text cut into runs of 1, 2, 4 and more words."""
+        words = self._words(text.lower())
+        cuts = (self._measure(words[2**step - 1 : 2 ** (step + 1) - 1]) for step in range(len(words).bit_length()))
+        return [(number, {name: 1 - size / plain for name, size in sizes.items()}) for number, plain, sizes in cuts]
+
+    def _measure(self, words: list[str]) -> tuple[int, int, dict[str, int]]:
+        """The words' class of length, and their compressed size without a dictionary and with each."""
         data = f" {' '.join(words)} ".encode()
         parts = [data[at : at + _PART_BYTES] + _ENDING for at in range(0, len(data), _PART_BYTES)]
         sizes = {name: _size(compressor, parts) for name, compressor in self._compressors.items()}
-        name = min(sizes, key=sizes.get)
-        smallest = sizes.pop(name)
-        margin = max(1 - smallest / (min(sizes.values()) if sizes else _size(self._plain, parts)), 0.0)
-        return name, margin, margin < self._min_margin
+        return min(len(data), _PART_BYTES).bit_length(), _size(self._plain, parts), sizes
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
