@@ -1,6 +1,7 @@
 """Counts from the shared trie equal those of searching each text on its own."""
 
 import math
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -40,6 +41,15 @@ def test_a_shared_prefix_is_scored_once(monkeypatch):
     assert scored == ["a", "ab", "aba", "abab", "abb"]
 
 
+def test_an_unbroken_run_needs_no_memory_per_character():
+    word = "ba" * 50_000
+    tracemalloc.start()
+    found = UnigramModel(PIECES, has_bytes=True).terminals([word])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(50_000, -4e6 * 50_000)] and peak < len(word)
+
+
 def test_ranks_become_a_distribution_and_real_scores_stay():
     converted = log_probabilities({"a": -2.0, "b": -1.0, "c": -1e9})
     assert [math.exp(converted[piece]) for piece in "bac"] == pytest.approx([6 / 11, 3 / 11, 2 / 11])

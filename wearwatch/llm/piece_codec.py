@@ -4,9 +4,14 @@ A word starts as its characters. An agenda holds the adjacent pairs that spell a
 among equals. The top pair is merged, and the pairs that it forms with its neighbours join the agenda.
 """
 
-from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
-
+from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial
+from heapq import heappop, heappush
+from itertools import batched
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +25,8 @@ from wearwatch.sources.folders import read_bytes
 # Appended to a model, this protobuf record turns its normaliser off: normalizer_spec {precompiled_charsmap: "",
 # add_dummy_prefix: false, remove_extra_whitespaces: false}.
 _NO_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
+# A word of more characters than this is merged in arrays, and checked in stretches of as many symbols.
+_LONG_WORD = 4096
 
 
 class UnsupportedModelError(ValueError):
@@ -31,7 +38,8 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", decode:
 
     Every distinct word is also encoded by the sentencepiece library, batch by batch, and a difference stops the job.
     A null or empty text has no ids and decodes to the empty text. Each row, also a repeated one, is encoded on its
-    own without a shuffle, and other columns are passed on unless they have the name of an added one.
+    own without a shuffle, and other columns are passed on unless they have the name of an added one. An unbroken
+    run of any length is encoded exactly, in some 40 bytes per character; the library decodes in some 200 per id.
     """
     codec = once_per_worker(docs.sparkSession, PieceCodec, read_bytes(docs.sparkSession, model_path))
 
@@ -76,13 +84,26 @@ class PieceCodec:
         return pa.array([self._vocabulary.library.decode(row.values.to_numpy().tolist()) for row in ids], pa.string())
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
-        encoded = [self._ids(merge_symbols(word, self._ranks)) for word in words]
+        short = [word for word in words if len(word) <= _LONG_WORD]
+        encoded = iter(self._checked(short, [self._ids(merge_symbols(word, self._ranks)) for word in short]))
+        return [next(encoded) if len(word) <= _LONG_WORD else self._encode_long(word) for word in words]
+
+    def _encode_long(self, word: str) -> list[int]:
+        """Symbols are a word's encoding if every two neighbours are that of their own text, so stretches overlap."""
+        ids, overlap = [], ()
+        for symbols in batched(merge_symbols(word, self._ranks), _LONG_WORD):
+            self._checked(["".join(overlap + symbols)], [self._ids(overlap + symbols)])
+            ids += self._ids(symbols)
+            overlap = symbols[-1:]
+        return ids
+
+    def _checked(self, words: list[str], encoded: list[list[int]]) -> list[list[int]]:
         for word, ours, theirs in zip(words, encoded, self._checker.encode(words, num_threads=1)):
             if ours != theirs:
                 raise UnsupportedModelError(f"merging gives {ours[:20]} for {word[:40]!r}, the library {theirs[:20]}")
         return encoded
 
-    def _ids(self, symbols: list[str]) -> list[int]:
+    def _ids(self, symbols: Iterable[str]) -> list[int]:
         """A character that is no piece is spelled in bytes."""
         known, byte_ids = self._vocabulary.ids, self._vocabulary.byte_ids
         ids = []
@@ -94,22 +115,62 @@ class PieceCodec:
         return ids
 
 
-def merge_symbols(word: str, ranks: dict[str, int]) -> list[str]:
+def merge_symbols(word: str, ranks: dict[str, int]) -> Iterable[str]:
     """The symbols that remain of a word when no adjacent two spell a piece. Lower ranks merge first."""
     size = len(word)
+    pairs = ((rank, at, at + 2) for at in range(size - 1) if (rank := ranks.get(word[at : at + 2])) is not None)
+    if size <= _LONG_WORD:
+        agenda, store, push, pop = sorted(pairs), list, heappush, heappop
+    else:
+        agenda, store, push, pop = _PackedAgenda(pairs), partial(array, "i"), _PackedAgenda.push, _PackedAgenda.pop
     # A symbol is known by where it starts. Once it is merged into its left neighbour, its end is -1.
-    ends = [*range(1, size + 1), -1]
-    before = list(range(-1, size))
-    agenda = [(rank, at, at + 2) for at in range(size - 1) if (rank := ranks.get(word[at : at + 2])) is not None]
-    heapify(agenda)
+    ends, before = store(range(1, size + 2)), store(range(-1, size))
+    ends[size] = -1
     while agenda:
-        _, start, end = heappop(agenda)
+        _, start, end = pop(agenda)
         middle = ends[start]
         if ends[middle] != end:
             continue
         ends[start], ends[middle], before[end] = end, -1, start
         if start and (rank := ranks.get(word[before[start] : end])) is not None:
-            heappush(agenda, (rank, before[start], end))
+            push(agenda, (rank, before[start], end))
         if end < size and (rank := ranks.get(word[start : ends[end]])) is not None:
-            heappush(agenda, (rank, start, ends[end]))
-    return [word[start:end] for start, end in enumerate(ends) if end > 0]
+            push(agenda, (rank, start, ends[end]))
+    symbols = (word[start:end] for start, end in enumerate(ends) if end > 0)
+    return list(symbols) if size <= _LONG_WORD else symbols
+
+
+class _PackedAgenda:
+    """Gives ``(rank, start, end)`` in the order of a heap, but holds each in 8 bytes of an array per rank.
+
+    An array is sorted when its rank's turn comes. The few pairs that then arrive for it or a better rank go to a heap.
+    """
+
+    def __init__(self, pairs: Iterable[tuple[int, int, int]]):
+        self._waiting = defaultdict(partial(array, "q"))
+        self._rank, self._current, self._urgent = -1, array("q"), []
+        for pair in pairs:
+            self.push(pair)
+
+    def __bool__(self) -> bool:
+        return bool(self._current or self._urgent or self._waiting)
+
+    def push(self, pair: tuple[int, int, int]) -> None:
+        rank, start, end = pair
+        if rank <= self._rank:
+            heappush(self._urgent, pair)
+        else:
+            self._waiting[rank].append(start << 32 | end)
+
+    def pop(self) -> tuple[int, int, int]:
+        if not (self._current or self._urgent):
+            self._rank = min(self._waiting)
+            self._current = self._waiting.pop(self._rank)
+            np.frombuffer(self._current, np.int64).sort()
+            self._current.reverse()
+        if self._current:
+            pair = (self._rank, *divmod(self._current[-1], 2**32))
+            if not self._urgent or pair < self._urgent[0]:
+                self._current.pop()
+                return pair
+        return heappop(self._urgent)

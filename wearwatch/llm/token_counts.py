@@ -21,6 +21,8 @@ from wearwatch.sources.folders import read_bytes
 _UNITS = 10**6
 # As in SentencePiece, a character that is no piece scores this many nats less than the worst piece.
 _UNKNOWN_PENALTY = 10
+# A node takes some hundred bytes, and longer prefixes are hardly ever shared.
+_TRIE_DEPTH = 64
 _TERMINAL = pa.struct({"n_tokens": pa.int32(), "score": pa.int64()})
 
 
@@ -29,7 +31,8 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text") -> DataFr
 
     The pieces and their scores come from a SentencePiece model; see ``log_probabilities``. Of equally likely
     segmentations the shortest counts. A null or empty text gives zeros. Each row, also a repeated one, is counted on
-    its own without a shuffle, and other columns are passed on unless they have the name of an added one.
+    its own without a shuffle, and other columns are passed on unless they have the name of an added one. An unbroken
+    run of any length is counted exactly, in a few times its own size of memory.
     """
     counter = once_per_worker(docs.sparkSession, _Counter, read_bytes(docs.sparkSession, model_path))
     schema = "n_pretokens bigint, n_tokens bigint, log_prob double"
@@ -60,20 +63,26 @@ class UnigramModel:
         self._scores |= {piece: round(value * _UNITS) for piece, value in log_probs.items()}
         self._characters = {piece: self._scores[piece] for piece in log_probs if len(piece) == 1}
         self._unknown = round((min(log_probs.values()) - _UNKNOWN_PENALTY) * _UNITS)
-        self._has_bytes = has_bytes
+        self._has_bytes, self._longest = has_bytes, max(map(len, log_probs))
 
     def terminals(self, words: Sequence[str]) -> list[tuple[int, int]]:
-        """Insert words into one trie, and give the token count and the score at the node where each ends."""
+        """Insert words into one trie, and give the token count and the score at the node where each ends.
+
+        Below the trie's depth a word goes on alone, and keeps only the nodes that a piece can still reach back to.
+        """
         root = (0, 0, {})
         found = []
         for word in words:
             node, path = root, [root]
-            for character in word:
+            for character in word[:_TRIE_DEPTH]:
                 children = node[2]
                 node = children.get(character)
                 if node is None:
                     node = children[character] = self._new_node(word, path)
                 path.append(node)
+            for end in range(_TRIE_DEPTH + 1, len(word) + 1):
+                del path[: -self._longest]
+                path.append(node := self._new_node(word[end - len(path) : end], path))
             found.append(node[:2])
         return found
 
