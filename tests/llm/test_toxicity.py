@@ -1,5 +1,6 @@
 """Folding, matching, scoring and learning. All abusive sentences are made up for the tests."""
 
+import math
 import random
 from itertools import product
 
@@ -43,6 +44,29 @@ def test_numbers_stay_numbers():
     assert fold_words("Room 455 costs $5!") == ["room", "455", "costs", "5"]
 
 
+def test_scores_equal_trying_every_term_at_every_word(spark):
+    lexicon, chooser = Lexicon(), random.Random(0)
+    phrases = [each.replace("*", ending) for each in (*lexicon.weights, *lexicon.exceptions) for ending in ("", "s")]
+    pool = [*phrases, *" ".join(phrases).split(), *prose(0, 300).replace(".", "").split(), "oxymoron", "scrap"]
+    texts = [" ".join(chooser.choices(pool, k=size)) for size in range(150)]
+
+    def spans(words, phrase):
+        *head, last = phrase.split()
+        for end, word in enumerate(words):
+            fits = word.startswith(last[:-1]) if last.endswith("*") else word == last
+            if fits and end >= len(head) and words[end - len(head) : end] == head:
+                yield end - len(head), end
+
+    def score(words):
+        excused = [span for phrase in lexicon.exceptions for span in spans(words, phrase)]
+        found = ((weight, *span) for term, weight in lexicon.weights.items() for span in spans(words, term))
+        total = sum(weight for weight, start, end in found if not any(a <= start and end <= b for a, b in excused))
+        return 1 / (1 + math.exp(3 - total / math.sqrt(len(words) + 50)))
+
+    scored = by_id(score_toxicity(documents(spark, texts)))
+    assert [row.score for row in scored] == pytest.approx([score(text.split()) for text in texts], abs=1e-12)
+
+
 def test_the_same_words_weigh_less_in_a_longer_text_and_count_at_its_very_end(spark):
     insult = "you stupid idiot"
     short, long = by_id(score_toxicity(documents(spark, [insult, f"{LONG_TEXT} {insult}"])))
