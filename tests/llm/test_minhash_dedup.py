@@ -18,6 +18,7 @@ from tests.llm.corpus import (
 )
 from tests.support import records
 from wearwatch.llm.minhash_dedup import MinHash, drop_near_duplicates, near_duplicates
+from wearwatch.llm.tiles import into_tiles
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -67,6 +68,21 @@ def test_so_do_five_words_without_any_broadcast(spark, texts):
     assert records(near_duplicates(documents(strained(spark), texts)), *COLUMNS) == expected_rows(texts, 5)
 
 
+def test_texts_on_one_template_hardly_meet_and_still_lose_no_link(spark, monkeypatch):
+    def on_template(name, n_own):
+        return " ".join([*(f"t{place}" for place in range(250)), *(f"{name}-{place}" for place in range(n_own))])
+
+    # Two texts link if they have at most 62 words of their own between them, or if they share those.
+    texts = [on_template(key, 50) for key in range(400)] + [on_template(7, 45)]
+    texts += [on_template(f"short{n_own}", n_own) for n_own in (20, 31, 42, 43)]
+    tiled = []
+    monkeypatch.setattr(f"{MinHash.__module__}.into_tiles", lambda *given: tiled.append(given[0]) or into_tiles(*given))
+    found = near_duplicates(documents(spark, texts), MinHash(shingle_words=2))
+    assert records(found, *COLUMNS) == expected_rows(texts, 2) and found.where("NOT kept").count() == 3
+    assert max(records(tiled[-1].where("active").groupBy("bucket").count(), "count")) < (100,)
+    assert max(records(tiled[-1].groupBy("bucket").count(), "count")) > (300,)
+
+
 def test_exactly_the_threshold_links_and_only_ascii_is_lowered(spark):
     texts = ["a b c d e", "A\tb\nc  d e f", "g h i j", "g h i j k", "É x", "é x", "solo", "SOLO "]
     found = near_duplicates(documents(spark, texts), MinHash(shingle_words=2))

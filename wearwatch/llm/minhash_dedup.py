@@ -7,6 +7,9 @@ indexed once for every choice of places to leave out, a *probe*, and every such
 Buckets are never expanded into all their pairs. Each member is first compared with one pivot of its bucket, which
 connects a family of near copies in linear time. After that, only members of different components have to meet. They
 do so in tiles of bounded size, which emit no pairs, only enough links to connect what they found similar.
+
+Texts on a common template crowd the same buckets without being similar. For those, the shingles that no other has are
+counted first, and two texts that each have too many of them for a link never meet.
 """
 
 from collections.abc import Iterator
@@ -20,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from wearwatch.functions.columns import summarise
 from wearwatch.llm.batches import bounds_of, per_text, whole_text, with_fields
 from wearwatch.llm.components import DisjointSets, add_links, connected_components, relabel
 from wearwatch.llm.literals import literal_records
@@ -29,6 +33,8 @@ from wearwatch.sources.scratch import materialize
 
 # A block holds about this many shingles, and a text counts for at least so many of them.
 _BLOCK_SHINGLES, _TEXT_SHINGLES = 250_000, 1000
+# From this many active members on, counting a bucket's shingles is cheaper than letting them all meet.
+_CROWD = 100
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MEMBER = ("on_left", "component", "n_shingles", "signature")
 
@@ -73,16 +79,21 @@ class MinHash:
         words = text.lower().split()
         return zip(*(words[at:] for at in range(min(self.shingle_words, len(words)))))
 
-    def sketch(self, text: bytes) -> tuple[int, bytes | None]:
-        """The number of distinct shingles, and the lowest ``bits`` of their minimum under each hash function."""
+    def hashes(self, text: bytes) -> np.ndarray:
+        """The distinct 64-bit hashes of the shingles."""
         words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
         if not (width := min(self.shingle_words, len(words))):
-            return 0, None
+            return words
         hashes = np.zeros(len(words) - width + 1, np.uint64)
         for at in range(width):
             hashes = (hashes ^ (hashes >> 29) ^ words[at : at + len(hashes)]) * _MIXER
         hashes.sort()
-        distinct = (hashes[np.append(True, hashes[1:] != hashes[:-1])] >> 32).astype(np.uint32)
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
+    def sketch(self, text: bytes) -> tuple[int, bytes | None]:
+        """The number of distinct shingles, and the lowest ``bits`` of their minimum under each hash function."""
+        if not len(distinct := (self.hashes(text) >> 32).astype(np.uint32)):
+            return 0, None
         parts = [(self._multipliers * distinct[at : at + 1024]).min(axis=1) for at in range(0, len(distinct), 1024)]
         return len(distinct), np.min(parts, axis=0).astype(f"<u{self.bits // 8}").tobytes()
 
@@ -145,7 +156,7 @@ def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFram
 
     def confirmed_links(entries: DataFrame) -> DataFrame:
         load = F.greatest("n_shingles", F.lit(_TEXT_SHINGLES)) / _BLOCK_SHINGLES
-        tiled = into_tiles(materialize(entries), ["probe", "bucket"], F.least(load, F.lit(1)))
+        tiled = into_tiles(entries, ["probe", "bucket"], F.least(load, F.lit(1)))
         tiles = tiled.groupBy("tile").agg(F.collect_list(F.struct("node", *_MEMBER)).alias("members"))
         schema = tiles.select("tile", F.inline("members")).schema
         candidates = materialize(tiles.mapInArrow(partial(_candidates, minhash=minhash), schema))
@@ -155,9 +166,10 @@ def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash) -> DataFram
     # All that share some bucket with one pivot form a single bucket, in which only the pivot is active.
     stars = members.selectExpr("0 AS probe", "pivot AS bucket", "node", "node = pivot AS active").distinct()
     signatures = suspects.select("node", "component", "n_shingles", "signature")
-    around_pivots = connected_components(confirmed_links(stars.join(signatures, "node")))
+    around_pivots = connected_components(confirmed_links(materialize(stars.join(signatures, "node"))))
     signatures = materialize(relabel(signatures, "component", around_pivots))
-    return add_links(around_pivots, confirmed_links(_unsettled(members.drop("pivot"), signatures)))
+    unsettled = _calm_crowds(materialize(_unsettled(members.drop("pivot"), signatures)), texts, minhash)
+    return add_links(around_pivots, confirmed_links(unsettled.join(signatures, "node")))
 
 
 def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -183,11 +195,38 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _unsettled(members: DataFrame, signatures: DataFrame) -> DataFrame:
     """The members of buckets that still hold several components. Those outside the largest are ``active``."""
-    parts = members.join(signatures.select("node", "component"), "node").groupBy("probe", "bucket", "component").count()
+    labelled = members.join(signatures.select("node", "component"), "node")
+    parts = labelled.groupBy("probe", "bucket", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("largest")
     mixed = parts.groupBy("probe", "bucket").agg(largest, F.count("*").alias("n_parts")).where("n_parts > 1")
-    entries = attach(members, mixed.drop("n_parts"), ["probe", "bucket"]).join(signatures, "node")
-    return entries.withColumn("active", F.expr("component != largest")).drop("largest")
+    entries = attach(labelled, mixed.drop("n_parts"), ["probe", "bucket"])
+    return entries.select(*members.columns, F.expr("component != largest").alias("active"))
+
+
+def _calm_crowds(entries: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """In crowded buckets, make the texts with few shingles of their own the ``active`` ones, if they are fewer.
+
+    Shingles that only one text has widen a union but no intersection. Of two linked texts, the one with fewer of them
+    would still reach the threshold against a twin with as many others. So every link has an end that passes that test.
+    """
+    crowds = Lookup(entries.where("active").groupBy("bucket").count().where(F.col("count") >= _CROWD))
+    if crowds.table.isEmpty():
+        return entries
+
+    def hash_all(some: pa.Array) -> list[list]:
+        return [[minhash.hashes(text).view(np.int64) for text in some.cast(pa.binary()).to_pylist()]]
+
+    crowded = crowds.join_to(entries, ["bucket"])
+    their_texts = texts.join(crowded.select("node").distinct(), "node")
+    hashed = their_texts.select("node", per_text(texts.sparkSession, "text", hash_all, "all array<bigint>").alias("of"))
+    uses = hashed.select("node", F.size("of.all").alias("size"), F.explode("of.all").alias("shingle"))
+    holders = summarise(uses, ["shingle"], {"node": "min(node)", "size": "min(size)", "n_holders": "count(*)"})
+    own = holders.where("n_holders = 1").groupBy("node", "size").count()
+    distinctive = own.where(f"100 * (size - count) < {minhash.percent} * (size + count)")
+    marked = attach(entries, distinctive.selectExpr("node", "true AS is_distinctive"), ["node"], "left")
+    covers = summarise(marked, ["bucket"], {"is_calmer": "count_if(is_distinctive IS NULL) < count_if(active)"})
+    chosen = attach(marked, crowds.join_to(covers.where("is_calmer"), ["bucket"], "left_semi"), ["bucket"], "left")
+    return chosen.withColumn("active", F.expr("IF(is_calmer, is_distinctive IS NULL, active)")).select(*entries.columns)
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
