@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import all_pairs, strained, with_clashing_columns
 from tests.support import records
-from wearwatch.llm.embedding_dedup import CellIndex, cell_members, near_duplicate_vectors, spherical_kmeans
+from wearwatch.llm.embedding_dedup import CellIndex, cell_members, link_recall, near_duplicate_vectors, spherical_kmeans
 from wearwatch.sources.tables import small_table
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -57,8 +57,20 @@ def test_cells_keep_their_size_when_one_sample_supports_too_few_centres(spark):
 
 def test_plain_cells_lose_links_but_invent_none(spark, expected):
     plain = CellIndex(cell_rows=20, reach=0)
-    found = records(near_duplicate_vectors(small_table(spark, cloud(), SCHEMA), index=plain, within="label"))
+    vectors = small_table(spark, cloud(), SCHEMA)
+    found = records(result := near_duplicate_vectors(vectors, index=plain, within="label"))
     assert found != expected and all(ours[1] <= true[1] for ours, true in zip(found, expected, strict=True))
+    recall = sum(row[1] for row in found[::5]) / sum(row[1] for row in expected[::5])
+    assert link_recall(vectors, result, vectors.vec_id % 5 == 0, within="label") == pytest.approx(recall)
+
+
+def test_in_many_dimensions_a_few_visits_find_almost_every_link(spark):
+    random, index = np.random.default_rng(0), CellIndex(cell_rows=8, max_visits=3)
+    points = np.tile(random.normal(size=(1024, 768)), (2, 1)) + random.normal(size=(2048, 768)) * 0.135
+    vectors = small_table(spark, [(key, point, 0) for key, point in enumerate(points)], SCHEMA)
+    members = cell_members(vectors.selectExpr("string(vec_id) AS node", "embedding AS vector"), 0.98, index)
+    assert members.select("cell").distinct().count() == 256 and members.count() <= 4 * len(points)
+    assert link_recall(vectors, near_duplicate_vectors(vectors, index=index), vectors.vec_id % 10 == 0) >= 0.99
 
 
 def test_odd_vectors_link_with_nothing_and_scale_does_not_matter(spark):

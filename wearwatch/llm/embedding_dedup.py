@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearwatch.llm.batches import bounds_of
@@ -34,8 +34,11 @@ class CellIndex:
     """Cells of about ``cell_rows`` vectors, which are compared in blocks of about ``block_rows``.
 
     Each set of centres is fitted in ``iterations`` steps to a sample of up to about ``sample_values`` numbers, with 8
-    to 64 vectors per centre. ``reach`` scales the strip along borders: 1 finds every link, and 0 gives plain cells,
-    which is cheaper for vectors of many dimensions.
+    to 64 vectors per centre. ``reach`` scales the strip along borders: 1 finds every link, and 0 gives plain cells.
+
+    In hundreds of dimensions nearly every border is within that strip, though a close vector is hardly ever beyond any
+    but the nearest. With ``max_visits``, a vector visits only that many at each level of cells, whatever their number.
+    That may lose links, and ``link_recall`` measures how many.
     """
 
     cell_rows: int = 2048
@@ -43,6 +46,7 @@ class CellIndex:
     sample_values: int = 2**23
     iterations: int = 10
     reach: float = 1.0
+    max_visits: int | None = None
 
     def sample_rows(self, size: int) -> int:
         """How many vectors of ``size`` numbers a sample may hold."""
@@ -71,20 +75,9 @@ def near_duplicate_vectors(
     other, and different vectors under one key count as one item when components are formed. An empty table gives no
     rows, and further columns are ignored.
     """
-    group = F.col(within) if within else F.lit(0)
-    fields = F.col(key).cast("bigint").alias("id"), group.alias("group"), F.col(vector).alias("vector")
-    usable = F.expr(
-        "id IS NOT NULL AND group IS NOT NULL AND exists(vector, x -> x != 0) "
-        "AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
-    )
-    digest = F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), "group", "vector")) for seed in (1, 2)))
-    rows = vectors.select(*fields).withColumn("node", F.when(usable, digest))
-    # Exact copies are one node from here on.
-    copies = rows.where("node IS NOT NULL").groupBy("node", "group")
-    nodes = materialize(copies.agg(F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("n")))
-    tiles = into_tiles(cell_members(nodes, threshold, index), ["group", "size", "cell"], F.lit(1 / index.block_rows))
-    schema = "node string, n_links bigint, a bigint, b bigint"
-    found = materialize(tiles.groupBy("tile").applyInArrow(lambda tile: _compare(tile, threshold), schema))
+    rows = _usable_rows(vectors, key, vector, within)
+    nodes = materialize(_distinct_vectors(rows))
+    found = _link_counts(cell_members(nodes, threshold, index), ["group", "size", "cell"], threshold, index.block_rows)
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("others"))
     linked = nodes.select("node", "n", "id").join(degrees, "node", "left").where("n > 1 OR others > 0")
     counted = materialize(linked.selectExpr("node", "id AS component", "n - 1 + coalesce(others, 0) AS n_links"))
@@ -98,6 +91,29 @@ def near_duplicate_vectors(
     )
 
 
+def link_recall(
+    vectors: DataFrame,
+    found: DataFrame,
+    is_probe: Column,
+    threshold: float = 0.98,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    within: str | None = None,
+) -> float:
+    """The share of their true links that ``near_duplicate_vectors`` has ``found`` for the rows chosen as probes.
+
+    The probes are compared with all vectors in blocks and without cells, so keep them few. Without links it is 1.
+    """
+    rows = _usable_rows(vectors, key, vector, within, is_probe.alias("active")).where("node IS NOT NULL")
+    # The probes share one cell, which all other vectors visit from a second.
+    in_one_cell = {"size": F.size("vector"), "home": F.expr("int(NOT active)"), "cells": F.lit([0, 1])}
+    nodes = materialize(_distinct_vectors(rows, F.expr("count_if(active) > 0 AS active")).withColumns(in_one_cell))
+    degrees = _link_counts(nodes, ["group", "size"], threshold, CellIndex().block_rows).groupBy("node").sum("n_links")
+    true = nodes.where("active").join(degrees.toDF("node", "others"), "node", "left").select("id", "n", "others")
+    compared = true.join(found.groupBy(F.col(key).alias("id")).agg(F.max("n_links").alias("n_links")), "id")
+    return compared.selectExpr("coalesce(try_divide(sum(n_links), sum(n - 1 + coalesce(others, 0))), 1)").first()[0]
+
+
 def spherical_kmeans(units: np.ndarray, n_cells: int, iterations: int) -> np.ndarray:
     """Centres of length 1, starting from the first unit vectors. A centre that has no direction stays where it was."""
     centres = units[:n_cells].copy()
@@ -123,7 +139,7 @@ def cell_members(nodes: DataFrame, threshold: float, index: CellIndex) -> DataFr
 
     def assign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from _places(batch, centres.value, np.full(len(batch), distance / 2))
+            yield from _places(batch, centres.value, np.full(len(batch), distance / 2), index.max_visits)
 
     place = F.arrow_udf(assign, _PLACE_TYPE)("vector").alias("place")
     placed = materialize(sized.select("*", place).select(*sized.columns, "place.*"))
@@ -135,6 +151,29 @@ def cell_members(nodes: DataFrame, threshold: float, index: CellIndex) -> DataFr
     return _in_cells(placed)
 
 
+def _usable_rows(vectors: DataFrame, key: str, vector: str, within: str | None, *further: Column) -> DataFrame:
+    """All rows, and for those that can have links a ``node`` that exact copies share."""
+    group = F.col(within) if within else F.lit(0)
+    fields = F.col(key).cast("bigint").alias("id"), group.alias("group"), F.col(vector).alias("vector")
+    usable = F.expr(
+        "id IS NOT NULL AND group IS NOT NULL AND exists(vector, x -> x != 0) "
+        "AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
+    )
+    digest = F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), "group", "vector")) for seed in (1, 2)))
+    return vectors.select(*fields, *further).withColumn("node", F.when(usable, digest))
+
+
+def _distinct_vectors(rows: DataFrame, *further: Column) -> DataFrame:
+    copies = rows.where("node IS NOT NULL").groupBy("node", "group")
+    return copies.agg(F.min("id").alias("id"), F.first("vector").alias("vector"), F.count("*").alias("n"), *further)
+
+
+def _link_counts(members: DataFrame, bucket: list[str], threshold: float, block_rows: int) -> DataFrame:
+    tiles = into_tiles(members, bucket, F.lit(1 / block_rows)).groupBy("tile")
+    schema = "node string, n_links bigint, a bigint, b bigint"
+    return materialize(tiles.applyInArrow(lambda tile: _compare(tile, threshold), schema))
+
+
 def _in_cells(placed: DataFrame) -> DataFrame:
     return placed.withColumn("cell", F.explode("cells")).withColumn("active", F.expr("cell = home"))
 
@@ -163,7 +202,7 @@ def _split_cells(members: DataFrame, size: int, distance: float, index: CellInde
         centres = np.frombuffer(fitted["centres"][0].as_py()) if len(fitted) else np.zeros(size)
         # Nobody comes halfway to meet a visitor, so it looks across borders for the whole distance.
         strips = np.where(part["active"].to_numpy(), distance / 2, distance)
-        places = _places(part["vector"].combine_chunks(), centres.reshape(-1, size), strips)
+        places = _places(part["vector"].combine_chunks(), centres.reshape(-1, size), strips, index.max_visits)
         return part.select(["node", "cell", "active"]).append_column("place", pa.chunked_array(places, _PLACE))
 
     counts = F.ceil(F.count("*") / index.sample_rows(size)).alias("n_parts"), F.count_if("active").alias("n_active")
@@ -180,7 +219,9 @@ def _split_cells(members: DataFrame, size: int, distance: float, index: CellInde
     return visits.agg(home.alias("home"), F.collect_set(F.xxhash64("cell", "inner")).alias("cells"))
 
 
-def _places(vectors: pa.ListArray, centres: np.ndarray, strips: np.ndarray) -> Iterator[pa.StructArray]:
+def _places(
+    vectors: pa.ListArray, centres: np.ndarray, strips: np.ndarray, max_visits: int | None
+) -> Iterator[pa.StructArray]:
     """Each vector's nearest centre, ``home``, and all ``cells`` whose border with that one is within its strip."""
     n_cells, size = centres.shape
     for units, strip in zip(_in_parts(_unit_rows(vectors, size), n_cells), _in_parts(strips[:, None], n_cells)):
@@ -188,7 +229,11 @@ def _places(vectors: pa.ListArray, centres: np.ndarray, strips: np.ndarray) -> I
         home = products.argmax(axis=1)
         # The lead of the home centre over another, divided by their distance, is the distance to their border.
         apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-        is_near = products.max(axis=1, keepdims=True) - products <= strip * apart + _ROUNDING
+        leads = products.max(axis=1, keepdims=True) - products
+        is_near = leads <= strip * apart + _ROUNDING
+        if max_visits is not None and max_visits + 1 < n_cells:
+            borders = leads / (apart + _ROUNDING) - (np.arange(n_cells) == home[:, None])
+            np.put_along_axis(is_near, np.argpartition(borders, max_visits, axis=1)[:, max_visits + 1 :], False, axis=1)
         cells = pa.ListArray.from_arrays(bounds_of(is_near.sum(axis=1)), np.nonzero(is_near)[1])
         yield pa.StructArray.from_arrays([home, cells], fields=list(_PLACE))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.llm.conversation_repair import repair_conversations, repair_report
-from wearwatch.llm.embedding_dedup import near_duplicate_vectors
+from wearwatch.llm.embedding_dedup import CellIndex, near_duplicate_vectors
 from wearwatch.llm.language_id import LanguageModel, identify_languages, train_languages
 from wearwatch.llm.lexicon import Lexicon
 from wearwatch.llm.licenses import scan_licenses, train_license_model
@@ -50,9 +50,12 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 _ROW_GROUP = 2**27
 
 
-def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vectors of each label that have a cosine of 0.98 or more, and keep one of each group."""
-    return near_duplicate_vectors(_read(spark, data_dir, "embeddings"), threshold=0.98, within="label")
+def embedding_duplicates(spark: SparkSession, data_dir: str, index: CellIndex = CellIndex(max_visits=3)) -> DataFrame:
+    """Group the vectors of each label that have a cosine of 0.98 or more, and keep one of each group.
+
+    A vector is compared in its own cell and the three nearest. Without ``index.max_visits``, every link is found.
+    """
+    return near_duplicate_vectors(_read(spark, data_dir, "embeddings"), 0.98, index, within="label")
 
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
