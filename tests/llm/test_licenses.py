@@ -1,12 +1,14 @@
 """Licence scans, judged on wordings that are not among the templates. The notices are made up for the tests."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.support import records
-from wearwatch.llm.licenses import find_notices, scan_licenses, train_license_model
+from wearwatch.llm.licenses import LicenseModel, find_notices, scan_licenses, train_license_model
 
 NOTICES = {
     "Copyright 2020 Example Ltd. This library is licensed under the Apache License, Version 2.0; see NOTICE.": "Apache",
@@ -20,6 +22,14 @@ NOTICES = {
     "Photo by A. Nobody, licensed under CC BY-SA 4.0.": "CC-BY-SA",
     "All articles are licensed under CC BY-NC 4.0 unless noted.": "CC-BY-NC",
     "The data set is released under CC BY 4.0, so please cite us.": "CC-BY",
+    "MIT License": "MIT",
+    "Apache License 2.0": "Apache",
+    "Licensed under GPLv3.": "GPL",
+    "Licensed under CC BY-NC 2.0.": "CC-BY-NC",
+    "SPDX-License-Identifier: BSD-2-Clause": "BSD",
+    "Everything here is offered under version 1.1 of the Mozilla Public Licence.": "MPL",
+    "It isn't released under the GPL but under the MIT licence.": "MIT",
+    "This work is not licensed under the MIT License.": "none",
     "© 2019 Example Corp. All Rights Reserved.": "proprietary",
     "This work is licensed under the Frobnicator Community License.": "unknown",
     "Distributed under the terms of the Eclipse Public License, version 2.0.": "unknown",
@@ -27,6 +37,15 @@ NOTICES = {
     "Wir fahren mit dem Rad.": "none",
     "The software was released in May, and this version is free.": "none",
 }
+# Debian and its derivatives keep whole licence texts in this folder.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    **{name: name.split("-")[0] for name in "Apache-2.0 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0".split()},
+    "BSD": "BSD",
+    "CC0-1.0": "public-domain",
+    "GFDL-1.3": "unknown",
+    "Artistic": "unknown",
+}
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +59,24 @@ def test_families_unknown_licences_and_lookalikes_are_told_apart(spark, model):
     assert dict(zip(NOTICES, (row.license for row in by_id(scan_licenses(documents(spark, texts), model))))) == NOTICES
 
 
+@pytest.mark.skipif(not all((SYSTEM_LICENSES / name).exists() for name in WHOLE_TEXTS), reason="no licence texts here")
+def test_a_whole_licence_is_named_after_itself_and_not_after_those_that_it_mentions(spark, model):
+    rows = by_id(scan_licenses(documents(spark, [(SYSTEM_LICENSES / name).read_text() for name in WHOLE_TEXTS]), model))
+    assert dict(zip(WHOLE_TEXTS, (row.license for row in rows))) == WHOLE_TEXTS
+    assert not any("proprietary" in row.families for row in rows if row.license != "unknown")
+
+
+def test_probabilities_are_calibrated_on_wordings_that_were_left_out(model):
+    assert model.held_out_accuracy > 0.9 and abs(model.held_out_confidence - model.held_out_accuracy) < 0.05
+
+
+def test_scoring_every_paragraph_finds_no_more_than_scoring_those_with_a_cue(spark, model, monkeypatch):
+    docs = documents(spark, [*NOTICES, *ODD_TEXTS, prose(1, 2000), "to be or not to be", "by the by"])
+    with_cues = records(find_notices(docs, model))
+    monkeypatch.setattr(LicenseModel, "may_be_notice", lambda *_: F.lit(True))
+    assert records(find_notices(docs, model)) == with_cues
+
+
 def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
     docs = documents(spark, ["Apache helicopters, an Apache license plate and version 2.0 of it."])
     assert records(find_notices(docs, replace(model, min_similarity=0)), "family") == [("Apache",)]

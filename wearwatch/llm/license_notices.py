@@ -3,56 +3,71 @@
 NO_LICENSE = "none"
 UNKNOWN = "unknown"
 
-# The usual names of the licences in each family. Those under UNKNOWN teach what a licence outside the families is like.
+# The usual names of the licences in each family. Version numbers are never read, so any may stand in them. Those under
+# UNKNOWN teach what a licence outside the families is like.
 NAMES = {
-    "Apache": ("the Apache License, Version 2.0", "the Apache 2.0 license", "the Apache License", "Apache-2.0"),
-    "MIT": ("the MIT License", "the MIT licence", "the Expat license", "an MIT-style license", "MIT"),
-    "BSD": ("the BSD 3-Clause License", "the 2-clause BSD license", "a BSD-style license", "BSD-3-Clause"),
-    "GPL": (
-        "the GNU General Public License, version 3",
-        "the GNU General Public License, version 2",
-        "the GNU GPL",
-        "the GPLv3",
-        "the GPLv2",
-        "GPL-3.0-or-later",
-        "GPL-2.0-only",
+    "Apache": ("Apache License", "Apache Software License", "Apache-2.0"),
+    "MIT": ("MIT License", "Expat license", "MIT-style license", "MIT"),
+    "BSD": ("BSD License", "BSD 3-Clause License", "3-clause BSD license", "BSD-style license", "BSD-3-Clause", "BSD"),
+    "GPL": ("GNU General Public License", "GNU GPL", "GPL license", "GPLv2", "GPL-2.0", "GPL-2.0-or-later"),
+    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPLv3", "LGPL"),
+    "AGPL": ("GNU Affero General Public License", "Affero GPL", "GNU AGPL", "AGPLv3", "AGPL"),
+    "MPL": ("Mozilla Public License", "MPL license", "MPL-2.0"),
+    "CC-BY": ("CC BY 4.0", "Creative Commons Attribution", "Creative Commons Attribution 4.0 International License"),
+    "CC-BY-SA": (
+        "CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike",
+        "Creative Commons Attribution-Share Alike",
+        "Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
-    "LGPL": ("the GNU Lesser General Public License, version 2.1", "the GNU LGPL", "the LGPLv3", "LGPL-3.0-or-later"),
-    "AGPL": ("the GNU Affero General Public License, version 3", "the GNU AGPL", "the AGPLv3", "AGPL-3.0-only"),
-    "MPL": ("the Mozilla Public License, version 2.0", "the MPL 2.0", "MPL-2.0"),
-    "CC-BY": ("CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-NC": (
         "CC BY-NC 4.0",
-        "CC BY-NC-SA 3.0",
+        "CC BY-NC-SA 4.0",
         "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike License",
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
     ),
-    "CC-BY-ND": ("CC BY-ND 4.0", "CC BY-ND 3.0", "a Creative Commons Attribution-NoDerivatives 4.0 License"),
-    "public-domain": ("CC0 1.0", "the CC0 public domain dedication", "the Unlicense"),
+    "CC-BY-ND": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"),
+    "public-domain": ("CC0", "CC0 1.0 Universal", "CC0 public domain dedication", "Creative Commons Zero", "Unlicense"),
     UNKNOWN: (
-        "the Eclipse Public License, version 2.0",
-        "the Boost Software License, Version 1.0",
-        "the Artistic License",
-        "the European Union Public Licence",
-        "the Open Database License",
-        "the SIL Open Font License, Version 1.1",
-        "the GNU Free Documentation License",
-        "a commercial license",
+        "Eclipse Public License",
+        "Boost Software License",
+        "Artistic License",
+        "European Union Public Licence",
+        "Open Database License",
+        "SIL Open Font License",
+        "GNU Free Documentation License",
+        "commercial license",
     ),
 }
 
-# Sentences into which any of those names fits.
+# Sentences that grant the licence whose name is put in. A name of several words also does so as a heading.
 FRAMES = (
-    "Licensed under {}.",
-    "This work is licensed under {}.",
-    "Released under {}.",
-    "This software is distributed under the terms of {}.",
-    "The text is available under {}.",
-    "Use of this source code is governed by {}.",
+    "Licensed under the {}.",
+    "This work is licensed under a {}.",
+    "Released under the {}.",
+    "This software is distributed under the terms of the {}.",
+    "The text is available under the {}.",
+    "Published under the {} by its authors.",
+    "Use of this source code is governed by a {}.",
     "License: {}",
     "SPDX-License-Identifier: {}",
+    "You may copy and share this file under the conditions of the {}.",
+    "The contents are subject to the {}.",
+    "All files are covered by the {}.",
+    "This project is {} licensed.",
+)
+# A name that follows one of these words, or the word "the" after it, is being granted.
+GRANTING_WORDS = ("under", "of", "by", "to", "license", "identifier")
+
+# Made-up sentences that only talk about a licence.
+MENTIONS = (
+    "Critics find the {} hard to read.",
+    "The talk compared the {} with older ones and explained its history.",
+    "It is compatible with the {} and with several others.",
+    "Unlike the {}, ours was written by a lawyer.",
+    "Why do so many projects prefer the {} nowadays?",
 )
 
 # The standard wording that the licences themselves prescribe, and the usual ways to reserve all rights.
@@ -110,7 +125,22 @@ LOOKALIKES = (
 )
 
 
-def templates() -> list[tuple[str, str]]:
-    """Every notice with its family."""
-    framed = [(family, frame.format(name)) for family, names in NAMES.items() for name in names for frame in FRAMES]
-    return framed + [(family, notice) for family, notices in STANDARD_NOTICES.items() for notice in notices]
+def wordings() -> list[tuple[str, str, int | None, str]]:
+    """Kind, family, the number of its frame or sentence, and text of every example.
+
+    Headings and standard notices have no number. They can't be worded otherwise, so they are never held out.
+    """
+    named = [(family, name) for family, names in NAMES.items() for name in names]
+    return [
+        *((family, family, no, frame.format(name)) for family, name in named for no, frame in enumerate(FRAMES)),
+        *((family, family, None, name) for family, name in named if " " in name),
+        *((family, family, None, notice) for family, notices in STANDARD_NOTICES.items() for notice in notices),
+        *(("mention", NO_LICENSE, no, frame.format(name)) for _, name in named for no, frame in enumerate(MENTIONS)),
+        *(("lookalike", NO_LICENSE, no, sentence) for no, sentence in enumerate(("", *LOOKALIKES))),
+    ]
+
+
+def sentence_templates() -> list[tuple[str, str]]:
+    """The sentences that confirm a family without its name. For an unknown licence those are the bare frames."""
+    standard = [(family, notice) for family, notices in STANDARD_NOTICES.items() for notice in notices]
+    return standard + [(UNKNOWN, frame.format("")) for frame in FRAMES]

@@ -2,33 +2,50 @@
 
 A sparse multinomial logistic regression on word unigrams and bigrams tells the families of ``license_notices`` from
 other licences (``unknown``) and from ordinary text. A family is reported only if its calibrated probability is high
-enough and the paragraph contains most of one of its templates. With only a part of one it is ``unknown``, and with
-none it is no notice.
+enough and a template confirms it: one of its names where it is granted or heads the paragraph, or most of its standard
+notice. With only a part of a template it is ``unknown``, and with none it is no notice.
+
+Version numbers, articles and clauses that deny a licence are not read.
 """
 
 import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearwatch.llm.license_notices import LOOKALIKES, NO_LICENSE, UNKNOWN, templates
+from wearwatch.functions.columns import project, summarise
+from wearwatch.llm.license_notices import GRANTING_WORDS, NAMES, NO_LICENSE, UNKNOWN, sentence_templates, wordings
 from wearwatch.llm.literals import literal_records, literal_table
 from wearwatch.llm.sampling import sample_per_class
 from wearwatch.operators.joins import attach
+from wearwatch.session import in_parallel
 from wearwatch.sources.scratch import materialize
 
 # A line break ends a paragraph if it ends a sentence or is followed by a blank line, so wrapped notices stay whole.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|\h*\r?\n)"
+_WORD = r"cc0|\p{L}+"
+_DENIAL = (
+    r"(?:\bnot|\bnever|\bno longer|n['’]t)\s+(?:\p{L}+\s+){0,3}?(?:under|licen[cs]ed|covered|governed|subject)\b"
+    r"(?:(?!\bbut\b)[^.,;]){0,200}(?![\p{L}\d])"
+)
+_UNREAD_WORDS = ("a", "an", "the", "v", "version")
+# These mark the ends of a paragraph, which lets a heading be told from a name in passing.
+_START, _END = "<", ">"
 # Words that say nothing on their own. Every feature holds another word.
 _FUNCTION_WORDS = frozenset(
-    "0 1 2 3 4 a an and any are as at be been by can for has in into is it may more no not of on one or that the this "
-    "to v was were with you".split()
+    "< > and any are as at be been by can for has in into is it may more no not of on one or that this to was were "
+    "with you".split()
 )
+_NOTICE = ("paragraph_no", "family", "probability", "similarity")
+_RESERVED = "proprietary"
+# What an unknown licence, or a bare reservation of rights, weighs beside a named licence in the same document.
+_VAGUE_WEIGHT = 0.2
 _EXAMPLES_PER_CLASS = 400
 _CONTEXTS = 256
 _TEMPERATURES = [2 ** (step / 4) for step in range(-6, 7)]
@@ -36,7 +53,10 @@ _TEMPERATURES = [2 ** (step / 4) for step in range(-6, 7)]
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """The ``intercepts`` and the n-grams' non-zero ``weights``, by ``classes``, whose first is no licence."""
+    """The ``intercepts`` and the n-grams' non-zero ``weights``, by ``classes``, whose first is no licence.
+
+    The last two fields are the share of right answers, and their mean probability, on wordings left out of a trial fit.
+    """
 
     classes: Sequence[str]
     intercepts: Sequence[float]
@@ -44,12 +64,20 @@ class LicenseModel:
     temperature: float = 1.0
     min_probability: float = 0.6
     min_similarity: float = 0.7
+    held_out_accuracy: float | None = None
+    held_out_confidence: float | None = None
 
     @property
     def cue_words(self) -> list[str]:
         """A paragraph without any of these has no feature that favours a licence, and need not be scored."""
         telling = (gram for gram, row in self.weights.items() if max(row) > row[0])
-        return sorted({word for gram in telling for word in gram.split()} - _FUNCTION_WORDS)
+        words = {word for gram in telling for word in gram.split()} - _FUNCTION_WORDS
+        return sorted(words | {word.replace("licens", "licenc") for word in words})
+
+    def may_be_notice(self, paragraph: str) -> Column:
+        """Whether a paragraph has one of the cue words."""
+        as_written = F.regexp_extract_all(F.lower(paragraph), F.lit(_WORD), 0)
+        return F.exists(as_written, lambda word: word.isin(self.cue_words))
 
     def scores(self, paragraph: str) -> Column:
         """A paragraph's log-odds for each class."""
@@ -64,21 +92,19 @@ def find_notices(docs: DataFrame, model: LicenseModel, key: str = "doc_id", text
     """The paragraphs of the whole texts that are licence notices. The texts aren't shuffled.
 
     Returns the key, ``paragraph_no`` (from 0), ``paragraph``, ``family``, the classifier's ``probability``, and
-    ``similarity``, the largest share of a template's bigrams that the paragraph holds.
+    ``similarity``, the largest share of one of the family's templates that the paragraph holds.
     """
     split = F.posexplode(F.split(text, _PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
     paragraphs = docs.select(F.col(key).alias("id"), split)
-    cued = paragraphs.where(F.exists(_words("paragraph"), lambda word: word.isin(model.cue_words)))
+    cued = paragraphs.where(model.may_be_notice("paragraph"))
     # A filter would be pushed below the scores and compute them again. Exploding what passes does it once.
     odds = F.filter(F.array(_softmax(model.scores("paragraph"), F.lit(model.temperature))), lambda each: each[0] < 0.5)
     notices = cued.withColumn("odds", F.explode(odds)).withColumn("odds", F.slice("odds", 2, len(model.classes)))
     predicted = F.lit(list(model.classes))[F.array_position("odds", F.array_max("odds"))]
     judged = notices.withColumns({"family": predicted, "probability": F.array_max("odds")})
-    known = _templates(docs.sparkSession).groupBy("family").agg(F.collect_list("bigrams").alias("templates"))
-    compared = judged.withColumn("bigrams", _bigrams(_words("paragraph"))).join(F.broadcast(known), "family", "left")
-    shares = F.transform("templates", lambda each: F.size(F.array_intersect(each, "bigrams")) / F.size(each))
+    compared = judged.join(F.broadcast(_templates(docs.sparkSession)), "family")
     confirmed = (F.col("probability") >= model.min_probability) & (F.col("similarity") >= model.min_similarity)
-    resembling = compared.withColumn("similarity", F.array_max(shares)).where("similarity > 0")
+    resembling = compared.withColumn("similarity", _with(_words("paragraph"), _similarity)).where("similarity > 0")
     return resembling.select(
         F.col("id").alias(key),
         "paragraph_no",
@@ -92,19 +118,31 @@ def find_notices(docs: DataFrame, model: LicenseModel, key: str = "doc_id", text
 def scan_licenses(docs: DataFrame, model: LicenseModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key, ``license``, ``probability``, ``similarity``, ``families`` and ``n_notices``.
 
-    The first three describe the surest notice: a confirmed one before an unknown one, and the earliest among equals.
+    All notices of a text vote for its licence, the short ones most and those of the family that comes first most, since
+    a licence's own text goes on to mention others. Rights that are reserved beside a named licence don't count.
+    The measures are the highest among the winning family's notices.
+
     A text without a notice, also a null or empty one, has the licence ``none``, null measures and no families. Rows
     that share a key, or have none, each get the answer for all their texts together. Further columns are ignored.
     """
     # Unlike a null key, a struct around it finds its match in a join.
     holder = F.struct(key).alias("holder")
-    verdict = F.struct(F.col("family").alias("license"), "probability", "similarity")
-    notices = find_notices(docs, model, key, text).groupBy(holder)
-    summaries = notices.agg(
-        F.max_by(verdict, F.struct(F.col("family") != UNKNOWN, "probability", -F.col("paragraph_no"))).alias("surest"),
-        F.array_sort(F.collect_set("family")).alias("families"),
-        F.count("*").alias("n_notices"),
+    is_vague = f"IN ('{UNKNOWN}', '{_RESERVED}')"
+    vote = F.expr(f"probability * IF(family {is_vague}, {_VAGUE_WEIGHT}, 1)") / F.sqrt(F.size(_words("paragraph")))
+    tally = (
+        "struct(min(paragraph_no) AS start, family AS license, sum(vote) AS votes, count(*) AS n_notices, "
+        "max(probability) AS probability, max(similarity) AS similarity)"
     )
+    notices = find_notices(docs, model, key, text).select(holder, vote.alias("vote"), *_NOTICE)
+    tallies = summarise(notices, ["holder", "family"], {"tally": tally})
+    in_order = summarise(tallies, ["holder"], {"found": "array_sort(collect_list(tally))"})
+    counting = f"filter(found, one -> one.license != '{_RESERVED}' OR forall(found.license, name -> name {is_vague}))"
+    verdict = {
+        "surest": "array_max(transform(found, (one, place) -> struct(one.votes / pow(place + 1, 2), one AS one))).one",
+        "families": "array_sort(found.license)",
+        "n_notices": "aggregate(found.n_notices, 0L, (total, more) -> total + more)",
+    }
+    summaries = project(project(in_order, ["holder"], {"found": counting}), ["holder"], verdict)
     return attach(docs.select(key, holder), summaries, ["holder"], "left").select(
         key,
         F.coalesce("surest.license", F.lit(NO_LICENSE)).alias("license"),
@@ -120,20 +158,29 @@ def train_license_model(
 ) -> LicenseModel:
     """Fit the classifier to variations of the built-in notices, against ordinary paragraphs of a corpus.
 
-    Those are up to ``max_paragraphs`` from up to ``max_documents`` texts, and the corpus may be empty. A fifth of the
-    examples is held out to choose the temperature at which the probabilities fit best.
+    Those are up to ``max_paragraphs`` from up to ``max_documents`` texts, and the corpus may be empty. A trial fit
+    leaves out every fourth wording, and the temperature is that at which its probabilities fit those wordings best.
     """
-    classes = [NO_LICENSE, *dict.fromkeys(family for family, _ in templates())]
-    grams = _templates(docs.sparkSession).select(F.explode(_grams(F.col("words")))).distinct().collect()
+    spark = docs.sparkSession
+    classes = list(dict.fromkeys([NO_LICENSE, *(family for _, family, _, _ in wordings())]))
+    grams = _wordings(spark).select(F.explode(_grams(_words("notice")))).distinct().collect()
     vocabulary = sorted(gram for (gram,) in grams if not _FUNCTION_WORDS.issuperset(gram.split()))
     examples = _examples(_ordinary_paragraphs(docs, text, vocabulary, max_documents, max_paragraphs))
-    labelled = materialize(examples.withColumn("label", F.array_position(F.lit(classes), F.col("family")) - 1))
-    held_out = F.pmod("draw", F.lit(5)) == 0
-    model = _fit(labelled.where(~held_out), classes, vocabulary)
-    trials = labelled.where(held_out).select("label", model.scores("paragraph").alias("scores"))
-    loss = F.sum(-F.log(_softmax(F.col("scores"), F.col("temperature"))[F.col("label")] + 1e-12)).alias("loss")
-    losses = trials.withColumn("temperature", F.explode(F.lit(_TEMPERATURES))).groupBy("temperature").agg(loss)
-    return replace(model, temperature=losses.orderBy("loss").first().temperature)
+    label = F.array_position(F.lit(classes), F.col("family")) - 1
+    labelled = materialize(examples.withColumns({"label": label, "grams": _grams(_words("paragraph"))}))
+    held_out = F.expr("wording % 4 <=> 1")
+    fits = (partial(_fit, rows, classes, vocabulary) for rows in (labelled, labelled.where(~held_out)))
+    model, trial = in_parallel(spark, fits)
+
+    scored = labelled.where(held_out).select("label", trial.scores("paragraph").alias("scores"))
+    tempered = scored.withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
+    outcomes = {
+        "loss": "avg(-ln(odds[label] + 1e-12))",
+        "held_out_accuracy": "avg(int(odds[label] = array_max(odds)))",
+        "held_out_confidence": "avg(array_max(odds))",
+    }
+    odds = tempered.withColumn("odds", _softmax(F.col("scores"), F.col("temperature")))
+    return replace(model, **summarise(odds, ["temperature"], outcomes).orderBy("loss").drop("loss").first().asDict())
 
 
 def _ordinary_paragraphs(
@@ -148,23 +195,26 @@ def _ordinary_paragraphs(
 
 
 def _examples(ordinary: DataFrame) -> DataFrame:
-    """Equally many variations per class, each with a word in twelve left out and half of them before ordinary text."""
-    variations = _templates(ordinary.sparkSession).withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
-    drawn = variations.withColumn("draw", F.xxhash64("words", "copy"))
+    """Equally many variations per kind, each with some words left out and half of them before ordinary text."""
+    variations = _wordings(ordinary.sparkSession).withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
+    drawn = variations.withColumn("draw", F.xxhash64("notice", "copy"))
     slot = F.pmod(F.xxhash64("paragraph"), _CONTEXTS).alias("slot")
     contexts = ordinary.groupBy(slot).agg(F.min("paragraph").alias("context"))
     placed = drawn.withColumn("slot", F.pmod("draw", 2 * _CONTEXTS)).join(contexts, "slot", "left")
-    remaining = F.filter("words", lambda _, place: F.pmod(F.xxhash64("draw", place), 12) > 0)
+    # Without a part of its name or the word that grants it, an example would belong to another class.
+    stays = f"word != lower(word) OR word IN {GRANTING_WORDS} OR xxhash64(draw, at) % 6 != 0"
+    remaining = F.expr(f"filter(split(notice, ' '), (word, at) -> {stays})")
     # Authors often reserve all rights and then grant a licence, which is what counts.
     reservation = F.when((F.pmod("draw", 7) == 0) & (F.col("family") != NO_LICENSE), "All rights reserved.")
-    notices = placed.select("draw", "family", F.concat_ws(" ", reservation, remaining, "context").alias("paragraph"))
-    return notices.union(ordinary.select(F.xxhash64("paragraph"), F.lit(NO_LICENSE), "paragraph"))
+    paragraph = F.concat_ws(" ", reservation, remaining, "context").alias("paragraph")
+    background = ordinary.select(F.xxhash64("paragraph"), F.lit(NO_LICENSE), F.lit(None), "paragraph")
+    return placed.select("draw", "family", "wording", paragraph).union(background)
 
 
 def _fit(examples: DataFrame, classes: Sequence[str], vocabulary: Sequence[str]) -> LicenseModel:
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     # The examples are bounded and few. In one partition and a fixed order, every run adds them up alike.
-    ordered = examples.coalesce(1).sortWithinPartitions("draw").withColumn("grams", _grams(_words("paragraph")))
+    ordered = examples.coalesce(1).sortWithinPartitions("draw")
     learner = LogisticRegression(regParam=2e-4, elasticNetParam=0.5, standardization=False, tol=1e-4, maxIter=10_000)
     fitted = learner.fit(encoder.transform(ordered))
     rows = fitted.coefficientMatrix.toArray().T.round(4).tolist()
@@ -172,17 +222,48 @@ def _fit(examples: DataFrame, classes: Sequence[str], vocabulary: Sequence[str])
     return LicenseModel(classes, fitted.interceptVector.toArray().round(4).tolist(), weights)
 
 
+def _wordings(spark: SparkSession) -> DataFrame:
+    """The built-in examples, and how many copies of each make the kinds equally large."""
+    sizes = Counter(kind for kind, *_ in wordings())
+    records = [(*example, math.ceil(_EXAMPLES_PER_CLASS / sizes[kind])) for kind, *example in wordings()]
+    return literal_table(spark, records, "family string, wording int, notice string, n_copies int")
+
+
 def _templates(spark: SparkSession) -> DataFrame:
-    """The built-in notices and look-alikes, and how many copies of each make the classes equally large."""
-    notices = templates() + [(NO_LICENSE, sentence) for sentence in ("", *LOOKALIKES)]
-    sizes = Counter(family for family, _ in notices)
-    records = [(family, notice, math.ceil(_EXAMPLES_PER_CLASS / sizes[family])) for family, notice in notices]
-    table = literal_table(spark, records, "family string, notice string, n_copies int")
-    return table.withColumns({"words": _words("notice"), "bigrams": F.array_distinct(_bigrams(_words("notice")))})
+    """Each family's ``names`` as lists of words, and its ``sentences`` as lists of their telling bigrams."""
+    records = [(family, name, None) for family, names in NAMES.items() for name in names]
+    records += [(family, None, sentence) for family, sentence in sentence_templates()]
+    table = literal_table(spark, records, "family string, name string, sentence string")
+
+    def is_telling(bigram: Column) -> Column:
+        return F.exists(F.split(bigram, " "), lambda word: ~word.isin(*_FUNCTION_WORDS))
+
+    name, sentence = (F.filter(_words(text), lambda word: ~word.isin(_START, _END)) for text in ("name", "sentence"))
+    telling = F.array_distinct(F.filter(_bigrams(sentence), is_telling))
+    return table.groupBy("family").agg(F.collect_list(name).alias("names"), F.collect_list(telling).alias("sentences"))
+
+
+def _similarity(words: Column) -> Column:
+    """The best share of a template. A name's is its words and one more: whatever shows that it is being granted."""
+
+    def of_name(name: Column) -> Column:
+        text, phrase = F.array_join(words, " "), F.array_join(name, " ")
+        heading = F.when(F.size(name) > 1, f"|{_START}").otherwise("")
+        granted = F.format_string(f"(^| )({'|'.join(GRANTING_WORDS)}%s) %s | %s licensed ", heading, phrase, phrase)
+        share = (F.size(name) + F.regexp_like(text, granted).cast("int")) / (F.size(name) + 1)
+        return F.when(F.contains(text, F.format_string(" %s ", phrase)), share)
+
+    def of_sentence(bigrams: Column) -> Column:
+        return F.try_divide(F.size(F.array_intersect(bigrams, _bigrams(words))), F.size(bigrams))
+
+    return F.array_max(F.concat(F.transform("names", of_name), F.transform("sentences", of_sentence)))
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\d]+"), 0)
+    """The words that are read, in lower case and one spelling of "license", between the marks of a paragraph."""
+    affirmed = F.replace(F.regexp_replace(F.lower(text), _DENIAL, " "), F.lit("licenc"), F.lit("licens"))
+    words = F.filter(F.regexp_extract_all(affirmed, F.lit(_WORD), 0), lambda word: ~word.isin(*_UNREAD_WORDS))
+    return F.concat(F.lit([_START]), words, F.lit([_END]))
 
 
 def _bigrams(words: Column) -> Column:
