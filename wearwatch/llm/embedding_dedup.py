@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearwatch.functions.columns import summarise, with_formulas
 from wearwatch.llm.batches import bounds_of
 from wearwatch.llm.components import connected_components, relabel
 from wearwatch.llm.sampling import sample_per_class
@@ -104,14 +105,15 @@ def link_recall(
 
     The probes are compared with all vectors in blocks and without cells, so keep them few. Without links it is 1.
     """
-    rows = _usable_rows(vectors, key, vector, within, is_probe.alias("active")).where("node IS NOT NULL")
+    rows = _usable_rows(vectors, key, vector, within, is_probe.alias("is_probe"))
+    nodes = materialize(_distinct_vectors(rows, F.count_if("is_probe").alias("n_probes")))
     # The probes share one cell, which all other vectors visit from a second.
-    in_one_cell = {"size": F.size("vector"), "home": F.expr("int(NOT active)"), "cells": F.lit([0, 1])}
-    nodes = materialize(_distinct_vectors(rows, F.expr("count_if(active) > 0 AS active")).withColumns(in_one_cell))
-    degrees = _link_counts(nodes, ["group", "size"], threshold, CellIndex().block_rows).groupBy("node").sum("n_links")
-    true = nodes.where("active").join(degrees.toDF("node", "others"), "node", "left").select("id", "n", "others")
+    cells = {"size": "size(vector)", "active": "n_probes > 0", "home": "int(n_probes = 0)", "cells": "array(0, 1)"}
+    links = _link_counts(with_formulas(nodes, cells), ["group", "size"], threshold, CellIndex().block_rows)
+    true = nodes.where("n_probes > 0").join(summarise(links, ["node"], {"others": "sum(n_links)"}), "node", "left")
     compared = true.join(found.groupBy(F.col(key).alias("id")).agg(F.max("n_links").alias("n_links")), "id")
-    return compared.selectExpr("coalesce(try_divide(sum(n_links), sum(n - 1 + coalesce(others, 0))), 1)").first()[0]
+    share = "try_divide(sum(n_probes * n_links), sum(n_probes * (n - 1 + coalesce(others, 0))))"
+    return compared.selectExpr(f"coalesce({share}, 1)").first()[0]
 
 
 def spherical_kmeans(units: np.ndarray, n_cells: int, iterations: int) -> np.ndarray:
