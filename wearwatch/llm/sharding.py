@@ -61,6 +61,7 @@ def assign_shards(rows: DataFrame, key: str = "doc_id", ring: Ring = Ring()) ->
     The bound on loads holds for any input. A null key is a key like any other. Rows that share a key, repeated rows
     too, get a slot each, and overflow to further shards if they are many. An empty table gives no rows. Other columns
     are passed on unless they have the name of an added one. Only one count per virtual node is collected.
+    Rows are placed by their key alone, so equal texts under different keys are not kept together.
     """
     spark = rows.sparkSession
     points, owners = zip(*ring.nodes())
