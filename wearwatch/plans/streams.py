@@ -148,4 +148,4 @@ def stream_prediction_outcomes(
     model = Registry(spark, data_dir).load()
     requests, failures = (stream_table(spark, data_dir, name) for name in ("score_requests", "failures"))
     monitoring.start_outcomes(requests, failures, model, output_dir, every).awaitTermination()
-    return monitoring.outcomes_table(spark, output_dir).read()
+    return monitoring.outcomes_table(spark, output_dir).read().drop("day")

@@ -3,7 +3,6 @@
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearwatch.functions.columns import project, summarise, with_formulas
@@ -11,7 +10,7 @@ from wearwatch.functions.times import Horizon
 from wearwatch.ml.registry import ServingModel
 from wearwatch.ml.requests import predict_requests, prediction_rows
 from wearwatch.operators.events import code_events, is_usable
-from wearwatch.operators.joins import KeySet, Lookup
+from wearwatch.operators.joins import KeySet
 from wearwatch.operators.labels import first_failure_within
 from wearwatch.operators.readings import has_key
 from wearwatch.schema import MACHINE, READING_KEY
@@ -29,9 +28,11 @@ _DAILY_COUNTS = {
 }
 _OUTCOMES_SCHEMA = (
     "request_id bigint, vector_no int, machine_id bigint, ts timestamp_ntz, prediction int, "
-    "failed_at timestamp_ntz, y_1 int"
+    "failed_at timestamp_ntz, y_1 int, day date"
 )
-_FAILURES = BatchLog("failures", "machine_id bigint, ts timestamp_ntz")
+_FAILURES = BatchLog("failures", "machine_id bigint, ts timestamp_ntz, day date")
+# Spark skips files by a date, which it can't by a zone-less time.
+_DAY = {"day": "date(ts)"}
 
 
 def daily_counts_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -86,28 +87,18 @@ def start_outcomes(
         spark = rows.sparkSession
         table = outcomes_table(spark, output_dir)
         predicted = prediction_rows(predict_requests(rows.where("request_id IS NOT NULL").distinct(), model))
-        reported = _FAILURES.append(rows.where("request_id IS NULL"), output_dir, batch_no)
-        reopened = table.read(batch_no, _Days(reported, f"ts - {far}", f"ts - {near}").select_from)
+        reported = _FAILURES.append(with_formulas(rows.where("request_id IS NULL"), _DAY), output_dir, batch_no)
+        reopened = table.read(batch_no, _days(reported, f"ts - {far}", f"ts - {near}").select_from)
         open_rows = materialize(predicted.union(reopened.select(*predicted.columns)))
-        candidates = _Days(open_rows, f"ts + {near}", f"ts + {far}").select_from(_FAILURES.read(spark, output_dir))
+        candidates = _days(open_rows, f"ts + {near}", f"ts + {far}").select_from(_FAILURES.read(spark, output_dir))
         outcomes = first_failure_within(open_rows, candidates, horizon)
-        table.upsert(with_formulas(outcomes, {"y_1": "int(failed_at IS NOT NULL)"}), version=batch_no)
+        table.upsert(with_formulas(outcomes, {"y_1": "int(failed_at IS NOT NULL)"} | _DAY), version=batch_no)
 
     failure_times = code_events({"f": failures}).where(is_usable([1])).select(*READING_KEY)
     both = requests.where(has_key()).unionByName(failure_times, allowMissingColumns=True)
     return start(both, output_dir, handle, every)
 
 
-class _Days:
+def _days(rows: DataFrame, first: str, last: str) -> KeySet:
     """The machines and dates that some rows' spans of time cover."""
-
-    def __init__(self, rows: DataFrame, first: str, last: str):
-        days = project(rows, MACHINE, {"day": f"explode(sequence(date({first}), date({last})))"})
-        self._days = Lookup(days.distinct())
-        self._range = self._days.table.selectExpr("string(min(day))", "string(max(day) + 1)").first()
-
-    def select_from(self, rows: DataFrame) -> DataFrame:
-        """The rows on those days. The range reaches the scan, which skips the batches of other periods."""
-        first, end = (F.lit(day).cast("timestamp_ntz") for day in self._range)
-        dated = with_formulas(rows.where((F.col("ts") >= first) & (F.col("ts") < end)), {"day": "date(ts)"})
-        return self._days.join_to(dated, [*MACHINE, "day"], "left_semi").selectExpr(*rows.columns)
+    return KeySet(project(rows, MACHINE, {"day": f"explode(sequence(date({first}), date({last})))"}), *MACHINE, "day")
