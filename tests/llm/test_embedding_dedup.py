@@ -1,6 +1,8 @@
 """Embedding near-dedup against comparing all pairs."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import all_pairs, strained, with_clashing_columns
@@ -64,10 +66,11 @@ def test_plain_cells_lose_links_but_invent_none(spark, expected):
     assert link_recall(vectors, result, vectors.vec_id % 5 == 0, within="label") == pytest.approx(recall)
 
 
-def test_in_many_dimensions_a_few_visits_find_almost_every_link(spark):
+def test_in_many_dimensions_a_few_visits_find_almost_every_link(spark, tmp_path):
     random, index = np.random.default_rng(0), CellIndex(cell_rows=8, max_visits=3)
     points = np.tile(random.normal(size=(1024, 768)), (2, 1)) + random.normal(size=(2048, 768)) * 0.135
-    vectors = small_table(spark, [(key, point, 0) for key, point in enumerate(points)], SCHEMA)
+    pq.write_table(pa.table({"vec_id": range(len(points)), "embedding": list(points)}), tmp_path / "vectors.parquet")
+    vectors = spark.read.parquet(str(tmp_path))
     members = cell_members(vectors.selectExpr("string(vec_id) AS node", "embedding AS vector"), 0.98, index)
     assert members.select("cell").distinct().count() == 256 and members.count() <= 4 * len(points)
     assert link_recall(vectors, near_duplicate_vectors(vectors, index=index), vectors.vec_id % 10 == 0) >= 0.99
