@@ -1,5 +1,8 @@
 """Files that grow, are mended or come again, in the standing load and the single jobs. All lines are made up."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from tests.support import hour, records, write_fleet
@@ -80,6 +83,53 @@ def test_a_delivery_is_compared_with_only_the_entries_that_name_its_files(spark,
     assert {file.split("/")[-2] for file in again.inputFiles() if str(tmp_path) in file} == {"entry=2"}
 
 
+def test_inserted_trimmed_and_reordered_lines_double_no_event(spark, tmp_path):
+    inserted, last = f"{hour(5)},7,comp2", f"{hour(20)},7,comp4"
+    copies = [[FAILURE, BROKEN, FAILURE], [inserted, FAILURE, BROKEN, FAILURE], [last, FAILURE, FAILURE, inserted]]
+    stores, n_new = FleetStores(spark, str(tmp_path / "out")), []
+    for number, lines in enumerate(copies):
+        account = ingest.apply_delivery(spark, deliver(tmp_path / str(number), failures=lines), stores.folder)
+        n_new.append(account.where("feed = 'failures'").first().n_new)
+    assert n_new == [4, 1, 1]
+    assert records(stores.read("failures"), "code") == [(1,), (1,), (2,), (4,)]
+    assert spark.read.parquet(f"{stores.folder}/quarantine/lines").count() == 1
+
+
+def test_a_record_that_was_taken_for_the_header_is_loaded_once_the_header_is_supplied(spark, tmp_path):
+    data_dir, landing = write_fleet(tmp_path / "fleet"), tmp_path / "landing"
+    lines = [FAILURE, f"{hour(20)},7,comp2"]
+    landing.mkdir()
+    for header, codes in (([], [(2,)]), (["header"], [(1,), (2,)])):
+        (landing / "failures.csv").write_text("\n".join([*header, *lines]))
+        ingest.stage_delivery(spark, str(landing), data_dir)
+        assert records(ingest.append_event_files(spark, data_dir, str(tmp_path / "out")), "code") == codes
+
+
+def test_a_text_is_on_record_as_often_as_one_copy_of_its_file_has_held_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wearwatch.sources.line_ledger._BLOCK_LINES", 8)
+    ledger, chooser = LineLedger(spark, str(tmp_path)), random.Random(3)
+    on_record, text_of = Counter(), {}
+    for entry, size in enumerate([60, 90, 40, 95], 1):
+        lines = [
+            (address, line_no, text)
+            for address in ("north", "south")
+            for line_no, text in enumerate(["header", *chooser.choices("aaaabbcdefgh", k=size)], 1)
+        ]
+        numbered = [(*line, 1000 * entry + place) for place, line in enumerate(lines)]
+        schema = "address string, line_no int, line_text string, line_id bigint"
+        identified = ledger.identify(small_table(spark, numbered, schema))
+        found = records(identified, "line_id", "address", "line_text", "is_new")
+        ledger.record(identified, entry)
+
+        held = Counter((address, text) for address, _, text in lines)
+        assert Counter((address, text) for _, address, text, is_new in found if is_new) == held - on_record
+        assert len({line_id for line_id, *_ in found}) == len(found) == len(lines)
+        for line_id, address, text, is_new in found:
+            assert is_new == (line_id not in text_of)
+            assert text_of.setdefault(line_id, (address, text)) == (address, text)
+        on_record |= held
+
+
 def test_staging_a_grown_file_adds_only_its_new_lines_and_keeps_the_labels(spark, tmp_path):
     telemetry = [(step, hour(step), 7, 0.0, 0.0, 0.0, 0.0) for step in range(30)]
     data_dir, output_dir = write_fleet(tmp_path / "fleet", telemetry=telemetry), str(tmp_path / "out")

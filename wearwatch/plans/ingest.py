@@ -77,7 +77,7 @@ def stage_delivery(
     """Turn a further folder of CSV files into the table ``delivery_lines``, for the upsert and refresh jobs.
 
     Pass the fleet's input folder as ``output_dir``. Its ledger ``staged_lines`` gives a line that is staged again the
-    id that it had, by which later jobs know it, also if its file has grown or been mended. Other lines get new ids.
+    id that it had, by which later jobs know it, also if its file has grown or been edited. Other lines get new ids.
     """
     output_dir = output_folder(spark, output_dir)
     table, highest = table_path(output_dir, "delivery_lines"), 0

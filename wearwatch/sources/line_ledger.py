@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.operators.joins import KeySet
 from wearwatch.sources.folders import last_finished
+from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import replace_table
 
+# The most lines with one text that a task has to put in order.
+_BLOCK_LINES = 2**16
 _LINE = ["address", "line_no", "digest"]
+_TEXT = ["address", "digest"]
 _DIGEST = {"digest": "xxhash64(line_text)"}
 _LINES_SCHEMA = "address string, line_no int, digest bigint, known_id bigint"
 _FILES_SCHEMA = "address string, highest_id bigint, entry int"
@@ -17,10 +21,11 @@ _FILES_SCHEMA = "address string, highest_id bigint, entry int"
 
 @dataclass(frozen=True)
 class LineLedger:
-    """A line is known by the ``address`` of its file, its number there and its text.
+    """A line is known by the ``address`` of its file and its text, wherever in that file it has moved.
 
-    So a file that grows adds only its further lines, an old or cut-off copy adds none, and a line that was mended in
-    place is new while those around it are not. Equal lines at different places stay apart.
+    So a file that grows adds only its further lines, and an old, trimmed or sorted copy adds none. A line that was
+    mended or inserted is new while those around it are not. Equal lines stay apart: a text is on record as often as
+    any one copy of its file has held it.
 
     The ledger grows by numbered entries. Each has a row per line and, written last, a row per file. Those tell which
     entries a delivery has to be compared with: none, if all its files are new.
@@ -41,7 +46,8 @@ class LineLedger:
         """Add ``is_new`` to numbered lines with an ``address``, and give each known one its earlier ``line_id``."""
         if (known := self._known_lines(lines)) is None:
             return with_formulas(lines, {"is_new": "true"})
-        matched = with_formulas(lines, _DIGEST).join(known, _LINE, "left")
+        digested = with_formulas(lines, _DIGEST)
+        matched = digested.join(_with_new_places(known, digested.select(*_LINE)), _LINE, "left")
         identified = with_formulas(matched, {"line_id": "coalesce(known_id, line_id)", "is_new": "known_id IS NULL"})
         return identified.select(*lines.columns, "is_new")
 
@@ -64,3 +70,28 @@ class LineLedger:
     def _files(self) -> DataFrame:
         files = self.spark.read.schema(_FILES_SCHEMA).parquet(f"{self.path}/files")
         return files.where(f"entry <= {self.last_entry()}")
+
+
+def _with_new_places(known: DataFrame, present: DataFrame) -> DataFrame:
+    """The known lines, and once more those that have moved, under the numbers that they have now.
+
+    A line that has left its place takes that of an unknown line with its text, the first the first and so on. Nothing
+    moves from or to line 1, which is read as a header: a record that stood there has yet to be loaded.
+    """
+    compared = with_formulas(present, {"is_present": "true"}).join(known, _LINE, "full")
+    unmatched = materialize(compared.where("(is_present IS NULL OR known_id IS NULL) AND line_no > 1"))
+    left = unmatched.where("is_present IS NULL").select(*_LINE, "known_id")
+    arrived = unmatched.where("is_present").select(*_LINE)
+    if left.isEmpty() or arrived.isEmpty():
+        return known
+    moved = _number_copies(arrived).join(_number_copies(left).drop("line_no"), [*_TEXT, "copy_no"])
+    return known.unionByName(moved.drop("copy_no"))
+
+
+def _number_copies(lines: DataFrame) -> DataFrame:
+    """Add ``copy_no``, a line's rank among those of its file with its text. A frequent text is ranked in blocks."""
+    blocked, block = with_formulas(lines, {"block": f"line_no div {_BLOCK_LINES}"}), [*_TEXT, "block"]
+    sizes = summarise(blocked, block, {"size": "count(*)"})
+    starts = project(sizes, block, {"n_before": "sum(size) OVER (PARTITION BY address, digest ORDER BY block) - size"})
+    copy_no = "n_before + row_number() OVER (PARTITION BY address, digest, block ORDER BY line_no)"
+    return project(blocked.join(starts, block), lines.columns, {"copy_no": copy_no})
