@@ -2,8 +2,10 @@
 
 import time
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import astuple, dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -28,6 +30,7 @@ from wearwatch.sources.tables import append_new, read_table, small_table, table_
 EXPERIMENT = "component_1_failure"
 MODEL_NAME = "failure_model"
 
+_POINTER, _SPARE_POINTER = "serving.json", "serving.spare.json"
 _KINDS = {
     LogisticRegressionModel: "logistic",
     DecisionTreeClassificationModel: "tree",
@@ -116,7 +119,7 @@ class Registry:
         append_new(self._marked(self.versions()), table_path(folder, "model_registry"), ["model_version"])
         pointer, inherited = self._pointer(), f"{folder}/inherited_serving.json"
         if pointer and pointer != read_json(self.spark, inherited):
-            write_json(self.spark, f"{folder}/serving.json", pointer)
+            copy._write_pointer(pointer)
             write_json(self.spark, inherited, pointer)
         return copy
 
@@ -176,16 +179,16 @@ class Registry:
     def announce(self, version: int | None = None) -> None:
         """Make a version the one that serves; by default the highest that can score and has not been withdrawn.
 
-        Announcing an earlier version is a roll-back. It withdraws the one that served, until that is announced by name.
+        Announcing an earlier version is a roll-back. It withdraws the one that served and all in between, each until it
+        is announced by name.
         """
-        pointer, row = self._pointer(), self._scoring_row(version)
+        row, before = self._scoring_row(version), self._serving_version()
         chosen = {name: row[name] if row else None for name in ("model_version", "run_id")}
-        before = self._highest_row() if pointer.get("model_version") is None else pointer
-        withdrawn = set(pointer.get("withdrawn", ())) - {chosen["model_version"]}
-        if before and row and row.model_version < before["model_version"]:
-            withdrawn.add(before["model_version"])
-        announcement = {"model_name": self.name, **chosen, "withdrawn": sorted(withdrawn)}
-        write_json(self.spark, f"{self.folder}/serving.json", announcement)
+        withdrawn = set(self._pointer().get("withdrawn", ())) - {chosen["model_version"]}
+        if row and before is not None and row.model_version < before:
+            left_behind = self.versions().where(F.col("model_version").between(row.model_version + 1, before))
+            withdrawn.update(number for (number,) in left_behind.select("model_version").collect())
+        self._write_pointer({"model_name": self.name, **chosen, "withdrawn": sorted(withdrawn)})
 
     def find(self, version: int | None = None) -> ServingModel | None:
         """The pinned version, or the announced one, or the highest that can score. None if there is none of these."""
@@ -199,8 +202,9 @@ class Registry:
         return self.model_of(self._highest_row(serving.version))
 
     def release_run(self, run_id: int) -> None:
-        """Register a run and let its version serve, unless that has been rolled back from."""
-        if (version := self.register_run(run_id)) not in self._pointer().get("withdrawn", ()):
+        """Register a run and let its version serve, unless that has been withdrawn or a later one serves by now."""
+        version, serving = self.register_run(run_id), self._serving_version()
+        if (serving is None or version >= serving) and version not in self._pointer().get("withdrawn", ()):
             self.announce(version)
 
     def load_run(self, run_id: int) -> ServingModel:
@@ -221,7 +225,24 @@ class Registry:
         return StoredModel(self.store.load(self.name, row.model_version), row.model_version) if row else None
 
     def _pointer(self) -> dict:
-        return read_json(self.spark, f"{self.folder}/serving.json") or {}
+        """The last announcement, if any. An unreadable one never counts as none, which would undo a roll-back."""
+        if not exists(self.spark, f"{self.folder}/{_POINTER}"):
+            return {}
+        for name in (_POINTER, _SPARE_POINTER):
+            with suppress(Py4JJavaError):
+                if pointer := read_json(self.spark, f"{self.folder}/{name}"):
+                    return pointer
+        raise NoModelError(f"{self.folder}/{_POINTER} cannot be read; restore it, or remove it and announce a version")
+
+    def _write_pointer(self, pointer: dict) -> None:
+        # The spare comes first, so it is whole while the other is being written, and if that is cut short.
+        for name in (_SPARE_POINTER, _POINTER):
+            write_json(self.spark, f"{self.folder}/{name}", pointer)
+
+    def _serving_version(self) -> int | None:
+        if (announced := self._pointer().get("model_version")) is not None:
+            return announced
+        return highest.model_version if (highest := self._highest_row()) else None
 
     def _highest_row(self, *passed_over: int) -> Row | None:
         is_out = F.col("model_version").isin([*passed_over, *self._pointer().get("withdrawn", ())])
