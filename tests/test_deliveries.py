@@ -9,6 +9,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, frame, hour, records, run_sql, write_fleet
+from wearwatch.ml.registry import Registry
 from wearwatch.plans import ingest, ingest_sql, quality, refresh
 from wearwatch.schema import FEATURES
 from wearwatch.sources.delivery import parse_lines
@@ -189,6 +190,21 @@ def test_a_delivery_logs_only_new_and_changed_predictions_and_only_once(spark, t
         assert log[20:] == [(1, 1, hour(14), 1), (1, 2, hour(14), 0), (1, 3, hour(13), 0)]
 
 
+def test_the_daily_run_logs_nothing_again_after_a_roll_back_is_taken_back(spark, tmp_path):
+    data_dir = write_fleet(
+        tmp_path / "in",
+        telemetry=[(step, hour(step), 1, 0.0, 0.0, 0.0, 0.0) for step in range(15)],
+        machines=[(1, "m", 1)],
+        delivery_lines=delivery(0, "telemetry", f"{hour(14)},1,30,0,0,0"),
+        model_registry=[(version, hour(version), None, -version / 10, [1.0] + [0.0] * 36) for version in (11, 12)],
+    )
+    for version in (12, 11, 12):
+        Registry(spark, data_dir).announce(version)
+        refresh.score_delivery(spark, data_dir, str(tmp_path))
+    log = spark.read.parquet(str(tmp_path / "prediction_log"))
+    assert records(log.groupBy("run", "model_version").count()) == [(0, 12, 5), (1, 12, 1), (2, 11, 5)]
+
+
 def test_appending_a_delivery_again_adds_nothing(spark, fleet_dir, tmp_path):
     ingest.append_event_files(spark, fleet_dir, str(tmp_path))
     again = ingest.append_event_files(spark, fleet_dir, str(tmp_path))

@@ -20,6 +20,7 @@ from wearwatch.plans.features import training_rows
 from wearwatch.plans.scoring import predict_rows
 from wearwatch.schema import MACHINE, READING_KEY, TABLES, TRAINING_SCHEMA
 from wearwatch.session import in_parallel
+from wearwatch.sources.change_log import log_changes
 from wearwatch.sources.delivery import FEEDS, loaded, loaded_events
 from wearwatch.sources.folders import read_json, write_json
 from wearwatch.sources.keyed_table import KeyedTable
@@ -68,25 +69,23 @@ def score_delivery(spark: SparkSession, data_dir: str, output_dir: str | None =
     The first run stores and logs the predictions from before the delivery. The result covers the whole fleet, and
     says of each row whether the delivery ``added``, ``removed``, ``raised`` or ``cleared`` it, or left it the ``same``.
     The touched machines' part of it is kept under ``delivery_reports``, so a rerun gives the same report.
+    A version that serves again after a roll-back logs only what has changed since it last served.
     """
     output_dir = output_folder(spark, output_dir)
     model = Registry(spark, data_dir).load()
     features, touched = _refresh_training_store(spark, data_dir, output_dir)
     stored = KeyedTable(spark, f"{output_dir}/predictions", _PREDICTIONS_SCHEMA, MACHINE)
-
-    def log(rows: DataFrame) -> DataFrame:
-        # Entries carry the number of the upsert that follows them, so a run that stops in between replaces its own.
-        return replace_table(rows, f"{output_dir}/prediction_log/run={stored.next_version()}")
-
+    log = partial(
+        log_changes, keys=READING_KEY, model_version=model.version, output_dir=output_dir, name="prediction_log"
+    )
     stored.create(lambda: log(predict_rows(features.read(before_version=1), model)))
     run = _run_for(f"{_delivery_digest(spark, data_dir)} {model.version}", stored, output_dir)
     report = f"{output_dir}/delivery_reports/run={run}"
     if run == stored.next_version():
-        fresh = materialize(predict_rows(features.read(narrow=touched.select_from), model))
+        fresh = log(predict_rows(features.read(narrow=touched.select_from), model), narrow=touched.select_from)
         before = stored.read(narrow=touched.select_from)
         compared = project(before, READING_KEY, _AS_OLD).join(fresh.drop("model_version"), list(READING_KEY), "full")
-        changes = with_formulas(compared, {"change": _CHANGE})
-        in_parallel(spark, [partial(log, fresh.exceptAll(before)), partial(replace_table, changes, report)])
+        replace_table(with_formulas(compared, {"change": _CHANGE}), report)
         stored.upsert(fresh, clear=touched.table)
     others = touched.join_to(stored.read(before_version=run), MACHINE, "left_anti").drop("model_version")
     return spark.read.parquet(report).unionByName(with_formulas(others, _AS_OLD | {"change": "'same'"}))

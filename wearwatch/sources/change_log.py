@@ -1,6 +1,6 @@
 """A log that holds every prediction once, and once more whenever it changes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +11,19 @@ from wearwatch.sources.scratch import materialize
 from wearwatch.sources.tables import replace_table
 
 
-def log_changes(rows: DataFrame, keys: Sequence[str], model_version: int, output_dir: str, name: str) -> DataFrame:
+def log_changes(
+    rows: DataFrame,
+    keys: Sequence[str],
+    model_version: int,
+    output_dir: str,
+    name: str,
+    narrow: Callable[[DataFrame], DataFrame] = lambda digests: digests,
+) -> DataFrame:
     """Log one version's new and changed predictions under ``<name>/run=<n>``, and return all of them as read back.
 
     For each version, a table keeps a digest of what was last logged for every key, and ``rows`` are compared with
     only that. So going back to an earlier version logs nothing again, nor does a key that a run in between left out.
+    A run for some machines passes ``narrow`` to pick their digests, so that those of the others are not shuffled.
 
     A run counts once its entries are complete. One that stopped before that is replaced by the next, and one that
     stopped right after has its digests stored by the next.
@@ -42,7 +50,7 @@ def log_changes(rows: DataFrame, keys: Sequence[str], model_version: int, output
         replace_table(rows, f"{log}/run={run}")
         return remember(run)
     current = materialize(rows)
-    changed = with_formulas(current, digest).join(logged.read(), [*keys, "digest"], "left_anti")
+    changed = with_formulas(current, digest).join(logged.read(narrow=narrow), [*keys, "digest"], "left_anti")
     replace_table(changed.select(*rows.columns), f"{log}/run={run}")
     remember(run)
     return current
