@@ -35,6 +35,22 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(keys), how)
         return salted_join(rows, self.table, keys, how, counts)
 
+    def drop_from(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys the lookup lacks. However large it is, rows outside its keys' ranges are not shuffled."""
+        if self._is_small:
+            return self.join_to(rows, keys, "left_anti")
+        may_match = self._within_ranges(keys).eqNullSafe(True)
+        return self.join_to(rows.where(may_match), keys, "left_anti").unionByName(rows.where(~may_match))
+
+    def _within_ranges(self, keys: Sequence[str]) -> Column:
+        # The ends travel as text, so that no time zone touches a time.
+        ranges = self.table.selectExpr(*map("array(string(min({0})), string(max({0})))".format, keys))
+        conditions = (
+            F.col(key).between(*(F.lit(end).cast(self.table.schema[key].dataType) for end in ends))
+            for key, ends in zip(keys, ranges.first())
+        )
+        return reduce(and_, conditions)
+
 
 class KeySet(Lookup):
     """The distinct values of some columns, such as a batch's machines, to pick their rows from tables."""
@@ -48,13 +64,7 @@ class KeySet(Lookup):
 
     @cached_property
     def _is_in_range(self) -> Column:
-        # The ends travel as text, so that no time zone touches a time.
-        ranges = self.table.selectExpr(*map("array(string(min({0})), string(max({0})))".format, self.table.columns))
-        conditions = (
-            F.col(key).between(*(F.lit(end).cast(data_type) for end in ends))
-            for (key, data_type), ends in zip(self.table.dtypes, ranges.first())
-        )
-        return reduce(and_, conditions)
+        return self._within_ranges(self.table.columns)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -59,6 +59,7 @@ def size_of(spark: SparkSession, path: str) -> int:
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A value that changes when a file under the paths is added, removed or rewritten. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    files = files.coalesce(spark.sparkContext.defaultParallelism)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count}:{digest}"
 

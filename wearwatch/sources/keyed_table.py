@@ -64,11 +64,11 @@ class KeyedTable:
         folders = self._live_folders(before_version)
         if not folders:
             return small_table(self.spark, [], self.schema)
-        # The oldest folder is usually by far the largest, and is not shuffled while the changed keys are few.
+        # The oldest folder is usually by far the largest, so at most its rows near the changed keys are shuffled.
         rows = narrow(self._scan(folders[:1]))
         if len(folders) > 1:
             changes, changed_keys = self._newest(narrow(self._scan(folders[1:])))
-            rows = changes.unionByName(changed_keys.join_to(rows, self.keys, "left_anti"))
+            rows = changes.unionByName(changed_keys.drop_from(rows, self.keys))
         return rows.where("NOT _cleared").drop("_version", "_cleared")
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None, version: int | None = None) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wearwatch.functions.columns import project, summarise
+from wearwatch.operators.joins import shuffle_partitions
 from wearwatch.operators.series import layout_for, running_sum
 from wearwatch.sources.folders import locate
 from wearwatch.sources.line_ledger import LineLedger
@@ -29,11 +30,14 @@ def number_lines(scanned: DataFrame, ids_after: int = 0) -> DataFrame:
     """Add ``line_no``, from 1 in each file, and ``line_id``, which rises across the files in the order they landed.
 
     Large files are read in splits, side by side. Only each split's line count is needed to number its lines.
+    Small files share their tasks, where Spark would start one, and write a file, for every few of them.
     """
-    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
+    spark = scanned.sparkSession
+    n_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    lines = materialize(scanned.coalesce(n_tasks).withColumn("position", F.monotonically_increasing_id()))
     split = ["landed_at", "file_name", "split_start"]
     splits = materialize(summarise(lines, split, {"size": "count(*)", "last_position": "max(position)"}))
-    ends = layout_for(scanned.sparkSession, splits.count()).scan(splits, [], split, {"total": running_sum("size")})
+    ends = layout_for(spark, splits.count()).scan(splits, [], split, {"total": running_sum("size")})
     shifts = {"shift": "total - last_position", "before_file": "min(total - size) OVER (PARTITION BY file_name)"}
     numbers = {"line_id": f"position + shift + {ids_after}L", "line_no": "int(position + shift - before_file)"}
     return project(lines.join(project(ends, split, shifts), split), ["file_name", "line_text"], numbers)
