@@ -1,8 +1,11 @@
 """Shuffles, caches and tasks stay in proportion as a fleet grows."""
 
-from unittest.mock import patch
+import time
+from unittest.mock import Mock, patch
 
 from tests.support import records
+from wearwatch.ml.matrix import Examples
+from wearwatch.ml.search import cross_validate
 from wearwatch.operators import joins
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.scratch import BROADCAST_SETTING
@@ -30,3 +33,28 @@ def test_small_files_share_their_tasks(spark, tmp_path):
     expected = [(f"{number:02d}.csv", *line) for number in range(30) for line in enumerate("ab", 1)]
     assert records(lines, "file_name", "line_no", "line_text") == expected
     assert len(lines.inputFiles()) <= 8
+
+
+class SlowCandidate:
+    """Fits nothing, and notes how many of its fits were under way at once."""
+
+    learner = "slow"
+
+    def __init__(self):
+        self.running, self.most = [], 0
+
+    def fit(self, examples):
+        self.running.append(examples.label)
+        self.most = max(self.most, len(self.running))
+        time.sleep(0.5)
+        self.running.pop()
+        return Mock()
+
+
+def test_candidates_take_turns_on_rows_that_fill_the_memory(spark, monkeypatch):
+    monkeypatch.setattr("wearwatch.ml.search.with_scores", lambda model, rows: rows)
+    rows = spark.range(4).selectExpr("id div 2 AS fold", "id % 2 AS y", "double(y) AS probability", "y AS prediction")
+    folds = [Examples(rows.where(f"fold = {fold}"), "y", n_rows=10**7, positives=1) for fold in range(2)]
+    candidate = SlowCandidate()
+    assert [trial.auc for trial in cross_validate(folds, [candidate] * 3)] == [1.0] * 3
+    assert candidate.most <= len(folds)

@@ -14,6 +14,8 @@ from wearwatch.schema import FEATURES, LABELS, READING_KEY
 
 # With fewer rows per task than this, a solver mostly waits for the scheduler.
 _ROWS_PER_TASK = 30_000
+# Every fit caches its own copy of its rows, at some 350 bytes each. What memory can't hold is reread on every pass.
+_CACHED_ROWS_PER_CORE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,12 @@ class Examples:
         """The rows, in no more partitions than are worth a task per iteration of a solver."""
         return self.table.coalesce(self.n_rows // _ROWS_PER_TASK + 1)
 
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits to these rows have room for their caches at the same time; one at least."""
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        return max(cores * _CACHED_ROWS_PER_CORE // max(self.n_rows, 1), 1)
+
     @property
     def has_both_classes(self) -> bool:
         """Whether a classifier can be fitted and judged on these rows."""

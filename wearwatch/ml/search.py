@@ -42,7 +42,7 @@ def score_held_out(folds: Sequence[Examples], candidate: Candidate) -> DataFrame
 def cross_validate(
     folds: Sequence[Examples], candidates: Sequence[Candidate], seconds: float = SEARCH_SECONDS
 ) -> list[Trial]:
-    """Try the candidates, several at a time, on the same folds. None is started after ``seconds``."""
+    """Try the candidates, several at a time if memory allows, on the same folds. None is started after ``seconds``."""
     spark, label, deadline = folds[0].table.sparkSession, folds[0].label, time.monotonic() + seconds
     judgeable = all(fold.has_both_classes for fold in folds)
 
@@ -52,8 +52,8 @@ def cross_validate(
         columns = ["fold", label, "probability", "prediction"]
         return project(score_held_out(folds, candidate), columns, {"candidate_no": str(candidate_no)})
 
-    numbered = list(enumerate(candidates, start=1))
-    attempts = in_parallel(spark, (partial(attempt, *each) for each in numbered), at_once=4)
+    numbered, at_once = list(enumerate(candidates, start=1)), min(pool(folds).fits_at_once, 4)
+    attempts = in_parallel(spark, (partial(attempt, *each) for each in numbered), at_once)
     means = {}
     if parts := [scored for scored in attempts if scored is not None]:
         metrics = binary_metrics(reduce(DataFrame.union, parts), ["candidate_no", "fold"], label, "probability")
