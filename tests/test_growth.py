@@ -1,15 +1,19 @@
 """Shuffles, caches and tasks stay in proportion as a fleet grows."""
 
+import re
 import time
 from unittest.mock import Mock, patch
 
-from tests.support import records
+from tests.support import assert_same_rows, records
 from wearwatch.ml.matrix import Examples
 from wearwatch.ml.search import cross_validate
 from wearwatch.operators import joins
+from wearwatch.operators.readings import reading_times
+from wearwatch.operators.series import TASK_ROWS
+from wearwatch.plans import quality
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.scratch import BROADCAST_SETTING
-from wearwatch.sources.tables import small_table
+from wearwatch.sources.tables import read_table, small_table
 from wearwatch.sources.text_lines import read_lines
 
 
@@ -58,3 +62,23 @@ def test_candidates_take_turns_on_rows_that_fill_the_memory(spark, monkeypatch):
     candidate = SlowCandidate()
     assert [trial.auc for trial in cross_validate(folds, [candidate] * 3)] == [1.0] * 3
     assert candidate.most <= len(folds)
+
+
+def with_task_rows(spark, task_rows):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, task_rows)
+    return session
+
+
+def assert_tasks_follow_the_rows(job, spark, fleet_dir, capsys):
+    """With room for a tenth of the readings in a task, the job gives the same rows from ten tasks or more."""
+    n_readings = reading_times(read_table(spark, fleet_dir, "telemetry")).count()
+    rows = job(with_task_rows(spark, n_readings // 10), fleet_dir)
+    rows.explain()
+    n_tasks = re.findall(r"hashpartitioning\(machine_id#\d+L, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert len(n_tasks) == 1 and int(n_tasks[0]) >= 10
+    assert_same_rows(rows, job(spark, fleet_dir))
+
+
+def test_coverage_is_counted_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
+    assert_tasks_follow_the_rows(quality.machine_coverage, spark, fleet_dir, capsys)

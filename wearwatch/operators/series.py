@@ -3,7 +3,7 @@
 A window partitioned by machine needs a single shuffle, but sends each machine to one task. ``by_series`` therefore
 counts rows per machine first and runs a job under two layouts that offer the same operations:
 
-* ``WholeSeries`` for machines known to fit a task: plain windows.
+* ``WholeSeries`` for machines known to fit a task: plain windows, in as many tasks as their rows call for.
 * ``SplitSeries`` for the others: their rows are range-partitioned into blocks, windows run inside the blocks, and
   one summary row per block carries counts and running values across the cuts.
 """
@@ -24,6 +24,8 @@ from wearwatch.sources.scratch import lookup_table, materialize
 
 MAX_SERIES_ROWS = "spark.wearwatch.maxSeriesRows"
 _DEFAULT_MAX_SERIES_ROWS = 1_000_000
+TASK_ROWS = "spark.wearwatch.taskRows"
+_DEFAULT_TASK_ROWS = 300_000
 
 # Just under the 4,096 rows that a window keeps in a plain list instead of a spillable buffer.
 _CHUNK_ROWS = 4000
@@ -40,6 +42,17 @@ def max_series_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_SERIES_ROWS, str(_DEFAULT_MAX_SERIES_ROWS)))
 
 
+def count_tasks(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks, in full waves, hold that many rows at ``TASK_ROWS`` each; None if one task could take them all.
+
+    Spark sizes tasks by compressed bytes. Readings take tens of times more room than that once they are sorted or
+    hashed, so its tasks would grow with the fleet until they spill.
+    """
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS))))
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(needed / cores) * cores if needed > 1 else None
+
+
 class Reach(Enum):
     """The rows of its series that a running aggregate covers for a row."""
 
@@ -111,11 +124,16 @@ def _lags(depths: Mapping[str, int], over: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class WholeSeries:
-    """The layout for series that each fit one task. A chain of its operations shuffles once."""
+    """The layout for series that each fit one task. A chain of its operations shuffles once.
+
+    One that starts with ``gather`` or ``latest`` runs in ``n_tasks`` tasks, if that is given.
+    """
+
+    n_tasks: int | None = None
 
     def gather(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Prepare ``rows`` for several aggregations and windows whose keys all include ``keys``."""
-        return rows.repartition(*keys)
+        return rows.repartition(self.n_tasks, *keys) if self.n_tasks else rows.repartition(*keys)
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Mark rows that are costly to compute and about to be read twice by ``SplitSeries``. Here they stay lazy."""
@@ -135,6 +153,7 @@ class WholeSeries:
         """
         added = [name for name in extra.columns if name not in rows.columns] if extra is not None else []
         merged = rows.unionByName(extra, allowMissingColumns=True) if added else rows
+        merged = self.gather(merged, keys) if self.n_tasks else merged
         over = _over(keys, [at, f"{version} NULLS LAST"])
         same_place = f"lead({at}) {over} <=> {at}"
         is_latest = f"{version} IS NOT NULL AND NOT ({same_place} AND lead({version}) {over} IS NOT NULL)"
@@ -259,19 +278,21 @@ def by_series(
     ``counts`` has ``n_rows`` that add up to its rows per key. A job that holds a whole series in memory can lower the
     length from which series count as long with ``longest_whole``.
     """
-    limit = max_series_rows(tables[0].sparkSession)
+    spark = tables[0].sparkSession
+    limit = max_series_rows(spark)
     first, *others = (project(table, keys, {"n_rows": "1L"}) for table in tables if table is not None)
     all_rows = reduce(DataFrame.union, others, first if counts is None else counts.select(*first.columns))
-    oversized = summarise(all_rows, keys, {"n_rows": "sum(n_rows)"}).where(f"n_rows > {min(limit, longest_whole)}")
-    long_rows = oversized.selectExpr("sum(n_rows)").first()[0]
+    sizes, is_long = summarise(all_rows, keys, {"n_rows": "sum(n_rows)"}), f"n_rows > {min(limit, longest_whole)}"
+    short_rows, long_rows = sizes.selectExpr(f"sum(IF({is_long}, 0, n_rows))", f"sum(IF({is_long}, n_rows, 0))").first()
+    whole = WholeSeries(count_tasks(spark, short_rows or 0))
     if not long_rows:
-        return job(WholeSeries(), *tables)
-    long_keys = lookup_table(oversized.select(*keys))
+        return job(whole, *tables)
+    long_keys = lookup_table(sizes.where(is_long).select(*keys))
 
     def parts(how: str) -> list[DataFrame | None]:
         return [None if table is None else table.join(long_keys, list(keys), how) for table in tables]
 
-    short = job(WholeSeries(), *parts("left_anti"))
+    short = job(whole, *parts("left_anti"))
     return short.unionByName(job(SplitSeries(long_rows, limit), *parts("left_semi")))
 
 
