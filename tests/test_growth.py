@@ -4,13 +4,17 @@ import re
 import time
 from unittest.mock import Mock, patch
 
-from tests.support import assert_same_rows, records
+import pytest
+
+from tests.support import assert_same_rows, frame, hour, records
 from wearwatch.ml.matrix import Examples
 from wearwatch.ml.search import cross_validate
 from wearwatch.operators import joins
-from wearwatch.operators.readings import reading_times
+from wearwatch.operators.readings import reading_times, to_readings
 from wearwatch.operators.series import TASK_ROWS
-from wearwatch.plans import quality
+from wearwatch.plans import quality, refresh
+from wearwatch.schema import SENSORS
+from wearwatch.sources.delivery import parse_lines
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.scratch import BROADCAST_SETTING
 from wearwatch.sources.tables import read_table, small_table
@@ -82,3 +86,14 @@ def assert_tasks_follow_the_rows(job, spark, fleet_dir, capsys):
 
 def test_coverage_is_counted_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
     assert_tasks_follow_the_rows(quality.machine_coverage, spark, fleet_dir, capsys)
+
+
+@pytest.mark.parametrize("stored_seq, needs_join", [(10**15, False), (2**63 - 1, True)])
+def test_delivered_readings_replace_stored_ones_by_their_version(spark, capsys, stored_seq, needs_join):
+    values = (1.0,) * len(SENSORS)
+    telemetry = frame(spark, "telemetry", [(1, hour(0), 7, *values), (stored_seq, hour(1), 7, *values)])
+    lines = parse_lines(frame(spark, "delivery_lines", [(2, "a.csv", "telemetry", 2, f"{hour(1)},7,5,,5,5")]))
+    merged = refresh._merged_telemetry(telemetry, lines, joins.KeySet(lines, "machine_id"))
+    merged.explain()
+    assert ("LeftAnti" in capsys.readouterr().out) == needs_join
+    assert records(to_readings(merged), "ts", "volt", "rotate") == [(hour(0), 1.0, 1.0), (hour(1), 5.0, None)]

@@ -29,6 +29,7 @@ from wearwatch.sources.tables import append_new, read_table, replace_table
 
 __all__ = ["refresh_anomaly_store", "refresh_training_table", "score_delivery"]
 
+_LAST_SEQ = 2**63 - 1
 _PREDICTIONS_SCHEMA = "machine_id bigint, ts timestamp_ntz, model_version bigint, probability double, prediction int"
 _AS_OLD = {"old_probability": "probability", "old_prediction": "prediction"}
 _CHANGE = (
@@ -127,8 +128,14 @@ def _take_in(spark: SparkSession, data_dir: str, output_dir: str, *feeds: str) -
 
 
 def _merged_telemetry(telemetry: DataFrame, lines: DataFrame, touched: KeySet) -> DataFrame:
-    """The touched machines' telemetry, with delivered readings in place of stored ones."""
+    """The touched machines' telemetry, in which a delivered reading is the latest version of its machine and time.
+
+    Whatever reads telemetry keeps only the latest versions, so replacing stored readings needs no join.
+    """
     resent = touched.select_from(loaded(lines, "telemetry").withColumnRenamed("line_id", "seq"))
     delivered = materialize(latest_rows(resent, READING_KEY, "seq"))
     stored = touched.select_from(telemetry.where(has_key()))
-    return attach(stored, delivered.select(*READING_KEY), READING_KEY, "left_anti").unionByName(delivered)
+    if not telemetry.where(F.col("seq") == _LAST_SEQ).isEmpty():
+        # A stored row with that very number would tie with its replacement.
+        stored = attach(stored, delivered.select(*READING_KEY), READING_KEY, "left_anti")
+    return stored.unionByName(delivered.withColumn("seq", F.lit(_LAST_SEQ)))
