@@ -16,9 +16,10 @@ from wearwatch.plans import quality, refresh
 from wearwatch.schema import SENSORS
 from wearwatch.sources.delivery import parse_lines
 from wearwatch.sources.keyed_table import KeyedTable
-from wearwatch.sources.scratch import BROADCAST_SETTING
+from wearwatch.sources.scratch import BROADCAST_SETTING, materialize
 from wearwatch.sources.tables import read_table, small_table
 from wearwatch.sources.text_lines import read_lines
+from wearwatch.streaming import predictions
 
 
 def test_a_large_upsert_shuffles_only_the_stored_rows_near_its_keys(spark, tmp_path):
@@ -97,3 +98,16 @@ def test_delivered_readings_replace_stored_ones_by_their_version(spark, capsys,
     merged.explain()
     assert ("LeftAnti" in capsys.readouterr().out) == needs_join
     assert records(to_readings(merged), "ts", "volt", "rotate") == [(hour(0), 1.0, 1.0), (hour(1), 5.0, None)]
+
+
+def test_live_features_share_one_shuffle_and_one_table(spark, capsys):
+    session = with_task_rows(spark, 10)
+    columns = "id AS seq", "7L AS machine_id", "TIMESTAMP_NTZ '2015-01-01' + id * INTERVAL 1 HOUR AS ts"
+    readings = session.range(1, 31).selectExpr(*columns, "id AS reading_no", *(f"1D AS {name}" for name in SENSORS))
+    events = readings.where("seq = 12").selectExpr("machine_id", "ts", "'m' AS kind", "1 AS code")
+    batch = Mock(load_state=lambda name, schema: small_table(session, [], schema))
+    with patch.object(predictions, "materialize", wraps=materialize) as writes:
+        rows = predictions._features(batch, readings, events)
+    writes.call_args.args[0].explain()
+    assert (writes.call_count, capsys.readouterr().out.count("REPARTITION")) == (1, 1)
+    assert [hours for _, hours in records(rows, "ts", "dm_1")] == [0, 3, 6, 0, 0, 3, 6, 9, 12, 15]

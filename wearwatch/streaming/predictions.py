@@ -9,7 +9,7 @@ from wearwatch.ml.registry import ServingModel
 from wearwatch.operators.features import FeatureSpec, feature_lags, local_features, packed_counts
 from wearwatch.operators.joins import attach
 from wearwatch.operators.labels import AT
-from wearwatch.operators.series import ROW_NO, Layout, by_series, running_max, with_lags
+from wearwatch.operators.series import ROW_NO, Layout, SplitSeries, by_series, running_max, with_lags
 from wearwatch.schema import FEATURES, MACHINE, READING_KEY, SENSORS, coded
 from wearwatch.sources.scratch import materialize
 from wearwatch.streaming.admission import Batch, follow_machines
@@ -49,7 +49,7 @@ def start_fleet_predictions(
         readings = batch.with_recent(max(sliding.window, *_SPEC.windows, _SPEC.event_window) - 1)
         detected = with_formulas(_detections(batch, readings, sliding), {"kind": "'e'"})
         events = detected.unionByName(batch.machines.select_from(repairs), allowMissingColumns=True)
-        features = _with_clocks(batch, _kept_readings(readings, events))
+        features = _features(batch, readings, events)
         described = attach(features, batch.machines.select_from(machines).select(*MACHINE, "age"), MACHINE, "left")
         results = batch.append(RESULTS, _judge(described, model, sliding.window))
         batch.append(PREDICTIONS, results.where("status = 'scored'"))
@@ -68,23 +68,29 @@ def _detections(batch: Batch, readings: DataFrame, sliding: SlidingTest) -> Data
     return detections
 
 
-def _kept_readings(readings: DataFrame, events: DataFrame) -> DataFrame:
-    """Statistics and flags of the batch's own kept readings."""
-    numbered = project(readings, ["seq", *READING_KEY, *SENSORS], {ROW_NO: "reading_no"})
-    counted = numbered.join(packed_counts(events, _SPEC), list(READING_KEY), "left")
-    extended = with_lags(counted, MACHINE, ROW_NO, feature_lags(_SPEC))
-    return materialize(local_features(extended.where("seq IS NOT NULL"), _SPEC))
+def _kept_readings(layout: Layout, readings: DataFrame, events: DataFrame) -> DataFrame:
+    """Statistics and flags of the batch's own kept readings. Accepted readings rise in time as they do in number."""
+    counts, lags = packed_counts(events, _SPEC), feature_lags(_SPEC)
+    if isinstance(layout, SplitSeries):
+        extended = with_lags(readings.join(counts, list(READING_KEY), "left"), MACHINE, "reading_no", lags)
+    else:
+        extended = layout.numbered(layout.latest(readings, MACHINE, "ts", "reading_no", counts), MACHINE, ["ts"], lags)
+    return local_features(with_formulas(extended.where("is_new"), {ROW_NO: "reading_no"}), _SPEC)
 
 
-def _with_clocks(batch: Batch, kept: DataFrame) -> DataFrame:
-    """Add the hours since each flag. A machine's saved clocks enter as one more row in front of its others."""
+def _features(batch: Batch, readings: DataFrame, events: DataFrame) -> DataFrame:
+    """The kept readings with the hours since each flag, going on from the saved clocks.
+
+    An ordinary machine's readings are shuffled once for statistics, flags and clocks, and written down once.
+    """
     starts = {name: running_max(f"IF({clock[1:]} = 1, {AT}, {name})") for clock, name in _CLOCK_STARTS.items()}
 
-    def job(layout: Layout, rows: DataFrame) -> DataFrame:
-        return layout.scan(rows, MACHINE, [ROW_NO], starts)
+    def job(layout: Layout, own: DataFrame, logged: DataFrame, saved: DataFrame) -> DataFrame:
+        kept = layout.settle(_kept_readings(layout, own, logged))
+        return layout.scan(layout.attach(kept, MACHINE, saved), MACHINE, ["ts"], starts)
 
-    saved = with_formulas(batch.load_state("clocks", _CLOCKS_SCHEMA), {ROW_NO: "0L"})
-    rows = materialize(by_series(job, kept.unionByName(saved, allowMissingColumns=True)).where(f"{ROW_NO} > 0"))
+    marked = project(readings, [*READING_KEY, "reading_no", *SENSORS], {"is_new": "seq IS NOT NULL"})
+    rows = materialize(by_series(job, marked, events, batch.load_state("clocks", _CLOCKS_SCHEMA)))
     batch.save_state("clocks", _CLOCKS_SCHEMA, summarise(rows, MACHINE, {name: f"max({name})" for name in starts}))
     hours = {clock: f"({AT} - {name}) div {_SPEC.clock_unit}" for clock, name in _CLOCK_STARTS.items()}
     return with_formulas(rows, hours)
