@@ -6,7 +6,9 @@ from unittest.mock import Mock, patch
 
 import pytest
 
-from tests.support import assert_same_rows, frame, hour, records
+from tests.support import assert_same_rows, frame, hour, records, session_with_limit
+from wearwatch.anomaly import detector
+from wearwatch.anomaly.esd import EsdTest
 from wearwatch.ml.matrix import Examples
 from wearwatch.ml.search import cross_validate
 from wearwatch.operators import joins
@@ -111,3 +113,12 @@ def test_live_features_share_one_shuffle_and_one_table(spark, capsys):
     writes.call_args.args[0].explain()
     assert (writes.call_count, capsys.readouterr().out.count("REPARTITION")) == (1, 1)
     assert [hours for _, hours in records(rows, "ts", "dm_1")] == [0, 3, 6, 0, 0, 3, 6, 9, 12, 15]
+
+
+def test_two_tests_of_a_long_series_share_its_residuals(spark):
+    rows = [(at, hour(at), 7, at * 37 % 101 + {50: 900.0, 70: -900.0}.get(at, 0.0), *[None] * 3) for at in range(240)]
+    both = [detector.Detector(EsdTest(direction=direction)) for direction in ("pos", "neg")]
+    with patch.object(detector, "long_series_outliers", wraps=detector.long_series_outliers) as tested:
+        found = detector.detect(frame(session_with_limit(spark, 200), "telemetry", rows), *both)
+    assert tested.call_args.args[1].count() == len(rows)
+    assert records(found, "detector_no", "ts") == [(0, hour(50)), (1, hour(70))]

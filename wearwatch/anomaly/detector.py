@@ -1,5 +1,6 @@
 """Finding seasonal outliers in every sensor series of a fleet."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial, reduce
@@ -88,6 +89,7 @@ def count_anomalies(telemetry: DataFrame, *detectors: Detector) -> DataFrame:
         readings = layout.latest(versions, MACHINE, "ts", "seq").drop("seq")
         if not isinstance(layout, SplitSeries):
             return map_machines(readings, partial(_count_anomalies, detectors), from_arrow_schema(_COUNTS))
+        readings = layout.settle(readings)
         found = summarise(_detect_across_tasks(layout, readings, detectors), _COUNTED, {"n_anomalies": "count(*)"})
         sizes = summarise(readings, MACHINE, {name: f"count({name})" for name in SENSORS})
         numbers = {"detector_no": f"explode(sequence(0, {len(detectors) - 1}))"}
@@ -191,12 +193,17 @@ def _baseline(hour_nos: np.ndarray, values: np.ndarray, series: Ragged, season:
 
 
 def _detect_across_tasks(layout: SplitSeries, readings: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """The same as ``_list_anomalies``, with every stage spread over the cluster."""
-    points = cache(partial(_points, layout, readings))
+    """The same as ``_list_anomalies``, with every stage spread over the cluster.
+
+    Detectors that differ only in their test share their residuals, which are worked out and sorted once.
+    """
+    points, alike = cache(partial(_points, layout, readings)), defaultdict(list)
+    for number, each in enumerate(detectors):
+        alike[replace(each, test=EsdTest())].append(number)
     prepare = partial(_residuals, layout, n_detectors=len(detectors))
-    parts = (prepare(points(each.smoother), each, number) for number, each in enumerate(detectors))
+    parts = (prepare(points(each.smoother), each, numbers) for each, numbers in alike.items())
     residuals, series = (reduce(DataFrame.union, tables) for tables in zip(*parts))
-    for_points = replace(layout, total_rows=layout.total_rows * len(SENSORS) * len(detectors))
+    for_points = replace(layout, total_rows=layout.total_rows * len(SENSORS) * len(alike))
     outliers = long_series_outliers(for_points, residuals, series, [each.test for each in detectors])
     # Spark leaves this join out for callers that don't ask for the end.
     dated = _with_time(layout, outliers, points(detectors[0].smoother), series_end="max(ts)")
@@ -224,7 +231,7 @@ def _points(layout: SplitSeries, readings: DataFrame, smoother: Smoother | None)
 
 
 def _residuals(
-    layout: SplitSeries, points: DataFrame, detector: Detector, detector_no: int, n_detectors: int
+    layout: SplitSeries, points: DataFrame, detector: Detector, detector_nos: Sequence[int], n_detectors: int
 ) -> tuple[DataFrame, DataFrame]:
     """The points with ``expected`` and ``residual``, and their series, as ``long_series_outliers`` takes them."""
     block_no = "0"
@@ -241,14 +248,14 @@ def _residuals(
     medians = medians.withColumn("id", F.monotonically_increasing_id())
     over_series = f"OVER (PARTITION BY {', '.join(_SERIES)})"
     series = {
-        "series_id": f"min(id) {over_series} * {n_detectors} + {detector_no}",
-        "detector_no": str(detector_no),
+        "series_id": f"min(id) {over_series} * {n_detectors} + {detector_nos[0]}",
         "n_points": f"sum(n_points) {over_series}",
     }
     levels = lookup_table(with_formulas(medians, series))
-    keep = [*_SERIES, "series_id", "detector_no", "ts", "time", "value"]
+    keep = [*_SERIES, "series_id", "ts", "time", "value"]
     formulas = {"expected": "cycle + median", "residual": "value - cycle - median"}
-    return project(seasonal.join(levels, level_group), keep, formulas), levels.select(*series).distinct()
+    tested = levels.select(*series).distinct().withColumn("detector_no", F.explode(F.lit(list(detector_nos))))
+    return project(seasonal.join(levels, level_group), keep, formulas), tested
 
 
 def _stl_cycles(points: DataFrame) -> DataFrame:

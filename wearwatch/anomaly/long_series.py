@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from wearwatch.anomaly.esd import FLAT_MAD, MAD_TO_SIGMA, EsdTest, Ranks, median, median_deviation, nearest_run
-from wearwatch.functions.columns import project, summarise
+from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.operators.series import SplitSeries
 from wearwatch.sources.scratch import lookup_table, materialize
 from wearwatch.sources.tables import small_table
@@ -61,19 +61,24 @@ _WALKED_SCHEMA = _schema(
 def long_series_outliers(
     layout: SplitSeries, residuals: DataFrame, series: DataFrame, tests: Sequence[EsdTest]
 ) -> DataFrame:
-    """The rows of ``residuals`` that are outliers in their series.
+    """The rows of ``residuals`` that are outliers in their series, once for each ``detector_no`` that finds them.
 
     ``residuals`` has ``series_id``, ``time`` in microseconds and a ``residual`` whose median is zero. ``series`` has
-    one row per ``series_id``, with its ``n_points`` and the ``detector_no`` that picks its test.
+    a row per ``series_id`` and test, with its ``n_points`` and the ``detector_no`` that picks the test. All tests of a
+    series read the same pages.
     """
     # Pages grow with the square root of the data, so that neither a leg nor the list of pages gets large.
     page_size = max(1, max(layout.block_rows // 4, math.isqrt(layout.total_rows)) // _PAGES_PER_LEG)
-    cuts = lookup_table(_last_removed(_walk_all_legs(_pages(layout, residuals, page_size), series, page_size, tests)))
+    pages, series = _pages(layout, residuals, page_size), lookup_table(series)
+    # While the legs are walked, each test of a series counts as a series of its own.
+    per_test = with_formulas(pages.join(series, "series_id"), {"series_id": f"series_id * {len(tests)} + detector_no"})
+    origin = {"detector_no": f"int(series_id % {len(tests)})", "series_id": f"series_id div {len(tests)}"}
+    cuts = lookup_table(with_formulas(_last_removed(_walk_all_legs(per_test, page_size, tests)), origin))
     removed = (
         "residual < low_depth OR (residual = low_depth AND time <= low_time) "
         "OR -residual < high_depth OR (-residual = high_depth AND time <= high_time)"
     )
-    return residuals.join(cuts, "series_id").where(removed).select(*residuals.columns)
+    return residuals.join(cuts, "series_id").where(removed).select(*residuals.columns, "detector_no")
 
 
 def _pages(layout: SplitSeries, residuals: DataFrame, page_size: int) -> DataFrame:
@@ -95,7 +100,7 @@ def _pages(layout: SplitSeries, residuals: DataFrame, page_size: int) -> DataFra
     return materialize(layout.spread(halves, halves.columns).mapInPandas(pack, _PAGES_SCHEMA))
 
 
-def _walk_all_legs(pages: DataFrame, series: DataFrame, page_size: int, tests: Sequence[EsdTest]) -> DataFrame:
+def _walk_all_legs(pages: DataFrame, page_size: int, tests: Sequence[EsdTest]) -> DataFrame:
     """The results of ``_walk_leg``, once every leg that matters starts where the one before it ends."""
 
     def plan(index: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
@@ -107,14 +112,14 @@ def _walk_all_legs(pages: DataFrame, series: DataFrame, page_size: int, tests: S
     def walk(task_pages: pd.DataFrame) -> pd.DataFrame:
         return _walk_leg(task_pages, tests[task_pages["detector_no"].iloc[0]])
 
-    indexes = pages.drop("depths", "times").join(series, "series_id").groupBy("series_id")
+    indexes, contents = pages.drop("depths", "times").groupBy("series_id"), pages.drop("detector_no", "n_points")
     passes = small_table(pages.sparkSession, [], f"{_WALKED_SCHEMA}, pass_no int")
     for pass_no in count():
         ends = _last_runs(passes.where("step IS NULL")).select(*_LEG, "lo", "lo_end")
         tasks = materialize(indexes.cogroup(ends.groupBy("series_id")).applyInPandas(plan, _PLAN_SCHEMA))
         if tasks.isEmpty():
             return _last_runs(passes)
-        fresh = pages.join(tasks, list(_PAGE)).groupBy("series_id", *_TASK).applyInPandas(walk, _WALKED_SCHEMA)
+        fresh = contents.join(tasks, list(_PAGE)).groupBy("series_id", *_TASK).applyInPandas(walk, _WALKED_SCHEMA)
         passes = passes.unionByName(materialize(project(fresh, ["*"], {"pass_no": str(pass_no)})))
 
 
