@@ -9,13 +9,14 @@ import pytest
 from tests.support import assert_same_rows, frame, hour, records, session_with_limit
 from wearwatch.anomaly import detector
 from wearwatch.anomaly.esd import EsdTest
+from wearwatch.ml.components import fit_components
 from wearwatch.ml.matrix import Examples
 from wearwatch.ml.search import cross_validate
 from wearwatch.operators import joins
 from wearwatch.operators.readings import reading_times, to_readings
 from wearwatch.operators.series import TASK_ROWS
 from wearwatch.plans import quality, refresh
-from wearwatch.schema import SENSORS
+from wearwatch.schema import LABELS, SENSORS
 from wearwatch.sources.delivery import parse_lines
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.scratch import BROADCAST_SETTING, materialize
@@ -122,3 +123,11 @@ def test_two_tests_of_a_long_series_share_its_residuals(spark):
         found = detector.detect(frame(session_with_limit(spark, 200), "telemetry", rows), *both)
     assert tested.call_args.args[1].count() == len(rows)
     assert records(found, "detector_no", "ts") == [(0, hour(50)), (1, hour(70))]
+
+
+def test_components_take_turns_on_rows_that_fill_the_memory(spark, monkeypatch):
+    monkeypatch.setattr("wearwatch.ml.matrix._CACHED_ROWS_PER_CORE", 1)
+    train = spark.range(8).selectExpr("id AS machine_id", "id AS features", *(f"id % 2 AS {name}" for name in LABELS))
+    candidate = SlowCandidate()
+    assert len(fit_components(train, [], candidate).stages) == len(LABELS)
+    assert candidate.most <= 2
