@@ -18,6 +18,7 @@ from wearwatch.operators.series import TASK_ROWS
 from wearwatch.plans import quality, refresh
 from wearwatch.schema import LABELS, SENSORS
 from wearwatch.sources.delivery import parse_lines
+from wearwatch.sources.history import append_history, read_history
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.scratch import BROADCAST_SETTING, materialize
 from wearwatch.sources.tables import read_table, small_table
@@ -131,3 +132,13 @@ def test_components_take_turns_on_rows_that_fill_the_memory(spark, monkeypatch):
     candidate = SlowCandidate()
     assert len(fit_components(train, [], candidate).stages) == len(LABELS)
     assert candidate.most <= 2
+
+
+def test_a_large_batch_of_history_is_compressed_and_reads_back_whole(spark, tmp_path):
+    session = with_task_rows(spark, 10)
+    readings = frame(session, "telemetry", [(at, hour(at), at % 3, at / 7, None, 1.0, 2.0) for at in range(30)])
+    append_history(readings, str(tmp_path), 0)
+    assert list(tmp_path.glob("*/*/*.csv.gz")) and not list(tmp_path.glob("*/*/*.csv"))
+    columns = "machine_id", "ts", *SENSORS
+    assert records(read_history(session, str(tmp_path)), *columns) == records(readings, *columns)
+    assert records(read_history(session, str(tmp_path), 0), *columns) == records(readings, *columns)[:10]

@@ -1,4 +1,4 @@
-"""Machine histories as CSV. A store has a folder per machine; a stream adds a file per shard and batch."""
+"""Machine histories as CSV. A store has a folder per machine; a stream adds a folder per shard and batch."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wearwatch.operators.joins import shuffle_partitions
+from wearwatch.operators.series import count_tasks
 from wearwatch.schema import SENSORS
 from wearwatch.sources.folders import children, locate, matches
 from wearwatch.sources.scratch import materialize
@@ -47,10 +48,15 @@ def save_history(readings: DataFrame, path: str) -> None:
 
 
 def append_history(readings: DataFrame, path: str, batch_no: int) -> None:
-    """Add a batch's readings, sorted by machine and time. The number of files follows its size, not the fleet's."""
-    rows = readings.select(*history_columns(readings)).withColumn("shard", F.pmod("machine_id", F.lit(_SHARDS)))
-    ordered = rows.hint("rebalance", "shard").sortWithinPartitions("shard", "machine_id", "ts")
-    ordered.write.partitionBy("shard").mode("overwrite").csv(f"{path}/batch={batch_no}", header=True)
+    """Add a batch's readings, sorted by machine and time. A batch too large for one task is gzipped.
+
+    Each task writes a file per shard from the rows that it has, so nothing is shuffled, and the number of files follows
+    the size of the batch, not the fleet's. Rows are sorted before they are widened into text.
+    """
+    sharded = readings.withColumn("shard", F.pmod("machine_id", F.lit(_SHARDS)))
+    rows = sharded.sortWithinPartitions("shard", "machine_id", "ts").select(*history_columns(readings), "shard")
+    codec = "gzip" if count_tasks(readings.sparkSession, readings.count()) else "none"
+    rows.write.partitionBy("shard").mode("overwrite").csv(f"{path}/batch={batch_no}", header=True, compression=codec)
 
 
 def read_history(spark: SparkSession, path: str, machine_id: int | None = None) -> DataFrame:
