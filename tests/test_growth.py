@@ -15,7 +15,7 @@ from wearwatch.ml.search import cross_validate
 from wearwatch.operators import joins
 from wearwatch.operators.readings import reading_times, to_readings
 from wearwatch.operators.series import TASK_ROWS
-from wearwatch.plans import quality, refresh
+from wearwatch.plans import features, quality, refresh
 from wearwatch.schema import LABELS, SENSORS
 from wearwatch.sources.delivery import parse_lines
 from wearwatch.sources.history import append_history, read_history
@@ -142,3 +142,7 @@ def test_a_large_batch_of_history_is_compressed_and_reads_back_whole(spark, tmp_
     columns = "machine_id", "ts", *SENSORS
     assert records(read_history(session, str(tmp_path)), *columns) == records(readings, *columns)
     assert records(read_history(session, str(tmp_path), 0), *columns) == records(readings, *columns)[:10]
+
+
+def test_training_rows_are_built_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
+    assert_tasks_follow_the_rows(features.training_rows, spark, fleet_dir, capsys)
