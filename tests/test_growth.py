@@ -18,7 +18,7 @@ from wearwatch.operators.series import TASK_ROWS
 from wearwatch.plans import features, quality, refresh
 from wearwatch.schema import LABELS, SENSORS
 from wearwatch.sources.delivery import parse_lines
-from wearwatch.sources.history import append_history, read_history
+from wearwatch.sources.history import append_history, read_history, save_history
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.scratch import BROADCAST_SETTING, materialize
 from wearwatch.sources.tables import read_table, small_table
@@ -146,3 +146,12 @@ def test_a_large_batch_of_history_is_compressed_and_reads_back_whole(spark, tmp_
 
 def test_training_rows_are_built_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
     assert_tasks_follow_the_rows(features.training_rows, spark, fleet_dir, capsys)
+
+
+def test_readings_are_saved_by_machine_without_a_second_shuffle(spark, tmp_path):
+    session = with_task_rows(spark, 10)
+    telemetry = frame(session, "telemetry", [(at, hour(at), at % 3, at / 7, None, 1.0, 2.0) for at in range(60)])
+    save_history(to_readings(telemetry), str(tmp_path), gathered=True)
+    assert len(list(tmp_path.glob("*/*/*.csv"))) == 3
+    columns = "machine_id", "ts", *SENSORS
+    assert records(read_history(session, str(tmp_path)), *columns) == records(telemetry, *columns)

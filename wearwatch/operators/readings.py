@@ -9,7 +9,7 @@ from wearwatch.functions.columns import project, with_formulas
 from wearwatch.functions.times import epoch_micros
 from wearwatch.functions.values import finite
 from wearwatch.operators.joins import attach
-from wearwatch.operators.series import ROW_NO, Layout, WholeSeries, by_series, latest_rows, layout_for, running_sum
+from wearwatch.operators.series import ROW_NO, Layout, WholeSeries, by_series, layout_for, running_sum
 from wearwatch.schema import MACHINE, READING_KEY, SENSORS
 from wearwatch.sources.scratch import materialize
 
@@ -25,8 +25,15 @@ def reading_versions(telemetry: DataFrame, sensors: Sequence[str] = SENSORS) ->
 
 
 def to_readings(telemetry: DataFrame) -> DataFrame:
-    """The version with the highest ``seq`` of every reading, taken whole even where its values are null."""
-    return latest_rows(reading_versions(telemetry), READING_KEY, "seq")
+    """The version with the highest ``seq`` of every reading, taken whole even where its values are null.
+
+    An ordinary machine's readings end up together in one task, and a busy machine's are spread over many.
+    """
+
+    def job(layout: Layout, versions: DataFrame) -> DataFrame:
+        return layout.latest(versions, MACHINE, "ts", "seq")
+
+    return by_series(job, reading_versions(telemetry))
 
 
 def reading_times(telemetry: DataFrame) -> DataFrame:

@@ -175,7 +175,7 @@ def ingest_successive_deliveries(
 def history_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each machine's history as CSV, read it back and total it; a machine without history has no rows."""
     path = f"{output_folder(spark, output_dir)}/history"
-    save_history(to_readings(read_table(spark, data_dir, "telemetry")), path)
+    save_history(to_readings(read_table(spark, data_dir, "telemetry")), path, gathered=True)
     extent = {"n_rows": "count(*)", "first_ts": "min(ts)", "last_ts": "max(ts)"}
     sums = {f"{sensor}_sum": f"sum({sensor})" for sensor in SENSORS}
     totals = summarise(read_history(spark, path), MACHINE, extent | sums)

@@ -39,11 +39,14 @@ def history_columns(readings: DataFrame) -> list[Column]:
     return [F.expr(formula).alias(name) for name, formula in formulas.items()]
 
 
-def save_history(readings: DataFrame, path: str) -> None:
-    """Replace the histories of the machines in ``readings``, and of no others. Several tasks write a busy machine."""
+def save_history(readings: DataFrame, path: str, gathered: bool = False) -> None:
+    """Replace the histories of the machines in ``readings``, and of no others. Several tasks write a busy machine.
+
+    Rows that are ``gathered`` by machine already, like those of ``to_readings``, are not shuffled again.
+    """
     folders = {"shard": F.pmod("machine_id", F.lit(_SHARDS)), "machine": F.col("machine_id")}
-    rows = readings.select(*history_columns(readings)).withColumns(folders)
-    writer = rows.hint("rebalance", "machine").write.partitionBy(*folders)
+    placed = readings if gathered else readings.hint("rebalance", "machine_id")
+    writer = placed.select(*history_columns(readings)).withColumns(folders).write.partitionBy(*folders)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").csv(path, header=True)
 
 
