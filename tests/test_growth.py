@@ -18,6 +18,7 @@ from wearwatch.operators.series import TASK_ROWS
 from wearwatch.plans import features, quality, refresh
 from wearwatch.schema import LABELS, SENSORS
 from wearwatch.sources.delivery import parse_lines
+from wearwatch.sources.folders import size_of
 from wearwatch.sources.history import append_history, read_history, save_history
 from wearwatch.sources.keyed_table import KeyedTable
 from wearwatch.sources.scratch import BROADCAST_SETTING, materialize
@@ -155,3 +156,11 @@ def test_readings_are_saved_by_machine_without_a_second_shuffle(spark, tmp_path)
     assert len(list(tmp_path.glob("*/*/*.csv"))) == 3
     columns = "machine_id", "ts", *SENSORS
     assert records(read_history(session, str(tmp_path)), *columns) == records(telemetry, *columns)
+
+
+def test_a_compact_table_holds_ordered_rows_in_less_room(spark):
+    rows = spark.range(50_000).selectExpr("id", "TIMESTAMP_NTZ '2015-01-01' + id * INTERVAL 1 HOUR AS ts")
+    tables = materialize(rows), materialize(rows, compact=True)
+    plain, compact = (sum(size_of(spark, file) for file in table.inputFiles()) for table in tables)
+    assert compact < plain / 4
+    assert_same_rows(*tables)

@@ -201,7 +201,7 @@ class SplitSeries:
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Write the rows down, because choosing block boundaries reads them a second time."""
-        return materialize(rows)
+        return materialize(rows, compact=True)
 
     def attach(self, rows: DataFrame, keys: Sequence[str], attributes: DataFrame) -> DataFrame:
         """See ``WholeSeries.attach``."""
@@ -218,7 +218,7 @@ class SplitSeries:
         """
         ordered = self.spread(rows, [*keys, *order]).sortWithinPartitions(*keys, *order)
         places = {BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-        return materialize(ordered.withColumns(places))
+        return materialize(ordered.withColumns(places), compact=True)
 
     def by_block(self, blocks: DataFrame) -> DataFrame:
         """Give each block a task of its own; hashing would put several into one and leave others idle."""

@@ -20,6 +20,7 @@ from wearwatch.sources.folders import locate, size_of
 BROADCAST_SETTING = "spark.wearwatch.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_HASHED_ROW = 64
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _at_exit = ExitStack()
 atexit.register(_at_exit.close)
@@ -31,12 +32,13 @@ def new_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/wearwatch-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compact: bool = False) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. The table lasts until its ``scratch_scope`` or the process ends.
 
     Unlike ``checkpoint()``, a Parquet table lets later steps prune columns and tells the planner its true size.
+    ``compact`` suits long runs of ordered rows: it stores times and counters as differences, and compresses harder.
     """
-    return _write(rows, new_folder(rows.sparkSession), partition_by)
+    return _write(rows, new_folder(rows.sparkSession), partition_by, compact)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -77,9 +79,10 @@ def distil(build: Callable[[], DataFrame]) -> DataFrame:
         return materialize(rows)
 
 
-def _write(rows: DataFrame, new_path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def _write(rows: DataFrame, new_path: str, partition_by: Sequence[str] = (), compact: bool = False) -> DataFrame:
     _cleanups.get().callback(_remove_own_folder, *locate(rows.sparkSession, new_path))
-    rows.write.option("parquet.enable.dictionary", False).parquet(new_path, partitionBy=list(partition_by) or None)
+    writer = rows.write.option("parquet.enable.dictionary", False).options(**(_COMPACT if compact else {}))
+    writer.parquet(new_path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
 
 

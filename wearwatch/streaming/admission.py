@@ -121,7 +121,7 @@ def follow_machines(
         named = cache(partial(KeySet, arrivals, "machine_id"))
         table = _state_table(spark, output_dir, "machines", _MACHINES_SCHEMA)
         machines = table.read(number, lambda saved: named().select_from(saved))
-        batch = Batch(materialize(admit(arrivals, machines)), output_dir, number)
+        batch = Batch(materialize(admit(arrivals, machines), compact=True), output_dir, number)
         steps = [
             lambda: handle(batch),
             lambda: table.upsert(_changed_machines(batch.rows, machines, warm_up), version=number),

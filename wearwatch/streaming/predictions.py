@@ -90,7 +90,7 @@ def _features(batch: Batch, readings: DataFrame, events: DataFrame) -> DataFrame
         return layout.scan(layout.attach(kept, MACHINE, saved), MACHINE, ["ts"], starts)
 
     marked = project(readings, [*READING_KEY, "reading_no", *SENSORS], {"is_new": "seq IS NOT NULL"})
-    rows = materialize(by_series(job, marked, events, batch.load_state("clocks", _CLOCKS_SCHEMA)))
+    rows = materialize(by_series(job, marked, events, batch.load_state("clocks", _CLOCKS_SCHEMA)), compact=True)
     batch.save_state("clocks", _CLOCKS_SCHEMA, summarise(rows, MACHINE, {name: f"max({name})" for name in starts}))
     hours = {clock: f"({AT} - {name}) div {_SPEC.clock_unit}" for clock, name in _CLOCK_STARTS.items()}
     return with_formulas(rows, hours)
