@@ -15,7 +15,7 @@ from wearwatch.ml.search import cross_validate
 from wearwatch.operators import joins
 from wearwatch.operators.readings import reading_times, to_readings
 from wearwatch.operators.series import TASK_ROWS
-from wearwatch.plans import features, quality, refresh
+from wearwatch.plans import anomalies, features, quality, refresh
 from wearwatch.schema import LABELS, SENSORS
 from wearwatch.sources.delivery import parse_lines
 from wearwatch.sources.folders import size_of
@@ -164,3 +164,7 @@ def test_a_compact_table_holds_ordered_rows_in_less_room(spark):
     plain, compact = (sum(size_of(spark, file) for file in table.inputFiles()) for table in tables)
     assert compact < plain / 4
     assert_same_rows(*tables)
+
+
+def test_series_reach_python_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
+    assert_tasks_follow_the_rows(anomalies.seasonal_esd, spark, fleet_dir, capsys)
