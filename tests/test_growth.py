@@ -168,3 +168,7 @@ def test_a_compact_table_holds_ordered_rows_in_less_room(spark):
 
 def test_series_reach_python_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
     assert_tasks_follow_the_rows(anomalies.seasonal_esd, spark, fleet_dir, capsys)
+
+
+def test_warning_intervals_are_counted_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
+    assert_tasks_follow_the_rows(features.warning_intervals, spark, fleet_dir, capsys)
