@@ -172,3 +172,7 @@ def test_series_reach_python_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
 
 def test_warning_intervals_are_counted_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
     assert_tasks_follow_the_rows(features.warning_intervals, spark, fleet_dir, capsys)
+
+
+def test_hours_since_events_are_found_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
+    assert_tasks_follow_the_rows(features.hours_since_event, spark, fleet_dir, capsys)
