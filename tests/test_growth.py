@@ -176,3 +176,7 @@ def test_warning_intervals_are_counted_in_tasks_of_bounded_size(spark, fleet_dir
 
 def test_hours_since_events_are_found_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
     assert_tasks_follow_the_rows(features.hours_since_event, spark, fleet_dir, capsys)
+
+
+def test_readings_are_labelled_in_tasks_of_bounded_size(spark, fleet_dir, capsys):
+    assert_tasks_follow_the_rows(features.failure_labels_unsampled, spark, fleet_dir, capsys)
