@@ -17,8 +17,10 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import records
-from wearwatch.llm.minhash_dedup import MinHash, drop_near_duplicates, near_duplicates
+from wearwatch.functions.columns import summarise
+from wearwatch.llm.minhash_dedup import MinHash, _calm_crowds, drop_near_duplicates, near_duplicates
 from wearwatch.llm.tiles import into_tiles
+from wearwatch.sources.tables import small_table
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -83,6 +85,17 @@ def test_texts_on_one_template_hardly_meet_and_still_lose_no_link(spark, monkeyp
     assert max(records(tiled[-1].groupBy("bucket").count(), "count")) > (300,)
 
 
+def test_what_a_crowd_has_in_common_is_tallied_once_per_batch(spark, monkeypatch):
+    template = " ".join(f"t{place}" for place in range(200))
+    crowd = small_table(spark, [(node, f"{template} own{node}") for node in range(150)], "node bigint, text string")
+    given = []
+    monkeypatch.setattr(f"{MinHash.__module__}.summarise", lambda *each: given.append(each[0]) or summarise(*each))
+    entries = crowd.selectExpr("node", "0L AS bucket", "true AS active")
+    assert _calm_crowds(entries, crowd, MinHash(shingle_words=1)).where("active").count() == 150
+    assert given[0].count() <= 4 * 200 + 150
+    assert given[0].selectExpr("sum(count)").first()[0] == 150 * 201
+
+
 def test_exactly_the_threshold_links_and_only_ascii_is_lowered(spark):
     texts = ["a b c d e", "A\tb\nc  d e f", "g h i j", "g h i j k", "É x", "é x", "solo", "SOLO "]
     found = near_duplicates(documents(spark, texts), MinHash(shingle_words=2))

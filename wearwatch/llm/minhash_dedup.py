@@ -212,15 +212,11 @@ def _calm_crowds(entries: DataFrame, texts: DataFrame, minhash: MinHash) -> Data
     crowds = Lookup(entries.where("active").groupBy("bucket").count().where(F.col("count") >= _CROWD))
     if crowds.table.isEmpty():
         return entries
-
-    def hash_all(some: pa.Array) -> list[list]:
-        return [[minhash.hashes(text).view(np.int64) for text in some.cast(pa.binary()).to_pylist()]]
-
     crowded = crowds.join_to(entries, ["bucket"])
     their_texts = texts.join(crowded.select("node").distinct(), "node")
-    hashed = their_texts.select("node", per_text(texts.sparkSession, "text", hash_all, "all array<bigint>").alias("of"))
-    uses = hashed.select("node", F.size("of.all").alias("size"), F.explode("of.all").alias("shingle"))
-    holders = summarise(uses, ["shingle"], {"node": "min(node)", "size": "min(size)", "n_holders": "count(*)"})
+    tally_schema = "shingle bigint, node bigint, size bigint, count bigint"
+    tallies = their_texts.mapInArrow(partial(_tally_shingles, minhash=minhash), tally_schema)
+    holders = summarise(tallies, ["shingle"], {"node": "min(node)", "size": "min(size)", "n_holders": "sum(count)"})
     own = holders.where("n_holders = 1").groupBy("node", "size").count()
     distinctive = own.where(f"100 * (size - count) < {minhash.percent} * (size + count)")
     marked = attach(entries, distinctive.selectExpr("node", "true AS is_distinctive"), ["node"], "left")
@@ -229,6 +225,20 @@ def _calm_crowds(entries: DataFrame, texts: DataFrame, minhash: MinHash) -> Data
     return chosen.withColumn("active", F.expr("IF(is_calmer, is_distinctive IS NULL, active)")).select(*entries.columns)
 
 
+def _tally_shingles(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of a batch, with the ``count`` of its holders, and one of them with the size of its set.
+
+    What near copies have in common thus makes one row per batch, not one per text.
+    """
+    for batch in filter(len, batches):
+        sets = [minhash.hashes(text).view(np.int64) for text in batch["text"].cast(pa.binary()).to_pylist()]
+        sizes = np.fromiter(map(len, sets), np.int64)
+        shingles, places, counts = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+        holders = np.searchsorted(np.cumsum(sizes), places, "right")
+        nodes = batch["node"].take(holders)
+        yield pa.record_batch({"shingle": shingles, "node": nodes, "size": sizes[holders], "count": counts})
+
+
 def _candidates(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
     """The members that are in a close pair of their tile. Only they need their texts."""
     for batch in batches:
