@@ -1,9 +1,13 @@
 """Building small tables, running the SQL counterparts of the jobs, and comparing results."""
 
+import io
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -13,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearwatch.operators.series import MAX_SERIES_ROWS
 from wearwatch.schema import TABLES
+from wearwatch.sources import scratch
 from wearwatch.sources.tables import small_table
 
 START = datetime(2015, 9, 18)
@@ -42,6 +47,17 @@ def run_all(jobs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future[pa.
         return {name: pool.submit(lambda job: job().toArrow(), job) for name, job in jobs.items()}
 
 
+def count_shuffles(job: Callable[[], DataFrame], *columns: str) -> int:
+    """How many shuffles carry all of the columns, in a job's result and in the scratch tables that it writes."""
+    with patch.object(scratch, "_write", wraps=scratch._write) as writes:
+        result = job()
+    with redirect_stdout(io.StringIO()) as plans:
+        for rows in (result, *(call.args[0] for call in writes.call_args_list)):
+            rows.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans.getvalue())
+    return sum(set(columns) <= set(re.findall(r"(\w+)#", names)) for names in shuffled)
+
+
 def hour(offset: float) -> datetime:
     """The time ``offset`` hours after ``START``."""
     return START + timedelta(hours=offset)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from wearwatch.functions.columns import project, with_formulas
 from wearwatch.functions.times import HOUR, Horizon, epoch_micros
 from wearwatch.operators.events import counts_by_time
-from wearwatch.operators.labels import AT, IS_NOTICE, advance_notices, label_formulas, next_notices
+from wearwatch.operators.labels import AT, IS_NOTICE, advance_notices, label_by_period, label_formulas, next_notices
 from wearwatch.operators.readings import reading_versions
 from wearwatch.operators.rolling import rolling_lags, rolling_statistics
-from wearwatch.operators.series import ROW_NO, Layout, by_series, lagged, next_present, running_max
+from wearwatch.operators.series import BLOCK, ROW_NO, Layout, SplitSeries, by_series, lagged, next_present, running_max
 from wearwatch.schema import CODES, EVENT_LOGS, MACHINE, READING_KEY, SENSORS, WINDOWS, coded, statistic_columns
 from wearwatch.sources.scratch import materialize
 
@@ -86,7 +86,7 @@ def feature_rows(
     """
 
     def job(layout: Layout, versions: DataFrame, logged: DataFrame | None, register: DataFrame | None) -> DataFrame:
-        features = _look_around(layout, layout.settle(_kept_rows(layout, versions, logged, spec)), spec)
+        features = _look_around(layout, _kept_rows(layout, versions, logged, spec), spec)
         if register is None:
             return features
         inputs = [name for name in features.columns if name not in spec.labels]
@@ -132,14 +132,16 @@ def local_features(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
     if spec.kinds:
         recent = ", ".join(lagged(_COUNTS, distance) for distance in range(spec.event_window))
         columns[_COUNTS] = f"IF(coalesce({recent}) IS NULL, NULL, array({recent}))"
-    kept = project(readings.where(f"{ROW_NO} % {spec.stride} = 0"), [*READING_KEY, ROW_NO], columns)
+    place = [ROW_NO, BLOCK] if BLOCK in readings.columns else [ROW_NO]
+    kept = project(readings.where(f"{ROW_NO} % {spec.stride} = 0"), [*READING_KEY, *place], columns)
     return with_formulas(kept, {name: _flag(name, spec) for name in spec.flags}).drop(_COUNTS)
 
 
 def _kept_rows(layout: Layout, versions: DataFrame, events: DataFrame | None, spec: FeatureSpec) -> DataFrame:
     counts = None if events is None else packed_counts(events, spec)
     readings = layout.latest(versions, MACHINE, "ts", "seq", counts).drop("seq")
-    return local_features(layout.numbered(readings, MACHINE, ["ts"], feature_lags(spec)), spec).drop(ROW_NO)
+    numbered = layout.numbered(readings, MACHINE, ["ts"], feature_lags(spec), keep_blocks=True)
+    return local_features(numbered, spec).drop(ROW_NO)
 
 
 def _flag(name: str, spec: FeatureSpec) -> str:
@@ -153,8 +155,10 @@ def _look_around(layout: Layout, kept: DataFrame, spec: FeatureSpec) -> DataFram
     scans = {f"d{name}": running_max(f"IF({name} = 1 AND NOT {IS_NOTICE}, {AT}, NULL)") for name in spec.flags}
     results = {name: f"({AT} - {name}) div {spec.clock_unit}" for name in scans}
     scans |= {name: next_present(f"IF({IS_NOTICE}, NULL, {name})") for name in spec.statistics}
-    if spec.horizon:
-        failed = {code: f"f_{code} = 1" for code in spec.codes}
+    failed = {code: f"f_{code} = 1" for code in spec.codes}
+    # A notice may belong in an earlier block than its failure, so a split series looks its labels up instead.
+    is_split = isinstance(layout, SplitSeries)
+    if spec.horizon and not is_split:
         # Rows that flag a failure are doubled in place, since a union with the notices would compute them twice.
         roles = f"explode(IF({' OR '.join(failed.values())}, array(false, true), array(false)))"
         entries = advance_notices(with_formulas(kept, {IS_NOTICE: roles}), spec.horizon)
@@ -163,5 +167,7 @@ def _look_around(layout: Layout, kept: DataFrame, spec: FeatureSpec) -> DataFram
     else:
         entries = with_formulas(kept, {IS_NOTICE: "false"})
     scanned = layout.scan(entries, MACHINE, [AT, IS_NOTICE], scans).where(f"NOT {IS_NOTICE}")
+    if spec.horizon and is_split:
+        scanned = label_by_period(scanned, failed, spec.horizon)
     columns = {name: results.get(name, name) for block in spec.blocks.values() for name in block}
     return project(scanned, READING_KEY, columns)

@@ -8,9 +8,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wearwatch.functions.columns import project, with_formulas
+from wearwatch.functions.columns import project, summarise, with_formulas
 from wearwatch.functions.times import HOUR, Horizon, epoch_micros
 from wearwatch.operators.events import is_usable
+from wearwatch.operators.joins import attach
 from wearwatch.operators.readings import reading_times
 from wearwatch.operators.series import Layout, Reach, Running, by_series, running_max, running_min
 from wearwatch.schema import CODES, MACHINE, READING_KEY
@@ -38,6 +39,25 @@ def label_formulas(codes: Sequence[int], horizon: Horizon) -> dict[str, str]:
     return {f"y_{code}": f"IF(y_{code} - {AT} <= {horizon.length}, 1, 0)" for code in codes}
 
 
+def label_by_period(rows: DataFrame, failed: Mapping[int, str], horizon: Horizon) -> DataFrame:
+    """Add the labels to rows in any order, given the SQL condition that a row shows a component's failure.
+
+    Time is cut into periods as long as the horizon. A label then depends only on the last notice in the row's period
+    and the first in the next, which are looked up. The rows are read twice, but not sorted.
+    """
+    period, period_end = f"{AT} - pmod({AT}, {horizon.length})", f"_period + {horizon.length}"
+    bounds, labels = {}, {}
+    for code, condition in failed.items():
+        bounds[f"_last_{code}"] = f"max({AT}) FILTER (WHERE {condition} AND {AT} < {period_end})"
+        bounds[f"_next_{code}"] = f"min({AT}) FILTER (WHERE {condition} AND {AT} >= {period_end})"
+        labels[f"y_{code}"] = f"IF(_last_{code} >= {AT} OR _next_{code} - {AT} <= {horizon.length}, 1, 0)"
+    notices = advance_notices(with_formulas(rows.where(" OR ".join(failed.values())), {IS_NOTICE: "true"}), horizon)
+    in_both = with_formulas(notices, {"_period": f"explode(array({period}, {period} - {horizon.length}))"})
+    keys = [*MACHINE, "_period"]
+    looked_up = attach(with_formulas(rows, {"_period": period}), summarise(in_both, keys, bounds), keys, "left")
+    return project(looked_up, rows.columns, labels)
+
+
 def label_readings(telemetry: DataFrame, failures: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
     """Label every reading from the true failure times; ``horizon_complete`` says if readings cover its horizon."""
     scans = next_notices({code: f"code = {code}" for code in CODES})

@@ -10,7 +10,7 @@ counts rows per machine first and runs a job under two layouts that offer the sa
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from functools import reduce
 
@@ -161,14 +161,24 @@ class WholeSeries:
         return with_formulas(merged, {"_latest": is_latest, **joined}).where("_latest").drop("_latest")
 
     def numbered(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Mapping[str, int] | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        lags: Mapping[str, int] | None = None,
+        keep_blocks: bool = False,
     ) -> DataFrame:
         """Add ``row_no``, from 1 in each series, and for each column in ``lags`` that many earlier values."""
         over = _over(keys, order)
         return with_formulas(rows, {ROW_NO: f"bigint(row_number() {over})", **_lags(lags or {}, over)})
 
     def scan(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        columns: Mapping[str, Running],
+        keep_blocks: bool = False,
     ) -> DataFrame:
         """Add or replace columns with running aggregates."""
         formulas = {
@@ -182,7 +192,8 @@ class WholeSeries:
 class SplitSeries:
     """The layout for long series, ``total_rows`` together, in blocks of at most about ``block_rows``.
 
-    Its operations return what those of ``WholeSeries`` return.
+    Its operations return what those of ``WholeSeries`` return. With ``keep_blocks`` they add the column ``BLOCK``, by
+    which a ``scan`` that follows in the same order works on the rows where they lie.
     """
 
     total_rows: int
@@ -225,31 +236,69 @@ class SplitSeries:
         return blocks.repartitionById(self._count_blocks(blocks.sparkSession), BLOCK)
 
     def numbered(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lags: Mapping[str, int] | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        lags: Mapping[str, int] | None = None,
+        keep_blocks: bool = False,
     ) -> DataFrame:
         """See ``WholeSeries.numbered``."""
         placed = self.blocks(rows, keys, order)
         sizes = summarise(placed, [*keys, BLOCK], {"_size": "count(*)", "_last": f"max({_POSITION})"})
         shift = f"sum(_size) {_over_reach(keys, [BLOCK], Reach.UP_TO)} - _last AS _shift"
         shifted = placed.join(lookup_table(sizes.selectExpr(*keys, BLOCK, shift)), [*keys, BLOCK])
-        counted = shifted.selectExpr(*rows.columns, f"{_POSITION} + _shift AS {ROW_NO}")
-        return with_lags(counted, keys, ROW_NO, lags) if lags else counted
+        counted = shifted.selectExpr(*rows.columns, f"{_POSITION} + _shift AS {ROW_NO}", BLOCK)
+        extended = self.lag_in_blocks(counted.drop(BLOCK), keys, ROW_NO, lags) if lags else counted
+        return extended if keep_blocks else extended.drop(BLOCK)
+
+    def lag_in_blocks(self, rows: DataFrame, keys: Sequence[str], number: str, lags: Mapping[str, int]) -> DataFrame:
+        """``with_lags`` in tasks of bounded size. Each chunk becomes a ``BLOCK``, as with ``keep_blocks``."""
+        n_tasks = self._count_blocks(rows.sparkSession)
+        return _lag_in_chunks(rows, keys, number, lags, n_tasks).withColumnRenamed(CHUNK, BLOCK)
 
     def scan(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        columns: Mapping[str, Running],
+        keep_blocks: bool = False,
     ) -> DataFrame:
         """See ``WholeSeries.scan``."""
-        totals, carries, results = {}, {}, {}
+        scan_blocks = self._scan_in_place if BLOCK in rows.columns else self._scan_new_blocks
+        inside, totals = scan_blocks(rows, keys, order, columns)
+        carries, results = {}, {}
         for name, running in columns.items():
             carry = f"_carried_{name}"
-            totals[carry] = running.block_total.format(running.value)
-            carries[carry] = f"{running.aggregate.format(carry)} {_over_reach(keys, [BLOCK], running.reach, False)}"
+            carries[carry] = f"{running.aggregate.format(name)} {_over_reach(keys, [BLOCK], running.reach, False)}"
             results[name] = running.combine.format(name, carry)
         block = [*keys, BLOCK]
-        placed = self.blocks(rows, keys, order)
-        carried = lookup_table(with_formulas(summarise(placed, block, totals), carries))
-        inside = WholeSeries().scan(self.by_block(placed), block, [_POSITION], columns)
-        return with_formulas(inside.join(carried, block), results).drop(BLOCK, _POSITION, *carries)
+        carried = lookup_table(project(totals, block, carries))
+        scanned = with_formulas(inside.join(carried, block), results).drop(_POSITION, *carries)
+        return scanned if keep_blocks else scanned.drop(BLOCK)
+
+    def _scan_new_blocks(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows with the running aggregates inside their block, and the totals of each block."""
+        block, placed = [*keys, BLOCK], self.blocks(rows, keys, order)
+        totals = {name: running.block_total.format(running.value) for name, running in columns.items()}
+        return WholeSeries().scan(self.by_block(placed), block, [_POSITION], columns), summarise(placed, block, totals)
+
+    def _scan_in_place(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The same for rows that lie in blocks already. A block's total is the aggregate at its far end."""
+        block, scans, totals = [*keys, BLOCK], {**columns, _POSITION: running_sum("1")}, {}
+        for name, running in columns.items():
+            inclusive = name
+            if running.reach is Reach.BEFORE:
+                inclusive = f"_up_to_{name}"
+                scans[inclusive] = replace(running, reach=Reach.UP_TO)
+            totals[name] = f"{'min_by' if running.reach is Reach.ONWARD else 'max_by'}({inclusive}, {_POSITION})"
+        inside = self.settle(WholeSeries().scan(rows, block, order, scans))
+        return inside.drop(*(scans.keys() - columns.keys())), summarise(inside, block, totals)
 
     def _count_blocks(self, spark: SparkSession) -> int:
         return max(math.ceil(self.total_rows / self.block_rows), spark.sparkContext.defaultParallelism)
@@ -301,7 +350,9 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     return summarise(rows, keys, {name: f"max_by({name}, {version})" for name in rows.columns if name not in keys})
 
 
-def overlapping_chunks(rows: DataFrame, keys: Sequence[str], number: str, lookback: int, size: int) -> DataFrame:
+def overlapping_chunks(
+    rows: DataFrame, keys: Sequence[str], number: str, lookback: int, size: int, n_tasks: int | None = None
+) -> DataFrame:
     """Partition consecutively numbered rows into chunks that also hold the ``lookback`` rows before their own.
 
     Adds ``CHUNK``, and ``BORROWED`` to tell those earlier copies from the chunk's own rows.
@@ -309,12 +360,18 @@ def overlapping_chunks(rows: DataFrame, keys: Sequence[str], number: str, lookba
     size = min(size, max_series_rows(rows.sparkSession))
     own = f"({number} - 1) div {size}"
     copies = with_formulas(rows, {CHUNK: f"explode(sequence({own}, ({number} - 1 + {lookback}) div {size}))"})
-    return with_formulas(copies.repartition(*keys, CHUNK), {BORROWED: f"{CHUNK} != {own}"})
+    return with_formulas(WholeSeries(n_tasks).gather(copies, [*keys, CHUNK]), {BORROWED: f"{CHUNK} != {own}"})
 
 
 def with_lags(rows: DataFrame, keys: Sequence[str], number: str, lags: Mapping[str, int]) -> DataFrame:
     """Add earlier values, as ``numbered`` does, to series of any length that are numbered already."""
+    return _lag_in_chunks(rows, keys, number, lags).drop(CHUNK)
+
+
+def _lag_in_chunks(
+    rows: DataFrame, keys: Sequence[str], number: str, lags: Mapping[str, int], n_tasks: int | None = None
+) -> DataFrame:
     lookback = max(lags.values())
-    chunks = overlapping_chunks(rows, keys, number, lookback, size=max(_CHUNK_ROWS, 10 * lookback))
+    chunks = overlapping_chunks(rows, keys, number, lookback, max(_CHUNK_ROWS, 10 * lookback), n_tasks)
     extended = with_formulas(chunks, _lags(lags, _over([*keys, CHUNK], [number])))
-    return extended.where(f"NOT {BORROWED}").drop(CHUNK, BORROWED)
+    return extended.where(f"NOT {BORROWED}").drop(BORROWED)

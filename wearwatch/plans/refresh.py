@@ -106,7 +106,7 @@ def _run_for(delivery: str, stored: KeyedTable, output_dir: str) -> int:
 
 
 def _refresh_training_store(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[KeyedTable, KeySet]:
-    store = KeyedTable(spark, f"{output_dir}/training_store", TRAINING_SCHEMA, MACHINE)
+    store = KeyedTable(spark, f"{output_dir}/training_store", TRAINING_SCHEMA, MACHINE, compact=True)
     preparations = [
         partial(_take_in, spark, data_dir, output_dir, *FEEDS),
         partial(store.create, partial(training_rows, spark, data_dir)),

@@ -35,7 +35,7 @@ class KeyedTable:
 
     An upsert writes only the changed keys and touches no existing file, so a stop at any moment leaves the previous
     version readable. Once there are ``max_folders``, the next upsert takes the newer ones into its own folder. Those
-    are not read again after one more upsert, and can then be expired.
+    are not read again after one more upsert, and can then be expired. ``compact`` suits keys with many ordered rows.
     """
 
     spark: SparkSession
@@ -43,6 +43,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     max_folders: int = 30
+    compact: bool = False
 
     def create(self, initial_rows: Callable[[], DataFrame]) -> None:
         """Write the first version, unless the table has one. Only then are its rows asked for."""
@@ -92,7 +93,7 @@ class KeyedTable:
         names = [folder.name for folder in (*folders, _Folder(version, first))]
         # The note comes first, so that no finished folder is ever missing from it.
         write_json(self.spark, f"{self.path}/{_RECENT}", {"folders": names})
-        replace_table(changes, f"{self.path}/{names[-1]}")
+        replace_table(changes, f"{self.path}/{names[-1]}", self.compact)
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _cleared boolean")

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearwatch.sources.folders import locate, size_of
+from wearwatch.sources.tables import COMPACT
 
 BROADCAST_SETTING = "spark.wearwatch.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_HASHED_ROW = 64
-_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _at_exit = ExitStack()
 atexit.register(_at_exit.close)
@@ -81,7 +81,7 @@ def distil(build: Callable[[], DataFrame]) -> DataFrame:
 
 def _write(rows: DataFrame, new_path: str, partition_by: Sequence[str] = (), compact: bool = False) -> DataFrame:
     _cleanups.get().callback(_remove_own_folder, *locate(rows.sparkSession, new_path))
-    writer = rows.write.option("parquet.enable.dictionary", False).options(**(_COMPACT if compact else {}))
+    writer = rows.write.option("parquet.enable.dictionary", False).options(**(COMPACT if compact else {}))
     writer.parquet(new_path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(new_path)
 

@@ -13,6 +13,8 @@ from wearwatch.schema import TABLES
 from wearwatch.sources.folders import exists
 
 MAX_BATCH_BYTES = "spark.wearwatch.maxBatchBytes"
+# Parquet options for long runs of ordered rows: times and counters are stored as differences, and compressed harder.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,10 +42,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return file_stream(spark).schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, compact: bool = False) -> DataFrame:
     """Write a job's result in place of its earlier result, and return it as read back."""
+    writer = rows.write.mode("overwrite").options(**(COMPACT if compact else {}))
     # Some clusters turn off the marker by which ``is_finished`` knows a complete table.
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
