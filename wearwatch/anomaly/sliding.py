@@ -1,7 +1,9 @@
 """Testing every reading against the readings just before it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +14,19 @@ from wearwatch.anomaly.esd import EsdTest, confirmed_steps, median
 from wearwatch.anomaly.season import PERIOD
 from wearwatch.functions.columns import with_formulas
 from wearwatch.functions.times import HOUR
+from wearwatch.operators.joins import attach
+from wearwatch.operators.ragged import Ragged
 from wearwatch.operators.series import CHUNK, overlapping_chunks
 from wearwatch.schema import MACHINE, SENSORS
+from wearwatch.sources.scratch import materialize
 
 # A group of rows gives this many windows, whose residuals are worked out in slices that fit the processor's cache.
 _WINDOWS_PER_CHUNK = 4096
 _WINDOWS_IN_CACHE = 96
+# Arrow batches are put together this many at a time, so that few runs of readings are cut.
+_BATCHES_AT_ONCE = 16
+
+_FLAGS = tuple(f"{sensor}_an" for sensor in SENSORS)
 
 
 @dataclass(frozen=True)
@@ -31,25 +40,60 @@ class SlidingTest:
 def flag_newest(rows: DataFrame, number: str, sliding: SlidingTest = SlidingTest()) -> DataFrame:
     """The rows that end a full window, with ``<sensor>_an``: whether the row's own value is an outlier in it.
 
-    ``number`` numbers each machine's rows without holes. Windows don't depend on each other's results, so a busy
-    machine is spread over many tasks.
+    A window is a machine's rows with consecutive values of ``number``. Windows don't depend on each other's results,
+    so a busy machine is spread over many tasks.
     """
     columns, window = rows.columns, sliding.window
 
     def flag_chunk(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by(number)
-        hour_of_day = chunk["ts"].to_numpy().view(np.int64) // HOUR % PERIOD
-        tested = chunk.select(columns).slice(min(window - 1, len(chunk)))
-        for sensor in SENSORS:
-            flags = _newest_flags(hour_of_day, chunk[sensor].to_numpy(), sliding) if len(tested) else []
-            tested = tested.append_column(f"{sensor}_an", pa.array(flags, pa.bool_()))
-        return tested
-
-    schema = with_formulas(rows, {f"{sensor}_an": "false" for sensor in SENSORS}).schema
+        flagged, runs = _flag_runs(chunk.select(columns).sort_by(number), number, sliding)
+        return flagged.filter(runs.places >= window - 1)
+
+    schema = with_formulas(rows, dict.fromkeys(_FLAGS, "false")).schema
     chunks = overlapping_chunks(rows, MACHINE, number, window - 1, _WINDOWS_PER_CHUNK)
     return chunks.groupBy(*MACHINE, CHUNK).applyInArrow(flag_chunk, schema)
 
 
+def newest_outliers(rows: DataFrame, number: str, sliding: SlidingTest = SlidingTest()) -> DataFrame:
+    """The rows of ``flag_newest`` that have an outlier. ``number`` counts from 1 at a machine's first reading ever.
+
+    Rows may come in any order, but runs of consecutive readings are tested where they lie. Only the rows around the
+    cuts between a machine's runs are shuffled.
+    """
+    window, has_outlier = sliding.window, " OR ".join(_FLAGS)
+
+    def flag_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_AT_ONCE):
+            flagged, runs = _flag_runs(pa.Table.from_batches(some), number, sliding)
+            is_untested, is_near_end = runs.places < window - 1, runs.spread(runs.sizes) - runs.places < window
+            is_needed = np.any([is_untested, is_near_end, *(flagged[name].to_numpy() for name in _FLAGS)], axis=0)
+            yield from flagged.append_column("_untested", pa.array(is_untested)).filter(is_needed).to_batches()
+
+    schema = with_formulas(rows, dict.fromkeys([*_FLAGS, "_untested"], "false")).schema
+    noted = materialize(rows.mapInArrow(flag_in_place, schema), compact=True)
+    cut_machines = noted.where(f"_untested AND {number} >= {window}").select(*MACHINE).distinct()
+    at_cuts = flag_newest(attach(noted.drop(*_FLAGS), cut_machines, MACHINE, "left_semi"), number, sliding)
+    return noted.unionByName(at_cuts.where("_untested")).where(has_outlier).drop("_untested")
+
+
+def _flag_runs(table: pa.Table, number: str, sliding: SlidingTest) -> tuple[pa.Table, Ragged]:
+    """The table with its flags, and its runs of consecutive readings. No flag is set before a run fills a window."""
+    runs = Ragged.of_runs(table["machine_id"].to_numpy(), table[number].to_numpy() - np.arange(len(table)))
+    lookback, fills_window = sliding.window - 1, runs.sizes >= sliding.window
+    parts = [
+        slice(first, min(first + lookback + _WINDOWS_PER_CHUNK, end))
+        for start, end in zip(runs.starts[fills_window], runs.ends[fills_window])
+        for first in range(start, end - lookback, _WINDOWS_PER_CHUNK)
+    ]
+    hour_of_day = table["ts"].to_numpy().view(np.int64) // HOUR % PERIOD
+    for sensor, name in zip(SENSORS, _FLAGS):
+        values, flags = table[sensor].to_numpy(), np.zeros(len(table), bool)
+        for part in parts:
+            flags[part][lookback:] = _newest_flags(hour_of_day[part], values[part], sliding)
+        table = table.append_column(name, pa.array(flags))
+    return table, runs
+
+
 def _newest_flags(hour_of_day: np.ndarray, values: np.ndarray, sliding: SlidingTest) -> np.ndarray:
     """One flag per full window of ``values``, in which NaN stands for a missing value."""
     window, test = sliding.window, sliding.test

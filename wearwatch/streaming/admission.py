@@ -150,9 +150,9 @@ def admit(arrivals: DataFrame, machines: DataFrame) -> DataFrame:
     def job(layout: Layout, entries: DataFrame) -> DataFrame:
         unique = layout.latest(entries, keys, "seq", "seq")
         latest = running_max("IF(fault IS NULL, ts, NULL)", Reach.BEFORE)
-        judged = with_formulas(layout.scan(unique, keys, ["seq"], {"_latest": latest}), {"fault": fault})
+        compared = layout.scan(unique, keys, ["seq"], {"_latest": latest}, keep_blocks=True)
         count = running_sum("coalesce(_before, int(fault IS NULL))")
-        return layout.scan(layout.settle(judged), keys, ["seq"], {"_count": count})
+        return layout.scan(with_formulas(compared, {"fault": fault}), keys, ["seq"], {"_count": count})
 
     # A machine's state enters as one more row in front of its arrivals.
     stand_ins = project(machines, MACHINE, {"seq": f"{_BEFORE_ANY_SEQ}L", "ts": "last_ts", "_before": "n_accepted"})

@@ -39,7 +39,7 @@ def first_deliveries(rows: DataFrame, key: str, output_dir: str, batch_no: int)
 def log_deliveries(rows: DataFrame, key: str, output_dir: str, batch_no: int) -> None:
     """Log the ids of a batch's first deliveries, given as one row each. A repeated batch replaces its own log."""
     spark = rows.sparkSession
-    logged = replace_table(rows.select(key), _log_path(output_dir, batch_no))
+    logged = replace_table(rows.select(key), _log_path(output_dir, batch_no), compact=True)
     before = read_json(spark, _mark_path(output_dir, batch_no - 1))["highest_id"] if batch_no else _BELOW_ANY_ID
     (highest,) = logged.agg(F.greatest(F.max(key), F.lit(before))).first()
     write_json(spark, _mark_path(output_dir, batch_no), {"highest_id": highest})

@@ -36,10 +36,11 @@ class BatchLog:
 
     name: str
     schema: str
+    compact: bool = False
 
     def append(self, rows: DataFrame, output_dir: str, batch_no: int) -> DataFrame:
         """Write one batch's rows and return them as read back."""
-        return replace_table(rows.select(*self._columns), f"{output_dir}/{self.name}/batch={batch_no}")
+        return replace_table(rows.select(*self._columns), f"{output_dir}/{self.name}/batch={batch_no}", self.compact)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The rows of all batches so far."""
