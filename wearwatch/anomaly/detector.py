@@ -225,7 +225,7 @@ def _points(layout: SplitSeries, readings: DataFrame, smoother: Smoother | None)
     if smoother:
         wide, value = smooth(layout, readings, smoother), "IF({0} IS NULL, NULL, {0}_avg)"
     columns = {"time": epoch_micros("ts"), "hour_of_day": "hour(ts)", **{name: value.format(name) for name in SENSORS}}
-    tested = materialize(project(wide, READING_KEY, columns))
+    tested = layout.settle(project(wide, READING_KEY, columns))
     values = f"posexplode(array({', '.join(SENSORS)})) AS (sensor_no, value)"
     return tested.selectExpr(*READING_KEY, "time", "hour_of_day", values).where("value IS NOT NULL")
 

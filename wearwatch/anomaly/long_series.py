@@ -97,7 +97,7 @@ def _pages(layout: SplitSeries, residuals: DataFrame, page_size: int) -> DataFra
     sides = f"explode(IF(residual = 0, array({_LOW_SIDE}, {_HIGH_SIDE}), array(-int(signum(residual)))))"
     sided = project(residuals, ["*"], {"side": sides})
     halves = sided.selectExpr("series_id", "side", "side * residual AS depth", "time")
-    return materialize(layout.spread(halves, halves.columns).mapInPandas(pack, _PAGES_SCHEMA))
+    return layout.settle(layout.spread(halves, halves.columns).mapInPandas(pack, _PAGES_SCHEMA))
 
 
 def _walk_all_legs(pages: DataFrame, page_size: int, tests: Sequence[EsdTest]) -> DataFrame:
@@ -116,7 +116,7 @@ def _walk_all_legs(pages: DataFrame, page_size: int, tests: Sequence[EsdTest]) -
     passes = small_table(pages.sparkSession, [], f"{_WALKED_SCHEMA}, pass_no int")
     for pass_no in count():
         ends = _last_runs(passes.where("step IS NULL")).select(*_LEG, "lo", "lo_end")
-        tasks = materialize(indexes.cogroup(ends.groupBy("series_id")).applyInPandas(plan, _PLAN_SCHEMA))
+        tasks = lookup_table(indexes.cogroup(ends.groupBy("series_id")).applyInPandas(plan, _PLAN_SCHEMA))
         if tasks.isEmpty():
             return _last_runs(passes)
         fresh = contents.join(tasks, list(_PAGE)).groupBy("series_id", *_TASK).applyInPandas(walk, _WALKED_SCHEMA)

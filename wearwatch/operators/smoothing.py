@@ -1,6 +1,6 @@
 """A running mean that turns into exponential smoothing: ``a[r] = a[r-1] + (x[r] - a[r-1]) / d``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from wearwatch.operators.ragged import SensorSeries, map_machines
+from wearwatch.functions.columns import summarise
+from wearwatch.operators.ragged import Ragged, SensorSeries, map_machines
 from wearwatch.operators.readings import reading_versions
 from wearwatch.operators.series import BLOCK, Layout, SplitSeries, by_series
 from wearwatch.schema import MACHINE, READING_KEY, SENSOR_FIELDS, SENSORS
-from wearwatch.sources.scratch import materialize
+from wearwatch.sources.scratch import lookup_table
 from wearwatch.sources.tables import small_table
 
 # Where the smoothing of a series stands: how many values it has seen, and the average after the last.
@@ -27,8 +28,11 @@ _MIN_LANES = 32
 _SMOOTHED_SCHEMA = ", ".join(
     ["machine_id bigint, ts timestamp_ntz", SENSOR_FIELDS, *(f"{sensor}_avg double" for sensor in SENSORS)]
 )
-_SUMMARY_SCHEMA = f"machine_id bigint, {BLOCK} int, " + ", ".join(
-    f"{sensor} struct<head: array<double>, rest: bigint, last: double>" for sensor in SENSORS
+# A machine's block as one row, which is named by its first time: a summary per sensor, and its readings as arrays.
+_PACKED = {name: f"{name}_values" for name in ("ts", *SENSORS)}
+_BLOCK_SCHEMA = f"machine_id bigint, {BLOCK} bigint, ts_values array<timestamp_ntz>, " + ", ".join(
+    f"{sensor} struct<head: array<double>, rest: bigint, last: double>, {sensor}_values array<double>"
+    for sensor in SENSORS
 )
 
 
@@ -115,7 +119,7 @@ def smooth_telemetry(telemetry: DataFrame, smoother: Smoother) -> DataFrame:
         readings = layout.latest(versions, MACHINE, "ts", "seq").drop("seq")
         if isinstance(layout, SplitSeries):
             return smooth(layout, readings, smoother)
-        return map_machines(readings, partial(_smooth_machines, smoother, MACHINE), _SMOOTHED_SCHEMA)
+        return map_machines(readings, partial(_smooth_machines, smoother), _SMOOTHED_SCHEMA)
 
     return by_series(job, reading_versions(telemetry))
 
@@ -128,22 +132,58 @@ def smooth(layout: Layout, readings: DataFrame, smoother: Smoother, state: DataF
     readings = readings.select(*READING_KEY, *SENSORS)
     state = small_table(readings.sparkSession, [], STATE_SCHEMA) if state is None else state
     if isinstance(layout, SplitSeries):
-        readings = layout.blocks(readings, MACHINE, ["ts"]).select(*readings.columns, BLOCK)
-        state = materialize(_state_before_blocks(layout.by_block(readings), smoother, state))
-        keys, entries = [*MACHINE, BLOCK], layout.by_block(readings.unionByName(state, allowMissingColumns=True))
-    else:
-        keys, entries = MACHINE, layout.gather(readings.unionByName(state, allowMissingColumns=True), MACHINE)
-    return map_machines(entries, partial(_smooth_machines, smoother, keys), _SMOOTHED_SCHEMA, keys)
+        return _smooth_blocks(layout, readings, smoother, state)
+    entries = layout.gather(readings.unionByName(state, allowMissingColumns=True), MACHINE)
+    return map_machines(entries, partial(_smooth_machines, smoother), _SMOOTHED_SCHEMA)
 
 
-def _smooth_machines(smoother: Smoother, keys: Sequence[str], entries: pa.Table) -> pa.Table:
+def _smooth_blocks(layout: SplitSeries, readings: DataFrame, smoother: Smoother, state: DataFrame) -> DataFrame:
+    """Smooth long series after one shuffle. A block is written down as one row, so it needn't be gathered again."""
+
+    def unpack_and_smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for row in batch.to_struct_array()):
+            own = pa.table({name: block[packed].values for name, packed in _PACKED.items()})
+            start = pa.Table.from_struct_array(block["start"].values)
+            entries = pa.concat_tables([start, own], promote_options="default")
+            named = entries.append_column("machine_id", pa.repeat(block["machine_id"], len(entries)))
+            yield from _smooth_machines(smoother, named).to_batches()
+
+    key, spread = [*MACHINE, BLOCK], layout.spread(readings, READING_KEY)
+    blocks = layout.settle(map_machines(spread, partial(_pack_blocks, smoother), _BLOCK_SCHEMA))
+    states = _state_before_blocks(blocks.drop(*_PACKED.values()), smoother, state)
+    starts = lookup_table(summarise(states, key, {"start": "collect_list(struct(sensor, seen, level))"}))
+    return blocks.drop(*SENSORS).join(starts, key).mapInArrow(unpack_and_smooth, _SMOOTHED_SCHEMA)
+
+
+def _pack_blocks(smoother: Smoother, readings: pa.Table) -> pa.Table:
+    """A row in ``_BLOCK_SCHEMA`` for each machine among the ordered readings."""
+
+    def in_one_row(column: pa.ChunkedArray) -> pa.ListArray:
+        return pa.ListArray.from_arrays([0, len(column)], column.combine_chunks())
+
+    def pack(block: pa.Table) -> pa.Table:
+        row = {"machine_id": block["machine_id"][:1], BLOCK: block["ts"][:1].cast(pa.int64())}
+        row[_PACKED["ts"]] = in_one_row(block["ts"])
+        for sensor in SENSORS:
+            head, rest = np.split(block[sensor].drop_null().to_numpy(), [smoother.length_of(sensor)])
+            last = smoother.run(sensor, rest, len(head), head[-1])[-1] if len(rest) else np.nan
+            parts = [pa.array([head], pa.list_(pa.float64())), pa.array([len(rest)]), pa.array([last])]
+            row[sensor] = pa.StructArray.from_arrays(parts, ["head", "rest", "last"])
+            row[_PACKED[sensor]] = in_one_row(block[sensor])
+        return pa.table(row)
+
+    machines = Ragged.of_keys(readings)
+    return pa.concat_tables(map(pack, map(readings.slice, machines.starts, machines.sizes)))
+
+
+def _smooth_machines(smoother: Smoother, entries: pa.Table) -> pa.Table:
     """The readings among the entries with their averages. Entries without a time are the state to go on from."""
     readings = entries.filter(pc.field("ts").is_valid()) if entries["ts"].null_count else entries
-    series = SensorSeries(readings, keys)
+    series = SensorSeries(readings)
     seen, levels = np.zeros_like(series.shape.sizes), np.full(len(series.shape.sizes), np.nan)
     if entries["ts"].null_count:
-        numbered = series.names(keys).append_column("number", pa.array(np.arange(len(seen))))
-        known = entries.filter(pc.field("seen") > 0).join(numbered, [*keys, "sensor"], join_type="inner")
+        numbered = series.names().append_column("number", pa.array(np.arange(len(seen))))
+        known = entries.filter(pc.field("seen") > 0).join(numbered, [*MACHINE, "sensor"], join_type="inner")
         seen[known["number"]], levels[known["number"]] = known["seen"].to_numpy(), known["level"].to_numpy()
     averages = series.by_sensor(smoother.run_together(series, seen, levels), np.nan)
     # A row without a value shows the average of the last row with one, or else that of the state.
@@ -168,16 +208,6 @@ def _state_before_blocks(blocks: DataFrame, smoother: Smoother, state: DataFrame
     summaries are chained.
     """
 
-    def sum_up(block: pa.Table) -> pa.Table:
-        block = block.sort_by("ts")
-        summary = block.select([*MACHINE, BLOCK]).slice(0, 1)
-        for sensor in SENSORS:
-            head, rest = np.split(block[sensor].drop_null().to_numpy(), [smoother.length_of(sensor)])
-            last = smoother.run(sensor, rest, len(head), head[-1])[-1] if len(rest) else np.nan
-            parts = [pa.array([head], pa.list_(pa.float64())), pa.array([len(rest)]), pa.array([last])]
-            summary = summary.append_column(sensor, pa.StructArray.from_arrays(parts, ["head", "rest", "last"]))
-        return summary
-
     def chain(summaries: pa.Table, start: pa.Table) -> pa.Table:
         starts, current = [], _by_sensor(start)
         for summary in summaries.sort_by(BLOCK).to_pylist():
@@ -190,7 +220,7 @@ def _state_before_blocks(blocks: DataFrame, smoother: Smoother, state: DataFrame
                 if rest:
                     level = last + (level - head[-1]) * (1 - 1 / smoother.length_of(sensor)) ** rest
                 current[sensor] = (seen + len(head) + rest, level)
-        return pa.Table.from_pylist(starts, start.schema.append(pa.field(BLOCK, pa.int32())))
+        return pa.Table.from_pylist(starts, start.schema.append(pa.field(BLOCK, pa.int64())))
 
-    by_machine = blocks.groupBy(*MACHINE, BLOCK).applyInArrow(sum_up, _SUMMARY_SCHEMA).groupBy(*MACHINE)
-    return by_machine.cogroup(state.groupBy(*MACHINE)).applyInArrow(chain, f"{STATE_SCHEMA}, {BLOCK} int")
+    by_machine = blocks.groupBy(*MACHINE).cogroup(state.groupBy(*MACHINE))
+    return by_machine.applyInArrow(chain, f"{STATE_SCHEMA}, {BLOCK} bigint")
