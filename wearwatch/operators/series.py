@@ -42,13 +42,17 @@ def max_series_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_SERIES_ROWS, str(_DEFAULT_MAX_SERIES_ROWS)))
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
+
+
 def count_tasks(spark: SparkSession, n_rows: int) -> int | None:
     """How many tasks, in full waves, hold that many rows at ``TASK_ROWS`` each; None if one task could take them all.
 
     Spark sizes tasks by compressed bytes. Readings take tens of times more room than that once they are sorted or
     hashed, so its tasks would grow with the fleet until they spill.
     """
-    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS))))
+    needed = math.ceil(n_rows / _task_rows(spark))
     cores = spark.sparkContext.defaultParallelism
     return math.ceil(needed / cores) * cores if needed > 1 else None
 
@@ -309,8 +313,12 @@ Layout = WholeSeries | SplitSeries
 
 def layout_for(spark: SparkSession, longest: int, total_rows: int | None = None) -> Layout:
     """The layout for series of at most ``longest`` rows."""
-    limit = max_series_rows(spark)
-    return WholeSeries() if longest <= limit else SplitSeries(total_rows or longest, limit)
+    return WholeSeries() if longest <= max_series_rows(spark) else _split(spark, total_rows or longest)
+
+
+def _split(spark: SparkSession, total_rows: int) -> SplitSeries:
+    """Blocks no larger than an ordinary task: once a series is split, further cuts cost next to nothing."""
+    return SplitSeries(total_rows, min(max_series_rows(spark), _task_rows(spark)))
 
 
 def by_series(
@@ -342,7 +350,7 @@ def by_series(
         return [None if table is None else table.join(long_keys, list(keys), how) for table in tables]
 
     short = job(whole, *parts("left_anti"))
-    return short.unionByName(job(SplitSeries(long_rows, limit), *parts("left_semi")))
+    return short.unionByName(job(_split(spark, long_rows), *parts("left_semi")))
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
