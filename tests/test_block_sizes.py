@@ -19,3 +19,7 @@ def assert_blocks_fit_a_task(job, spark, fleet_dir):
 
 def test_warning_intervals_are_counted_in_blocks_that_fit_a_task(spark, fleet_dir):
     assert_blocks_fit_a_task(features.warning_intervals, spark, fleet_dir)
+
+
+def test_hours_since_events_are_found_in_blocks_that_fit_a_task(spark, fleet_dir):
+    assert_blocks_fit_a_task(features.hours_since_event, spark, fleet_dir)
