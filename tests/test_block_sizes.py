@@ -23,3 +23,7 @@ def test_warning_intervals_are_counted_in_blocks_that_fit_a_task(spark, fleet_di
 
 def test_hours_since_events_are_found_in_blocks_that_fit_a_task(spark, fleet_dir):
     assert_blocks_fit_a_task(features.hours_since_event, spark, fleet_dir)
+
+
+def test_readings_are_labelled_in_blocks_that_fit_a_task(spark, fleet_dir):
+    assert_blocks_fit_a_task(features.failure_labels_unsampled, spark, fleet_dir)
