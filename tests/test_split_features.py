@@ -1,4 +1,6 @@
-"""A busy machine's feature rows are finished where they are made."""
+"""A busy machine's feature rows are finished where they are made, and stored compactly."""
+
+import pyarrow.parquet as pq
 
 from tests.support import assert_same_rows, count_shuffles, frame, hour, records, session_with_limit
 from wearwatch.functions.times import HOUR, Horizon
@@ -6,6 +8,7 @@ from wearwatch.operators.events import code_events
 from wearwatch.operators.features import feature_rows
 from wearwatch.operators.labels import AT, label_by_period
 from wearwatch.operators.series import Reach, SplitSeries, WholeSeries, next_present, running_max, running_sum
+from wearwatch.plans.features import training_table_from_detections
 from wearwatch.sources.tables import small_table
 
 
@@ -44,3 +47,10 @@ def test_labels_by_period_include_both_ends_of_the_horizon(spark):
     rows = small_table(spark, content, f"machine_id bigint, {AT} bigint, failed boolean")
     expected = [(at * HOUR, int(any(3 <= failure - at <= 48 for failure in failures))) for at in hours]
     assert records(label_by_period(rows, {1: "failed"}, Horizon()), AT, "y_1") == expected
+
+
+def test_the_training_table_stores_its_clocks_as_differences(spark, fleet_dir, tmp_path):
+    table = training_table_from_detections(spark, fleet_dir, str(tmp_path))
+    largest = max((tmp_path / "training_table").glob("*.parquet"), key=lambda file: file.stat().st_size)
+    clock = pq.read_metadata(largest).row_group(0).column(table.columns.index("de_1"))
+    assert clock.compression == "ZSTD" and "DELTA_BINARY_PACKED" in clock.encodings

@@ -83,7 +83,8 @@ def training_table(
     counts, *_ = in_parallel(spark, [partial(materialize, count_readings(telemetry)), *reports])
 
     def build() -> DataFrame:
-        return replace_table(feature_rows(telemetry, events, machines, spec, counts), f"{output_dir}/training_table")
+        rows = feature_rows(telemetry, events, machines, spec, counts)
+        return replace_table(rows, f"{output_dir}/training_table", compact=True)
 
     checks = partial(count_kept_readings, counts, spec.stride), partial(report_join_keys, counts, data_dir, output_dir)
     table, n_kept, _ = in_parallel(spark, [build, *checks])
