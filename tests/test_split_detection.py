@@ -1,6 +1,11 @@
 """Detection in a busy machine's series moves and holds little."""
 
+import tracemalloc
+
+import numpy as np
+
 from tests.support import assert_same_rows, count_shuffles, frame, hour
+from wearwatch.anomaly.esd import EsdTest
 from wearwatch.operators.series import SplitSeries, WholeSeries
 from wearwatch.operators.smoothing import STATE_SCHEMA, Smoother, smooth
 from wearwatch.sources.tables import small_table
@@ -12,3 +17,15 @@ def test_long_series_are_smoothed_after_one_shuffle(spark):
     layout = SplitSeries(total_rows=100, block_rows=20)
     assert count_shuffles(lambda: smooth(layout, readings, Smoother(), state), "ts", "volt") == 1
     assert_same_rows(smooth(layout, readings, Smoother(), state), smooth(WholeSeries(), readings, Smoother(), state))
+
+
+def test_many_significant_steps_take_little_memory():
+    n_steps, residuals = 100_000, np.arange(1_000_000.0)
+    lo, hi = np.zeros(n_steps, int), len(residuals) - np.arange(n_steps)
+    tracemalloc.start()
+    try:
+        verdicts = EsdTest().significant(residuals.take, lo, hi, np.ones(n_steps))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert verdicts.all() and peak < 200 * n_steps

@@ -28,6 +28,8 @@ MAD_TO_SIGMA = 1.4826
 FLAT_MAD = 1e-9
 
 _NODES, _WEIGHTS = np.polynomial.laguerre.laggauss(24)
+# A critical value takes several numbers per node to work out, so a long series gets its values this many at a time.
+_LIMITS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ class EsdTest:
         verdict = score > self._lowest_limit
         if verdict.any():
             sizes, size_index = np.unique((hi - lo)[verdict], return_inverse=True)
-            verdict[verdict] = score[verdict] > self.limits(sizes)[size_index]
+            parts = np.array_split(sizes, len(sizes) // _LIMITS_AT_ONCE + 1)
+            verdict[verdict] = score[verdict] > np.concatenate([self.limits(part) for part in parts])[size_index]
         return verdict
 
     @cached_property
