@@ -2,6 +2,8 @@
 
 from unittest.mock import patch
 
+from pyspark.sql import functions as F
+
 from tests.support import records, session_with_limit
 from wearwatch.operators.series import BLOCK, TASK_ROWS, SplitSeries
 from wearwatch.plans import features
@@ -17,6 +19,16 @@ def assert_blocks_fit_a_task(job, spark, fleet_dir):
     assert sum(sizes) > 1000 and max(sizes) < 150
 
 
+def assert_repeats_are_dropped_in_small_tasks(job, spark, fleet_dir):
+    """The same bound for the tasks that hash the test rig's rows, before those are cut into blocks."""
+    session = session_with_limit(spark, 1200)
+    session.conf.set(TASK_ROWS, 100)
+    with patch.object(SplitSeries, "spread", autospec=True, side_effect=SplitSeries.spread) as cut:
+        job(session, fleet_dir)
+    sizes = [size for size, in records(cut.call_args.args[1].groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) > 1000 and max(sizes) < 150
+
+
 def test_warning_intervals_are_counted_in_blocks_that_fit_a_task(spark, fleet_dir):
     assert_blocks_fit_a_task(features.warning_intervals, spark, fleet_dir)
 
@@ -27,3 +39,7 @@ def test_hours_since_events_are_found_in_blocks_that_fit_a_task(spark, fleet_dir
 
 def test_readings_are_labelled_in_blocks_that_fit_a_task(spark, fleet_dir):
     assert_blocks_fit_a_task(features.failure_labels_unsampled, spark, fleet_dir)
+
+
+def test_hours_since_events_drop_repeats_in_small_tasks(spark, fleet_dir):
+    assert_repeats_are_dropped_in_small_tasks(features.hours_since_event, spark, fleet_dir)

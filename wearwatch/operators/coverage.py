@@ -19,7 +19,7 @@ def machine_extents(telemetry: DataFrame, machines: DataFrame) -> DataFrame:
     def job(layout: Layout, times: DataFrame) -> DataFrame:
         # Gaps inside a clock hour count as 0 whole hours, so the window needs only one row per hour, at any rate
         # of reporting.
-        unique = with_formulas(layout.gather(times, MACHINE).distinct(), {"hour_no": epoch_hour("ts")})
+        unique = with_formulas(layout.distinct(times, MACHINE), {"hour_no": epoch_hour("ts")})
         hours = summarise(unique, [*MACHINE, "hour_no"], {"n": "count(*)", "first_ts": "min(ts)", "last_ts": "max(ts)"})
         gap = F.col("first_ts") - F.lag("last_ts").over(Window.partitionBy(*MACHINE).orderBy("hour_no"))
         extent = {

@@ -62,7 +62,7 @@ def time_since_events(telemetry: DataFrame, events: DataFrame, unit: int = HOUR)
     last_seen = {f"d{name}": running_max(f"IF({belongs}, _at, NULL)") for name, belongs in categories().items()}
 
     def job(layout: Layout, entries: DataFrame) -> DataFrame:
-        unique = layout.gather(entries, MACHINE).distinct()
+        unique = layout.distinct(entries, MACHINE)
         timed = with_formulas(unique, {"_at": epoch_micros("ts"), "_is_reading": "kind IS NULL"})
         return layout.scan(timed, MACHINE, ["_at", "_is_reading"], last_seen)
 

@@ -36,7 +36,7 @@ def before_failures(
     ahead = f"CASE _role WHEN {_OPENS} THEN {horizon.far_hours} WHEN {_CLOSES} THEN {horizon.near_hours} ELSE 0 END"
 
     def job(layout: Layout, entries: DataFrame) -> DataFrame:
-        unique = layout.gather(entries, MACHINE).distinct()
+        unique = layout.distinct(entries, MACHINE)
         timed = with_formulas(unique, {"_at": f"{epoch_micros('ts')} - {ahead} * {HOUR}"})
         periods = with_formulas(timed, {"_period": f"_at - pmod(_at, {horizon.length})"})
         ends = layout.scan(periods, [*MACHINE, "_period"], ["_at", "_role"], scans).where(f"_role != {_POINT}")

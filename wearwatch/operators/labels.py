@@ -83,7 +83,7 @@ def _scan_with_notices(
     order = [AT, IS_NOTICE, *(name for name in rows.columns if name not in READING_KEY)]
 
     def job(layout: Layout, entries: DataFrame) -> DataFrame:
-        timed = with_formulas(layout.gather(entries, MACHINE).distinct(), {AT: epoch_micros("ts")})
+        timed = with_formulas(layout.distinct(entries, MACHINE), {AT: epoch_micros("ts")})
         return layout.scan(advance_notices(timed, horizon), MACHINE, order, scans)
 
     notices = with_formulas(failures, {IS_NOTICE: "true"})

@@ -46,7 +46,7 @@ def count_versions(telemetry: DataFrame) -> DataFrame:
 
     def job(layout: Layout, versions: DataFrame) -> DataFrame:
         newest = (F.max_by(name, "seq").alias(name) for name in ("seq", *SENSORS))
-        arrivals = layout.gather(versions, READING_KEY).distinct()
+        arrivals = layout.distinct(versions, READING_KEY)
         return arrivals.groupBy(*READING_KEY).agg(*newest, F.count("*").alias("n_versions"))
 
     return by_series(job, reading_versions(telemetry))

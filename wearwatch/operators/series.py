@@ -130,7 +130,7 @@ def _lags(depths: Mapping[str, int], over: str) -> dict[str, str]:
 class WholeSeries:
     """The layout for series that each fit one task. A chain of its operations shuffles once.
 
-    One that starts with ``gather`` or ``latest`` runs in ``n_tasks`` tasks, if that is given.
+    One that starts with ``gather``, ``distinct`` or ``latest`` runs in ``n_tasks`` tasks, if that is given.
     """
 
     n_tasks: int | None = None
@@ -139,6 +139,10 @@ class WholeSeries:
         """Prepare ``rows`` for several aggregations and windows whose keys all include ``keys``."""
         return rows.repartition(self.n_tasks, *keys) if self.n_tasks else rows.repartition(*keys)
 
+    def distinct(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows without their repeats, prepared as by ``gather``."""
+        return self.gather(rows, keys).distinct()
+
     def settle(self, rows: DataFrame) -> DataFrame:
         """Mark rows that are costly to compute and about to be read twice by ``SplitSeries``. Here they stay lazy."""
         return rows
@@ -207,6 +211,13 @@ class SplitSeries:
         """Leave the rows where they are, so that aggregations combine them before shuffling on finer keys."""
         return rows
 
+    def distinct(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows without their repeats. A task holds about a block of different rows, and copies take no room.
+
+        Left to itself, Spark would hash as many rows in a task as a file split or a shuffle partition holds.
+        """
+        return rows.repartition(self._count_blocks(rows.sparkSession), *rows.columns).distinct()
+
     def latest(
         self, rows: DataFrame, keys: Sequence[str], at: str, version: str, extra: DataFrame | None = None
     ) -> DataFrame:
