@@ -43,3 +43,7 @@ def test_readings_are_labelled_in_blocks_that_fit_a_task(spark, fleet_dir):
 
 def test_hours_since_events_drop_repeats_in_small_tasks(spark, fleet_dir):
     assert_repeats_are_dropped_in_small_tasks(features.hours_since_event, spark, fleet_dir)
+
+
+def test_labelling_drops_repeats_in_small_tasks(spark, fleet_dir):
+    assert_repeats_are_dropped_in_small_tasks(features.failure_labels_unsampled, spark, fleet_dir)
