@@ -98,7 +98,8 @@ def holdout_report(spark: SparkSession, data_dir: str, split: TimeSplit = TimeSp
 
 def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay history, scoring each feature row with the version that was in production at its time."""
-    served = Panel.of(Registry(spark, data_dir)).score_as_of(complete_rows(training_rows(spark, data_dir)))
+    panel, history = Panel.of(Registry(spark, data_dir)), complete_rows(training_rows(spark, data_dir))
+    served = panel.score_as_of(materialize(history) if panel.has_saved_models else history)
     return alarm_counts(served, ["model_version"], LABEL)
 
 
